@@ -15,8 +15,8 @@ from starsift.operators.categories import (
     pair_with_categories,
     star_totals,
 )
+from starsift.operators.fanout import FanOut
 from starsift.operators.ranking import highest, top_k, with_position
-from starsift.operators.salting import Salt
 from starsift.operators.visits import review_pairs
 from starsift.sources.scratch import materialize
 
@@ -76,14 +76,12 @@ def top_businesses_per_category(
 
 def top_reviewers_per_category(reviews: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` users with most reviews in each category, and how many of its businesses they reviewed."""
-    activity = (
-        Salt.measure(reviews, "business_id")
-        .join(review_pairs(reviews), business_categories(businesses), spread_by="user_id")
-        .groupBy("category", "user_id")
-        .agg(F.sum("n_reviews").alias("n_reviews"), F.count("*").alias("n_businesses"))
+    listed, visits = business_categories(businesses), review_pairs(reviews).withColumnRenamed("n_reviews", "n")
+    activity = FanOut.measure(listed, reviews, "business_id").contenders(listed, visits, "category", "user_id", k)
+    top = top_k(activity, k, highest("n", "user_id"), within=["category"])
+    return top.select(
+        "category", "position", "user_id", F.col("n").alias("n_reviews"), F.col("n_keys").alias("n_businesses")
     )
-    top = top_k(activity, k, highest("n_reviews", "user_id"), within=["category"])
-    return top.select("category", "position", "user_id", "n_reviews", "n_businesses")
 
 
 def frequent_category_sets(businesses: DataFrame, min_businesses: int = 4, one_in: int = 500) -> DataFrame:

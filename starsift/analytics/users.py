@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from starsift.functions.dates import review_year
 from starsift.functions.ratings import finite_or_null
 from starsift.operators.categories import business_categories
+from starsift.operators.fanout import FanOut
 from starsift.operators.ranking import highest, top_k, with_position
-from starsift.operators.salting import salted_join
 from starsift.operators.visits import review_pairs
 from starsift.sources.scratch import materialize
 
@@ -44,13 +44,13 @@ def reviewer_profiles(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
         F.count("business_id").alias("n_businesses"),
         F.try_divide(F.sum("star_sum"), F.sum("n_ratings")).alias("mean_stars"),
     )
+    listed = business_categories(businesses)
     tastes = (
-        salted_join(visits, business_categories(businesses), "business_id", spread_by="user_id")
-        .groupBy("user_id", "category")
-        .agg(F.sum("n").alias("n"))
+        FanOut.measure(visits, listed, "business_id")
+        .contenders(visits, listed, "user_id", "category", k=1)
         .groupBy("user_id")
         .agg(
-            F.count("*").alias("n_categories"),
+            F.sum("n_items").alias("n_categories"),
             F.min_by("category", F.struct(-F.col("n"), "category")).alias("top_category"),
             F.max("n").alias("top_category_reviews"),
         )

@@ -11,8 +11,9 @@ from starsift.functions.dates import in_year
 from starsift.functions.ratings import is_finite, is_whole
 from starsift.functions.text import split_words
 from starsift.operators.categories import business_categories
+from starsift.operators.fanout import FanOut
 from starsift.operators.ranking import highest, top_k, with_position
-from starsift.operators.salting import Salt, salted_join
+from starsift.operators.salting import salted_join
 from starsift.operators.words import explode_words, stopword_entries, with_masked_words, without_stopwords
 from starsift.sources.scratch import materialize
 
@@ -54,12 +55,8 @@ def top_words_per_category(reviews: DataFrame, businesses: DataFrame, stopwords:
 
     Words are counted per business first, so a text is split once however many categories it counts for.
     """
-    counts = (
-        Salt.measure(reviews, "business_id")
-        .join(word_counts(reviews, stopwords, "business_id"), business_categories(businesses), spread_by="word")
-        .groupBy("category", "word")
-        .agg(F.sum("n").alias("n"))
-    )
+    listed, used = business_categories(businesses), word_counts(reviews, stopwords, "business_id")
+    counts = FanOut.measure(listed, reviews, "business_id").contenders(listed, used, "category", "word", k)
     return top_k(counts, k, highest("n", "word"), within=["category"]).select("category", "position", "word", "n")
 
 

@@ -12,7 +12,7 @@ _PEELS_PER_CHECK = 3
 def influence(reviews: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Every node's ``degree`` and its PageRank ``score`` after a fixed number of iterations. Scores add up to 1."""
     graph = ReviewGraph.of_reviews(reviews)
-    even_share = 1 / max(graph.nodes.count(), 1)
+    even_share = 1 / max(graph.n_nodes, 1)
     score = (1 - damping) * even_share + damping * F.sum("per_edge")
     per_edge = (score / F.count("*")).alias("per_edge")
 
@@ -34,15 +34,13 @@ def dense_core(reviews: DataFrame, k: int = 5) -> DataFrame:
     """
     graph = ReviewGraph.of_reviews(reviews)
     core = graph.nodes.where(F.col("degree") >= k)
-    size, size_before = core.count(), None
-
-    with graph.links().gathering() as gather:
-
-        def peel(core: DataFrame) -> DataFrame:
-            degrees = gather(core.select("node")).groupBy("node").agg(F.count("*").alias("core_degree"))
-            return degrees.where(F.col("core_degree") >= k)
-
-        while size != size_before:
-            core = iterate(core, [peel] * _PEELS_PER_CHECK)
-            size, size_before = core.count(), size
+    sizes = []
+
+    with graph.links(min_degree=k).gathering() as gather:
+        while len(sizes) < 2 or sizes[-1] != sizes[-2]:
+            for _ in range(_PEELS_PER_CHECK):
+                degrees = gather(core.select("node")).groupBy("node").agg(F.count("*").alias("core_degree"))
+                core = degrees.where(F.col("core_degree") >= k)
+            core, size = materialize_and_measure(core, n_nodes=F.count("*"))
+            sizes.append(size)
     return graph.named(core, "degree", "core_degree")

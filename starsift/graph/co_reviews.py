@@ -1,134 +1,39 @@
-"""For each business, the other businesses that share most of its users. The result is exact.
+"""For each business, the other businesses that share most of its users.
 
-A user of d businesses links d² pairs of them, so the most active users, the *hubs*, are never expanded into
-pairs. Each business instead carries one bit per hub, and the hubs that two businesses share are the bits
-that they have in common. Everyone else is counted in tiles of bounded size.
+The result is exact and counts every user. An account that has reviewed a large part of all businesses is a
+hub to :mod:`starsift.operators.fanout`, so its businesses are never paired up.
 """
 
-from itertools import chain
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.graph.review_graph import BUSINESS, USER, ReviewGraph
-from starsift.operators.partitions import shuffle_partitions
+from starsift.operators.fanout import FanOut
 from starsift.operators.ranking import highest, top_k
-from starsift.operators.salting import Salt, salted_join
-from starsift.sources.scratch import materialize
-
-MIN_SHARED = 2
-TILE_SIZE = 300
-# One bit of a non-negative bigint each.
-MAX_HUBS = 63
 
 
-def co_reviewed_businesses(reviews: DataFrame, k: int = 10) -> DataFrame:
-    """Each business's first ``k`` others by ``n_shared`` users, at least two, with their Jaccard similarity."""
+def co_reviewed_businesses(reviews: DataFrame, k: int = 10, min_shared: int = 2) -> DataFrame:
+    """Each business's first ``k`` others by ``n_shared`` users, with the Jaccard similarity of their users."""
     graph = ReviewGraph.of_reviews(reviews)
     businesses = graph.side(BUSINESS).select("node", "node_id", "degree")
-    closest = closest_businesses(graph, k).join(businesses.toDF(BUSINESS, "business_id", "degree"), BUSINESS)
+    owners = businesses.toDF(BUSINESS, "business_id", "degree")
     others = businesses.toDF("other", "other_business_id", "other_degree")
     jaccard = F.col("n_shared") / (F.col("degree") + F.col("other_degree") - F.col("n_shared"))
     return (
         graph.salt.on("other")
-        .join(closest, others, spread_by=BUSINESS)
+        .join(closest_businesses(graph, k, min_shared).join(owners, BUSINESS), others, spread_by=BUSINESS)
         .select("business_id", "position", "other_business_id", "n_shared", jaccard.alias("jaccard"))
     )
 
 
-def closest_businesses(graph: ReviewGraph, k: int) -> DataFrame:
+def closest_businesses(graph: ReviewGraph, k: int, min_shared: int = 2) -> DataFrame:
     """``business``, ``other``, ``n_shared`` and ``position``, by node number."""
-    active = graph.side(USER).where(F.col("degree") > TILE_SIZE)
-    hubs = [row.node for row in active.orderBy(highest("degree", "node")).limit(MAX_HUBS).collect()]
-    edges = graph.edges.where((F.col("user_degree") > 1) & (F.col("business_degree") >= MIN_SHARED))
-    is_hub = F.col(USER).isin(hubs)
-
-    linked = _pairs_in_tiles(edges.where(~is_hub), USER, BUSINESS, F.col("user_degree"))
-    if hubs:
-        bit = F.create_map(*map(F.lit, chain(*((hub, 1 << rank) for rank, hub in enumerate(hubs)))))[F.col(USER)]
-        masks = materialize(edges.where(is_hub).groupBy(BUSINESS).agg(F.bit_or(bit.cast("long")).alias("mask")))
-        shared = _count_with_hubs(linked, masks, k)
-    else:
-        shared = linked.groupBy("low", "high").agg(F.count("*").alias("n_shared"))
-
-    both_ways = shared.where(F.col("n_shared") >= MIN_SHARED).select(_both_ways(BUSINESS, "other"), "n_shared")
-    return top_k(both_ways, k, highest("n_shared", "other"), within=[BUSINESS])
-
-
-def _count_with_hubs(linked: DataFrame, masks: DataFrame, k: int) -> DataFrame:
-    """Exact counts for the pairs that ordinary users link and for each business's best pairs by hubs alone.
-
-    No other pair can make the cut: it shares only hubs, and ``k`` others already beat it on those.
-    """
-    by_hubs = _closest_by_hubs(masks, k).select(F.least(BUSINESS, "other"), F.greatest(BUSINESS, "other"), F.lit(0))
-    pairs = linked.withColumn("n", F.lit(1)).union(by_hubs).groupBy("low", "high").agg(F.sum("n").alias("n"))
-    pairs = with_masks = materialize(pairs)
-    for end, other_end in (("low", "high"), ("high", "low")):
-        salt = Salt.measure(pairs, end)
-        with_masks = salt.join(with_masks, masks.toDF(end, f"{end}_mask"), spread_by=other_end, how="left")
-    shared_hubs = F.zeroifnull(F.bit_count(F.col("low_mask").bitwiseAND(F.col("high_mask"))))
-    return with_masks.select("low", "high", (F.col("n") + shared_hubs).alias("n_shared"))
-
-
-def _closest_by_hubs(masks: DataFrame, k: int) -> DataFrame:
-    """Pairs of ``business`` and ``other`` that include each business's first ``k`` by shared hubs.
-
-    Two businesses meet at the least active hub that they share, and there only the bits up to that hub
-    matter. Businesses with the same such ``pattern`` are interchangeable, so patterns are compared instead
-    of businesses, and only the ``k`` + 1 smallest businesses of a pattern can be anyone's choice. The n-th
-    hub has at most 2ⁿ patterns, however many businesses it reviewed.
-    """
-    pattern = F.col("mask").bitwiseAND(F.call_function("shiftrightunsigned", F.lit(-1).cast("long"), 63 - F.col("hub")))
-    members = (
-        masks.withColumn("hub", F.explode(F.sequence(F.lit(0), F.lit(MAX_HUBS - 1))))
-        .where((F.getbit("mask", "hub") == 1) & (F.bit_count(pattern) >= MIN_SHARED))
-        .select("hub", pattern.alias("pattern"), BUSINESS)
+    can_link = (F.col("user_degree") > 1) & (F.col("business_degree") >= min_shared)
+    edges = graph.edges.where(can_link).select(USER, BUSINESS)
+    shared = (
+        FanOut.measure(edges, edges, USER)
+        .contenders(edges, edges.toDF(USER, "other"), BUSINESS, "other", k, mirrored=True)
+        .select(BUSINESS, "other", F.col("n").alias("n_shared"))
+        .where(F.col("n_shared") >= min_shared)
     )
-    patterns = materialize(
-        top_k(members, k + 1, [BUSINESS], within=["hub", "pattern"])
-        .groupBy("hub", "pattern")
-        .agg(F.collect_list(BUSINESS).alias("smallest"))
-        .select("hub", F.struct("pattern", "smallest").alias("group"))
-    )
-    sized = patterns.join(F.broadcast(patterns.groupBy("hub").count()), "hub")
-    compared = _pairs_in_tiles(sized, "hub", "group", F.col("count")).select(_both_ways("own", "offered"))
-    offers = compared.union(patterns.select("group", "group")).select(
-        "own.pattern",
-        F.bit_count(F.col("own.pattern").bitwiseAND(F.col("offered.pattern"))).alias("n_hubs"),
-        F.explode("offered.smallest").alias("other"),
-    )
-    best = top_k(offers.where(F.col("n_hubs") >= MIN_SHARED), k + 1, highest("n_hubs", "other"), within=["pattern"])
-    return salted_join(members, best, "pattern", spread_by=BUSINESS).where(F.col(BUSINESS) != F.col("other"))
-
-
-def _pairs_in_tiles(rows: DataFrame, group: str, item: str, group_size: Column) -> DataFrame:
-    """The items that occur together in a group, as ``low`` < ``high``.
-
-    A group beyond one tile is hashed into several, and each two tiles meet in a cell of their own, so no
-    task holds more than two tiles of a group at once.
-    """
-    n_tiles = F.ceil(group_size / TILE_SIZE)
-    tile, facing = F.col("tile"), F.col("facing")
-    cell = [group, "first_tile", "second_tile"]
-    cells = (
-        rows.withColumn("tile", F.pmod(F.xxhash64(item), n_tiles))
-        .select(group, item, tile, F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("facing"))
-        .withColumns({"first_tile": F.least(tile, facing), "second_tile": F.greatest(tile, facing)})
-        # A fixed count keeps adaptive execution from merging partitions that are small only until they expand.
-        .repartition(shuffle_partitions(rows), *cell)
-        .groupBy(cell)
-        .agg(
-            F.collect_list(F.when(tile <= facing, F.col(item))).alias("firsts"),
-            F.collect_list(F.when(tile >= facing, F.col(item))).alias("seconds"),
-        )
-    )
-    return (
-        cells.withColumn("first", F.explode("firsts"))
-        .withColumn("second", F.explode("seconds"))
-        .where((F.col("first_tile") < F.col("second_tile")) | (F.col("first") < F.col("second")))
-        .select(F.least("first", "second").alias("low"), F.greatest("first", "second").alias("high"))
-    )
-
-
-def _both_ways(first: str, second: str) -> Column:
-    return F.stack(F.lit(2), "low", "high", "high", "low").alias(first, second)
+    return top_k(shared, k, highest("n_shared", "other"), within=[BUSINESS])

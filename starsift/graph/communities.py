@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starsift.graph.links import Links, final_labels
 from starsift.graph.review_graph import BUSINESS, USER, ReviewGraph
 from starsift.operators.salting import salted_join
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, materialize_and_measure
 
 # Merging ends with the first level that promises less modularity than this.
 _MIN_GAIN = 0.02
@@ -22,7 +22,7 @@ def communities(reviews: DataFrame) -> DataFrame:
     """Every node's ``degree`` and ``community``, which is named after the business that it grew from."""
     graph = ReviewGraph.of_reviews(reviews)
     businesses = graph.side(BUSINESS)
-    n_edges = businesses.agg(F.sum("degree")).first()[0] or 1
+    n_edges = max(graph.n_edges, 1)
 
     favourite = F.min_by(BUSINESS, F.struct("business_degree", BUSINESS))
     levels = [businesses.select("node", F.col("node").alias("label"))]
@@ -30,8 +30,8 @@ def communities(reviews: DataFrame) -> DataFrame:
     gain = _MIN_GAIN
     while gain >= _MIN_GAIN:
         links = links.contract(labels, keep_loops=True)
-        merges = materialize(_best_merges(links, n_edges))
-        labels, gain = merges.drop("gain"), merges.agg(F.sum("gain")).first()[0] or 0
+        merges, found = materialize_and_measure(_best_merges(links, n_edges), gain=F.sum("gain"))
+        labels, gain = merges.drop("gain"), found["gain"] or 0
         levels.append(labels)
 
     user_labels = _best_moves(graph, USER, final_labels(levels), n_edges)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.graph.links import Links
-from starsift.operators.salting import Salt
+from starsift.operators.salting import Salt, largest_keys
 from starsift.operators.visits import PAIR, distinct_pairs
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, materialize_and_measure
 
 USER, BUSINESS = "user", "business"
 
@@ -25,6 +25,8 @@ class ReviewGraph:
     nodes: DataFrame
     edges: DataFrame
     salt: Salt
+    n_nodes: int
+    n_edges: int
 
     @classmethod
     def of_reviews(cls, reviews: DataFrame) -> "ReviewGraph":
@@ -36,28 +38,32 @@ class ReviewGraph:
         """One edge for each row of distinct, non-null ``user_id`` and ``business_id``."""
         edges = materialize(pairs)
         ends = F.stack(F.lit(2), F.lit(USER), "user_id", F.lit(BUSINESS), "business_id").alias("node_type", "node_id")
-        nodes = materialize(
+        nodes, totals = materialize_and_measure(
             edges.select(ends)
             .groupBy("node_type", "node_id")
             .agg(F.count("*").alias("degree"))
             .orderBy("node_type", "node_id")
-            .withColumn("node", F.monotonically_increasing_id())
+            .withColumn("node", F.monotonically_increasing_id()),
+            n_nodes=F.count("*"),
+            n_edges=F.zeroifnull(F.sum(F.when(F.col("node_type") == USER, F.col("degree")))),
         )
-        hot_ids = Salt.measure(nodes, "node_id", size="degree")
+        hot = largest_keys(nodes, "degree").collect()
         for side, other_side in ((USER, BUSINESS), (BUSINESS, USER)):
+            salt = Salt.of_sizes(f"{side}_id", {row.node_id: row.degree for row in hot if row.node_type == side})
             numbers = nodes.where(F.col("node_type") == side).select("node_id", "node", "degree")
-            numbers = numbers.toDF(f"{side}_id", side, f"{side}_degree")
-            edges = hot_ids.on(f"{side}_id").join(edges, numbers, spread_by=f"{other_side}_id")
-        return cls(nodes, edges.drop(*PAIR), Salt.measure(nodes, "node", size="degree"))
+            edges = salt.join(edges, numbers.toDF(f"{side}_id", side, f"{side}_degree"), spread_by=f"{other_side}_id")
+        salt = Salt.of_sizes("node", {row.node: row.degree for row in hot})
+        return cls(nodes, materialize(edges.drop(*PAIR)), salt, **totals)
 
     def side(self, node_type: str) -> DataFrame:
         """The nodes of one type."""
         return self.nodes.where(F.col("node_type") == node_type)
 
-    def links(self) -> Links:
-        """Both directions of every edge, each of ``weight`` 1."""
+    def links(self, min_degree: int = 1) -> Links:
+        """Both directions, each of ``weight`` 1, of every edge whose two ends have at least ``min_degree``."""
+        edges = self.edges.where(F.least("user_degree", "business_degree") >= min_degree)
         both_ways = F.stack(F.lit(2), USER, BUSINESS, BUSINESS, USER).alias("node", "neighbour")
-        return Links(self.edges.select(both_ways, F.lit(1).alias("weight")), self.salt)
+        return Links(edges.select(both_ways, F.lit(1).alias("weight")), self.salt)
 
     def links_of(self, node_type: str) -> Links:
         """The edges as the nodes of one type see them, with that node's ``degree`` and all attributes."""

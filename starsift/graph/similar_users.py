@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.graph.review_graph import BUSINESS, USER, ReviewGraph
+from starsift.operators.fanout import FanOut
 from starsift.operators.ranking import with_position
 from starsift.operators.salting import Salt
 from starsift.sources.scratch import materialize
 
-# Each probing row meets many others, so a shard of them is smaller than in a lookup.
-_PROBES_PER_SHARD = 1_000
 # Keeps floating-point error from ever tightening a filter.
 _SLACK = 1e-6
 
@@ -58,8 +57,8 @@ def _candidates(sets: DataFrame, min_jaccard: float, min_size: int) -> DataFrame
     small, large = prefix("small", size), prefix("large", F.greatest(F.lit(min_size), size * min_jaccard))
     both_sizes = F.col("small_size") + F.col("large_size")
     return (
-        Salt.measure(large, BUSINESS, rows_per_shard=_PROBES_PER_SHARD)
-        .join(large, small, spread_by="large")
+        FanOut.measure(large, small, BUSINESS)
+        .join(large, small, "large", "small")
         .where(F.array("small_size", "small") < F.array("large_size", "large"))
         .where(F.least("small_remaining", "large_remaining") >= needed(both_sizes))
         .select("small", "large", both_sizes.alias("both_sizes"))

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.categories import business_categories
-from starsift.operators.ranking import highest
-from starsift.operators.salting import Salt
+from starsift.operators.fanout import FanOut
+from starsift.operators.ranking import highest, top_k
+from starsift.operators.salting import Salt, salted_join
 from starsift.operators.words import explode_words
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, materialize_and_measure
 
 # Counts as this many further businesses without the category, so a word seen once is not taken as sure.
 _SHRINKAGE = 2
@@ -26,18 +27,16 @@ def suggest_categories(reviews: DataFrame, businesses: DataFrame, held_out: Colu
     common category.
     """
     categories = business_categories(businesses)
-    roles = materialize(_roles(reviews, businesses, categories, held_out))
     trains = F.col("role") == "training"
-    training, targets = roles.where(trains), roles.where(~trains)
-    labels = categories.join(training, "business_id", "left_semi")
-    words = materialize(explode_words(reviews, "business_id").groupBy("business_id", "word").count())
+    roles, found = materialize_and_measure(_roles(reviews, businesses, categories, held_out), n=F.count_if(trains))
+    targets = roles.where(~trains)
+    labels = materialize(categories.join(roles.where(trains), "business_id", "left_semi"))
 
-    by_business = Salt.measure(words, "business_id")
-    model = _word_pointers(by_business, words, labels, training.count())
-    target_words = by_business.join(words, targets, spread_by="word")
+    counts = explode_words(reviews, "business_id").groupBy("business_id", "word").count()
+    words = materialize(Salt.measure(reviews, "business_id").join(counts, roles, spread_by="word"))
+    model = _word_pointers(words.where(trains), labels, n_training=found["n"])
     best = (
-        Salt.measure(words, "word")
-        .join(target_words, model, spread_by="business_id")
+        salted_join(words.where(~trains), model, "word", spread_by="business_id")
         .groupBy("business_id", "category")
         .agg(F.round(F.sum(F.col("weight") * F.log1p("count")), 9).alias("score"))
         .groupBy("business_id")
@@ -58,19 +57,13 @@ def _roles(reviews: DataFrame, businesses: DataFrame, categories: DataFrame, hel
     )
 
 
-def _word_pointers(by_business: Salt, words: DataFrame, labels: DataFrame, n_training: int) -> DataFrame:
-    """``word``, the ``category`` it points to and its ``weight``."""
-    # A null category per business counts, in the same aggregation, all businesses that use a word.
-    labels = labels.unionByName(labels.select("business_id").distinct(), allowMissingColumns=True)
-    n_having = F.when(F.isnotnull("category"), F.col("count"))
-    sureness = F.max(n_having) / (F.max("count") + _SHRINKAGE)
+def _word_pointers(words: DataFrame, labels: DataFrame, n_training: int) -> DataFrame:
+    """Each ``word`` of the training businesses, the ``category`` that it points to and its ``weight``."""
+    together = FanOut.measure(words, labels, "business_id").contenders(words, labels, "word", "category", k=1)
+    n_using = F.col("count")
+    sureness = F.col("n") / (n_using + _SHRINKAGE)
     return (
-        by_business.join(words, labels, spread_by="word")
-        .groupBy("word", "category")
-        .count()
-        .groupBy("word")
-        .agg(
-            F.min_by("category", F.struct(F.isnull("category"), -F.col("count"), "category")).alias("category"),
-            (sureness**2 * F.log1p(n_training / F.max("count"))).alias("weight"),
-        )
+        top_k(together, 1, highest("n", "category"), within=["word"])
+        .join(words.groupBy("word").count(), "word")
+        .select("word", "category", (sureness**2 * F.log1p(n_training / n_using)).alias("weight"))
     )

@@ -5,6 +5,7 @@ usually an aggregate or a cached table that is already partitioned by the key, s
 """
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from itertools import chain
 
@@ -27,15 +28,14 @@ class Salt:
     shards: dict[object, int]
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str, size: str | None = None, rows_per_shard: int | None = None) -> "Salt":
-        """Find the hot keys by counting ``rows``, or from the column ``size`` if they are counted already."""
-        per_shard = rows_per_shard or ROWS_PER_SHARD
-        sizes = (rows.select(key, size) if size else rows.groupBy(key).count()).toDF("key", "size")
-        hot = sizes.where(F.col("size") > per_shard).orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect()
-        shards = {}
-        for value, n_rows in hot:
-            shards.setdefault(value, min(math.ceil(n_rows / per_shard), MAX_SHARDS))
-        return cls(key, shards)
+    def measure(cls, rows: DataFrame, key: str) -> "Salt":
+        """Find the hot keys by counting ``rows``."""
+        return cls.of_sizes(key, dict(largest_keys(rows.groupBy(key).count(), "count").collect()))
+
+    @classmethod
+    def of_sizes(cls, key: str, sizes: Mapping[object, float]) -> "Salt":
+        """The salt for hot values whose numbers of rows are known."""
+        return cls(key, {value: min(math.ceil(n / ROWS_PER_SHARD), MAX_SHARDS) for value, n in sizes.items()})
 
     def on(self, key: str) -> "Salt":
         """The same hot values, for a column of another name."""
@@ -72,6 +72,11 @@ class Salt:
         return count.otherwise(1)
 
 
+def largest_keys(sizes: DataFrame, size: str) -> DataFrame:
+    """The rows, largest first and at most :data:`MAX_HOT_KEYS`, whose ``size`` is more than one shard holds."""
+    return sizes.where(F.col(size) > ROWS_PER_SHARD).orderBy(F.desc(size)).limit(MAX_HOT_KEYS)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Measure and join in one call. ``rows`` is read twice, so it should be cheap or materialized."""
     return Salt.measure(rows, key).join(rows, lookup, spread_by, how)

@@ -7,7 +7,7 @@ from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starsift.sources.files import Files
 
@@ -32,6 +32,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """As :func:`materialize`, and compute aggregates over the rows while they are written.
+
+    They are observed in the writing stage, where Spark counts a task once even if it ran twice.
+    """
+    observation = Observation()
+    table = materialize(frame.observe(observation, *(column.alias(name) for name, column in aggregates.items())))
+    return table, observation.get
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for the length of a block. Lost partitions are computed again."""

@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from starsift.graph import co_reviews
-from starsift.operators import salting
+from starsift.operators import fanout, salting
 from tests import odd_tables
 
 
@@ -60,8 +59,8 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(monkeypatch, settings):
-    """Send small tables down the paths that large ones take: salted, tiled, in many blocks and never broadcast."""
+    """Send small tables down the paths that large ones take: salted, in many blocks and never broadcast."""
     monkeypatch.setattr(salting, "ROWS_PER_SHARD", 12)
-    monkeypatch.setattr(co_reviews, "TILE_SIZE", 5)
+    monkeypatch.setattr(fanout, "MIN_HUB_SIDE", 2)
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
