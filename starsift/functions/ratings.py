@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift.functions import ColumnOrName, as_column
 
 WHOLE_STARS = (1, 2, 3, 4, 5)
-MIN_STARS, MAX_STARS = 1.0, 5.0
+MIN_STARS, MIDDLE_STARS, MAX_STARS = 1.0, 3.0, 5.0
 
 
 def is_finite(stars: ColumnOrName) -> Column:

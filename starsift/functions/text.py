@@ -55,6 +55,7 @@ def count_words(text: ColumnOrName) -> Column:
 
 
 def _lowercase_runs(text: ColumnOrName, letter: str) -> Column:
-    # Lowercasing comes last: it turns "İ" into "i" plus a combining dot, which is no letter.
-    runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"{letter}+"), 0)
-    return F.transform(runs, lambda run: F.lower(run))
+    # The pattern passes over plain spaces, so it matches once per punctuation mark rather than once per word.
+    letters = F.regexp_replace(F.coalesce(text, F.lit("")), f"[^{letter} ][^{letter}]*", " ")
+    # Lowercasing must come after that: it turns "İ" into "i" plus a combining dot, which is no letter.
+    return F.array_remove(F.split(F.lower(letters), " "), "")

@@ -14,11 +14,11 @@ never shuffled.
 import heapq
 from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.sources.scratch import cached
+from starsift.sources.tables import small_table
 from starsift.sources.versions import VersionedOutput
 
 _HUGE_PER_PARTITION = 4
@@ -36,7 +36,7 @@ def write_balanced_layout(reviews: DataFrame, output_path: str, n_partitions: in
     spark = reviews.sparkSession
     in_units = _with_unit(reviews, n_partitions)
     plan = _fill_evenly(dict(in_units.groupBy("_unit").count().collect()), n_partitions)
-    partitions = _plan_table(spark, plan, "_unit bigint, partition_id int")
+    partitions = small_table(spark, "_unit bigint, partition_id int", plan, plan.values())
     placed = in_units.join(F.broadcast(partitions), "_unit", "left").select(*reviews.columns, "partition_id")
 
     with VersionedOutput(spark, output_path).publish() as folder:
@@ -68,7 +68,7 @@ def _with_unit(reviews: DataFrame, n_partitions: int) -> DataFrame:
         business_id: dealt if n * _HUGE_PER_PARTITION * n_partitions > total else unit
         for unit, (business_id, n) in enumerate(notable, start=n_shared)
     }
-    lookup = _plan_table(reviews.sparkSession, own_units, "_business_id string, _own_unit bigint")
+    lookup = small_table(reviews.sparkSession, "_business_id string, _own_unit bigint", own_units, own_units.values())
     unit = (
         F.when(F.col("_own_unit").isNull(), F.pmod(F.xxhash64("business_id"), n_shared))
         .when(F.col("_own_unit") == dealt, F.col("_row") % n_shared)
@@ -92,7 +92,3 @@ def _fill_evenly(unit_sizes: Mapping[int, int], n_partitions: int) -> dict[int,
         load, plan[unit] = loads[0]
         heapq.heapreplace(loads, (load + sizes[unit], plan[unit]))
     return plan
-
-
-def _plan_table(spark: SparkSession, mapping: Mapping, schema: str) -> DataFrame:
-    return spark.createDataFrame(pa.table({"key": list(mapping), "value": list(mapping.values())}), schema)

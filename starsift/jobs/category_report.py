@@ -12,8 +12,8 @@ from starsift.jobs.report import Report, write_report
 from starsift.operators.categories import category_items, category_means
 from starsift.operators.ranking import highest, top_k
 from starsift.sources.lines import read_lines
-from starsift.sources.records import count_lines, parse_businesses, parse_reviews
-from starsift.sources.scratch import materialize
+from starsift.sources.records import materialize_tallies, parse_businesses, parse_reviews
+from starsift.sources.tables import use_all_cores
 
 
 @dataclass(frozen=True)
@@ -45,18 +45,16 @@ def write_category_report(
     :class:`~starsift.sources.records.MalformedInputError` and nothing is written.
     """
     businesses = parse_businesses(read_lines(spark, business_path), ["business_id", "categories"])
-    businesses = materialize(businesses.select("status", "business_id", "categories"))
-    lines = {"businesses": count_lines(businesses, F.lit(1), strict=strict)}
-
-    totals = materialize(
-        parse_reviews(read_lines(spark, review_path), ["business_id", "stars"])
+    businesses, business_lines = materialize_tallies(businesses.drop("file_name", "line"), F.lit(1), strict)
+    totals, review_lines = materialize_tallies(
+        parse_reviews(use_all_cores(read_lines(spark, review_path)), ["business_id", "stars"])
         .groupBy("status", "business_id")
-        .agg(F.count("*").alias("n_lines"), F.count("stars").alias("n_ratings"), F.sum("stars").alias("star_sum"))
+        .agg(F.count("*").alias("n_lines"), F.count("stars").alias("n_ratings"), F.sum("stars").alias("star_sum")),
+        F.col("n_lines"),
+        strict,
     )
-    lines["reviews"] = count_lines(totals, F.col("n_lines"), strict=strict)
-
     entries = best_categories(totals.where(F.col("n_ratings") > 0), businesses, top_n, rules)
-    return write_report(entries, _document, output_path, lines)
+    return write_report(entries, _document, output_path, {"reviews": review_lines, "businesses": business_lines})
 
 
 def best_categories(totals: DataFrame, businesses: DataFrame, top_n: int, rules: RatingRules = STANDARD) -> DataFrame:

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.hashing import custom_partition
-from starsift.operators.partitions import partition_sizes
+from starsift.operators.partitions import partition_by_key, partition_sizes
+from starsift.sources.files import Files
 from starsift.sources.lines import read_lines
-from starsift.sources.records import LineCounts, count_lines, is_parsed, parse_reviews
-from starsift.sources.scratch import materialize, scratch_path
+from starsift.sources.records import LineCounts, is_parsed, materialize_tallies, parse_reviews
+from starsift.sources.scratch import scratch_path
 from starsift.sources.versions import VersionedOutput
 
-LAYOUTS = ("default", "customized")
+DEFAULT, CUSTOMIZED = "default", "customized"
+LAYOUTS = (DEFAULT, CUSTOMIZED)
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,19 @@ class LayoutProfile:
         """``business_id`` and ``n_reviews`` of the businesses with strictly more reviews than that."""
         return self.business_counts.where(F.col("n_reviews") > threshold)
 
+    def write(self, output_path: str, threshold: int) -> None:
+        """Write the JSON file for one threshold, replacing an earlier one. A profile serves any number of them.
+
+        The list of businesses has no bound, so it is never collected: the executors write its text, and their
+        files are strung together. Where it is too long for one file to be of use, store :meth:`above` instead.
+        """
+        spark = self.business_counts.sparkSession
+        pair = F.to_json(F.array(F.col("business_id").cast("variant"), F.col("n_reviews").cast("variant")))
+        parts = scratch_path(spark, "report-parts")
+        self.above(threshold).select(F.concat(F.lit(","), pair)).write.text(parts, compression="none")
+        head = f'{{"n_partitions": {len(self.n_items)}, "n_items": {json.dumps(self.n_items)}, "result": ['
+        Files(spark).concatenate(output_path, head, f"{parts}/part-*", "]}", skip_bytes=len(","))
+
 
 def write_partition_report(
     spark: SparkSession,
@@ -38,61 +53,67 @@ def write_partition_report(
     threshold: int,
     *,
     strict: bool = False,
+    layout_path: str | None = None,
 ) -> LayoutProfile:
-    """Profile raw review lines under a layout and publish the report, replacing an earlier one.
+    """Profile raw review lines under a layout into the JSON file ``output_path``, replacing an earlier report.
+
+    The layout ``default`` keeps the reviews as they were read and ignores ``n_partitions``. ``customized``
+    places each by the custom hash of its business. With a ``layout_path``, that layout is also kept: the
+    review lines are published there, in one folder per partition.
 
-    The layout ``default`` keeps the reviews as they were read and ignores ``n_partitions``;
-    ``customized`` places each by the custom hash of its business. Lines that are not one JSON object are
-    skipped and counted. With ``strict``, a malformed one raises
+    Lines that are not one JSON object are skipped and counted. With ``strict``, a malformed one raises
     :class:`~starsift.sources.records.MalformedInputError` and nothing is written.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}, got {layout!r}")
+    if layout == CUSTOMIZED and n_partitions < 1:
+        raise ValueError(f"n_partitions must be at least 1, got {n_partitions}")
+    if layout == DEFAULT and layout_path:
+        raise ValueError("the default layout is that of the input, so there is nothing to write to layout_path")
+
     lines = read_lines(spark, review_path)
-    reviews = parse_reviews(lines, ["business_id"]).select("status", "business_id")
-    if layout == "customized":
-        placed = _place_in_folders(reviews, n_partitions)
+    reviews = parse_reviews(lines, ["business_id"])
+    as_read, business_counts, line_counts = _count_reviews(reviews, strict)
+    if layout == DEFAULT:
+        placed, n_partitions = as_read, lines.rdd.getNumPartitions()
+    elif layout_path:
+        placed = _place_in_folders(reviews, n_partitions, layout_path)
     else:
-        placed, n_partitions = reviews.withColumn("partition_id", F.spark_partition_id()), lines.rdd.getNumPartitions()
-
-    tallies = materialize(placed.groupBy("status", "partition_id", "business_id").count())
-    found = tallies.where(is_parsed())
-    profile = LayoutProfile(
-        lines=count_lines(tallies, F.col("count"), strict=strict),
-        n_items=partition_sizes(found, n_partitions, F.col("count")),
-        business_counts=found.groupBy("business_id").agg(F.sum("count").alias("n_reviews")),
-    )
-    publish_profile(profile, threshold, output_path)
+        placed = _place_in_partitions(business_counts, n_partitions)
+
+    profile = LayoutProfile(partition_sizes(placed, n_partitions, F.col("n_reviews")), business_counts, line_counts)
+    profile.write(output_path, threshold)
     return profile
 
 
-def publish_profile(profile: LayoutProfile, threshold: int, output_path: str) -> None:
-    """Publish the report for one threshold. A profile serves any number of thresholds.
+def _count_reviews(reviews: DataFrame, strict: bool) -> tuple[DataFrame, DataFrame, LineCounts]:
+    """``n_reviews`` per ``partition_id`` of the scan and per business, and the line counts, all from one pass."""
+    of_partition = F.isnotnull("partition_id")
+    tallies, line_counts = materialize_tallies(
+        reviews.select("status", "business_id", F.spark_partition_id().alias("partition_id"))
+        .groupingSets([["status", "partition_id"], ["status", "business_id"]], "status", "partition_id", "business_id")
+        .agg(F.count("*").alias("n_reviews")),
+        n_lines=F.when(of_partition, F.col("n_reviews")),
+        strict=strict,
+    )
+    tallies = tallies.where(is_parsed())
+    return tallies.where(of_partition), tallies.where(~of_partition).select("business_id", "n_reviews"), line_counts
 
-    The list of businesses has no bound, so the executors write the JSON object as text parts that join
-    up in name order. A small report has one part.
-    """
-    result = profile.above(threshold)
-    spark = result.sparkSession
-    first = result.orderBy("business_id").first()
-    comma = F.when(F.col("business_id").eqNullSafe(first and first.business_id), "").otherwise(",")
-    pair = F.to_json(F.array(F.col("business_id").cast("variant"), F.col("n_reviews").cast("variant")))
-    entries = result.select(F.lit(1).alias("part"), "business_id", F.concat(comma, pair).alias("text"))
 
-    opening = f'{{"n_partitions": {len(profile.n_items)}, "n_items": {json.dumps(profile.n_items)}, "result": ['
-    frame = spark.sql("VALUES (0, NULL, :opening), (2, NULL, :closing)", {"opening": opening, "closing": "]}"})
-    with VersionedOutput(spark, output_path).publish() as folder:
-        entries.union(frame).orderBy("part", "business_id").select("text").write.text(folder)
+def _place_in_partitions(business_counts: DataFrame, n_partitions: int) -> DataFrame:
+    """Send the reviews to their Spark partitions and note where they arrive.
 
+    All reviews of a business share a partition, so they travel as one counted row. Sent one by one, a
+    business with a third of all reviews would hand them all to a single task.
+    """
+    placed = partition_by_key(business_counts, "business_id", n_partitions)
+    return placed.withColumn("partition_id", F.spark_partition_id())
 
-def _place_in_folders(reviews: DataFrame, n_partitions: int) -> DataFrame:
-    """Write each review into the scratch folder of its partition, and return what lies there.
 
-    The hash keeps a business together however large it is. All tasks can add to one folder, whereas a
-    shuffle partition would hand that business to a single task.
-    """
-    spark = reviews.sparkSession
-    placed = reviews.withColumn("partition_id", F.when(is_parsed(), custom_partition("business_id", n_partitions)))
-    path = scratch_path(spark, "layout")
-    placed.write.partitionBy("partition_id").parquet(path)
-    return spark.read.schema(placed.schema).parquet(path)
+def _place_in_folders(reviews: DataFrame, n_partitions: int, layout_path: str) -> DataFrame:
+    """Write each review line into its partition's folder, to which all tasks add, and return what lies there."""
+    partition_id = custom_partition("business_id", n_partitions).alias("partition_id")
+    placed = reviews.where(is_parsed()).select("line", partition_id)
+    with VersionedOutput(reviews.sparkSession, layout_path).publish() as folder:
+        placed.write.partitionBy("partition_id").text(folder)
+    return reviews.sparkSession.read.schema(placed.schema).text(folder).withColumn("n_reviews", F.lit(1))

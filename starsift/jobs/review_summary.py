@@ -17,8 +17,8 @@ from starsift.jobs.report import Report, write_report
 from starsift.operators.ranking import highest, top_k
 from starsift.operators.words import without_stopwords
 from starsift.sources.lines import read_lines, read_stopwords
-from starsift.sources.records import count_lines, is_parsed, parse_reviews
-from starsift.sources.scratch import materialize
+from starsift.sources.records import is_parsed, materialize_tallies, parse_reviews
+from starsift.sources.tables import use_all_cores
 
 # What the name of a tally is. The values are places in the array that tally_keys explodes.
 YEAR, USER, WORD = 0, 1, 2
@@ -53,9 +53,9 @@ def write_review_summary(
     Lines that are not one JSON object are skipped and counted. With ``strict``, a malformed one raises
     :class:`~starsift.sources.records.MalformedInputError` and nothing is written.
     """
-    reviews = parse_reviews(read_lines(spark, review_path), ["user_id", "date", "text"])
-    tallies = materialize(tally(reviews, by=["status"], rules=rules))
-    lines = count_lines(tallies.where(is_kind(YEAR)), F.col("n"), strict=strict)
+    reviews = parse_reviews(use_all_cores(read_lines(spark, review_path)), ["user_id", "date", "text"])
+    # Every line, also a skipped one, adds to exactly one year tally.
+    tallies, lines = materialize_tallies(tally(reviews, ["status"], rules), F.when(is_kind(YEAR), F.col("n")), strict)
 
     tallies = tallies.where(is_parsed())
     totals = tallies.agg(

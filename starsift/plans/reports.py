@@ -164,7 +164,8 @@ TOP_CATEGORIES_SQL = sql.ranked_then_rounded("reviews", "businesses", 1000)
 def top_categories_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1000 best-rated categories of the stored tables, ranked after rounding half up."""
     tables = Tables(spark, data_dir)
-    return category_report.best_categories(star_totals(tables.reviews), tables.businesses, 1000, category_report.ROUNDED)
+    totals = star_totals(tables.reviews)
+    return category_report.best_categories(totals, tables.businesses, 1000, category_report.ROUNDED)
 
 
 TOP_CATEGORIES_ROUNDED_SQL = sql.rounded_then_ranked("reviews", "businesses", 1000)
@@ -188,9 +189,9 @@ def _profile(tables: Tables, layout: str) -> partition_report.LayoutProfile:
     """Write the reports for both thresholds from one reading of the dump."""
     output = scratch_path(tables.spark, "partitions")
     profile = partition_report.write_partition_report(
-        tables.spark, tables.path("review_lines"), f"{output}/high", layout, N_PARTITIONS, HIGH_THRESHOLD
+        tables.spark, tables.path("review_lines"), f"{output}/high.json", layout, N_PARTITIONS, HIGH_THRESHOLD
     )
-    partition_report.publish_profile(profile, LOW_THRESHOLD, f"{output}/low")
+    profile.write(f"{output}/low.json", LOW_THRESHOLD)
     return profile
 
 

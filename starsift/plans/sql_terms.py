@@ -67,7 +67,9 @@ def items(businesses: str = "businesses") -> str:
 
 def category_sets(businesses: str = "businesses") -> str:
     """The distinct non-empty categories of each known business."""
-    return f"(SELECT DISTINCT business_id, category FROM {items(businesses)} WHERE business_id NOTNULL AND category <> '')"
+    return f"""(
+        SELECT DISTINCT business_id, category FROM {items(businesses)}
+        WHERE business_id IS NOT NULL AND category <> '')"""
 
 
 def rating_pairs(reviews: str = "reviews", listed: str = items()) -> str:

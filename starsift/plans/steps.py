@@ -8,7 +8,7 @@ from starsift.functions import text
 from starsift.functions.hashing import middle_char_hash
 from starsift.operators import categories, partitions, words
 from starsift.plans import sql_terms as sql
-from starsift.sources.lines import read_numbered_lines, read_stopwords
+from starsift.sources.lines import read_numbered_lines
 from starsift.sources.records import parse_businesses, parse_reviews
 from starsift.sources.tables import Tables
 
@@ -30,14 +30,6 @@ def scan_businesses_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 SCAN_BUSINESSES_JSONL_SQL = f"SELECT * FROM {sql.BUSINESS_RECORDS}"
 
 
-def scan_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The set of stopwords that the review summary uses."""
-    return words.stopword_entries(read_stopwords(spark, Tables(spark, data_dir).path("stopwords"))).distinct()
-
-
-SCAN_STOPWORDS_SQL = f"SELECT DISTINCT word FROM {sql.STOPWORDS}"
-
-
 def scrub_non_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's text with a space in the place of everything that separates words."""
     return Tables(spark, data_dir).reviews.select("review_id", text.scrub_non_letters("text").alias("letters"))

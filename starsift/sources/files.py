@@ -1,6 +1,6 @@
 """Small file operations on any storage that Spark can reach, through Hadoop's file system API."""
 
-from contextlib import closing
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -23,14 +23,23 @@ class Files:
         return sorted(status.getPath().toString() for status in self._glob(pattern))
 
     def write_text(self, path: str, text: str) -> None:
-        """Write or replace one file. It takes its name last, so no reader sees it half-written."""
-        system, target = self._locate(path)
-        draft = self._hadoop.Path(target.getParent(), f".{uuid4().hex}.draft")
-        with closing(system.create(draft, False)) as stream:
+        """Write or replace one file."""
+        with self._replacing(path) as stream:
             stream.write(text.encode())
-        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
-        options[0] = self._hadoop.Options.Rename.OVERWRITE
-        self._hadoop.FileContext.getFileContext(target.toUri(), self._conf).rename(draft, target, options)
+
+    def concatenate(self, path: str, head: str, pattern: str, tail: str, skip_bytes: int = 0) -> None:
+        """Write or replace one file: ``head``, the files that match a pattern in name order, and ``tail``.
+
+        The first file that has any content loses its first ``skip_bytes``. Copying takes constant memory.
+        """
+        with self._replacing(path) as stream:
+            stream.write(head.encode())
+            parts = sorted(status.getPath().toString() for status in self._glob(pattern) if status.getLen() > 0)
+            for index, (system, part) in enumerate(map(self._locate, parts)):
+                with closing(system.open(part)) as source:
+                    source.seek(0 if index else skip_bytes)
+                    self._gateway.jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, stream, self._conf, False)
+            stream.write(tail.encode())
 
     def move_into(self, path: str, folder: str) -> None:
         """Move a file or folder into another folder, which is made if need be."""
@@ -48,6 +57,22 @@ class Files:
         system.deleteOnExit(folder)
         return path
 
+    @contextmanager
+    def _replacing(self, path: str):
+        """A stream into a file that takes its name last, so that no reader sees it half-written."""
+        system, target = self._locate(path)
+        if system.isDirectory(target):
+            raise IsADirectoryError(f"{path} is a folder, not a file")
+        draft = self._hadoop.Path(target.getParent(), f".{uuid4().hex}.draft")
+        overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
+        try:
+            with closing(system.create(draft, False)) as stream:
+                yield stream
+            self._hadoop.FileContext.getFileContext(target.toUri(), self._conf).rename(draft, target, overwrite)
+        finally:
+            system.delete(draft, False)
+
     def _glob(self, pattern: str):
         system, path = self._locate(pattern)
         return system.globStatus(path) or ()

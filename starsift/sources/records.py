@@ -7,14 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import is_blank
+from starsift.sources.scratch import materialize_and_measure
 from starsift.sources.tables import BUSINESS_FIELDS, REVIEW_FIELDS
 
 # The values of the column "status": the line holds one JSON object, only white space, or anything else.
 PARSED, BLANK, MALFORMED = "parsed", "blank", "malformed"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {"allowSingleQuotes": False, "allowNonNumericNumbers": False, "columnNameOfCorruptRecord": "corrupt"}
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _PLAIN_DECIMAL = r"\A-?\d+(?:\.\d+)?\z"
+_PRINTED_FLOAT = r"\A-?\d+\.\d+(?:E-?\d+)?\z"
+_END_MARK = "_end_of_line"
 
 
 class MalformedInputError(ValueError):
@@ -41,13 +44,12 @@ def parse_reviews(lines: DataFrame, fields: Sequence[str] = REVIEW_FIELDS) -> Da
     ``stars`` is the value of a JSON number or of a string that holds a plain decimal number, else null.
     Asking for fewer fields saves decoding the others.
     """
-    records = _parse(lines, fields, verbatim=[field for field in fields if field != "stars"])
-    return records.withColumn("stars", _numeric_stars()) if "stars" in fields else records
+    return _parse(lines, fields)
 
 
 def parse_businesses(lines: DataFrame, fields: Sequence[str] = BUSINESS_FIELDS) -> DataFrame:
     """Add ``status`` and the given business fields to every line of a batch or stream."""
-    return _parse(lines, fields, verbatim=fields)
+    return _parse(lines, fields)
 
 
 def is_parsed() -> Column:
@@ -60,16 +62,17 @@ def is_malformed() -> Column:
     return F.col("status") == MALFORMED
 
 
-def count_lines(tallies: DataFrame, n_lines: Column, *, strict: bool = False) -> LineCounts:
-    """Add up ``n_lines`` by ``status``, and in strict mode fail if any line is malformed.
+def materialize_tallies(tallies: DataFrame, n_lines: Column, strict: bool) -> tuple[DataFrame, LineCounts]:
+    """Store a job's first aggregation and add up its ``n_lines`` by ``status``, so the input is read only once.
 
-    Jobs keep ``status`` among the keys of their first aggregation and pass that in, which spares a
-    second reading of the input.
+    In strict mode this fails if any line is malformed.
     """
-    counts = LineCounts(**dict(tallies.groupBy("status").agg(F.sum(n_lines)).collect()))
+    sums = {status: F.sum(F.when(F.col("status") == status, n_lines)) for status in (PARSED, BLANK, MALFORMED)}
+    table, found = materialize_and_measure(tallies, **sums)
+    counts = LineCounts(**{status: n or 0 for status, n in found.items()})
     if strict and counts.malformed:
-        raise MalformedInputError(f"{counts.malformed} lines are not one JSON object")
-    return counts
+        raise MalformedInputError(f"lines that are not one JSON object: {counts.malformed}")
+    return table, counts
 
 
 def reject_malformed(records: DataFrame) -> None:
@@ -79,29 +82,34 @@ def reject_malformed(records: DataFrame) -> None:
         raise MalformedInputError(f"line {found.line_id} in {found.file_name} is not one JSON object")
 
 
-def _parse(lines: DataFrame, fields: Sequence[str], verbatim: Sequence[str]) -> DataFrame:
-    """Read top-level fields as strings; all are null unless the line is exactly one JSON object."""
-    # from_json would print 1.50 as "1.5". Quoting the number first keeps it as it was written.
-    number_field = rf'("(?:{"|".join(verbatim)})"\s*:\s*)({_JSON_NUMBER})'
-    line = F.regexp_replace("line", number_field, '$1"$2"')
+def _parse(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Read top-level fields; all are null unless the line is exactly one JSON object."""
+    # from_json ignores whatever follows the first value. As the first of two array items, the line parses only
+    # if nothing does. It also passes over a broken string, which only the corrupt-record column gives away.
+    wrapped = F.concat(F.lit('{"items":['), "line", F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    item_type = ", ".join(f"{field}: string" for field in (*fields, _END_MARK))
+    decoded = F.from_json(wrapped, f"items array<struct<{item_type}>>, corrupt string", _JSON_OPTIONS)
+    record, closing = F.get("_json.items", 0), F.get("_json.items", 1)
+    is_object = F.isnull("_json.corrupt") & record.isNotNull() & closing[_END_MARK].isNotNull()
 
-    # from_json ignores whatever follows the first value. As the first of two array items, the line
-    # parses only if nothing does.
-    schema = f"array<struct<{', '.join(f'{field}: string' for field in fields)}>>"
-    items = F.from_json(F.concat(F.lit("["), line, F.lit(",null]")), schema, _STANDARD_JSON)
-    record, closing = F.get("items", 0), F.get("items", 1)
-    is_object = (F.array_size("items") == 2) & record.isNotNull() & closing.isNull()
+    def value(field: str) -> Column:
+        return _numeric(field, record[field]) if field == "stars" else _verbatim(field, record[field])
 
     # Catalyst copies a projection into every filter on it, but not a generator, so this parses once.
-    return lines.select("*", F.explode(F.array(items)).alias("items")).select(
+    return lines.withColumn("_json", F.explode(F.array(decoded))).select(
         *lines.columns,
         F.when(is_object, PARSED).when(is_blank("line"), BLANK).otherwise(MALFORMED).alias("status"),
-        *(F.when(is_object, record[field]).alias(field) for field in fields),
+        *(F.when(is_object, value(field)).alias(field) for field in fields),
     )
 
 
-def _numeric_stars() -> Column:
-    # As text, the number 1e20 looks like the string "1e20". Only such rare values are parsed again.
-    text = F.col("stars")
-    number = F.from_json("line", "stars double", _STANDARD_JSON)["stars"]
-    return F.when(text.rlike(_PLAIN_DECIMAL), text.cast("double")).when(text.isNotNull(), number)
+def _verbatim(field: str, text: Column) -> Column:
+    """A string field. from_json prints the number 1.50 as "1.5", so such a rare value is quoted and read again."""
+    quoted = F.regexp_replace("line", rf'("{field}"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
+    return F.when(text.rlike(_PRINTED_FLOAT), F.get_json_object(quoted, f"$.{field}")).otherwise(text)
+
+
+def _numeric(field: str, text: Column) -> Column:
+    """A numeric field. As text, the number 1e20 looks like the string "1e20", which does not count."""
+    is_number = text.rlike(_PRINTED_FLOAT) & F.col("line").rlike(rf'"{field}"\s*:\s*{_JSON_NUMBER}')
+    return F.when(text.rlike(_PLAIN_DECIMAL) | is_number, text.cast("double"))

@@ -1,8 +1,11 @@
 """The typed tables and their declared schemas."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.sources.files import Files
 
@@ -19,10 +22,16 @@ def column_names(schema: str) -> list[str]:
 
 
 REVIEW_FIELDS = column_names(REVIEW_SCHEMA)
+DELIVERY_FIELDS = column_names(DELIVERY_SCHEMA)
 BUSINESS_FIELDS = column_names(BUSINESS_SCHEMA)
 LINE_FIELDS = column_names(LINE_SCHEMA)
 
 
+def small_table(spark: SparkSession, schema: str, *columns: Iterable) -> DataFrame:
+    """A table of bounded size, such as a plan or a model, from the values of its columns."""
+    return spark.createDataFrame(pa.table([list(values) for values in columns], names=column_names(schema)), schema)
+
+
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether a path names a Parquet file or a folder of them, rather than text."""
     path = path.rstrip("/")
@@ -35,7 +44,11 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     A large input already has more splits than there are cores, and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    n_splits = scan.rdd.getNumPartitions()
+    if cores / 2 < n_splits <= 2 * cores:
+        # Spark cuts a file into one split per core even if all rows lie in one Parquet row group.
+        n_splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if n_splits <= cores / 2 else scan
 
 
 @dataclass(frozen=True)
