@@ -12,6 +12,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions import ColumnOrName
+
 ROWS_PER_SHARD = 100_000
 MAX_SHARDS = 4_096
 # A key that is not among the 1,000 largest holds less than a thousandth of the rows.
@@ -50,7 +52,7 @@ class Salt:
         """The columns that the two sides meet on. Without hot keys this is a plain join."""
         return [self.key, _SHARD] if self.shards else [self.key]
 
-    def spread(self, rows: DataFrame, by: str) -> DataFrame:
+    def spread(self, rows: DataFrame, by: ColumnOrName) -> DataFrame:
         """Give each row a shard by hashing a column that varies within a key, so a retried task chooses alike."""
         if not self.shards:
             return rows

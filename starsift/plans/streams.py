@@ -29,7 +29,8 @@ FROM {sql.REVIEW_RECORDS} r WHERE r.status <> 'blank'"""
 def stream_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the review summary current while reviews arrive."""
     tables = Tables(spark, data_dir)
-    return _in_arrival_order(tables, ReviewSummary(spark, scratch_path(spark, "summary"), tables.stopwords, 2018, 10, 10))
+    job = ReviewSummary(spark, scratch_path(spark, "summary"), tables.stopwords, year=2018, top_m=10, top_n=10)
+    return _in_arrival_order(tables, job)
 
 
 STREAM_REVIEW_SUMMARY_SQL = sql.summary("reviews", sql.kept_words())

@@ -5,48 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.analytics.businesses import business_review_counts
 from starsift.operators.ranking import top_k
 from starsift.sources.scratch import cached
 from starsift.streaming.job import ChangeLog, StreamJob
 
 
 def _sum_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("business").agg(F.sum("n").alias("n"))
+    return rows.groupBy("business_id").agg(F.sum("n_reviews").alias("n_reviews"))
 
 
 class ThresholdAlerts(StreamJob):
     """Appends an alert in the batch in which a business's number of reviews first exceeds a threshold.
 
     ``crossed_at`` is the ``received_at`` of the review that did it, given that batches come in that order.
-    A null business is one business, so the id is wrapped in a struct, on which joins match null with null.
+    A null business is one business.
     """
 
-    counts = ChangeLog("counts", "business struct<business_id: string>, n bigint", _sum_counts)
+    columns = ("business_id", "received_at")
+    _COUNTS = ChangeLog("counts", "business_id string, n_reviews bigint", "business_id", _sum_counts)
 
     def __init__(self, spark: SparkSession, output_path: str, thresholds: Sequence[int] = (10, 100, 1000)):
         super().__init__(spark, output_path)
         self.thresholds = list(thresholds)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(F.struct("business_id").alias("business"), "received_at")
-
     def apply(self, batch: DataFrame, folder: str) -> None:
         # Once a batch has carried a business past the last threshold, its further rows can raise nothing.
-        earliest = top_k(batch, max(self.thresholds) + 1, ["received_at"], within=["business"])
-        with cached(batch.groupBy("business").agg(F.count("*").alias("n"))) as arrived:
-            before = _sum_counts(self.counts.rows(self.output).join(arrived, "business", "left_semi"))
+        earliest = top_k(batch, max(self.thresholds) + 1, ["received_at"], within=["business_id"])
+        n_earlier = F.zeroifnull("n_stored") + F.col("position") - 1
+        with cached(business_review_counts(batch)) as arrived:
+            stored = self._COUNTS.look_up(arrived, self.output).toDF("stored_id", "n_stored")
             alerts = (
-                earliest.join(before, "business", "left")
-                .withColumn("n_earlier", F.zeroifnull("n") + F.col("position") - 1)
-                .where(F.col("n_earlier").isin(self.thresholds))
-                .select(
-                    "business.business_id",
-                    F.col("n_earlier").cast("int").alias("threshold"),
-                    F.col("received_at").alias("crossed_at"),
-                )
+                earliest.join(stored, F.col("business_id").eqNullSafe(F.col("stored_id")), "left")
+                .where(n_earlier.isin(self.thresholds))
+                .select("business_id", n_earlier.cast("int"), "received_at")
             )
-            alerts.write.parquet(f"{folder}/alerts")
-            self.counts.write(arrived, self.output, folder)
+            alerts.toDF("business_id", "threshold", "crossed_at").write.parquet(f"{folder}/alerts")
+            self._COUNTS.write(arrived, self.output, folder)
 
     def result(self) -> DataFrame:
         """All alerts so far."""

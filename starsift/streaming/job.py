@@ -1,14 +1,17 @@
 """The frame of every streaming job: each micro-batch takes effect exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.operators.lookup import rows_with_keys
 from starsift.sources.versions import VersionedOutput
 
+BATCHES_PER_FOLD = 24
+
 
 class StreamJob(ABC):
     """Publishes one version of an output for each micro-batch.
@@ -17,6 +20,8 @@ class StreamJob(ABC):
     a restart Spark offers the last batch again, and it is skipped if its version exists.
     """
 
+    # The columns of the stream that the job reads.
+    columns: Sequence[str]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output_path: str):
@@ -25,7 +30,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. With an interval such as "5 minutes" it runs on; without, it ends once caught up."""
         return (
-            self.prepare(stream)
+            self.prepare(stream.select(*self.columns))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output.path}/_checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
@@ -64,16 +69,22 @@ class ChangeLog:
 
     name: str
     schema: str
+    key: str
     fold: Callable[[DataFrame], DataFrame]
-    fold_every: int = 24
 
-    def rows(self, output: VersionedOutput) -> DataFrame:
-        """The last folded table and all changes since. Filter them before folding."""
-        newest = max(len(output.folders) - 1, 0)
-        return output.read_since(newest - newest % self.fold_every, self.name, self.schema)
+    def look_up(self, batch: DataFrame, output: VersionedOutput) -> DataFrame:
+        """The folded row of each stored key that a cached batch names."""
+        if not output.folders:
+            return self._rows(output)
+        return self.fold(rows_with_keys(self._rows(output), batch, self.key))
 
     def write(self, changes: DataFrame, output: VersionedOutput, folder: str) -> None:
         """Add a batch's changes to the version that is being written."""
-        if output.folders and len(output.folders) % self.fold_every == 0:
-            changes = self.fold(self.rows(output).unionByName(changes))
+        if output.folders and len(output.folders) % BATCHES_PER_FOLD == 0:
+            changes = self.fold(self._rows(output).unionByName(changes))
         changes.write.parquet(f"{folder}/{self.name}")
+
+    def _rows(self, output: VersionedOutput) -> DataFrame:
+        """The last folded table and all changes since."""
+        newest = max(len(output.folders) - 1, 0)
+        return output.read_since(newest - newest % BATCHES_PER_FOLD, self.name, self.schema)

@@ -11,19 +11,21 @@ from starsift.streaming.job import StreamJob
 
 
 class ReviewLoader(StreamJob):
-    """Appends the reviews in numbered lines to one table, and malformed lines, unchanged, to another."""
+    """Appends the reviews in raw lines to one table, and malformed lines, unchanged, to another."""
+
+    columns = LINE_FIELDS
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return without_surplus(parse_reviews(stream))
 
     def apply(self, batch: DataFrame, folder: str) -> None:
         with cached(batch):
-            batch.where(is_parsed()).select("line_id", *REVIEW_FIELDS).write.parquet(f"{folder}/reviews")
+            batch.where(is_parsed()).select("line_id", "file_name", *REVIEW_FIELDS).write.parquet(f"{folder}/reviews")
             batch.where(is_malformed()).select(LINE_FIELDS).write.parquet(f"{folder}/quarantine")
 
     def reviews(self) -> DataFrame:
-        """All loaded reviews, each with its ``line_id``."""
-        return self.output.read_all("reviews", f"line_id bigint, {REVIEW_SCHEMA}")
+        """All loaded reviews, each with its ``line_id`` and ``file_name``."""
+        return self.output.read_all("reviews", f"line_id bigint, file_name string, {REVIEW_SCHEMA}")
 
     def quarantine(self) -> DataFrame:
         """All malformed lines."""

@@ -9,27 +9,32 @@ from starsift.functions.dates import written_at
 from starsift.functions.ratings import finite_or_null, is_finite
 from starsift.operators.categories import category_items, pair_with_categories, star_totals
 from starsift.operators.deliveries import delivery, latest_deliveries
+from starsift.operators.lookup import rows_with_keys
 from starsift.operators.ranking import highest, with_position
 from starsift.sources.scratch import cached
-from starsift.sources.tables import DELIVERY_SCHEMA
+from starsift.sources.tables import DELIVERY_FIELDS, DELIVERY_SCHEMA
 from starsift.streaming.job import ChangeLog, StreamJob
 
 
 class CategoryRatings(StreamJob):
     """Adds each batch of reviews to a sum and a count per category, against a fixed business table.
 
-    A batch is reduced to one row per business before the join, which a stream-static join could not do.
+    A batch is reduced to one row per business before the join, which a stream-static join could not do,
+    and only the listings of those businesses are split into categories.
     """
 
+    columns = ("business_id", "stars")
     _SCHEMA = "category string, n_ratings bigint, star_sum double"
 
     def __init__(self, spark: SparkSession, output_path: str, businesses: DataFrame):
         super().__init__(spark, output_path)
-        self.items = category_items(businesses)
+        self.businesses = businesses
 
     def apply(self, batch: DataFrame, folder: str) -> None:
-        added = pair_with_categories(star_totals(batch), self.items)
-        _add_up(self.output.read("totals", self._SCHEMA), added, "category").write.parquet(f"{folder}/totals")
+        with cached(star_totals(batch)) as arrived:
+            items = category_items(rows_with_keys(self.businesses, arrived, "business_id"))
+            totals = _add_up(self.output.read("totals", self._SCHEMA), pair_with_categories(arrived, items), "category")
+            totals.write.parquet(f"{folder}/totals")
 
     def result(self) -> DataFrame:
         """``n_ratings``, ``mean_stars`` and ``position`` of every rated category."""
@@ -45,6 +50,7 @@ class DailyReviews(StreamJob):
     the other rows of the batch, and would drop late rows without a trace.
     """
 
+    columns = DELIVERY_FIELDS
     _SCHEMA = "review_day date, n_on_time bigint, n_late bigint, n_ratings bigint, star_sum double"
 
     def __init__(self, spark: SparkSession, output_path: str, late_after: timedelta = timedelta(days=7)):
@@ -81,6 +87,10 @@ class DailyReviews(StreamJob):
         return self.output.read("days", self._SCHEMA).select("review_day", "n_on_time", "n_late", _mean_stars())
 
 
+def _current_versions(deliveries: DataFrame) -> DataFrame:
+    return latest_deliveries(deliveries).select(DELIVERY_FIELDS)
+
+
 class CurrentBusinessRatings(StreamJob):
     """Rates businesses by the current version of each review, in whatever order the versions arrive.
 
@@ -88,23 +98,19 @@ class CurrentBusinessRatings(StreamJob):
     stored versions to find the ones it replaces, but writes only those that change.
     """
 
+    columns = DELIVERY_FIELDS
     _SCHEMA = "business_id string, n_reviews bigint, n_ratings bigint, star_sum double"
-    versions = ChangeLog("reviews", DELIVERY_SCHEMA, lambda rows: latest_deliveries(rows).drop("n_deliveries"))
+    _REVIEWS = ChangeLog("reviews", DELIVERY_SCHEMA, "review_id", _current_versions)
 
     def apply(self, batch: DataFrame, folder: str) -> None:
-        arrived = batch.groupBy("review_id").agg(F.max(delivery()).alias("new"))
-        stored = (
-            self.versions.rows(self.output)
-            .join(arrived, "review_id", "left_semi")
-            .groupBy("review_id")
-            .agg(F.max(delivery()).alias("old"))
-        )
-        newer = arrived.join(stored, "review_id", "left").where(F.isnull("old") | (F.col("new") > F.col("old")))
-        with cached(newer):
-            self.versions.write(newer.select("review_id", "new.*"), self.output, folder)
-            changes = self._contribution(newer, "new", 1).union(self._contribution(newer, "old", -1))
-            totals = _add_up(self.output.read("totals", self._SCHEMA), changes, "business_id")
-            totals.where(F.col("n_reviews") > 0).write.parquet(f"{folder}/totals")
+        with cached(batch.groupBy("review_id").agg(F.max(delivery()).alias("new"))) as arrived:
+            stored = self._REVIEWS.look_up(arrived, self.output).select("review_id", delivery().alias("old"))
+            newer = arrived.join(stored, "review_id", "left").where(F.isnull("old") | (F.col("new") > F.col("old")))
+            with cached(newer):
+                self._REVIEWS.write(newer.select("review_id", "new.*"), self.output, folder)
+                changes = self._contribution(newer, "new", 1).union(self._contribution(newer, "old", -1))
+                totals = _add_up(self.output.read("totals", self._SCHEMA), changes, "business_id")
+                totals.where(F.col("n_reviews") > 0).write.parquet(f"{folder}/totals")
 
     def result(self) -> DataFrame:
         """``n_reviews``, ``n_ratings`` and ``mean_stars`` of every business with a current review."""

@@ -1,18 +1,13 @@
-"""Read landing folders as streams, and replay a stored table through a streaming job."""
+"""Replay a stored table through a streaming job."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starsift.functions import ColumnOrName, as_column
 from starsift.sources.files import Files
 from starsift.sources.scratch import scratch_path
 from starsift.streaming.job import StreamJob
-
-
-def read_landing_folder(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
-    """Stream the Parquet files that appear in a folder or below it. ``options`` go to Spark's file source."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)
+from starsift.streaming.landing import stream_table
 
 
 def replay(table: DataFrame, order: ColumnOrName, job: StreamJob, n_batches: int = 3) -> DataFrame:
@@ -28,9 +23,10 @@ def replay(table: DataFrame, order: ColumnOrName, job: StreamJob, n_batches: int
     piece = sum(((as_column(order) > cut).cast("int") for cut in cuts), F.lit(0))
 
     staging, landing = scratch_path(spark, "staging"), scratch_path(spark, "landing")
-    table.withColumn("piece", F.format_string("%06d", piece)).write.partitionBy("piece").parquet(staging)
+    pieces = table.select(*job.columns, F.lpad(piece.cast("string"), 6, "0").alias("piece"))
+    pieces.write.partitionBy("piece").parquet(staging)
     files = Files(spark)
     for folder in files.matching(f"{staging}/piece=*"):
         files.move_into(folder, landing)
-        job.start(read_landing_folder(spark, landing, table.schema)).awaitTermination()
+        job.start(stream_table(spark, landing, pieces.drop("piece").schema)).awaitTermination()
     return job.result()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import clock_micros
-from starsift.operators.salting import salted_join
+from starsift.operators.salting import Salt
 from starsift.sources.scratch import cached
 from starsift.streaming.job import StreamJob
 
@@ -20,15 +20,17 @@ class ReviewerSessions(StreamJob):
 
     Batches must come in ``received_at`` order. Spark's ``session_window`` would have to keep all distinct
     businesses of a session in one state row, and the accounts that this job is meant to find never pause.
-    Open sessions are therefore a table, with one row per session and business.
+    Open sessions are therefore a table of *pieces*, one per session and business.
     """
 
+    columns = ("user_id", "business_id", "received_at")
+
     def __init__(self, spark: SparkSession, output_path: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, output_path)
         self.gap = gap
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Each review begins as an open session of its own."""
+        """Each review begins as a piece of its own."""
         return stream.where(F.isnotnull("user_id")).select(
             "user_id",
             F.col("received_at").alias("first_at"),
@@ -40,7 +42,7 @@ class ReviewerSessions(StreamJob):
     def apply(self, batch: DataFrame, folder: str) -> None:
         pieces = self.output.read("open", _OPEN_SCHEMA).unionByName(batch)
         with cached(self._merge(pieces)) as merged:
-            now = merged.agg(F.max(clock_micros("last_at"))).first()[0]
+            now = merged.agg(clock_micros(F.max("last_at"))).first()[0]
             is_over = F.lit(now) - clock_micros("last_at") > self._gap_micros
             _summarize(merged.where(is_over)).write.parquet(f"{folder}/closed")
             merged.where(~is_over).write.parquet(f"{folder}/open")
@@ -58,30 +60,37 @@ class ReviewerSessions(StreamJob):
         return self.gap // timedelta(microseconds=1)
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
-        """Give every piece the bounds of the session that it belongs to.
-
-        Time is cut into slots of one gap. A user's pieces that end in the same slot always share a session,
-        so the window runs over slots rather than reviews.
-        """
-        slot = F.concat_ws(" ", F.call_function("div", clock_micros("last_at"), F.lit(self._gap_micros)), "user_id")
-        slotted = pieces.groupBy(slot.alias("slot"), "user_id", "business_id").agg(
-            F.min("first_at").alias("start"), F.max("last_at").alias("end"), F.sum("n_reviews").alias("n_reviews")
-        )
-        timeline = Window.partitionBy("user_id").orderBy("end")
-        session = Window.partitionBy("user_id", "session")
-        bounds = (
-            slotted.groupBy("slot", "user_id")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-            .withColumn("after_pause", F.col("start") - F.lag("end").over(timeline) > self.gap)
-            .withColumn("session", F.count_if("after_pause").over(timeline))
-            .select("slot", F.min("start").over(session).alias("first_at"), F.max("end").over(session).alias("last_at"))
-        )
+        """Give every piece the bounds of the session that it belongs to."""
+        salt = Salt.measure(pieces, "user_id")
+        if salt.shards:
+            pieces = self._shard_hot_users(pieces, salt)
+        timeline = Window.partitionBy(salt.join_keys).orderBy("first_at")
+        reached = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+        session = Window.partitionBy(*salt.join_keys, "session")
         return (
-            salted_join(slotted, bounds, "slot", spread_by="business_id")
+            pieces.withColumn("after_pause", F.col("first_at") - reached > self.gap)
+            .withColumn("session", F.count_if("after_pause").over(timeline))
+            .withColumns({"first_at": F.min("first_at").over(session), "last_at": F.max("last_at").over(session)})
             .groupBy("user_id", "first_at", "last_at", "business_id")
             .agg(F.sum("n_reviews").alias("n_reviews"))
         )
 
+    def _shard_hot_users(self, pieces: DataFrame, salt: Salt) -> DataFrame:
+        """Split the pieces of very active users over shards that all still find the same sessions.
+
+        Time is cut into slots of one gap, and a user's pieces that end in the same slot always share a session.
+        So it is enough that every shard gets an outline of the user's activity: one empty piece per slot.
+        """
+        is_hot = F.col("user_id").isin(list(salt.shards))
+        slot = F.call_function("div", clock_micros("last_at"), F.lit(self._gap_micros)).alias("slot")
+        span = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+        hot = pieces.where(is_hot)
+        slotted = hot.groupBy("user_id", slot, "business_id").agg(*span, F.sum("n_reviews").alias("n_reviews"))
+        outline = hot.groupBy("user_id", slot).agg(*span, F.lit(0).alias("n_reviews"))
+        counted = pieces.where(~is_hot).unionByName(slotted.drop("slot"))
+        spread = salt.spread(counted, by=F.struct("business_id", "last_at"))
+        return spread.unionByName(salt.replicate(outline.drop("slot")), allowMissingColumns=True)
+
 
 def _summarize(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("user_id", "first_at", "last_at").agg(

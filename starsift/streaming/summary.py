@@ -33,6 +33,7 @@ class ReviewSummary(StreamJob):
     not grow with the history.
     """
 
+    columns = ("user_id", "date", "text")
     output_mode = "update"
 
     def __init__(
