@@ -17,8 +17,9 @@ from starsift.operators.categories import (
 )
 from starsift.operators.fanout import FanOut
 from starsift.operators.ranking import highest, top_k, with_position
+from starsift.operators.salting import salted_join
 from starsift.operators.visits import review_pairs
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, materialize_and_measure
 
 
 def category_rating_weights(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -96,11 +97,12 @@ def frequent_category_sets(businesses: DataFrame, min_businesses: int = 4, one_i
 
     # Keeping only categories that are frequent by themselves bounds a basket, however often its business is listed.
     frequent = listed.groupBy("category").count().where(F.col("count") >= min_count)
-    baskets = materialize(
-        listed.join(frequent, "category", "left_semi").groupBy("business_id").agg(F.collect_list("category").alias("items"))
+    kept = salted_join(listed, frequent, "category", spread_by="business_id")
+    baskets, found = materialize_and_measure(
+        kept.groupBy("business_id").agg(F.collect_list("category").alias("items")), n=F.count("*")
     )
     # MLlib multiplies the share back and takes the ceiling; aiming half a business lower keeps that exact.
-    min_support = min(1.0, (min_count - 0.5) / max(baskets.count(), 1))
+    min_support = min(1.0, (min_count - 0.5) / max(found["n"], 1))
     parallelism = businesses.sparkSession.sparkContext.defaultParallelism
     sets = FPGrowth(minSupport=min_support, numPartitions=parallelism).fit(baskets).freqItemsets
     return sets.select(

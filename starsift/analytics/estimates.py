@@ -16,13 +16,20 @@ from starsift.sources.versions import VersionedOutput
 
 # 2^14 registers: at most 16 kB per sketch and a standard error of 0.8%.
 _HLL_BITS = 14
+_MERGE_GROUPS = 1_024
 _YEAR_SKETCH_SCHEMA = "review_year string, n_reviews bigint, users binary"
 
 
 def store_yearly_user_sketches(reviews: DataFrame, output_path: str) -> None:
     """Publish a review count and a HyperLogLog sketch of the known users for every year."""
     dated = reviews.select(review_year("date").alias("review_year"), "user_id").dropna()
-    sketches = dated.groupBy("review_year").agg(F.count("*").alias("n_reviews"), _user_sketch().alias("users"))
+    sketches = (
+        _with_merge_group(dated)
+        .groupBy("review_year", "merge_group")
+        .agg(F.count("*").alias("n_reviews"), _user_sketch().alias("users"))
+        .groupBy("review_year")
+        .agg(F.sum("n_reviews").alias("n_reviews"), F.hll_union_agg("users").alias("users"))
+    )
     with VersionedOutput(reviews.sparkSession, output_path).publish() as folder:
         sketches.write.parquet(f"{folder}/sketches")
 
@@ -59,30 +66,44 @@ def category_reach(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
 
 
 def frequent_words(reviews: DataFrame, stopwords: DataFrame, share: float = 0.002) -> DataFrame:
-    """The words that hold at least ``share`` of all words, from one frequent-items sketch of fixed size.
+    """The words that hold at least ``share`` of all words, from frequent-items sketches of fixed size.
 
     None with less than half that share is reported. The sketch errs by at most 2.7 / tracked of the total,
     under a tenth of ``share``, and the cut lies halfway between the two bounds.
     """
     cut = 0.75 * share
     reported, tracked = math.ceil(2 / share), math.ceil(32 / share)
-    sketched = without_stopwords(explode_words(reviews), stopwords).agg(
-        F.call_function("approx_top_k", F.col("word"), F.lit(reported), F.lit(tracked)).alias("top"),
-        F.count("*").alias("total_words"),
+    sketched = (
+        _with_merge_group(without_stopwords(explode_words(reviews), stopwords))
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count("*").alias("n"))
+        # The combiner fails on a partition without rows, which a grouped aggregate never shows it.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("total_words"))
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {reported})"))
     )
     candidates = sketched.select(F.inline("top").alias("word", "n"), "total_words")
     return candidates.where(F.col("n") >= cut * F.col("total_words"))
 
 
 def review_length_quantiles(reviews: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)) -> DataFrame:
-    """Percentiles of the number of words in a review at each whole rating, with a rank error of 0.01%."""
-    quantiles = F.percentile_approx(count_words("text"), [percent / 100 for percent in percents], 10_000)
-    return (
+    """Percentiles of the number of words in a review at each whole rating.
+
+    Lengths are small integers, so their histogram is both smaller than a quantile sketch and free of error.
+    """
+    histogram = (
         reviews.where(is_whole("stars") & F.isnotnull("text"))
-        .groupBy(F.col("stars").cast("int").alias("stars"))
-        .agg(F.count("*").alias("n_reviews"), quantiles.alias("quantiles"))
-        .select("*", F.inline(F.arrays_zip(F.lit(list(percents)), "quantiles")).alias("pct", "n_words"))
-        .select("stars", "pct", "n_reviews", "n_words")
+        .groupBy(F.col("stars").cast("int").alias("stars"), count_words("text").alias("n_words"))
+        .count()
+    )
+    rating = Window.partitionBy("stars")
+    return (
+        histogram.withColumn("n_reviews", F.sum("count").over(rating))
+        .withColumn("n_no_longer", F.sum("count").over(rating.orderBy("n_words")))
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .where(100 * F.col("n_no_longer") >= F.col("pct") * F.col("n_reviews"))
+        .groupBy("stars", "pct", "n_reviews")
+        .agg(F.min("n_words").alias("n_words"))
     )
 
 
@@ -92,6 +113,11 @@ def sampled_category_ratings(reviews: DataFrame, businesses: DataFrame, fraction
     return category_means(star_totals(drawn), category_items(businesses)).withColumnRenamed("n_ratings", "n_sampled")
 
 
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    """Every task makes a sketch, and a large input has too many for one task to merge. They meet in groups first."""
+    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+
+
 def _user_sketch() -> Column:
     # The sketch would ignore an empty string, which is a user like any other, so it is fed hashes.
     return F.hll_sketch_agg(F.xxhash64("user_id"), _HLL_BITS)

@@ -59,6 +59,10 @@ class ReviewGraph:
         """The nodes of one type."""
         return self.nodes.where(F.col("node_type") == node_type)
 
+    def ids(self, node_type: str) -> DataFrame:
+        """``user`` and ``user_id``, or ``business`` and ``business_id``."""
+        return self.side(node_type).select("node", "node_id").toDF(node_type, f"{node_type}_id")
+
     def links(self, min_degree: int = 1) -> Links:
         """Both directions, each of ``weight`` 1, of every edge whose two ends have at least ``min_degree``."""
         edges = self.edges.where(F.least("user_degree", "business_degree") >= min_degree)

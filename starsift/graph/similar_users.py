@@ -28,7 +28,7 @@ def similar_users(reviews: DataFrame, min_jaccard: float = 0.5, min_businesses:
     overlaps = _overlaps(_candidates(sets, min_jaccard, min_businesses), sets, graph.salt)
 
     jaccard = F.col("n_shared") / (F.col("both_sizes") - F.col("n_shared"))
-    ids = graph.side(USER).select("node", "node_id")
+    ids = graph.ids(USER)
     return (
         overlaps.where(jaccard >= min_jaccard)
         .join(ids.toDF("small", "small_id"), "small")

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.ratings import MAX_STARS, MIN_STARS, clip_to_scale, is_on_scale
+from starsift.functions.ratings import MIDDLE_STARS, clip_to_scale, is_on_scale
 from starsift.graph.links import Step, iterate
 from starsift.graph.review_graph import BUSINESS, USER, ReviewGraph
 from starsift.operators.salting import Salt
@@ -38,7 +38,7 @@ def fit_offsets(reviews: DataFrame, iterations: int, shrinkage: float) -> Offset
     pairs = usable_ratings(reviews).groupBy(PAIR).agg(F.count("*").alias("n"), F.sum("stars").alias("star_sum"))
     graph = ReviewGraph.of_pairs(pairs)
     n, star_sum = F.sum("n"), F.sum("star_sum")
-    mean = graph.edges.agg(star_sum / n).first()[0] or (MIN_STARS + MAX_STARS) / 2
+    mean = graph.edges.agg(star_sum / n).first()[0] or MIDDLE_STARS
     fitted = [
         n.alias("n_ratings"),
         (star_sum / n).alias("mean_stars"),
@@ -73,7 +73,7 @@ def predict_ratings(model: Offsets, pairs: DataFrame) -> DataFrame:
     A pair is cold if the model has not seen its user or its business; the unknown offset is then zero.
     """
     pairs = scored = materialize(pairs)
-    for key, other_key, offsets in (("user_id", "business_id", model.users), ("business_id", "user_id", model.businesses)):
+    for key, other_key, offsets in zip(PAIR, reversed(PAIR), (model.users, model.businesses)):
         lookup = offsets.select(key, F.col("offset").alias(f"{key}_offset"))
         scored = Salt.measure(pairs, key).join(scored, lookup, spread_by=other_key, how="left")
     user, business = F.col("user_id_offset"), F.col("business_id_offset")

@@ -37,8 +37,7 @@ def recommend_businesses(reviews: DataFrame, k: int = 10, votes_per_business: in
         .where(F.isnull("seen"))
     )
     best = top_k(scores, k, highest("score", BUSINESS), within=[USER])
-    user_ids, business_ids = (graph.side(side).select("node", "node_id").toDF(side, f"{side}_id") for side in (USER, BUSINESS))
-    named = graph.salt.on(BUSINESS).join(best.join(user_ids, USER), business_ids, spread_by=USER)
+    named = graph.salt.on(BUSINESS).join(best.join(graph.ids(USER), USER), graph.ids(BUSINESS), spread_by=USER)
     return named.select("user_id", "position", "business_id", "score")
 
 

@@ -30,5 +30,5 @@ def rating_segments(reviews: DataFrame, n_segments: int = 5, min_ratings: int =
     profiles = users.groupBy("profile").count().withColumn("features", features)
     model = KMeans(k=n_segments, weightCol="count", seed=seed, tol=1e-3).fit(profiles)
     generosity_rank = (np.array(model.clusterCenters()) @ WHOLE_STARS).argsort().argsort()
-    segment = F.lit(generosity_rank.tolist())[F.col("prediction")]
-    return model.transform(users.withColumn("features", features)).select("user_id", "n_ratings", segment.alias("segment"))
+    segment = F.lit(generosity_rank.tolist())[F.col("prediction")].alias("segment")
+    return model.transform(users.withColumn("features", features)).select("user_id", "n_ratings", segment)

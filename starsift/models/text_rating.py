@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.analytics.words import top_words
-from starsift.functions.ratings import MAX_STARS, MIN_STARS, clip_to_scale, is_on_scale
+from starsift.functions.ratings import MIDDLE_STARS, clip_to_scale, is_on_scale
 from starsift.operators.words import with_kept_words
+from starsift.sources.scratch import cached
 
 
 def predict_stars(
@@ -16,16 +17,17 @@ def predict_stars(
     """Learn from the ``text`` and ``stars`` of ``training`` and add ``predicted_stars`` to ``texts``.
 
     The features are the most frequent words that are no stopwords. For up to 4,096 of them MLlib solves
-    the normal equations, which takes a single pass over the reviews and no cache.
+    the normal equations, so the number of passes over the reviews is small and fixed.
     """
     vocabulary = [row.word for row in top_words(training, stopwords, vocabulary_size).collect()]
     lowest, mean, highest = training.agg(F.min("stars"), F.avg("stars"), F.max("stars")).first()
     if not vocabulary or lowest == highest:
-        return texts.withColumn("predicted_stars", F.lit(mean or (MIN_STARS + MAX_STARS) / 2))
+        return texts.withColumn("predicted_stars", F.lit(mean or MIDDLE_STARS))
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
     regression = LinearRegression(labelCol="stars", regParam=penalty, standardization=False)
-    model = regression.fit(counter.transform(with_kept_words(training, stopwords)))
+    with cached(counter.transform(with_kept_words(training, stopwords)).select("stars", "features")) as examples:
+        model = regression.fit(examples)
     scored = model.transform(counter.transform(with_kept_words(texts, stopwords)))
     return scored.select(*texts.columns, clip_to_scale("prediction").alias("predicted_stars"))
 

@@ -1,77 +1,100 @@
-"""Discover the themes that reviews talk about, by latent Dirichlet allocation.
+"""Discover the themes that reviews talk about: groups of words that rise and fall together across businesses.
 
-A single review is too short to show a theme, so all reviews of a business form one document. A word
-enters it once per doubling of its count, which bounds the document and keeps a business with a third of
-all reviews from deciding every theme.
+A single review is too short to show a theme, so all reviews of a business form one document. Every document
+weighs the same, which keeps a business with a third of all reviews from deciding the themes.
+
+Spark reduces the documents to the correlations between the most telling words, and the themes are the
+non-negative factors of that matrix (symmetric NMF; Ding et al. 2005). Its size is fixed by the vocabulary, so
+unlike with LDA the fitting iterations never touch the data.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.analytics.words import word_counts
-from starsift.operators.partitions import shuffle_partitions
 from starsift.operators.ranking import highest
 from starsift.operators.salting import salted_join
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize_and_measure
+from starsift.sources.tables import small_table
 
-_SCHEMA = "business_id string, topic int, top_words string, weight double"
-_DOCUMENTS_PER_UPDATE = 1_000
+_FACTOR_ITERATIONS = 200
+_TINY = 1e-9
 
 
 def business_topics(
-    reviews: DataFrame,
-    stopwords: DataFrame,
-    n_topics: int = 10,
-    *,
-    vocabulary_size: int = 500,
-    n_top_words: int = 8,
-    iterations: int = 20,
-    seed: int = 1,
+    reviews: DataFrame, stopwords: DataFrame, n_topics: int = 10, *, vocabulary_size: int = 500, n_top_words: int = 8
 ) -> DataFrame:
     """One row per business and ``topic``, with the topic's ``top_words`` and its ``weight`` for the business.
 
     The weights of a business add up to 1. A business that uses no word of the vocabulary has no rows.
     """
-    counts = materialize(word_counts(reviews.where(F.isnotnull("business_id")), stopwords, "business_id"))
-    vocabulary = _telling_words(counts, vocabulary_size)
-    if not vocabulary:
-        return reviews.sparkSession.createDataFrame([], _SCHEMA)
+    known = reviews.where(F.isnotnull("business_id"))
+    counts, found = materialize_and_measure(word_counts(known, stopwords, "business_id"), n_words=F.sum("n"))
+    vocabulary = _telling_words(counts, found["n_words"], vocabulary_size)
+    loadings = _non_negative_factors(_correlations(counts, vocabulary), n_topics)
 
-    damped = F.array_repeat("word", (F.log2("n") + 1).cast("int"))
-    documents = materialize(
-        counts.where(F.col("word").isin(vocabulary))
-        .repartition(shuffle_partitions(counts), "business_id")
-        .groupBy("business_id")
-        .agg(F.flatten(F.collect_list(damped)).alias("words"))
-    )
-    batch_share = min(1.0, max(0.05, _DOCUMENTS_PER_UPDATE / documents.count()))
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(documents)
-    model = LDA(k=n_topics, maxIter=iterations, subsamplingRate=batch_share, learningOffset=1.0, seed=seed).fit(vectors)
-
-    leading = (-model.topicsMatrix().toArray()).argsort(axis=0)[:n_top_words].T
+    leading = (-loadings).argsort(axis=0, kind="stable")[:n_top_words].T
     top_words = F.lit([" ".join(vocabulary[index] for index in topic) for topic in leading])
-    weights = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "weight")
+    # A squared loading is the share of a word's variation that the topic explains.
+    model = small_table(reviews.sparkSession, "word string, pull array<double>", vocabulary, loadings**2)
+    scores = F.array(*(F.sum(F.col("n") * F.col("pull")[topic]) for topic in range(n_topics)))
     return (
-        model.transform(vectors)
-        .select("business_id", weights)
-        .select("business_id", "topic", top_words[F.col("topic")].alias("top_words"), "weight")
+        counts.join(F.broadcast(model), "word")
+        .groupBy("business_id")
+        .agg(scores.alias("scores"))
+        .withColumn("total", F.aggregate("scores", F.lit(0.0), lambda total, score: total + score))
+        .select("business_id", "total", F.posexplode("scores").alias("topic", "score"))
+        .withColumns({"top_words": top_words[F.col("topic")], "weight": F.col("score") / F.col("total")})
+        .drop("score", "total")
     )
 
 
-def _telling_words(counts: DataFrame, size: int) -> list[str]:
+def _telling_words(counts: DataFrame, n_words: int, size: int) -> list[str]:
     """The words that say most about which business is meant: frequent, but concentrated in some of them.
 
     A word's score is its part of the mutual information between words and businesses.
     """
-    lengths = counts.groupBy("business_id").agg(F.sum("n").alias("length"))
-    total = counts.agg(F.sum("n")).scalar()
+    n = F.col("n")
+    lengths = counts.groupBy("business_id").agg(F.sum(n).alias("length"))
     words = (
         salted_join(counts, lengths, "business_id", spread_by="word")
         .groupBy("word")
-        .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.log(F.col("n") / F.col("length"))).alias("own_likelihood"))
-        .withColumn("score", F.round(F.col("own_likelihood") - F.col("n") * F.log(F.col("n") / total), 6))
+        .agg(F.sum(n).alias("n"), F.sum(n * F.log(n / F.col("length"))).alias("own_likelihood"))
+        .withColumn("score", F.round(F.col("own_likelihood") - n * F.log(n / F.lit(n_words)), 6))
     )
     return [row.word for row in words.orderBy(highest("score", "word")).limit(size).collect()]
+
+
+def _correlations(counts: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """How the use of each two words is correlated over the businesses; 0 where a word's use never varies."""
+    # A word enters a document once per doubling of its count, which bounds the document.
+    damped = F.array_repeat("word", (F.log2("n") + 1).cast("int"))
+    documents, found = materialize_and_measure(
+        counts.where(F.col("word").isin(vocabulary))
+        .groupBy("business_id")
+        .agg(F.flatten(F.collect_list(damped)).alias("words")),
+        n=F.count("*"),
+    )
+    if found["n"] < 2:
+        return np.eye(len(vocabulary))
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(documents)
+    shares = Normalizer(inputCol="counts", outputCol="shares").transform(vectors)
+    return np.nan_to_num(Correlation.corr(shares, "shares").first()[0].toArray())
+
+
+def _non_negative_factors(correlations: np.ndarray, n_factors: int) -> np.ndarray:
+    """Positive loadings, one row per word, whose products approximate the positive correlations.
+
+    Each factor starts from the word whose correlations the earlier factors explain least.
+    """
+    target = np.maximum(correlations, 0)
+    loadings = np.full((len(target), n_factors), _TINY)
+    for factor in range(min(n_factors, len(target))):
+        unexplained = np.maximum(target - loadings @ loadings.T, 0)
+        loadings[:, factor] += unexplained[(unexplained**2).sum(axis=1).argmax()]
+    for _ in range(_FACTOR_ITERATIONS):
+        loadings *= 0.5 + 0.5 * (target @ loadings) / (loadings @ (loadings.T @ loadings) + _TINY)
+    return loadings + _TINY

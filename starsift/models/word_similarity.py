@@ -1,17 +1,19 @@
 """Learn which of the most frequent words are used alike, so that near synonyms can be read as one.
 
-A word is described by the words just before and after it, weighted by positive pointwise mutual
-information (Levy and Goldberg 2014). Spark counts those neighbours over all texts and hashes them into
-vectors of fixed length. The comparison then works on a matrix whose size the arguments fix.
+A word is described by its contexts, weighted by positive pointwise mutual information (Levy and Goldberg
+2014). A context is the word just before or after, together with the review's verdict, which keeps opposites
+such as "loved" and "hated" apart. Spark counts the contexts over all texts and hashes them into vectors of
+fixed length. The comparison then works on a matrix whose size the arguments fix.
 """
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.analytics.words import top_words
+from starsift.functions.ratings import MIDDLE_STARS, finite_or_null
 from starsift.functions.text import split_words
+from starsift.sources.tables import small_table
 
 _SCHEMA = "word string, word_group string, position int, related_word string, similarity double"
 _DIMENSIONS = 1_024
@@ -36,29 +38,31 @@ def related_words(
     nearest = (-similarity).argsort(axis=1, kind="stable")[:, : min(k, max(len(words) - 1, 0))]
     word, rank = np.indices(nearest.shape).reshape(2, -1)
     other = nearest.ravel()
-    columns = [words[word], words[groups[word]], rank + 1, words[other], similarity[word, other]]
-    return reviews.sparkSession.createDataFrame(pa.table(columns, names=list("abcde")), _SCHEMA)
+    columns = words[word], words[groups[word]], rank + 1, words[other], similarity[word, other]
+    return small_table(reviews.sparkSession, _SCHEMA, *columns)
 
 
 def _context_vectors(reviews: DataFrame, counts: dict[str, int]) -> np.ndarray:
     """One row of unit length per word, in the order of ``counts``; all zero if no context is telling."""
     total = sum(counts.values())
-    table = pa.table({"word": list(counts), "row": range(len(counts)), "share": [n / total for n in counts.values()]})
-    targets = reviews.sparkSession.createDataFrame(table, "word string, row int, share double")
+    columns = counts, range(len(counts)), [n / total for n in counts.values()]
+    targets = small_table(reviews.sparkSession, "word string, row int, share double", *columns)
 
+    verdict = F.signum(finite_or_null("stars") - MIDDLE_STARS).cast("int").alias("verdict")
     before, after = (F.get("words", F.col("index") + step) for step in (-1, 1))
+    context = ["verdict", "side", "neighbour"]
     together = (
-        reviews.select(split_words("text").alias("words"))
-        .select("words", F.posexplode_outer("words").alias("index", "word"))
+        reviews.select(verdict, split_words("text").alias("words"))
+        .select("*", F.posexplode_outer("words").alias("index", "word"))
         .join(F.broadcast(targets), "word")
-        .select("row", "share", F.posexplode(F.array(before, after)).alias("side", "context"))
-        .groupBy("row", "share", "side", "context")
+        .select("row", "share", "verdict", F.posexplode(F.array(before, after)).alias("side", "neighbour"))
+        .groupBy("row", "share", *context)
         .count()
     )
     # A context has at most one row per frequent word.
-    context_count = F.sum("count").over(Window.partitionBy("side", "context"))
+    context_count = F.sum("count").over(Window.partitionBy(context))
     information = F.log(F.col("count") / (F.col("context_count") * F.col("share")))
-    code = F.xxhash64("side", "context")
+    code = F.xxhash64(*context)
     cells = (
         together.withColumn("context_count", context_count)
         .where((F.col("context_count") >= _MIN_CONTEXT_COUNT) & (information > 0))

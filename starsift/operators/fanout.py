@@ -103,10 +103,13 @@ class FanOut:
         group_patterns, item_patterns = self._patterns(groups, "group"), self._patterns(items, "item")
         by_hubs = self._best_by_hubs(group_patterns, item_patterns, k + 1 if mirrored else k)
         if mirrored:
-            by_hubs = by_hubs.where(F.col("group") != F.col("item"))
+            others = by_hubs.where(F.col("group") != F.col("item")).withColumn("reach", F.col("reach") - 1)
+            by_hubs = top_k(others, k, ["position"], within=["group"])
+        # One pair of a group counts all items that hubs link to it. Any other pair counts only if no hub links it.
+        n_items = F.when(F.col("position") == 1, F.col("reach")).alias("n_items")
         pairs = materialize(
             self._totals(groups.where(is_ordinary), items.where(is_ordinary), mirrored)
-            .unionByName(by_hubs, allowMissingColumns=True)
+            .unionByName(by_hubs.select("group", "item", n_items), allowMissingColumns=True)
             .groupBy("group", "item")
             .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _SUMS))
         )
@@ -132,7 +135,7 @@ class FanOut:
         return [F.zeroifnull(F.col("group_pattern")[hub] * F.col("item_pattern")[hub]) for hub in range(len(self.hubs))]
 
     def _best_by_hubs(self, group_patterns: DataFrame, item_patterns: DataFrame, k: int) -> DataFrame:
-        """Each group's first ``k`` items by hubs alone. The first one's ``n_items`` counts all that hubs link."""
+        """Each group's first ``k`` items by hubs alone, and its ``reach``: how many items hubs link to it."""
         # Items of one pattern tie for every group, so only the first k of them can be chosen.
         firsts = top_k(item_patterns, k, ["item"], within=["item_pattern"]).groupBy("item_pattern")
         sizes = item_patterns.groupBy("item_pattern").count()
@@ -150,7 +153,7 @@ class FanOut:
         best = (
             top_k(met.select("pattern", "n", F.explode("firsts").alias("item")), k, highest("n", "item"), ["pattern"])
             .join(met.groupBy("pattern").agg(F.sum("count").alias("reach")), "pattern")
-            .select("pattern", "item", F.when(F.col("position") == 1, F.col("reach")).alias("n_items"))
+            .select("pattern", "item", "position", "reach")
         )
         return salted_join(group_patterns.select("group", pattern), best, "pattern", spread_by="group").drop("pattern")
 
