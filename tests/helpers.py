@@ -1,11 +1,13 @@
 """Build small frames and compare results."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starsift.sources.tables import LINE_SCHEMA
 from tests.odd_tables import TABLE_NAMES, arrow_table
@@ -19,6 +21,18 @@ def lines_frame(spark: SparkSession, lines: Iterable[str], file_name: str = "dum
     return frame(spark, LINE_SCHEMA, [(number, file_name, line) for number, line in enumerate(lines, start=1)])
 
 
+def evaluate(spark: SparkSession, function: Callable[[str], Column], values: Iterable, kind: str = "string") -> list:
+    """What a column expression gives for each of the values."""
+    inputs = frame(spark, f"place bigint, value {kind}", enumerate(values))
+    return [result for _, result in rows(inputs.select("place", function("value").alias("result")))]
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_NAMES:
@@ -37,7 +51,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) ->
     actual, expected = rows(actual), sorted(expected, key=_sort_key)
     for found, wanted in zip(actual, expected):
         if found != wanted:
-            assert found == tuple(pytest.approx(v, rel=1e-9, nan_ok=True) if isinstance(v, float) else v for v in wanted)
+            assert found == tuple(map(_roughly, wanted))
     assert len(actual) == len(expected)
 
 
@@ -48,5 +62,9 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(found, rows(wanted))
 
 
+def _roughly(value):
+    return pytest.approx(value, rel=1e-9, nan_ok=True) if isinstance(value, float) else value
+
+
 def _sort_key(row: tuple) -> list:
     return [(value is not None, f"{value:020.6f}" if isinstance(value, float) else value) for value in row]

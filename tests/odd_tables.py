@@ -11,7 +11,13 @@ import pyarrow.parquet as pq
 
 from starsift.sources import tables
 
-_TYPES = {"string": pa.string(), "double": pa.float64(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
+_TYPES = {
+    "string": pa.string(),
+    "double": pa.float64(),
+    "bigint": pa.int64(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 _SCHEMAS = {
     "reviews": tables.DELIVERY_SCHEMA,
     "businesses": tables.BUSINESS_SCHEMA,
@@ -23,17 +29,20 @@ TABLE_NAMES = list(_SCHEMAS)
 
 ODD_IDS = [None, "", " ", "same", "Same", "same ", "é-17", "x🏠𝐙-7", "￮", "7up"]
 ODD_STARS = [None, math.nan, math.inf, -math.inf, -1.0, 0.0, 2.5, 4.5, 10.0]
+ODD_JSON_STARS = [None, "five", "4,5", "", "1e0", " 4", "-1.0", True, "NaN"]
 ODD_DATES = [
     *(None, "", "18", "2018", "03/04/2018", "٢٠١٨-01-01", "2018-02-30", "0000-00-00 00:00:00", "0000-01-01"),
     *("0001-01-01", "1582-10-10", "9999-12-31 23:59:59", "2018-3-4", "2018-03-04 24:00:00", "2018-03-04T10:00:00"),
     *("2018-03-04 10:00:60", "2018-03-04\n", " 2018-03-04", "2018-03-11 02:30:00", "2016-02-29"),
 ]
-ODD_TEXTS = [None, "", " \n ", "123 !!", "𝐀b 𝐀", "éx café_au-lait", "İSTANBUL ΟΔΟΣ", 'say "hi"\r\n \\', "ab " * 9000]
-ODD_LISTS = [None, "", ",", " ,, ", "a,,b,", "a,\ta", " Bars　,bars", "Pizza, ", "\x1cTea\x85,\x01Tea"]
+ODD_TEXTS = [None, "", " \n ", "123 !!", "𝐀b 𝐀", "e\u0301x café_au-lait", "İSTANBUL ΟΔΟΣ"]
+ODD_TEXTS += ['say "hi"\r\n\u2028\\', "ab " * 9000]
+ODD_LISTS = [None, "", ",", " ,, ", "a,,b,", "a,\ta", "\u00a0Bars\u3000,bars", "Pizza, ", "\x1cTea\x85,\x01Tea"]
 WORDS = "good Good GREAT bad the The and with don't pizza tea Café slow quick шуволка 云茶石 𝐙ovel ﬁne".split()
-STOPWORDS = ["the", "the", "and ", " with", "don't", "Great", "", " ", "t", "as well"]
-BROKEN_LINES = ["", " \t", " ", "null", "404", '"text"', "[]", '[{"business_id": "b1"}]', "plain text", '{"stars": 4']
-BROKEN_LINES += ['{"business_id": "b1"} and more', '{"business_id": "b1"}{"business_id": "b2"}', "{'business_id': 'b1'}"]
+STOPWORDS = ["the", "the", "and ", "\u00a0with", "don't", "Great", "", " ", "t", "as well"]
+BROKEN_LINES = ["", " \t", "\u00a0", "null", "404", '"text"', "[]", '[{"business_id": "b1"}]', "plain text"]
+BROKEN_LINES += ['{"stars": 4', '{"business_id": "b1"} and more', '{"business_id": "b1"}{"business_id": "b2"}']
+BROKEN_LINES += ["{'business_id': 'b1'}", '{"business_id": "b1"},null]']
 
 
 def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
@@ -75,28 +84,36 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
 
     def business() -> tuple:
         listed = ", ".join(rng.sample(["Bars", "Pizza", "Tea", "Cafés", "Gyms", "𝐙oo", "￮Art"], rng.randint(1, 3)))
-        city = mostly(rng.choice(["Avon", "Brill"]), [None, "", " avon ", "İZMIT"])
-        return mostly(f"b{rng.randrange(30)}", ODD_IDS), mostly("Name", [None, ""]), city, rng.choice([listed, listed, rng.choice(ODD_LISTS)])
+        city = mostly(rng.choice(["Avon", "Brill"]), [None, "", " avon\u00a0", "İZMIT"])
+        business_id, name = mostly(f"b{rng.randrange(30)}", ODD_IDS), mostly("Name", [None, ""])
+        return business_id, name, city, rng.choice([listed, listed, rng.choice(ODD_LISTS)])
+
+    def line(record: dict) -> str:
+        present = {field: value for field, value in record.items() if rng.random() > 0.04}
+        return json.dumps(present, ensure_ascii=rng.random() < 0.5)
 
     def lines(records: list[dict]) -> list[tuple]:
-        texts = [json.dumps({k: v for k, v in r.items() if rng.random() > 0.04}, ensure_ascii=rng.random() < 0.5) for r in records]
+        texts = [line(record) for record in records]
         texts += [*BROKEN_LINES, "{}", ' {"business_id": 17, "user_id": true, "reply": {"text": "no"}}\t']
         rng.shuffle(texts)
         return [(3 * place, f"part-{place * 3 // len(texts)}.json", text) for place, text in enumerate(texts)]
 
     def dumped_review() -> dict:
-        stars = mostly(rng.choice([1, 2.0, 3, 4.5, "4", "5.0"]), [None, "five", "4,5", "", "1e0", " 4", "-1.0", True, "NaN"])
+        stars = mostly(rng.choice([1, 2.0, 3, 4.5, "4", "5.0"]), ODD_JSON_STARS)
         return dict(zip(tables.REVIEW_FIELDS, review()), stars=stars)
 
     reviews = [review() for _ in range(900)]
     reviews += rng.choices(reviews, k=40)
     # An island that no review connects with the rest.
-    reviews += [(f"i{n}", f"hermit{n // 2}", f"hut{(n + 1) // 2}", 3.0, "2018", "far", datetime(2018, 1, 1)) for n in range(6)]
+    for n in range(6):
+        reviews.append((f"i{n}", f"hermit{n // 2}", f"hut{(n + 1) // 2}", 3.0, "2018", "far", datetime(2018, 1, 1)))
     unchanged = [dict(zip(tables.REVIEW_FIELDS, row)) for row in reviews[-3:]]
+    businesses = [business() for _ in range(40)]
+    businesses += [(odd_id, "Name", "Avon", rng.choice(ODD_LISTS)) for odd_id in ODD_IDS]
     return write_tables(
         folder,
         reviews=reviews,
-        businesses=[business() for _ in range(40)] + [(odd_id, "Name", "Avon", rng.choice(ODD_LISTS)) for odd_id in ODD_IDS],
+        businesses=businesses,
         review_lines=lines([dumped_review() for _ in range(300)] + unchanged),
         business_lines=lines([dict(zip(tables.BUSINESS_FIELDS, business())) for _ in range(40)]),
         stopwords=[(word,) for word in STOPWORDS],

@@ -5,22 +5,7 @@ import pytest
 from starsift.plans.catalog import catalog
 from tests.helpers import assert_matches_sql
 
-each_query = pytest.mark.parametrize(
-    "query", [pytest.param(query, id=name) for name, query in catalog().items() if query.sql]
-)
 
-
-@each_query
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query.run(spark, sample_dir), sample_dir, query.sql)
-
-
-@each_query
-@pytest.mark.usefixtures("as_if_large")
-def test_on_odd_tables_as_if_large(spark, odd_dir, query):
-    assert_matches_sql(query.run(spark, odd_dir), odd_dir, query.sql)
-
-
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query.run(spark, empty_dir), empty_dir, query.sql)
+@pytest.mark.parametrize("query", [pytest.param(query, id=name) for name, query in catalog().items() if query.sql])
+def test_query_matches_its_sql(spark, data_dir, query):
+    assert_matches_sql(query.run(spark, data_dir), data_dir, query.sql)
