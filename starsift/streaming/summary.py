@@ -1,12 +1,12 @@
 """Keep the review summary current."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.jobs.report import write_report
 from starsift.jobs.review_summary import (
     USER,
+    WORD,
     YEAR,
     as_entries,
     count_reviews,
@@ -16,8 +16,8 @@ from starsift.jobs.review_summary import (
     top_users,
     top_words,
 )
-from starsift.sources.files import Files
-from starsift.sources.scratch import cached
+from starsift.operators.ranking import highest, top_k
+from starsift.operators.words import without_stopwords
 from starsift.streaming.job import StreamJob
 
 _LEADER_SCHEMA = "kind int, name string, n bigint"
@@ -43,32 +43,40 @@ class ReviewSummary(StreamJob):
         self.stopwords, self.year, self.top_m, self.top_n = stopwords, year, top_m, top_n
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        of_other_year = is_kind(YEAR) & (F.col("name") != str(self.year))
+        keys = tally_keys(stream).withColumn("name", F.when(of_other_year, None).otherwise(F.col("name")))
         # In a stream, current_timestamp() is the start of the batch, also when the batch is run again.
-        keys = tally_keys(stream).withColumn("batch_start", F.current_timestamp())
+        stamped = keys.withColumn("batch_start", F.current_timestamp())
         is_new = F.min("batch_start") == F.max("batch_start")
-        return keys.groupBy("kind", "name").agg(F.count("*").alias("n"), is_new.alias("is_new"))
+        return stamped.groupBy("kind", "name").agg(F.count("*").alias("n"), is_new.alias("is_new"))
 
     def apply(self, batch: DataFrame, folder: str) -> None:
         spark = batch.sparkSession
-        before = self.output.read("leaders", _LEADER_SCHEMA)
-        with cached(batch):
-            contenders = batch.drop("is_new").union(before).groupBy("kind", "name").agg(F.max("n").alias("n"))
-            new_users = batch.where(is_kind(USER) & F.col("is_new")).select(F.lit(_N_USERS), F.lit(None), F.lit(1))
-            leaders = (
-                contenders.where(is_kind(YEAR))
-                .union(before.where(is_kind(_N_USERS)).union(new_users).groupBy("kind", "name").agg(F.sum("n")))
-                .union(top_users(contenders, self.top_m).drop("position"))
-                .union(top_words(contenders, self.stopwords, self.top_n).drop("position"))
-            )
-            leaders.write.parquet(f"{folder}/leaders")
+        self._leaders(batch).write.parquet(f"{folder}/leaders")
         entries = self._entries(spark.read.schema(_LEADER_SCHEMA).parquet(f"{folder}/leaders"))
-        document = summary_document(entries.toArrow().sort_by("position").to_pylist())
-        Files(spark).write_text(f"{folder}/report.json", json.dumps(document))
+        write_report(entries, summary_document, f"{folder}/report.json", lines={})
 
     def result(self) -> DataFrame:
         """The entries of the latest report."""
         return self._entries(self.output.read("leaders", _LEADER_SCHEMA))
 
+    def _leaders(self, changed: DataFrame) -> DataFrame:
+        """The highest tallies of each kind. Reading ``changed`` commits the state store, so it is read only once."""
+        tally = F.struct("kind", "name", "n")
+        one_more_user = F.struct(F.lit(_N_USERS).alias("kind"), F.lit(None).alias("name"), F.lit(1).alias("n"))
+        with_newcomers = F.when(is_kind(USER) & F.col("is_new"), F.array(tally, one_more_user))
+        tallies = (
+            changed.select(F.inline(with_newcomers.otherwise(F.array(tally))))
+            .union(self.output.read("leaders", _LEADER_SCHEMA))
+            .groupBy("kind", "name")
+            .agg(F.when(is_kind(_N_USERS), F.sum("n")).otherwise(F.max("n")).alias("n"))
+            .withColumn("word", F.when(is_kind(WORD), F.col("name")))
+        )
+        # There are two year tallies, one for the report's year and one for all others.
+        k = max(self.top_m, self.top_n, 2)
+        leaders = top_k(without_stopwords(tallies, self.stopwords), k, highest("n", "name"), within=["kind"])
+        return leaders.select("kind", "name", "n")
+
     def _entries(self, leaders: DataFrame) -> DataFrame:
         totals = leaders.agg(
             count_reviews().alias("A"),
