@@ -51,8 +51,7 @@ def business_rating_history(reviews: DataFrame, trailing_months: int = 12) -> Da
     def mean_over(months: WindowSpec) -> Column:
         return F.sum("star_sum").over(months) / F.sum("n_ratings").over(months)
 
-    dated = reviews.where(F.isnotnull("business_id") & written_at("date").isNotNull())
-    monthly = star_totals(dated, F.substring("date", 1, 7).alias("review_month"))
+    monthly = _monthly_totals(reviews)
     month_number = F.substring("review_month", 1, 4).cast("int") * 12 + F.substring("review_month", 6, 2).cast("int")
     history = Window.partitionBy("business_id").orderBy("month_number")
     to_date = history.rangeBetween(Window.unboundedPreceding, 0)
@@ -85,3 +84,33 @@ def review_bursts(reviews: DataFrame, min_reviews: int = 5, factor: int = 5, bas
         .where((n_reviews >= min_reviews) & (baseline_days * n_reviews >= factor * F.col("n_before")))
         .select("business_id", "review_day", "n_reviews", "n_before", "n_reviewers")
     )
+
+
+def rating_shifts(reviews: DataFrame, min_ratings: int = 10, min_shift: float = 0.75) -> DataFrame:
+    """The businesses whose rating rose or fell for good, with the month from which it did.
+
+    That month is the one that best splits the ratings into two runs of at least ``min_ratings``, in the sense
+    of least squares. It is reported if the means of the two runs differ by at least ``min_shift``.
+    """
+    business = Window.partitionBy("business_id")
+    earlier = business.orderBy("review_month").rowsBetween(Window.unboundedPreceding, -1)
+    n_before, stars_before = (F.sum(name).over(earlier) for name in ("n_ratings", "star_sum"))
+    n_after, stars_after = F.sum("n_ratings").over(business) - n_before, F.sum("star_sum").over(business) - stars_before
+    splits = _monthly_totals(reviews).select(
+        "business_id",
+        F.col("review_month").alias("from_month"),
+        n_before.alias("n_before"),
+        (stars_before / n_before).alias("mean_before"),
+        n_after.alias("n_after"),
+        (stars_after / n_after).alias("mean_after"),
+    )
+    shift = F.col("mean_after") - F.col("mean_before")
+    explained = F.round(shift**2 / (1 / F.col("n_before") + 1 / F.col("n_after")), 6)
+    long_enough = splits.where(F.least("n_before", "n_after") >= min_ratings)
+    best = top_k(long_enough, 1, highest(explained, "from_month"), within=["business_id"])
+    return best.where(F.abs(shift) >= min_shift).drop("position")
+
+
+def _monthly_totals(reviews: DataFrame) -> DataFrame:
+    dated = reviews.where(F.isnotnull("business_id") & written_at("date").isNotNull())
+    return star_totals(dated, F.substring("date", 1, 7).alias("review_month"))

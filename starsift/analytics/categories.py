@@ -1,6 +1,7 @@
 """Ratings and rankings by category."""
 
 import math
+from statistics import NormalDist
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
@@ -21,6 +22,8 @@ from starsift.operators.salting import salted_join
 from starsift.operators.visits import review_pairs
 from starsift.sources.scratch import materialize, materialize_and_measure
 
+_Z_95 = NormalDist().inv_cdf(0.975)
+
 
 def category_rating_weights(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Each category's mean per rating and per business, and the share that its largest business holds.
@@ -42,6 +45,29 @@ def category_rating_weights(reviews: DataFrame, businesses: DataFrame) -> DataFr
     )
 
 
+def category_rating_margins(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Each category's mean with the ``margin`` of its 95% confidence interval, to tell real leads from chance.
+
+    The ratings of one business are not independent, so the standard error is clustered by business. The margin
+    has three decimals, and is null for a category with a single business.
+    """
+    mean = F.sum("star_sum") / F.sum("n_ratings")
+    # The variance over businesses of star_sum - mean × n_ratings, multiplied out so that one pass is enough.
+    together = F.covar_samp("star_sum", "n_ratings")
+    spread = F.variance("star_sum") - 2 * mean * together + mean**2 * F.variance("n_ratings")
+    standard_error = F.sqrt(F.count("*") * F.abs(spread)) / F.sum("n_ratings")
+    return (
+        pair_with_categories(star_totals(reviews), category_items(businesses))
+        .groupBy("category")
+        .agg(
+            F.sum("n_ratings").alias("n_ratings"),
+            F.count("*").alias("n_businesses"),
+            mean.alias("mean_stars"),
+            F.round(_Z_95 * standard_error, 3).alias("margin"),
+        )
+    )
+
+
 def category_ratings_by_year(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Each category's mean and rank in every year, beside its mean of the year just before."""
     dated = reviews.withColumn("review_year", review_year("date")).dropna(subset=["review_year"])

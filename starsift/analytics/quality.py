@@ -5,8 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.analytics.businesses import business_review_counts
 from starsift.functions.categories import count_categories
+from starsift.functions.text import strip_white_space
 from starsift.sources.records import is_parsed, parse_businesses, parse_reviews
+from starsift.sources.scratch import materialize
 
 
 def audit_review_lines(lines: DataFrame) -> DataFrame:
@@ -51,6 +54,29 @@ def join_coverage(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     )
 
 
+def business_id_repairs(reviews: DataFrame, businesses: DataFrame, min_length: int = 8) -> DataFrame:
+    """For each unlisted ``business_id`` in the reviews, the ``listed_id`` that it is a damaged copy of.
+
+    The damage may be padding, another case, or a cut that left at least ``min_length`` characters. An id that
+    fits no listed business, or several, gets no repair.
+    """
+    listed = businesses.select("business_id").dropna().distinct()
+    plain_id = F.lower(strip_white_space("business_id")).alias("plain_id")
+    unlisted = business_review_counts(reviews).join(listed, "business_id", "left_anti").select("*", plain_id)
+    unlisted = materialize(unlisted.where(F.length("plain_id") >= min_length))
+
+    # Cutting each listed id to the few lengths that occur turns the search into an equi-join.
+    lengths = unlisted.agg(F.collect_set(F.length("plain_id"))).scalar()
+    unambiguous = (
+        listed.select("*", plain_id, F.explode(lengths).alias("length"))
+        .where(F.length("plain_id") >= F.col("length"))
+        .groupBy(F.left("plain_id", "length").alias("plain_id"))
+        .agg(F.min("business_id").alias("listed_id"), F.count("*").alias("n_fitting"))
+        .where(F.col("n_fitting") == 1)
+    )
+    return unlisted.join(unambiguous, "plain_id").select("business_id", "listed_id", "n_reviews")
+
+
 def _lacks_business_id() -> Column:
     return F.coalesce("business_id", F.lit("")) == ""
 

@@ -12,19 +12,9 @@ _HOPS_PER_LEVEL = 5
 
 
 def connected_components(reviews: DataFrame) -> DataFrame:
-    """Every node's ``component``, named after its smallest business id, and that component's size.
-
-    Nodes that find the same lowest random label nearby are merged, and the smaller graph is treated alike
-    until it has no edges (randomized contraction). That takes a number of levels that is logarithmic in
-    the size of the graph, however long its paths are.
-    """
+    """Every node's ``component``, named after its smallest business id, and that component's size."""
     graph = ReviewGraph.of_reviews(reviews)
-    links, levels = graph.links(), []
-    while not levels or not links.rows.isEmpty():
-        levels.append(_lowest_nearby(links, seed=len(levels)))
-        links = links.contract(levels[-1], keep_loops=False)
-
-    members = materialize(graph.nodes.join(final_labels(levels), "node"))
+    members = materialize(graph.nodes.join(component_labels(graph.links()), "node"))
     is_business = F.col("node_type") == BUSINESS
     components = members.groupBy("label").agg(
         F.min(F.when(is_business, F.col("node_id"))).alias("component"),
@@ -35,6 +25,20 @@ def connected_components(reviews: DataFrame) -> DataFrame:
     return described.select("node_type", "node_id", "component", "n_users", "n_businesses")
 
 
+def component_labels(links: Links) -> DataFrame:
+    """A ``label`` for each ``node``. Two nodes have the same label exactly when a path joins them.
+
+    Nodes that find the same lowest random label nearby are merged, and the smaller graph is treated alike
+    until it has no edges (randomized contraction). That takes a number of levels that is logarithmic in
+    the size of the graph, however long its paths are.
+    """
+    levels = []
+    while not levels or not links.rows.isEmpty():
+        levels.append(_lowest_nearby(links, seed=len(levels)))
+        links = links.contract(levels[-1], keep_loops=False)
+    return final_labels(levels)
+
+
 def _lowest_nearby(links: Links, seed: int) -> DataFrame:
     """Label each node with the node of lowest hash within a few hops, itself included."""
     own_rank, offered_rank = F.xxhash64(F.lit(seed), "node"), F.xxhash64(F.lit(seed), "label")

@@ -118,6 +118,26 @@ WHERE business_id IS NOT NULL AND isfinite(stars) AND month IS NOT NULL
 WINDOW this_month AS (PARTITION BY business_id, month), to_date AS (PARTITION BY business_id ORDER BY month)"""
 
 
+def rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The businesses whose rating rose or fell for good, so that their overall mean misleads, and since when."""
+    return businesses.rating_shifts(Tables(spark, data_dir).reviews)
+
+
+RATING_SHIFTS_SQL = f"""
+WITH rated AS (SELECT business_id, left(date, 7) AS month, stars FROM reviews
+               WHERE isfinite(stars) AND {sql.WRITTEN_AT} IS NOT NULL),
+best AS (
+    SELECT business_id, from_month,
+           count(*) FILTER (month < from_month) AS n_before, avg(stars) FILTER (month < from_month) AS mean_before,
+           count(*) FILTER (month >= from_month) AS n_after, avg(stars) FILTER (month >= from_month) AS mean_after
+    FROM (SELECT DISTINCT business_id, month AS from_month FROM rated) JOIN rated USING (business_id)
+    GROUP BY business_id, from_month HAVING n_before >= 10 AND n_after >= 10
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY business_id
+        ORDER BY round((mean_after - mean_before) ** 2 * n_before * n_after / count(*), 6) DESC, from_month))
+FROM best WHERE abs(mean_after - mean_before) >= 0.75"""
+
+
 def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a business got far more reviews than usual, a sign of a campaign."""
     return businesses.review_bursts(Tables(spark, data_dir).reviews)

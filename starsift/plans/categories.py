@@ -29,6 +29,22 @@ FROM (SELECT category, business_id, count(*) AS n, sum(stars) AS total FROM {sql
 GROUP BY ALL"""
 
 
+def category_rating_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every category's mean with its margin of error, to tell which leads in the ranking are more than chance."""
+    tables = Tables(spark, data_dir)
+    return categories.category_rating_margins(tables.reviews, tables.businesses)
+
+
+CATEGORY_RATING_MARGINS_SQL = f"""
+WITH residuals AS (
+    SELECT category, count(*) AS n, sum(stars) AS total, sum(stars - mean) AS residual
+    FROM (SELECT *, avg(stars) OVER (PARTITION BY category) AS mean FROM {sql.rating_pairs()})
+    GROUP BY category, business_id)
+SELECT category, sum(n)::BIGINT AS n_ratings, count(*) AS n_businesses, sum(total) / sum(n) AS mean_stars,
+       round(1.959963984540054 * sqrt(sum(residual ** 2) * count(*) / nullif(count(*) - 1, 0)) / sum(n), 3) AS margin
+FROM residuals GROUP BY category"""
+
+
 def category_ratings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's rating and rank in every year, beside its rating of the year before."""
     tables = Tables(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.graph import centrality, co_reviews
+from starsift.graph import centrality, co_reviews, rings
 from starsift.graph.communities import communities
 from starsift.graph.components import connected_components
 from starsift.graph.similar_users import similar_users
@@ -42,6 +42,31 @@ FROM sized a JOIN sized b ON a.business_id = b.business_id AND a.user_id < b.use
 GROUP BY a.user_id, a.size, b.user_id, b.size HAVING jaccard >= 0.5"""
 
 
+def review_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of three or more accounts that review nearly the same businesses."""
+    return rings.review_rings(Tables(spark, data_dir).reviews)
+
+
+REVIEW_RINGS_SQL = f"""
+WITH RECURSIVE pairs AS ({SIMILAR_REVIEWERS_SQL}),
+links(one, other) AS (SELECT user_a, user_b FROM pairs UNION ALL SELECT user_b, user_a FROM pairs),
+reach(user_id, member) AS (SELECT one, one FROM links UNION SELECT user_id, other FROM reach JOIN links ON member = one)
+SELECT user_id, min(member) AS ring, count(*) AS n_members FROM reach GROUP BY user_id HAVING n_members >= 3"""
+
+
+def ring_rating_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The businesses that review rings have rated, with their mean stars with and without the rings."""
+    reviews = Tables(spark, data_dir).reviews
+    return rings.rating_effects(reviews, suspects=rings.review_rings(reviews))
+
+
+RING_RATING_EFFECTS_SQL = f"""
+SELECT business_id, count(*) AS n_ratings, count(ring) AS n_suspect, avg(stars) AS mean_stars,
+       avg(stars) FILTER (ring IS NULL) AS mean_stars_without
+FROM reviews LEFT JOIN ({REVIEW_RINGS_SQL}) USING (user_id)
+WHERE business_id IS NOT NULL AND isfinite(stars) GROUP BY business_id HAVING n_suspect > 0"""
+
+
 def review_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of users and businesses that reviews connect, to find islands cut off from the main body."""
     return connected_components(Tables(spark, data_dir).reviews)

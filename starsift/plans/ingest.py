@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.analytics import quality
+from starsift.analytics import deliveries, quality
 from starsift.jobs import balanced_layout, export, load, merge, refresh
 from starsift.plans import sql_terms as sql
 from starsift.sources.scratch import scratch_path
@@ -71,6 +71,48 @@ SELECT *, n_reviews * n_items AS n_pairs,
 FROM counts"""
 
 
+def business_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed business behind each padded, lowercased or cut id, to win back reviews that the join loses."""
+    tables = Tables(spark, data_dir)
+    return quality.business_id_repairs(tables.reviews, tables.businesses)
+
+
+BUSINESS_ID_REPAIRS_SQL = f"""
+WITH unlisted AS (SELECT business_id, {sql.lowercased(sql.stripped("business_id"))} AS plain, count(*) AS n_reviews
+                  FROM reviews ANTI JOIN businesses USING (business_id) GROUP BY ALL),
+     listed AS (SELECT DISTINCT business_id AS id, {sql.lowercased(sql.stripped("id"))} AS whole FROM businesses)
+SELECT business_id, min(id) AS listed_id, n_reviews
+FROM unlisted JOIN listed ON starts_with(whole, plain) WHERE length(plain) >= 8 GROUP BY ALL HAVING count(*) = 1"""
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reviews arrive more than an hour, a day, a week and so on after they were written."""
+    return deliveries.arrival_delays(Tables(spark, data_dir).reviews)
+
+
+ARRIVAL_DELAYS_SQL = f"""
+WITH dated AS (SELECT received_at, {sql.WRITTEN_AT} AS written_at FROM reviews WHERE written_at IS NOT NULL)
+SELECT limit_hours, (SELECT count(*) FROM dated WHERE received_at > written_at + to_hours(limit_hours)) AS n_late,
+       (SELECT avg((received_at > written_at + to_hours(limit_hours))::INT) FROM dated) AS late_share
+FROM unnest([1, 6, 24, 168, 720, 8760]) limits(limit_hours)"""
+
+
+def review_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How edits change reviews: from which stars to which, and how often the text or the business changes."""
+    return deliveries.review_edits(Tables(spark, data_dir).reviews)
+
+
+REVIEW_EDITS_SQL = f"""
+WITH originals AS (
+    FROM reviews QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY {sql.NEWEST_FIRST})
+                         = count(*) OVER (PARTITION BY review_id))
+SELECT if(isfinite(o.stars), o.stars, NULL) AS first_stars, if(isfinite(c.stars), c.stars, NULL) AS current_stars,
+       count(*) AS n_reviews, count(*) FILTER (o.text IS DISTINCT FROM c.text) AS n_rewritten,
+       count(*) FILTER (o.business_id IS DISTINCT FROM c.business_id) AS n_moved
+FROM originals o JOIN {sql.CURRENT_REVIEWS} c USING (review_id)
+WHERE (o.stars, o.text, o.business_id) IS DISTINCT FROM (c.stars, c.text, c.business_id) GROUP BY ALL"""
+
+
 def current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current version of each review, so that reports count it once."""
     return merge.store_current_reviews(Tables(spark, data_dir).reviews, scratch_path(spark, "current-reviews"))

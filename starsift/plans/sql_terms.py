@@ -45,10 +45,10 @@ WRITTEN_AT = r"""CASE WHEN regexp_full_match(date, '\d{4}-\d\d-\d\d( ([01]\d|2[0
                        AND date >= '0001' THEN try_cast(date AS TIMESTAMP) END"""
 CUSTOM_HASH = "coalesce(ascii(substr(business_id, length(business_id) // 2 + 1, 1)) * 22 // 7, 0)"
 EDGES = "(SELECT DISTINCT user_id, business_id FROM reviews WHERE user_id IS NOT NULL AND business_id IS NOT NULL)"
-CURRENT_REVIEWS = """(
+NEWEST_FIRST = "received_at DESC, stars DESC, text DESC, date DESC, user_id DESC, business_id DESC"
+CURRENT_REVIEWS = f"""(
     SELECT *, count(*) OVER (PARTITION BY review_id) AS n_deliveries FROM reviews
-    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY received_at DESC, stars DESC, text DESC,
-                                                               date DESC, user_id DESC, business_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY {NEWEST_FIRST}) = 1)"""
 
 
 def kept_words(reviews: str = "reviews") -> str:

@@ -1,12 +1,13 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
-from starsift.operators import fanout, salting
 from tests import odd_tables, small_dump
+from tests.helpers import setting, treated_as_large
 
 # Each example is a whole list of values, because every run through Spark has a fixed cost.
 hypothesis.settings.register_profile(
@@ -76,21 +77,11 @@ def data_dir(request) -> str:
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(key: str, value) -> None:
-        before.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(setting(spark, key, value))
 
 
 @pytest.fixture
-def as_if_large(monkeypatch, settings):
-    """Send small tables down the paths that large ones take: salted, in many blocks and never broadcast."""
-    monkeypatch.setattr(salting, "ROWS_PER_SHARD", 12)
-    monkeypatch.setattr(fanout, "MIN_HUB_SIDE", 2)
-    settings("spark.sql.autoBroadcastJoinThreshold", -1)
-    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+def as_if_large(spark):
+    with treated_as_large(spark):
+        yield

@@ -1,7 +1,7 @@
 """Build small frames and compare results."""
 
-from collections.abc import Callable, Iterable
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 
 import duckdb
@@ -9,10 +9,34 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from starsift.operators import fanout, salting
 from starsift.sources.tables import LINE_SCHEMA
 from tests.odd_tables import TABLE_NAMES, arrow_table
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+@contextmanager
+def treated_as_large(spark: SparkSession) -> Iterator[None]:
+    """Send small tables down the paths that large ones take: salted, with hubs, in many blocks, never broadcast."""
+    with (
+        pytest.MonkeyPatch.context() as patch,
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
+        patch.setattr(salting, "ROWS_PER_SHARD", 12)
+        patch.setattr(fanout, "MIN_HUB_SIDE", 2)
+        yield
+
+
 def frame(spark: SparkSession, schema: str, data: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(list(data), schema), schema)
 
