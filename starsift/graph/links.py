@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.partitions import shuffle_partitions
+from starsift.operators.partitions import repartition_for
 from starsift.operators.salting import Salt, salted_join
-from starsift.sources.scratch import cached, materialize
+from starsift.sources.scratch import cached, materialize, materialize_and_measure
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -24,6 +24,13 @@ class Links:
 
     rows: DataFrame
     salt: Salt
+    n_rows: int
+
+    @classmethod
+    def of_rows(cls, rows: DataFrame) -> "Links":
+        """Compute and measure rows that hold both directions of every edge."""
+        table, found = materialize_and_measure(rows, n_rows=F.count("*"))
+        return cls(table, Salt.measure(table, "node"), **found)
 
     def with_values(self, **ends: DataFrame) -> DataFrame:
         """Join tables keyed by ``node`` to the ends that the keywords name, ``node`` or ``neighbour``."""
@@ -40,7 +47,7 @@ class Links:
         The links are partitioned, sorted and cached once, so each use moves only the values.
         """
         salt = self.salt.on("neighbour")
-        links = salt.spread(self.rows, by="node").repartition(shuffle_partitions(self.rows), *salt.join_keys)
+        links = repartition_for(salt.spread(self.rows, by="node"), salt.join_keys, workload=self.n_rows)
 
         with cached(links.sortWithinPartitions(salt.join_keys)) as fixed:
 
@@ -55,12 +62,11 @@ class Links:
         relabelled = self.with_values(
             node=labels.withColumnRenamed("label", "own"), neighbour=labels.withColumnRenamed("label", "other")
         )
-        merged = materialize(
+        return Links.of_rows(
             relabelled.where(F.lit(keep_loops) | (F.col("own") != F.col("other")))
             .groupBy(F.col("own").alias("node"), F.col("other").alias("neighbour"))
             .agg(F.sum("weight").alias("weight"))
         )
-        return Links(merged, Salt.measure(merged, "node"))
 
 
 def iterate(state: DataFrame, steps: Sequence[Step]) -> DataFrame:

@@ -67,13 +67,13 @@ class ReviewGraph:
         """Both directions, each of ``weight`` 1, of every edge whose two ends have at least ``min_degree``."""
         edges = self.edges.where(F.least("user_degree", "business_degree") >= min_degree)
         both_ways = F.stack(F.lit(2), USER, BUSINESS, BUSINESS, USER).alias("node", "neighbour")
-        return Links(edges.select(both_ways, F.lit(1).alias("weight")), self.salt)
+        return Links(edges.select(both_ways, F.lit(1).alias("weight")), self.salt, 2 * self.n_edges)
 
     def links_of(self, node_type: str) -> Links:
         """The edges as the nodes of one type see them, with that node's ``degree`` and all attributes."""
         other_type = BUSINESS if node_type == USER else USER
         names = {node_type: "node", other_type: "neighbour", f"{node_type}_degree": "degree"}
-        return Links(self.edges.withColumnsRenamed(names).drop(f"{other_type}_degree"), self.salt)
+        return Links(self.edges.withColumnsRenamed(names).drop(f"{other_type}_degree"), self.salt, self.n_edges)
 
     def named(self, values: DataFrame, *columns: str) -> DataFrame:
         """Replace ``node``, of which ``values`` has each once, by ``node_type`` and ``node_id``."""

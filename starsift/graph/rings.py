@@ -17,8 +17,8 @@ def review_rings(reviews: DataFrame, min_members: int = 3, min_jaccard: float =
     A ring is a group of accounts that a chain of similar pairs connects. It is named after its smallest user id.
     """
     both_ways = F.stack(F.lit(2), "user_a", "user_b", "user_b", "user_a").alias("node", "neighbour")
-    links = materialize(similar_users(reviews, min_jaccard).select(both_ways, F.lit(1).alias("weight")))
-    members = materialize(component_labels(Links(links, Salt.measure(links, "node"))))
+    links = Links.of_rows(similar_users(reviews, min_jaccard).select(both_ways, F.lit(1).alias("weight")))
+    members = materialize(component_labels(links))
     rings = members.groupBy("label").agg(F.min("node").alias("ring"), F.count("*").alias("n_members"))
     in_rings = salted_join(members, rings.where(F.col("n_members") >= min_members), "label", spread_by="node")
     return in_rings.select(F.col("node").alias("user_id"), "ring", "n_members")

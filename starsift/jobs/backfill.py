@@ -37,8 +37,7 @@ def backfill_yearly_summaries(
     spark = reviews.sparkSession
     finished = {row.review_year for row in _whole_reports(spark, output_path).select(_BY_YEAR).collect()}
     finished -= {str(year) for year in redo}
-    dated = reviews.withColumn("review_year", review_year("date")).dropna(subset=_BY_YEAR)
-    tallies = materialize(tally(dated.where(~F.col("review_year").isin(sorted(finished))), _BY_YEAR))
+    tallies = materialize(tally(_pending_reviews(reviews, finished), _BY_YEAR))
 
     totals = tallies.groupBy(_BY_YEAR).agg(
         count_reviews().alias("reviews"), F.count_if(is_kind(USER)).alias("reviewers")
@@ -75,6 +74,19 @@ def read_yearly_summaries(spark: SparkSession, path: str) -> DataFrame:
     return _whole_reports(spark, path).select("review_year", F.inline(every_entry))
 
 
+def _pending_reviews(reviews: DataFrame, finished: set[str]) -> DataFrame:
+    """The reviews of all other years, with their ``review_year``."""
+    dated = reviews.withColumn("review_year", review_year("date")).dropna(subset=_BY_YEAR)
+    if not finished:
+        return dated
+    pending = sorted({row.review_year for row in dated.select(_BY_YEAR).distinct().collect()} - finished)
+    if not pending:
+        return dated.limit(0)
+    # Parquet can skip row groups on a range of dates, so a resumed run does not read all texts again.
+    date, past_last = F.col("date").cast("string"), pending[-1][:3] + chr(ord(pending[-1][3]) + 1)
+    return dated.where((date >= pending[0]) & (date < past_last) & F.col("review_year").isin(pending))
+
+
 def _report_path(path: str, year: str) -> str:
     return f"{path.rstrip('/')}/review_year={year}/report.json"
 

@@ -17,7 +17,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.sources.scratch import cached
+from starsift.analytics.businesses import business_review_counts
+from starsift.sources.scratch import materialize_and_measure
 from starsift.sources.tables import small_table
 from starsift.sources.versions import VersionedOutput
 
@@ -57,10 +58,10 @@ def describe_layout(placed: DataFrame) -> DataFrame:
 
 
 def _with_unit(reviews: DataFrame, n_partitions: int) -> DataFrame:
-    with cached(reviews.groupBy("business_id").agg(F.count("*").alias("n"))) as sizes:
-        total = sizes.agg(F.zeroifnull(F.sum("n"))).first()[0]
-        # Fewer than 256 businesses per partition can each exceed 1/256 of a fair share.
-        notable = sizes.where(F.col("n") > total // (_LARGE_PER_PARTITION * n_partitions)).collect()
+    sizes, found = materialize_and_measure(business_review_counts(reviews), total=F.sum("n_reviews"))
+    total = found["total"] or 0
+    # Fewer than 256 businesses per partition can each exceed 1/256 of a fair share.
+    notable = sizes.where(F.col("n_reviews") > total // (_LARGE_PER_PARTITION * n_partitions)).collect()
 
     n_shared = _SHARED_PER_PARTITION * n_partitions
     dealt = -1

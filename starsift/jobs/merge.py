@@ -14,7 +14,7 @@ from starsift.operators.categories import business_categories
 from starsift.operators.deliveries import latest_deliveries
 from starsift.sources.records import BLANK, parse_businesses, parse_reviews
 from starsift.sources.scratch import cached
-from starsift.sources.tables import DELIVERY_SCHEMA, LINE_FIELDS, LINE_SCHEMA, REVIEW_FIELDS, REVIEW_SCHEMA
+from starsift.sources.tables import DELIVERY_SCHEMA, LINE_FIELDS, LINE_SCHEMA, REVIEW_FIELDS, REVIEW_SCHEMA, write_table
 from starsift.sources.versions import VersionedOutput
 
 _CATEGORY_SCHEMA = "business_id string, category string"
@@ -70,6 +70,7 @@ def merge_business_dump(lines: DataFrame, table_path: str) -> DataFrame:
         F.when(F.col("before").isNull(), "added")
         .when(F.col("in_dump") & F.col("after").isNull(), "removed")
         .otherwise("kept")
+        .alias("outcome")
     )
     parsed = parse_businesses(lines, ["business_id", "categories"])
 
@@ -77,10 +78,9 @@ def merge_business_dump(lines: DataFrame, table_path: str) -> DataFrame:
         listed = business_categories(records).withColumn("after", F.lit(True))
         in_dump = records.select("business_id").distinct().withColumn("in_dump", F.lit(True))
         compared = stored.join(in_dump, "business_id", "left").join(listed, ["business_id", "category"], "full")
-        with cached(compared.select("business_id", "category", outcome.alias("outcome"))) as outcomes:
-            outcomes.write.parquet(f"{folder}/outcomes")
-            outcomes.where(F.col("outcome") != "removed").drop("outcome").write.parquet(f"{folder}/categories")
-    return output.read("outcomes", f"{_CATEGORY_SCHEMA}, outcome string")
+        outcomes = write_table(compared.select("business_id", "category", outcome), f"{folder}/outcomes")
+        outcomes.where(F.col("outcome") != "removed").drop("outcome").write.parquet(f"{folder}/categories")
+    return outcomes
 
 
 def read_stored_categories(spark: SparkSession, table_path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.categories import category_items, pair_with_categories, star_totals
 from starsift.sources.records import parse_reviews
+from starsift.sources.tables import small_table
 from starsift.sources.versions import VersionedOutput
 
 _TOTALS = ("n_ratings", "n_new", "star_sum")
@@ -20,7 +21,7 @@ def store_category_ratings(reviews: DataFrame, businesses: DataFrame, ratings_pa
     """Start the stored ratings afresh from typed reviews, with no file applied yet."""
     spark = reviews.sparkSession
     pairs = pair_with_categories(star_totals(reviews), category_items(businesses))
-    no_files = spark.createDataFrame([], _APPLIED_SCHEMA).limit(0)
+    no_files = small_table(spark, _APPLIED_SCHEMA, [])
     _publish(VersionedOutput(spark, ratings_path), pairs.withColumn("n_new", F.lit(0)), no_files)
 
 

@@ -15,16 +15,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators import salting
-from starsift.operators.partitions import shuffle_partitions
+from starsift.operators.partitions import repartition_for
 from starsift.operators.ranking import highest, top_k
-from starsift.operators.salting import Salt, salted_join
+from starsift.operators.salting import Salt, largest_keys, salted_join
 from starsift.sources.scratch import materialize
 
 # A hub has more than this many rows on both sides, and makes more pairs than the two tables have rows.
 MIN_HUB_SIDE = 32
 # The length of a pattern. Further hubs are joined in shards like any large key.
 MAX_HUBS = 16
+# Patterns cost two more joins, which pays only if the hubs make this share of all pairs.
+MIN_HUB_SHARE = 0.5
 
 _SUMS = ("n", "n_keys", "n_items")
 
@@ -36,25 +37,28 @@ class FanOut:
     salt: Salt
     hubs: list
     left_is_larger: bool
+    n_pairs: float
 
     @classmethod
     def measure(cls, left: DataFrame, right: DataFrame, key: str) -> "FanOut":
         """Count both sides by ``key``. The counts steer only the plan, so cheaper tables of like shape will do."""
         sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-        large = (
+        sizes = (
             sides.where(F.isnotnull(key))
             .groupBy(F.col(key).alias("key"))
             .agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
             .withColumn("pairs", F.col("left").cast("double") * F.col("right"))
-            .transform(salting.largest_keys, "pairs")
-            .collect()
         )
-        wide = [row for row in large if min(row.left, row.right) > MIN_HUB_SIDE][:MAX_HUBS]
-        n_rows = sides.count() if wide else 0
+        large = largest_keys(sizes, "pairs").collect()
+        totals = sizes.agg(F.sum(F.col("left") + F.col("right")), F.sum("pairs"))
+        n_rows, n_pairs = totals.first() if large else (0, 0)
+        hubs = [row for row in large if min(row.left, row.right) > MIN_HUB_SIDE and row.pairs > n_rows][:MAX_HUBS]
+        worthwhile = sum(row.pairs for row in hubs) >= MIN_HUB_SHARE * n_pairs
         return cls(
             salt=Salt.of_sizes(key, {row.key: row.pairs for row in large}),
-            hubs=[row.key for row in wide if row.pairs > n_rows],
+            hubs=[row.key for row in hubs] if worthwhile else [],
             left_is_larger=sum(row.left - row.right for row in large) > 0,
+            n_pairs=n_pairs,
         )
 
     def join(self, left: DataFrame, right: DataFrame, left_id: str, right_id: str) -> DataFrame:
@@ -62,8 +66,7 @@ class FanOut:
         if not self.salt.shards:
             return left.join(right, self.salt.key)
         larger, smaller, by = (left, right, left_id) if self.left_is_larger else (right, left, right_id)
-        # A fixed count keeps adaptive execution from merging partitions that are small only until they expand.
-        spread = self.salt.spread(larger, by).repartition(shuffle_partitions(larger), *self.salt.join_keys)
+        spread = repartition_for(self.salt.spread(larger, by), self.salt.join_keys, workload=self.n_pairs)
         return spread.join(self.salt.replicate(smaller), self.salt.join_keys)
 
     def contenders(

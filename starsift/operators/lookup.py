@@ -12,10 +12,13 @@ def rows_with_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` whose string ``key`` occurs in ``batch``, null matching null.
 
     The keys are measured first. If they fit into memory they are broadcast, so ``table`` is scanned but not
-    shuffled; otherwise this is an ordinary join. ``batch`` is read twice and should be cached.
+    shuffled; otherwise this is an ordinary join. ``batch`` is read twice, so it should be stored.
     """
-    wanted = batch.select(F.col(key).alias("_wanted"))
-    n_bytes = wanted.agg(F.sum(F.zeroifnull(F.octet_length("_wanted")) + _BYTES_PER_ENTRY)).first()[0] or 0
-    if n_bytes <= MAX_BROADCAST_BYTES:
-        wanted = F.broadcast(wanted)
+    wanted = broadcast_if_small(batch.select(F.col(key).alias("_wanted")), "_wanted")
     return table.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
+
+
+def broadcast_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Measure rows of a string ``key`` and at most a few numbers, and mark them for broadcast if they fit."""
+    n_bytes = rows.agg(F.sum(F.zeroifnull(F.octet_length(key)) + _BYTES_PER_ENTRY)).first()[0] or 0
+    return F.broadcast(rows) if n_bytes <= MAX_BROADCAST_BYTES else rows

@@ -1,10 +1,15 @@
 """Lay rows out in numbered partitions and measure a layout."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.hashing import custom_partition
 
+_ROWS_PER_TASK = 1_000_000
+
 
 def partition_by_key(rows: DataFrame, key: str, n_partitions: int) -> DataFrame:
     """Move each row to the very Spark partition that the custom hash of its key names.
@@ -20,6 +25,12 @@ def partition_sizes(placed: DataFrame, n_partitions: int, n_rows: Column) -> lis
     return [sizes.get(partition, 0) for partition in range(n_partitions)]
 
 
-def shuffle_partitions(frame: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def repartition_for(rows: DataFrame, keys: Sequence[str], workload: float) -> DataFrame:
+    """Hash rows into a fixed number of partitions that suits the ``workload``, in rows, of the steps to come.
+
+    Adaptive execution sizes partitions by the bytes that they hold now, which gives too few for rows that a
+    join is about to multiply or that a loop will use many times.
+    """
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(workload / _ROWS_PER_TASK))
+    return rows.repartition(min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.operators.lookup import broadcast_if_small
 from starsift.operators.ranking import with_position
 from starsift.sources.scratch import materialize
 from starsift.sources.tables import LINE_FIELDS, LINE_SCHEMA, STOPWORD_SCHEMA, is_parquet
@@ -36,7 +37,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = with_position(lines.select(split).distinct(), split)
     return (
         lines.withColumn("row", F.monotonically_increasing_id() % (1 << _ROW_BITS))
-        .join(materialize(splits), split)
+        .join(broadcast_if_small(materialize(splits), "file_name"), split)
         .withColumn("line_id", F.shiftleft(F.col("position") - 1, _ROW_BITS) + F.col("row") + 1)
         .select(LINE_FIELDS)
     )

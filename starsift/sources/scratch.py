@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starsift.sources.files import Files
+from starsift.sources.tables import write_table
 
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
@@ -26,10 +27,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage, freezes generated ids, survives the loss of executors and gives Catalyst the
     true size of the result when it picks a join strategy.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return write_table(frame, scratch_path(frame.sparkSession))
 
 
 def materialize_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -44,7 +42,10 @@ def materialize_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[Dat
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors for the length of a block. Lost partitions are computed again."""
+    """Keep a frame on the executors for the length of a block. Lost partitions are computed again.
+
+    A cached shuffle keeps all its partitions however small they are, so aggregates are better materialized.
+    """
     frame.persist()
     try:
         yield frame

@@ -32,6 +32,12 @@ def small_table(spark: SparkSession, schema: str, *columns: Iterable) -> DataFra
     return spark.createDataFrame(pa.table([list(values) for values in columns], names=column_names(schema)), schema)
 
 
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write a frame as Parquet to a path that is not yet in use, and return the stored table."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether a path names a Parquet file or a folder of them, rather than text."""
     path = path.rstrip("/")

@@ -13,7 +13,7 @@ The highest marker names the current version. A folder without a marker is the r
 and is never read.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from posixpath import basename
 from uuid import uuid4
@@ -59,15 +59,15 @@ class VersionedOutput:
 
     def read(self, table: str, schema: str) -> DataFrame:
         """A Parquet table of the current version; empty if nothing is published yet."""
-        return self.read_since(max(len(self.folders) - 1, 0), table, schema)
+        return self.read_from(self.folders[-1:], table, schema)
 
     def read_all(self, table: str, schema: str) -> DataFrame:
         """A Parquet table to which every version appends its own rows."""
-        return self.read_since(0, table, schema)
+        return self.read_from(self.folders, table, schema)
 
-    def read_since(self, index: int, table: str, schema: str) -> DataFrame:
-        """The rows that the versions from a zero-based index on hold for a Parquet table."""
-        return self._spark.read.schema(schema).parquet(*(f"{folder}/{table}" for folder in self.folders[index:]))
+    def read_from(self, folders: Sequence[str], table: str, schema: str) -> DataFrame:
+        """The rows that some of the versions hold for a Parquet table."""
+        return self._spark.read.schema(schema).parquet(*(f"{folder}/{table}" for folder in folders))
 
 
 def resolve(spark: SparkSession, path: str) -> str:

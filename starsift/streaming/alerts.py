@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starsift.analytics.businesses import business_review_counts
 from starsift.operators.ranking import top_k
-from starsift.sources.scratch import cached
 from starsift.streaming.job import ChangeLog, StreamJob
 
 
@@ -30,18 +29,17 @@ class ThresholdAlerts(StreamJob):
         self.thresholds = list(thresholds)
 
     def apply(self, batch: DataFrame, folder: str) -> None:
+        arrived = self._COUNTS.append(business_review_counts(batch), self.output, folder)
+        stored = self._COUNTS.look_up(arrived, self.output).toDF("stored_id", "n_stored")
         # Once a batch has carried a business past the last threshold, its further rows can raise nothing.
         earliest = top_k(batch, max(self.thresholds) + 1, ["received_at"], within=["business_id"])
         n_earlier = F.zeroifnull("n_stored") + F.col("position") - 1
-        with cached(business_review_counts(batch)) as arrived:
-            stored = self._COUNTS.look_up(arrived, self.output).toDF("stored_id", "n_stored")
-            alerts = (
-                earliest.join(stored, F.col("business_id").eqNullSafe(F.col("stored_id")), "left")
-                .where(n_earlier.isin(self.thresholds))
-                .select("business_id", n_earlier.cast("int"), "received_at")
-            )
-            alerts.toDF("business_id", "threshold", "crossed_at").write.parquet(f"{folder}/alerts")
-            self._COUNTS.write(arrived, self.output, folder)
+        alerts = (
+            earliest.join(stored, F.col("business_id").eqNullSafe(F.col("stored_id")), "left")
+            .where(n_earlier.isin(self.thresholds))
+            .select("business_id", n_earlier.cast("int").alias("threshold"), F.col("received_at").alias("crossed_at"))
+        )
+        alerts.write.parquet(f"{folder}/alerts")
 
     def result(self) -> DataFrame:
         """All alerts so far."""

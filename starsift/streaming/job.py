@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators.lookup import rows_with_keys
+from starsift.sources.tables import write_table
 from starsift.sources.versions import VersionedOutput
 
 BATCHES_PER_FOLD = 24
@@ -51,20 +52,23 @@ class StreamJob(ABC):
         """What the job has published so far."""
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id < len(self.output.folders):
+        n_published = len(self.output.folders)
+        if batch_id == n_published:
+            with self.output.publish() as folder:
+                self.apply(batch, folder)
+        elif batch_id == n_published - 1:
             # The state store commits a batch only when its rows have been read.
             batch.write.format("noop").mode("append").save()
-            return
-        with self.output.publish() as folder:
-            self.apply(batch, folder)
+        else:
+            raise RuntimeError(f"{self.output.path} has {n_published} batches, but its checkpoint is at {batch_id}")
 
 
 @dataclass(frozen=True)
 class ChangeLog:
     """A keyed table that is too large to rewrite in every batch.
 
-    A batch appends only its changes, and ``fold`` reduces the rows of a key to one. Every so many
-    batches the folded table is written instead, which bounds the number of folders that a reader opens.
+    A batch appends only its changes, and ``fold`` reduces the rows of a ``key`` to one. Every so many batches
+    the folded table is written as well, which bounds the number of folders that a reader opens.
     """
 
     name: str
@@ -72,19 +76,20 @@ class ChangeLog:
     key: str
     fold: Callable[[DataFrame], DataFrame]
 
-    def look_up(self, batch: DataFrame, output: VersionedOutput) -> DataFrame:
-        """The folded row of each stored key that a cached batch names."""
-        if not output.folders:
-            return self._rows(output)
-        return self.fold(rows_with_keys(self._rows(output), batch, self.key))
+    def append(self, changes: DataFrame, output: VersionedOutput, folder: str) -> DataFrame:
+        """Add a batch's changes to the version that is being written, and return them as stored."""
+        changes = write_table(changes, f"{folder}/{self.name}_changes")
+        if (len(output.folders) + 1) % BATCHES_PER_FOLD == 0:
+            self.fold(self._rows(output).unionByName(changes)).write.parquet(f"{folder}/{self.name}")
+        return changes
 
-    def write(self, changes: DataFrame, output: VersionedOutput, folder: str) -> None:
-        """Add a batch's changes to the version that is being written."""
-        if output.folders and len(output.folders) % BATCHES_PER_FOLD == 0:
-            changes = self.fold(self._rows(output).unionByName(changes))
-        changes.write.parquet(f"{folder}/{self.name}")
+    def look_up(self, changes: DataFrame, output: VersionedOutput) -> DataFrame:
+        """What the published versions hold for each of the changed keys."""
+        rows = self._rows(output)
+        return self.fold(rows_with_keys(rows, changes, self.key)) if output.folders else rows
 
     def _rows(self, output: VersionedOutput) -> DataFrame:
         """The last folded table and all changes since."""
-        newest = max(len(output.folders) - 1, 0)
-        return output.read_since(newest - newest % BATCHES_PER_FOLD, self.name, self.schema)
+        n_folded = len(output.folders) // BATCHES_PER_FOLD * BATCHES_PER_FOLD
+        folded = output.read_from(output.folders[:n_folded][-1:], self.name, self.schema)
+        return folded.union(output.read_from(output.folders[n_folded:], f"{self.name}_changes", self.schema))

@@ -11,8 +11,7 @@ from starsift.operators.categories import category_items, pair_with_categories,
 from starsift.operators.deliveries import delivery, latest_deliveries
 from starsift.operators.lookup import rows_with_keys
 from starsift.operators.ranking import highest, with_position
-from starsift.sources.scratch import cached
-from starsift.sources.tables import DELIVERY_FIELDS, DELIVERY_SCHEMA
+from starsift.sources.tables import DELIVERY_FIELDS, DELIVERY_SCHEMA, write_table
 from starsift.streaming.job import ChangeLog, StreamJob
 
 
@@ -31,10 +30,9 @@ class CategoryRatings(StreamJob):
         self.businesses = businesses
 
     def apply(self, batch: DataFrame, folder: str) -> None:
-        with cached(star_totals(batch)) as arrived:
-            items = category_items(rows_with_keys(self.businesses, arrived, "business_id"))
-            totals = _add_up(self.output.read("totals", self._SCHEMA), pair_with_categories(arrived, items), "category")
-            totals.write.parquet(f"{folder}/totals")
+        arrived = write_table(star_totals(batch), f"{folder}/arrived")
+        added = pair_with_categories(arrived, category_items(rows_with_keys(self.businesses, arrived, "business_id")))
+        _add_up(self.output.read("totals", self._SCHEMA), added, "category").write.parquet(f"{folder}/totals")
 
     def result(self) -> DataFrame:
         """``n_ratings``, ``mean_stars`` and ``position`` of every rated category."""
@@ -95,7 +93,7 @@ class CurrentBusinessRatings(StreamJob):
     """Rates businesses by the current version of each review, in whatever order the versions arrive.
 
     A newer version takes back what the older one added, also from another business. A batch scans the
-    stored versions to find the ones it replaces, but writes only those that change.
+    stored versions to find the ones it replaces, but neither shuffles nor rewrites the others.
     """
 
     columns = DELIVERY_FIELDS
@@ -103,32 +101,29 @@ class CurrentBusinessRatings(StreamJob):
     _REVIEWS = ChangeLog("reviews", DELIVERY_SCHEMA, "review_id", _current_versions)
 
     def apply(self, batch: DataFrame, folder: str) -> None:
-        with cached(batch.groupBy("review_id").agg(F.max(delivery()).alias("new"))) as arrived:
-            stored = self._REVIEWS.look_up(arrived, self.output).select("review_id", delivery().alias("old"))
-            newer = arrived.join(stored, "review_id", "left").where(F.isnull("old") | (F.col("new") > F.col("old")))
-            with cached(newer):
-                self._REVIEWS.write(newer.select("review_id", "new.*"), self.output, folder)
-                changes = self._contribution(newer, "new", 1).union(self._contribution(newer, "old", -1))
-                totals = _add_up(self.output.read("totals", self._SCHEMA), changes, "business_id")
-                totals.where(F.col("n_reviews") > 0).write.parquet(f"{folder}/totals")
+        arrived = self._REVIEWS.append(_current_versions(batch), self.output, folder)
+        stored = self._REVIEWS.look_up(arrived, self.output)
+        sign, stars = F.col("sign"), F.col("version.stars")
+        changes = (
+            arrived.select("review_id", delivery().alias("new"))
+            .join(stored.select("review_id", delivery().alias("old")), "review_id", "left")
+            .where(F.isnull("old") | (F.col("new") > F.col("old")))
+            .select(F.stack(F.lit(2), F.lit(1), "new", F.lit(-1), "old").alias("sign", "version"))
+            .select(
+                "version.business_id",
+                sign.alias("n_reviews"),
+                F.when(is_finite(stars), sign).otherwise(0).alias("n_ratings"),
+                (sign * finite_or_null(stars)).alias("star_sum"),
+            )
+            .where(F.isnotnull("business_id"))
+        )
+        totals = _add_up(self.output.read("totals", self._SCHEMA), changes, "business_id")
+        totals.where(F.col("n_reviews") > 0).write.parquet(f"{folder}/totals")
 
     def result(self) -> DataFrame:
         """``n_reviews``, ``n_ratings`` and ``mean_stars`` of every business with a current review."""
         return self.output.read("totals", self._SCHEMA).select("business_id", "n_reviews", "n_ratings", _mean_stars())
 
-    @staticmethod
-    def _contribution(reviews: DataFrame, version: str, sign: int) -> DataFrame:
-        return (
-            reviews.select(f"{version}.*")
-            .where(F.isnotnull("business_id"))
-            .select(
-                "business_id",
-                F.lit(sign).alias("n_reviews"),
-                F.when(is_finite("stars"), sign).otherwise(0).alias("n_ratings"),
-                (sign * finite_or_null("stars")).alias("star_sum"),
-            )
-        )
-
 
 def _add_up(stored: DataFrame, added: DataFrame, key: str) -> DataFrame:
     sums = (F.sum(column).alias(column) for column in stored.columns if column != key)

@@ -13,9 +13,9 @@ from starsift.streaming.landing import stream_table
 def replay(table: DataFrame, order: ColumnOrName, job: StreamJob, n_batches: int = 3) -> DataFrame:
     """Feed all rows of a table to a job, in about equal batches by a non-null numeric ``order``.
 
-    This is how a job catches up on history. The table is cut up in one pass without a shuffle. Each piece
-    is then delivered to a landing folder while the job is stopped, so it arrives whole on any storage.
-    Returns the job's result.
+    This rebuilds a job's output from history and returns its result. The table is cut up in one pass without
+    a shuffle. Each piece is then delivered to a landing folder while the job is stopped, so it arrives whole
+    on any storage, however many files it has.
     """
     spark = table.sparkSession
     shares = F.lit([batch / n_batches for batch in range(1, n_batches)]).cast("array<double>")

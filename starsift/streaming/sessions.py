@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import clock_micros
 from starsift.operators.salting import Salt
-from starsift.sources.scratch import cached
 from starsift.streaming.job import StreamJob
 
-_SPAN_SCHEMA = "user_id string, first_at timestamp_ntz, last_at timestamp_ntz"
-_OPEN_SCHEMA = f"{_SPAN_SCHEMA}, business_id string, n_reviews bigint"
-_CLOSED_SCHEMA = f"{_SPAN_SCHEMA}, n_reviews bigint, n_businesses bigint"
+_SESSION, _COUNTS = ["user_id", "first_at", "last_at"], ["n_reviews", "n_businesses"]
+_SCHEMA = (
+    "user_id string, first_at timestamp_ntz, last_at timestamp_ntz, is_open boolean, business_id string, "
+    "n_reviews bigint, n_businesses bigint"
+)
 
 
 class ReviewerSessions(StreamJob):
@@ -20,7 +21,7 @@ class ReviewerSessions(StreamJob):
 
     Batches must come in ``received_at`` order. Spark's ``session_window`` would have to keep all distinct
     businesses of a session in one state row, and the accounts that this job is meant to find never pause.
-    Open sessions are therefore a table of *pieces*, one per session and business.
+    An open session is therefore stored as *pieces*, one row per business, which the next batch takes up.
     """
 
     columns = ("user_id", "business_id", "received_at")
@@ -40,20 +41,27 @@ class ReviewerSessions(StreamJob):
         )
 
     def apply(self, batch: DataFrame, folder: str) -> None:
-        pieces = self.output.read("open", _OPEN_SCHEMA).unionByName(batch)
-        with cached(self._merge(pieces)) as merged:
-            now = merged.agg(clock_micros(F.max("last_at"))).first()[0]
-            is_over = F.lit(now) - clock_micros("last_at") > self._gap_micros
-            _summarize(merged.where(is_over)).write.parquet(f"{folder}/closed")
-            merged.where(~is_over).write.parquet(f"{folder}/open")
+        pieces = batch.union(self._open_pieces().select(batch.columns))
+        now = pieces.agg(clock_micros(F.max("last_at"))).first()[0]
+        is_open = F.lit(now) - clock_micros("last_at") <= self._gap_micros
+        sessions = (
+            self._merge(pieces)
+            .groupBy(*_SESSION, is_open.alias("is_open"), F.when(is_open, F.col("business_id")).alias("business_id"))
+            .agg(F.sum("n_reviews").alias("n_reviews"), F.count("business_id").alias("n_businesses"))
+        )
+        sessions.write.parquet(f"{folder}/sessions")
 
     def closed_sessions(self) -> DataFrame:
         """The sessions that no later review can extend."""
-        return self.output.read_all("closed", _CLOSED_SCHEMA)
+        return self.output.read_all("sessions", _SCHEMA).where(~F.col("is_open")).select(*_SESSION, *_COUNTS)
 
     def result(self) -> DataFrame:
         """All sessions, also those still open, with their reviews and distinct businesses."""
-        return self.closed_sessions().unionByName(_summarize(self.output.read("open", _OPEN_SCHEMA)))
+        still_open = self._open_pieces().groupBy(_SESSION).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        return self.closed_sessions().unionByName(still_open)
+
+    def _open_pieces(self) -> DataFrame:
+        return self.output.read("sessions", _SCHEMA).where("is_open")
 
     @property
     def _gap_micros(self) -> int:
@@ -90,9 +98,3 @@ class ReviewerSessions(StreamJob):
         counted = pieces.where(~is_hot).unionByName(slotted.drop("slot"))
         spread = salt.spread(counted, by=F.struct("business_id", "last_at"))
         return spread.unionByName(salt.replicate(outline.drop("slot")), allowMissingColumns=True)
-
-
-def _summarize(pieces: DataFrame) -> DataFrame:
-    return pieces.groupBy("user_id", "first_at", "last_at").agg(
-        F.sum("n_reviews").alias("n_reviews"), F.count("business_id").alias("n_businesses")
-    )

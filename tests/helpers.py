@@ -34,6 +34,7 @@ def treated_as_large(spark: SparkSession) -> Iterator[None]:
     ):
         patch.setattr(salting, "ROWS_PER_SHARD", 12)
         patch.setattr(fanout, "MIN_HUB_SIDE", 2)
+        patch.setattr(fanout, "MIN_HUB_SHARE", 0)
         yield
 
 

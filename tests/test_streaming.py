@@ -94,6 +94,15 @@ def test_crashes_before_and_after_publishing_neither_lose_nor_repeat_a_row(spark
     assert_matches_sql(feed.run().result(), odd_dir, sql)
 
 
+def test_an_output_that_its_checkpoint_does_not_match_is_refused(spark, tmp_path):
+    feed = Feed(spark, tmp_path, DailyReviews)
+    feed.deliver(review(0))
+    next(tmp_path.glob("output/_published/v*")).unlink()
+
+    with pytest.raises(StreamingQueryException, match="has 0 batches, but its checkpoint is at 1"):
+        feed.deliver(review(1))
+
+
 def test_an_alert_comes_once_in_the_batch_that_passes_the_threshold(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(framework, "BATCHES_PER_FOLD", 2)
     feed = Feed(spark, tmp_path, ThresholdAlerts, [2, 4])
