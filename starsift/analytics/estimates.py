@@ -11,7 +11,7 @@ from starsift.functions.ratings import is_whole
 from starsift.functions.text import count_words
 from starsift.operators.categories import business_categories, category_items, category_means, star_totals
 from starsift.operators.visits import with_known_ids
-from starsift.operators.words import explode_words, without_stopwords
+from starsift.operators.words import explode_kept_words
 from starsift.sources.versions import VersionedOutput
 
 # 2^14 registers: at most 16 kB per sketch and a standard error of 0.8%.
@@ -74,7 +74,7 @@ def frequent_words(reviews: DataFrame, stopwords: DataFrame, share: float = 0.00
     cut = 0.75 * share
     reported, tracked = math.ceil(2 / share), math.ceil(32 / share)
     sketched = (
-        _with_merge_group(without_stopwords(explode_words(reviews), stopwords))
+        _with_merge_group(explode_kept_words(reviews, stopwords))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count("*").alias("n"))
         # The combiner fails on a partition without rows, which a grouped aggregate never shows it.

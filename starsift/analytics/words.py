@@ -1,10 +1,6 @@
-"""What the reviews say, word by word.
+"""What the reviews say, word by word. A word is a maximal run of letters, lowercased."""
 
-A word is a maximal run of letters, lowercased. Stopwords are removed after counting wherever possible,
-when each is a single row rather than a large share of all rows.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import in_year
@@ -14,7 +10,13 @@ from starsift.operators.categories import business_categories
 from starsift.operators.fanout import FanOut
 from starsift.operators.ranking import highest, top_k, with_position
 from starsift.operators.salting import salted_join
-from starsift.operators.words import explode_words, stopword_entries, with_masked_words, without_stopwords
+from starsift.operators.words import (
+    explode_kept_words,
+    explode_words,
+    stopword_entries,
+    with_masked_words,
+    without_stopwords,
+)
 from starsift.sources.scratch import materialize
 
 
@@ -29,8 +31,7 @@ def review_words(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
 
 def word_counts(reviews: DataFrame, stopwords: DataFrame, *by: str) -> DataFrame:
     """The occurrences ``n`` of each word that is no stopword, overall or per group."""
-    counts = explode_words(reviews, *by).groupBy(*by, "word").agg(F.count("*").alias("n"))
-    return without_stopwords(counts, stopwords)
+    return explode_kept_words(reviews, stopwords, *by).groupBy(*by, "word").agg(F.count("*").alias("n"))
 
 
 def top_words(reviews: DataFrame, stopwords: DataFrame, k: int) -> DataFrame:
@@ -126,15 +127,13 @@ def trending_words(reviews: DataFrame, stopwords: DataFrame, year: int, k: int =
 
 def _word_usage(reviews: DataFrame) -> DataFrame:
     """Every word's occurrences ``n`` and the ``n_reviews`` that use it, without giving reviews an identity."""
-
-    def is_first_use() -> Column:
-        return ~F.get("words", F.col("index") - 1).eqNullSafe(F.col("word"))
-
+    # In a review's sorted words, the repeats of a word follow its first use.
+    is_first_use = ~F.get("words", F.col("index") - 1).eqNullSafe(F.col("word"))
     # The outer explode keeps Catalyst from splitting each text again to test for an empty array.
     return (
         reviews.select(F.sort_array(split_words("text")).alias("words"))
         .select("words", F.posexplode_outer("words").alias("index", "word"))
         .where(F.isnotnull("word"))
         .groupBy("word")
-        .agg(F.count("*").alias("n"), F.count_if(is_first_use()).alias("n_reviews"))
+        .agg(F.count("*").alias("n"), F.count_if(is_first_use).alias("n_reviews"))
     )

@@ -11,6 +11,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from starsift.jobs import backfill, balanced_layout, export, load, merge, refresh
@@ -189,7 +190,7 @@ COMMANDS = [
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Bad arguments and, in strict mode, malformed input end it with a message and status 1."""
+    """Run one command. Bad arguments or paths, and malformed input in strict mode, end it with status 1."""
     arguments = vars(_parser().parse_args(argv))
     command = arguments.pop("command")
     if command is None:
@@ -197,7 +198,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         print(json.dumps(command(build_session(), **arguments)))
-    except ValueError as error:
+    except (ValueError, OSError, AnalysisException) as error:
         print(f"starsift: {error}", file=sys.stderr)
         return 1
     return 0

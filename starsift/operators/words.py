@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions import ColumnOrName
 from starsift.functions.text import split_words, strip_white_space
+from starsift.operators.lookup import broadcast_if_small
 from starsift.operators.salting import salted_join
 from starsift.sources.scratch import materialize
 
@@ -17,9 +18,9 @@ def stopword_entries(lines: DataFrame) -> DataFrame:
     return lines.select(strip_white_space("word").alias("word"))
 
 
-def without_stopwords(rows: DataFrame, stopwords: DataFrame, *, strip: bool = True) -> DataFrame:
-    """Drop the rows whose ``word`` is a stopword. Apply it to counts rather than to occurrences."""
-    return rows.join(stopword_entries(stopwords) if strip else stopwords, "word", "left_anti")
+def without_stopwords(counts: DataFrame, stopwords: DataFrame, *, strip: bool = True) -> DataFrame:
+    """Drop the stopwords from a table with few rows per ``word``."""
+    return counts.join(stopword_entries(stopwords) if strip else stopwords, "word", "left_anti")
 
 
 def explode_words(reviews: DataFrame, *keep: ColumnOrName) -> DataFrame:
@@ -27,6 +28,11 @@ def explode_words(reviews: DataFrame, *keep: ColumnOrName) -> DataFrame:
     return reviews.select(*keep, "text").withColumn("word", F.explode(split_words("text"))).drop("text")
 
 
+def explode_kept_words(reviews: DataFrame, stopwords: DataFrame, *keep: ColumnOrName) -> DataFrame:
+    """As :func:`explode_words`, without the stopwords. The list is measured and broadcast, so no word is shuffled."""
+    return without_stopwords(explode_words(reviews, *keep), broadcast_if_small(stopwords, "word"))
+
+
 def with_masked_words(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Add the array ``words``: all words of ``text`` in order, with null in the place of each stopword."""
     entries = stopword_entries(stopwords).dropna()

@@ -41,7 +41,7 @@ SCRUB_NON_LETTERS_SQL = r"SELECT review_id, regexp_replace(text, '\PL', ' ', 'g'
 def explode_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per word that the review summary counts, with the review that it comes from."""
     tables = Tables(spark, data_dir)
-    return words.without_stopwords(words.explode_words(tables.spread_reviews, "review_id"), tables.stopwords)
+    return words.explode_kept_words(tables.spread_reviews, tables.stopwords, "review_id")
 
 
 EXPLODE_WORDS_SQL = f"SELECT word, review_id FROM {sql.kept_words()}"

@@ -51,7 +51,7 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     n_splits = scan.rdd.getNumPartitions()
-    if cores / 2 < n_splits <= 2 * cores:
+    if cores / 2 < n_splits <= 2 * cores and any(file.endswith(".parquet") for file in scan.inputFiles()):
         # Spark cuts a file into one split per core even if all rows lie in one Parquet row group.
         n_splits = scan.select(F.spark_partition_id()).distinct().count()
     return scan.repartition(cores) if n_splits <= cores / 2 else scan

@@ -74,6 +74,8 @@ def test_streams(run, spark, dump, odd_dir, tmp_path):
 def test_a_refused_run_ends_with_a_message(dump, tmp_path, capsys):
     assert cli.main(["load-reviews", dump.reviews, str(tmp_path), "--strict"]) == 1
     assert "line 11" in capsys.readouterr().err
+    assert cli.main(["load-reviews", str(tmp_path / "missing"), str(tmp_path)]) == 1
+    assert "does not exist" in capsys.readouterr().err
 
 
 def test_list_names_each_query_with_its_purpose(capsys):
