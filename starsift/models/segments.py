@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.ratings import WHOLE_STARS, is_whole
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, materialize_and_measure
 
 
 def rating_segments(reviews: DataFrame, n_segments: int = 5, min_ratings: int = 5, seed: int = 1) -> DataFrame:
@@ -23,12 +23,15 @@ def rating_segments(reviews: DataFrame, n_segments: int = 5, min_ratings: int =
         .agg(F.count("*").alias("n_ratings"), shares.alias("profile"))
         .where(F.col("n_ratings") >= min_ratings)
     )
-    if users.isEmpty():
+    profiles, found = materialize_and_measure(users.groupBy("profile").count(), n=F.count("*"))
+    if found["n"] < 2:
         return users.select("user_id", "n_ratings", F.lit(0).alias("segment"))
 
     features = array_to_vector(F.col("profile"))
-    profiles = users.groupBy("profile").count().withColumn("features", features)
-    model = KMeans(k=n_segments, weightCol="count", seed=seed, tol=1e-3).fit(profiles)
+    # MLlib fails if it finds fewer than k distinct starting points. Of few profiles, each step finds at least one.
+    k = min(n_segments, found["n"])
+    k_means = KMeans(k=k, initSteps=k, weightCol="count", seed=seed, tol=1e-3)
+    model = k_means.fit(profiles.withColumn("features", features))
     generosity_rank = (np.array(model.clusterCenters()) @ WHOLE_STARS).argsort().argsort()
     segment = F.lit(generosity_rank.tolist())[F.col("prediction")].alias("segment")
     return model.transform(users.withColumn("features", features)).select("user_id", "n_ratings", segment)

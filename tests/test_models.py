@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.models.category_suggestions import suggest_categories
+from starsift.models.segments import rating_segments
 from starsift.models.topics import business_topics
 from starsift.models.word_similarity import related_words
 from starsift.plans import models
@@ -145,6 +146,13 @@ def test_segments_gather_like_rating_styles(spark, data_dir):
         assert list(centres @ range(1, 6)) == sorted(centres @ range(1, 6))
 
 
+@pytest.mark.parametrize("n_styles", [1, 2, 4])
+def test_few_rating_styles_each_get_their_own_segment(spark, n_styles):
+    ratings = [(f"u{n}", 1.0 + n % n_styles) for n in range(4)] * 5
+    found = rating_segments(frame(spark, "user_id string, stars double", ratings))
+    assert rows(found) == [(f"u{n}", 5, n % n_styles) for n in range(4)]
+
+
 def test_topic_weights_of_a_business_add_up(spark, data_dir):
     found = rows(models.review_topics(spark, data_dir))
 
