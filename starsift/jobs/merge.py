@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.categories import business_categories
 from starsift.operators.deliveries import latest_deliveries
-from starsift.sources.records import BLANK, parse_businesses, parse_reviews
+from starsift.sources.records import is_malformed, is_parsed, parse_businesses, parse_reviews
 from starsift.sources.scratch import cached
 from starsift.sources.tables import DELIVERY_SCHEMA, LINE_FIELDS, LINE_SCHEMA, REVIEW_FIELDS, REVIEW_SCHEMA, write_table
 from starsift.sources.versions import VersionedOutput
@@ -97,7 +97,7 @@ def read_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
 def _usable(records: DataFrame, key: str, folder: str) -> Iterator[DataFrame]:
     """Quarantine malformed lines and records without a key, and give out the rest, parsed only once."""
     unusable = F.col(key).isNull()
-    slim = records.where(F.col("status") != BLANK).withColumn("line", F.when(unusable, F.col("line")))
+    slim = records.where(is_parsed() | is_malformed()).withColumn("line", F.when(unusable, F.col("line")))
     with cached(slim):
         slim.where(unusable).select(LINE_FIELDS).write.parquet(f"{folder}/quarantine")
         yield slim.where(~unusable)

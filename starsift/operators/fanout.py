@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starsift.operators.partitions import repartition_for
 from starsift.operators.ranking import highest, top_k
 from starsift.operators.salting import Salt, largest_keys, salted_join
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, materialize_and_measure
 
 # A hub has more than this many rows on both sides, and makes more pairs than the two tables have rows.
 MIN_HUB_SIDE = 32
@@ -32,7 +32,7 @@ _SUMS = ("n", "n_keys", "n_items")
 
 @dataclass(frozen=True)
 class FanOut:
-    """The keys of a many-to-many join that make very many pairs, and the side on which they have more rows."""
+    """The shape of a many-to-many join: its large keys and hubs, their larger side, and the pairs of all keys."""
 
     salt: Salt
     hubs: list
@@ -43,15 +43,16 @@ class FanOut:
     def measure(cls, left: DataFrame, right: DataFrame, key: str) -> "FanOut":
         """Count both sides by ``key``. The counts steer only the plan, so cheaper tables of like shape will do."""
         sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-        sizes = (
+        sizes, totals = materialize_and_measure(
             sides.where(F.isnotnull(key))
             .groupBy(F.col(key).alias("key"))
             .agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
-            .withColumn("pairs", F.col("left").cast("double") * F.col("right"))
+            .withColumn("pairs", F.col("left").cast("double") * F.col("right")),
+            rows=F.sum(F.col("left") + F.col("right")),
+            pairs=F.sum("pairs"),
         )
+        n_rows, n_pairs = totals["rows"] or 0, totals["pairs"] or 0
         large = largest_keys(sizes, "pairs").collect()
-        totals = sizes.agg(F.sum(F.col("left") + F.col("right")), F.sum("pairs"))
-        n_rows, n_pairs = totals.first() if large else (0, 0)
         hubs = [row for row in large if min(row.left, row.right) > MIN_HUB_SIDE and row.pairs > n_rows][:MAX_HUBS]
         worthwhile = sum(row.pairs for row in hubs) >= MIN_HUB_SHARE * n_pairs
         return cls(

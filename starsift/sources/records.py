@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.text import is_blank
 from starsift.sources.scratch import materialize_and_measure
-from starsift.sources.tables import BUSINESS_FIELDS, REVIEW_FIELDS
-
-# The values of the column "status": the line holds one JSON object, only white space, or anything else.
-PARSED, BLANK, MALFORMED = "parsed", "blank", "malformed"
+from starsift.sources.tables import BLANK, BUSINESS_FIELDS, MALFORMED, PARSED, REVIEW_FIELDS
 
 _JSON_OPTIONS = {"allowSingleQuotes": False, "allowNonNumericNumbers": False, "columnNameOfCorruptRecord": "corrupt"}
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.sources.files import Files
+from starsift.sources.versions import VersionedOutput
 
 REVIEW_SCHEMA = "review_id string, user_id string, business_id string, stars double, date string, text string"
 DELIVERY_SCHEMA = f"{REVIEW_SCHEMA}, received_at timestamp_ntz"
@@ -15,6 +16,9 @@ BUSINESS_SCHEMA = "business_id string, name string, city string, categories stri
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
 STOPWORD_SCHEMA = "word string"
 
+# The values of a line's "status": it holds one JSON object, only white space, or anything else.
+PARSED, BLANK, MALFORMED = "parsed", "blank", "malformed"
+
 
 def column_names(schema: str) -> list[str]:
     """The names in a flat schema such as those above."""
@@ -59,7 +63,7 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each table as ``<name>.parquet``."""
+    """A folder that holds each table as ``<name>.parquet``: plain Parquet, or the output of a load."""
 
     spark: SparkSession
     folder: str
@@ -99,4 +103,8 @@ class Tables:
         return self._read("stopwords", STOPWORD_SCHEMA)
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        load = VersionedOutput(self.spark, self.path(name))
+        if not load.folders:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        lines = self.spark.read.schema(f"{schema}, status string").parquet(load.current)
+        return lines.where(~F.col("status").eqNullSafe(MALFORMED)).select(column_names(schema))

@@ -49,7 +49,8 @@ class VersionedOutput:
     @contextmanager
     def publish(self) -> Iterator[str]:
         """Give out a new folder, and make it the current version if the block ends without an error."""
-        number = f"v{len(self.folders) + 1:08d}"
+        newest = int(basename(self.current)[1:].partition("-")[0]) if self.folders else 0
+        number = f"v{newest + 1:08d}"
         name = f"{number}-{uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
         if self._files.exists(f"{self.path}/{_MARKERS}/{number}-*"):

@@ -42,8 +42,9 @@ class ReviewerSessions(StreamJob):
 
     def apply(self, batch: DataFrame, folder: str) -> None:
         pieces = batch.union(self._open_pieces().select(batch.columns))
-        now = pieces.agg(clock_micros(F.max("last_at"))).first()[0]
-        is_open = F.lit(now) - clock_micros("last_at") <= self._gap_micros
+        # As text, the moment keeps clear of the time zone that Python would attach to it.
+        now = F.lit(pieces.agg(F.max("last_at").cast("string")).first()[0]).cast("timestamp_ntz")
+        is_open = now - F.col("last_at") <= self.gap
         sessions = (
             self._merge(pieces)
             .groupBy(*_SESSION, is_open.alias("is_open"), F.when(is_open, F.col("business_id")).alias("business_id"))
@@ -63,10 +64,6 @@ class ReviewerSessions(StreamJob):
     def _open_pieces(self) -> DataFrame:
         return self.output.read("sessions", _SCHEMA).where("is_open")
 
-    @property
-    def _gap_micros(self) -> int:
-        return self.gap // timedelta(microseconds=1)
-
     def _merge(self, pieces: DataFrame) -> DataFrame:
         """Give every piece the bounds of the session that it belongs to."""
         salt = Salt.measure(pieces, "user_id")
@@ -90,7 +87,8 @@ class ReviewerSessions(StreamJob):
         So it is enough that every shard gets an outline of the user's activity: one empty piece per slot.
         """
         is_hot = F.col("user_id").isin(list(salt.shards))
-        slot = F.call_function("div", clock_micros("last_at"), F.lit(self._gap_micros)).alias("slot")
+        end = clock_micros("last_at")
+        slot = (end - F.pmod(end, self.gap // timedelta(microseconds=1))).alias("slot")
         span = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
         hot = pieces.where(is_hot)
         slotted = hot.groupBy("user_id", slot, "business_id").agg(*span, F.sum("n_reviews").alias("n_reviews"))

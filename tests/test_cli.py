@@ -45,6 +45,16 @@ def test_loads_and_merges(run, dump, empty_dir, tmp_path):
     assert run("merge-reviews", empty_dir, dump.reviews, tmp_path / "d") == {"unchanged": 9}
 
 
+def test_queries_run_on_loaded_dumps_without_their_quarantine(run, spark, dump, tmp_path):
+    run("load-reviews", dump.reviews, tmp_path / "reviews.parquet")
+    run("load-businesses", dump.businesses, tmp_path / "businesses.parquet")
+
+    coverage = spark.read.parquet(run("query", "join_coverage", tmp_path, tmp_path / "coverage")["published"])
+
+    statuses = {"C": "uncategorized", "orphan": "unlisted", "unused": "unreviewed", "xAx": "ok", "yyBy": "ok"}
+    assert dict(rows(coverage.select("business_id", "status"))) == statuses
+
+
 def test_jobs_on_the_tables(run, spark, dump, odd_dir, tmp_path):
     assert "2018" in run("backfill-summaries", odd_dir, tmp_path / "years")["years"]
     assert spark.read.text(run("export-year", odd_dir, 2018, tmp_path / "export")["published"]).count() > 0

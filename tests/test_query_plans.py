@@ -1,13 +1,16 @@
 """Properties of the physical plans that decide whether a query survives a large input."""
 
+import re
+
 import pytest
 
 from starsift.operators.ranking import highest, top_k
-from starsift.plans import activity, categories, ingest, reports, words
+from starsift.plans import activity, categories, estimates, ingest, reports, words
 from starsift.sources.records import is_parsed, parse_reviews
 from starsift.sources.tables import Tables
 from tests.helpers import physical_plan
 
+WITH_MEASURED_STOPWORDS = [estimates.approx_frequent_words, words.top_words_per_category]
 LAZY_QUERIES = [
     activity.business_rating_history,
     activity.business_ratings,
@@ -23,16 +26,19 @@ LAZY_QUERIES = [
     ingest.join_coverage,
     words.review_words,
     words.top_word_pairs,
-    words.top_words_per_category,
     words.word_ratings,
+    *WITH_MEASURED_STOPWORDS,
 ]
 
 
 @pytest.mark.parametrize("query", LAZY_QUERIES)
-def test_no_python_no_cross_join_no_single_task_and_no_forced_broadcast(spark, sample_dir, settings, query):
+def test_no_python_no_cross_join_no_single_task_and_no_unmeasured_broadcast(spark, sample_dir, settings, query):
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = physical_plan(query(spark, sample_dir))
-    assert [node for node in ("Python", "Cartesian", "SinglePartition", "Broadcast") if node in plan] == []
+
+    assert [node for node in ("Python", "Cartesian", "NestedLoop", "SinglePartition") if node in plan] == []
+    broadcast = re.findall(r"BroadcastExchange.*?ReadSchema: (\S+)", plan, re.DOTALL)
+    assert broadcast == (["struct<word:string>"] if query in WITH_MEASURED_STOPWORDS else [])
 
 
 def test_the_year_filter_reaches_the_scan_which_reads_one_column(spark, sample_dir):

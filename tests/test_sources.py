@@ -63,6 +63,19 @@ def test_only_published_versions_are_read(spark, tmp_path):
     assert rows(output.read_all("table", "id bigint")) == [(1,), (3,)]
 
 
+def test_a_new_version_is_current_even_after_old_ones_were_cleared_away(spark, tmp_path):
+    for _ in range(3):
+        with VersionedOutput(spark, str(tmp_path)).publish():
+            pass
+    for marker in sorted(tmp_path.glob("_published/v*"))[:-1]:
+        marker.unlink()
+
+    with VersionedOutput(spark, str(tmp_path)).publish() as folder:
+        pass
+
+    assert VersionedOutput(spark, str(tmp_path)).current == folder
+
+
 def test_a_file_never_replaces_a_folder(spark, tmp_path):
     (tmp_path / "data").mkdir()
     (tmp_path / "data" / "precious").write_text("keep")

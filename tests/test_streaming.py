@@ -137,6 +137,17 @@ def test_a_session_stays_open_across_restarts_and_is_written_once(spark, tmp_pat
     assert job.result().count() == 3
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_user_keeps_the_same_sessions_although_split_over_tasks(spark, tmp_path):
+    epoch = (datetime(1970, 1, 1) - at(0)) / timedelta(minutes=1)
+    around_epoch = [review(epoch - 20), review(epoch + 20)]
+    never_pausing = [review(30 * n, business=f"b{n % 7}") for n in range(100)]
+
+    job = Feed(spark, tmp_path, ReviewerSessions).deliver(*around_epoch, *never_pausing)
+
+    assert [row[3:] for row in rows(job.result())] == [(1, 1), (1, 1), (100, 7)]
+
+
 def test_late_and_undated_rows_are_set_aside(spark, tmp_path):
     week = 7 * 24 * 60
     reviews = review(-5, stars=2.0), review(week), review(week + 1, "late"), review(0, "undated", date="2018-02-30")
