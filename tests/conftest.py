@@ -1,11 +1,14 @@
 import os
-from contextlib import ExitStack
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, nullcontext
 from pathlib import Path
 
 import hypothesis
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from starsift.plans.catalog import catalog
 from tests import odd_tables, small_dump
 from tests.helpers import setting, treated_as_large
 
@@ -66,14 +69,33 @@ def dump(tmp_path_factory):
     return small_dump.write_dump(tmp_path_factory.mktemp("dump"))
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(scope="session", params=["sample", "odd", "empty"])
 def data_dir(request) -> str:
-    """Each of the three sets of tables in turn. The odd ones are treated as if they were large."""
-    if request.param == "odd":
-        request.getfixturevalue("as_if_large")
+    """Each of the three sets of tables in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def all_results(request, spark, data_dir, odd_dir) -> dict[str, Future]:
+    """Run the queries of the selected tests side by side, since one small query leaves most cores idle.
+
+    The odd tables are treated as if they were large.
+    """
+    names = dict.fromkeys(mark.args[0] for item in request.session.items for mark in item.iter_markers("query"))
+
+    def run(name: str) -> pa.Table:
+        return catalog()[name].run(spark, data_dir).toArrow()
+
+    with treated_as_large(spark) if data_dir == odd_dir else nullcontext(), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture
+def result(request, all_results) -> pa.Table:
+    """What the query that the test's ``query`` mark names returns for ``data_dir``."""
+    return all_results[request.node.get_closest_marker("query").args[0]].result()
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -67,8 +67,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+    return sorted(zip(*(column.to_pylist() for column in _as_arrow(result).columns)), key=_sort_key)
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
@@ -80,13 +79,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) ->
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     """The same column names, types and rows as DuckDB gives."""
-    found, wanted = actual.toArrow(), run_sql(data_dir, sql)
+    found, wanted = _as_arrow(actual), run_sql(data_dir, sql)
     assert list(zip(found.column_names, found.schema.types)) == list(zip(wanted.column_names, wanted.schema.types))
     assert_same_rows(found, rows(wanted))
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _roughly(value):
     return pytest.approx(value, rel=1e-9, nan_ok=True) if isinstance(value, float) else value
 

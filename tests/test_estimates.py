@@ -4,18 +4,20 @@ import math
 import statistics
 from collections import Counter
 
-from starsift.analytics import estimates as sketches
-from starsift.plans import estimates
+import pytest
+
+from starsift.analytics.estimates import sampled_category_ratings
 from starsift.sources.tables import Tables
 from tests import plain
 from tests.helpers import rows
 
 
-def test_distinct_users_of_every_span_of_years(spark, data_dir):
+@pytest.mark.query("approx_distinct_reviewers")
+def test_distinct_users_of_every_span_of_years(data_dir, result):
     reviews = [row for row in plain.table(data_dir, "reviews") if row.user_id is not None and plain.year(row.date)]
     users = plain.grouped((plain.year(row.date), row.user_id) for row in reviews)
 
-    found = rows(estimates.approx_distinct_reviewers(spark, data_dir))
+    found = rows(result)
 
     assert [row[:2] for row in found] == sorted((first, last) for first in users for last in users if first <= last)
     for first, last, n_reviews, n_users in found:
@@ -24,12 +26,13 @@ def test_distinct_users_of_every_span_of_years(spark, data_dir):
         assert abs(n_users - len(set(in_span))) <= max(2, 0.05 * len(set(in_span)))
 
 
-def test_reach_of_every_category(spark, data_dir):
+@pytest.mark.query("approx_category_reach")
+def test_reach_of_every_category(data_dir, result):
     categories = plain.category_sets(data_dir)
     reviews = plain.with_known_ids(data_dir)
     exact = plain.grouped((category, row) for row in reviews for category in categories.get(row.business_id, ()))
 
-    found = rows(estimates.approx_category_reach(spark, data_dir))
+    found = rows(result)
 
     assert [row[0] for row in found] == sorted(exact)
     for category, n_businesses, n_users in found:
@@ -38,13 +41,14 @@ def test_reach_of_every_category(spark, data_dir):
         assert abs(n_users - exact_users) <= max(2, 0.05 * exact_users)
 
 
-def test_frequent_words_are_all_found_and_rare_ones_never(spark, data_dir):
+@pytest.mark.query("approx_frequent_words")
+def test_frequent_words_are_all_found_and_rare_ones_never(data_dir, result):
     stopwords = plain.stopwords(data_dir)
     texts = (row.text for row in plain.table(data_dir, "reviews"))
     exact = Counter(word for text in texts for word in plain.words(text) if word not in stopwords)
     total = exact.total()
 
-    found = rows(estimates.approx_frequent_words(spark, data_dir))
+    found = rows(result)
 
     assert {word for word, n in exact.items() if n >= 0.002 * total} <= {row[0] for row in found}
     for word, n, total_words in found:
@@ -52,11 +56,12 @@ def test_frequent_words_are_all_found_and_rare_ones_never(spark, data_dir):
         assert exact[word] >= 0.001 * total >= abs(n - exact[word])
 
 
-def test_length_quantiles_keep_their_rank(spark, data_dir):
+@pytest.mark.query("approx_review_length_quantiles")
+def test_length_quantiles_keep_their_rank(data_dir, result):
     rated = [row for row in plain.table(data_dir, "reviews") if row.text is not None and row.stars in (1, 2, 3, 4, 5)]
     lengths = plain.grouped((int(row.stars), len(plain.words(row.text))) for row in rated)
 
-    found = rows(estimates.approx_review_length_quantiles(spark, data_dir))
+    found = rows(result)
 
     assert [row[:2] for row in found] == [(stars, pct) for stars in sorted(lengths) for pct in (10, 25, 50, 75, 90, 99)]
     for stars, pct, n_reviews, n_words in found:
@@ -66,13 +71,14 @@ def test_length_quantiles_keep_their_rank(spark, data_dir):
         assert sum(length <= n_words for length in lengths[stars]) >= (pct - 0.5) / 100 * n_reviews - 1
 
 
-def test_sampled_ratings_lie_within_four_standard_errors(spark, data_dir):
+@pytest.mark.query("approx_category_ratings")
+def test_sampled_ratings_lie_within_four_standard_errors(data_dir, result):
     listings = plain.table(data_dir, "businesses")
     listed = plain.grouped((row.business_id, item) for row in listings for item in plain.items(row.categories))
     rated = [row for row in plain.table(data_dir, "reviews") if plain.is_finite(row.stars)]
     exact = plain.grouped((category, row.stars) for row in rated for category in listed.get(row.business_id, ()))
 
-    found = {category: (n, mean) for category, n, mean in rows(estimates.approx_category_ratings(spark, data_dir))}
+    found = {category: (n, mean) for category, n, mean in rows(result)}
 
     assert set(found) <= set(exact)
     for category, stars in exact.items():
@@ -86,6 +92,6 @@ def test_the_seed_decides_the_sample(spark, odd_dir):
     tables = Tables(spark, odd_dir)
 
     def preview(seed: int) -> list[tuple]:
-        return rows(sketches.sampled_category_ratings(tables.reviews, tables.businesses, 0.1, seed))
+        return rows(sampled_category_ratings(tables.reviews, tables.businesses, 0.1, seed))
 
     assert preview(1) == preview(1) != preview(2)

@@ -8,7 +8,6 @@ from starsift.graph.centrality import dense_core
 from starsift.graph.communities import communities
 from starsift.graph.components import connected_components
 from starsift.graph.similar_users import similar_users
-from starsift.plans import graph as queries
 from starsift.sources.tables import Tables
 from tests import plain
 from tests.helpers import assert_same_rows, frame, rows
@@ -16,14 +15,15 @@ from tests.helpers import assert_same_rows, frame, rows
 PAIR_SCHEMA = "user_id string, business_id string"
 
 
-def test_the_core_is_what_plain_peeling_leaves(spark, data_dir):
+@pytest.mark.query("review_graph_core")
+def test_the_core_is_what_plain_peeling_leaves(data_dir, result):
     graph = plain.neighbours(plain.with_known_ids(data_dir))
     core = set(graph)
     while weak := {node for node in core if len(graph[node] & core) < 5}:
         core -= weak
 
     expected = [(*node, len(graph[node]), len(graph[node] & core)) for node in core]
-    assert_same_rows(queries.review_graph_core(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_peeling_follows_a_long_tail_to_its_end(spark):
@@ -44,11 +44,12 @@ def test_a_long_path_is_one_component(spark):
     assert sizes == {("b000", 300, 301): 601, ("u0", 1, 1): 2}
 
 
-def test_communities_are_modular_and_stay_inside_components(spark, data_dir):
+@pytest.mark.query("review_graph_communities")
+def test_communities_are_modular_and_stay_inside_components(data_dir, result):
     graph = plain.neighbours(plain.with_known_ids(data_dir))
     n_edges = sum(map(len, graph.values())) / 2
 
-    found = rows(queries.review_graph_communities(spark, data_dir))
+    found = rows(result)
 
     assert [row[:3] for row in found] == sorted((*node, len(others)) for node, others in graph.items())
     members = [set(nodes) for nodes in plain.grouped((row[3], row[:2]) for row in found).values()]

@@ -155,9 +155,10 @@ def assert_balanced(layout: list[tuple], business_ids: list) -> None:
     assert max(sizes.values(), default=0) <= 1.25 * total / 30 + 1
 
 
-def test_the_balanced_layout_is_even(spark, data_dir):
+@pytest.mark.query("balanced_review_layout")
+def test_the_balanced_layout_is_even(data_dir, result):
     business_ids = [row.business_id for row in plain.table(data_dir, "reviews")]
-    assert_balanced(rows(ingest.balanced_review_layout(spark, data_dir)), business_ids)
+    assert_balanced(rows(result), business_ids)
 
 
 @pytest.mark.parametrize(

@@ -13,7 +13,6 @@ from starsift.models.category_suggestions import suggest_categories
 from starsift.models.segments import rating_segments
 from starsift.models.topics import business_topics
 from starsift.models.word_similarity import related_words
-from starsift.plans import models
 from starsift.sources.tables import STOPWORD_SCHEMA
 from tests import plain
 from tests.helpers import assert_same_rows, frame, rows
@@ -27,7 +26,8 @@ def split_by_year(reviews: list) -> tuple[list, list]:
     return parts.get(False, []), parts.get(True, [])
 
 
-def test_adjusted_ratings_match_a_plain_loop(spark, data_dir):
+@pytest.mark.query("bias_adjusted_ratings")
+def test_adjusted_ratings_match_a_plain_loop(data_dir, result):
     rated = [row for row in plain.with_known_ids(data_dir) if plain.is_on_scale(row.stars)]
     mean = fmean(row.stars for row in rated) if rated else 0
     by_business = plain.grouped((row.business_id, row) for row in rated)
@@ -40,7 +40,7 @@ def test_adjusted_ratings_match_a_plain_loop(spark, data_dir):
             user_offset[user] = sum(row.stars - mean - business_offset[row.business_id] for row in own) / (len(own) + 5)
 
     assert_same_rows(
-        models.bias_adjusted_ratings(spark, data_dir),
+        result,
         [
             (business, len(own), fmean(row.stars for row in own), mean + business_offset[business])
             for business, own in by_business.items()
@@ -48,13 +48,14 @@ def test_adjusted_ratings_match_a_plain_loop(spark, data_dir):
     )
 
 
-def test_stars_are_predicted_from_text(spark, data_dir):
+@pytest.mark.query("predict_stars_from_text")
+def test_stars_are_predicted_from_text(data_dir, result):
     with_text = [row for row in plain.table(data_dir, "reviews") if row.text is not None]
     training, held_out = split_by_year([row for row in with_text if plain.is_on_scale(row.stars)])
     expected = [(row.review_id, "held_out", row.stars) for row in held_out]
     expected += [(row.review_id, "unrated", None) for row in with_text if row.stars is None]
 
-    found = rows(models.predict_stars_from_text(spark, data_dir))
+    found = rows(result)
 
     assert Counter(row[:3] for row in found) == Counter(expected)
     assert all(1 <= row[3] <= 5 for row in found)
@@ -64,12 +65,13 @@ def test_stars_are_predicted_from_text(spark, data_dir):
         assert error <= 0.8 * plain.rmse((row.stars, mean) for row in held_out)
 
 
-def test_ratings_are_predicted_from_past_ratings(spark, data_dir):
+@pytest.mark.query("predict_user_ratings")
+def test_ratings_are_predicted_from_past_ratings(data_dir, result):
     training, held_out = split_by_year([row for row in plain.with_known_ids(data_dir) if plain.is_on_scale(row.stars)])
     known = plain.neighbours(training)
     actual = plain.grouped(((row.user_id, row.business_id), row.stars) for row in held_out)
 
-    found = rows(models.predict_user_ratings(spark, data_dir))
+    found = rows(result)
 
     assert [row[:2] for row in found] == sorted(actual)
     for user, business, actual_stars, is_cold, predicted in found:
@@ -81,12 +83,13 @@ def test_ratings_are_predicted_from_past_ratings(spark, data_dir):
         assert plain.rmse((row[2], row[4]) for row in found) <= 0.92 * plain.rmse((row[2], mean) for row in found)
 
 
-def test_recommendations_are_new_and_beat_popularity(spark, data_dir):
+@pytest.mark.query("recommend_businesses")
+def test_recommendations_are_new_and_beat_popularity(data_dir, result):
     training, held_out = split_by_year(plain.with_known_ids(data_dir))
     seen = {user: set(own) for user, own in plain.grouped((row.user_id, row.business_id) for row in training).items()}
     popularity = Counter(business for own in seen.values() for business in own)
 
-    found = rows(models.recommend_businesses(spark, data_dir))
+    found = rows(result)
 
     offers = plain.grouped((row[0], row[1:]) for row in found)
     assert set(offers) == {user for user, own in seen.items() if len(own) < len(popularity)}
@@ -102,7 +105,8 @@ def test_recommendations_are_new_and_beat_popularity(spark, data_dir):
         assert len(later & {(row[0], row[2]) for row in found}) > len(later & popular)
 
 
-def test_suggested_categories_are_mostly_right(spark, data_dir):
+@pytest.mark.query("suggest_categories")
+def test_suggested_categories_are_mostly_right(data_dir, result):
     with_text = {row.business_id for row in plain.table(data_dir, "reviews") if row.text is not None}
     categories = {business: own for business, own in plain.category_sets(data_dir).items() if business in with_text}
     roles = {
@@ -111,7 +115,7 @@ def test_suggested_categories_are_mostly_right(spark, data_dir):
     }
     training = [categories[business] for business, role in roles.items() if role == "training"]
 
-    found = rows(models.suggest_categories(spark, data_dir))
+    found = rows(result)
 
     assert [row[:2] for row in found] == sorted(item for item in roles.items() if item[1] != "training")
     assert {row[2] for row in found} <= set().union(*training)
@@ -126,11 +130,12 @@ def test_nothing_is_suggested_if_no_business_trains(spark):
     assert rows(suggest_categories(reviews, businesses, F.lit(False))) == [("b1", "uncategorized", None)]
 
 
-def test_segments_gather_like_rating_styles(spark, data_dir):
+@pytest.mark.query("reviewer_segments")
+def test_segments_gather_like_rating_styles(data_dir, result):
     rated = [(row.user_id, row.stars) for row in plain.table(data_dir, "reviews") if row.stars in (1, 2, 3, 4, 5)]
     stars = {user: own for user, own in plain.grouped(rated).items() if user is not None and len(own) >= 5}
 
-    found = rows(models.reviewer_segments(spark, data_dir))
+    found = rows(result)
 
     assert [row[:2] for row in found] == sorted((user, len(own)) for user, own in stars.items())
     profiles = np.array([[stars[user].count(value) / n for value in range(1, 6)] for user, n, _ in found])
@@ -153,8 +158,9 @@ def test_few_rating_styles_each_get_their_own_segment(spark, n_styles):
     assert rows(found) == [(f"u{n}", 5, n % n_styles) for n in range(4)]
 
 
-def test_topic_weights_of_a_business_add_up(spark, data_dir):
-    found = rows(models.review_topics(spark, data_dir))
+@pytest.mark.query("review_topics")
+def test_topic_weights_of_a_business_add_up(data_dir, result):
+    found = rows(result)
 
     for weights in plain.grouped((business, weight) for business, _, _, weight in found).values():
         assert len(weights) == 10 and min(weights) >= 0 and sum(weights) == pytest.approx(1)
@@ -174,10 +180,11 @@ def test_topics_recover_planted_themes(spark):
     assert main_words == {f"b{n}": set(themes[n % 3]) for n in range(60)}
 
 
-def test_related_words_are_ranked_and_never_stopwords(spark, data_dir):
+@pytest.mark.query("related_words")
+def test_related_words_are_ranked_and_never_stopwords(data_dir, result):
     stopwords = plain.stopwords(data_dir)
 
-    for word, own in plain.grouped((row[0], row[2:]) for row in rows(models.related_words(spark, data_dir))).items():
+    for word, own in plain.grouped((row[0], row[2:]) for row in rows(result)).items():
         positions, others, similarities = zip(*own)
         assert positions == tuple(range(1, len(own) + 1))
         assert word not in others and not stopwords & {word, *others}

@@ -1,30 +1,13 @@
 """Every query that has SQL returns what DuckDB computes from it."""
 
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import nullcontext
-
 import pytest
 
 from starsift.plans.catalog import catalog
-from tests.helpers import assert_matches_sql, treated_as_large
-
-QUERIES = {name: query for name, query in catalog().items() if query.sql}
-
-
-@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
-def comparisons(request, spark):
-    """Run the selected comparisons side by side, since one small query leaves most cores idle."""
-    data_dir = request.getfixturevalue(f"{request.param}_dir")
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    names = [case["name"] for case in cases if case["comparisons"] == request.param]
-
-    def compare(name: str) -> None:
-        assert_matches_sql(QUERIES[name].run(spark, data_dir), data_dir, QUERIES[name].sql)
+from tests.helpers import assert_matches_sql
 
-    with treated_as_large(spark) if request.param == "odd" else nullcontext(), ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(compare, name) for name in names}
+CASES = [pytest.param(q.sql, id=name, marks=pytest.mark.query(name)) for name, q in catalog().items() if q.sql]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(comparisons, name):
-    comparisons[name].result()
+@pytest.mark.parametrize("sql", CASES)
+def test_query_matches_its_sql(data_dir, result, sql):
+    assert_matches_sql(result, data_dir, sql)

@@ -9,7 +9,6 @@ import pytest
 from starsift.jobs.category_report import ROUNDED, write_category_report
 from starsift.jobs.partition_report import write_partition_report
 from starsift.jobs.review_summary import LITERAL, write_review_summary
-from starsift.plans import reports
 from starsift.plans import sql_terms as sql
 from starsift.sources.lines import read_lines
 from starsift.sources.records import LineCounts, MalformedInputError
@@ -100,16 +99,17 @@ def test_default_partition_report_follows_the_splits_of_the_input(spark, tmp_pat
     assert Counter(map(tuple, report["result"])) == Counter(Counter(ids).items())
 
 
-def test_default_partition_query_accounts_for_every_review(spark, data_dir):
+@pytest.mark.query("partition_report_default")
+def test_default_partition_query_accounts_for_every_review(data_dir, result):
     counts = rows(run_sql(data_dir, f"SELECT business_id, count(*) FROM {sql.DUMP_REVIEWS} GROUP BY ALL"))
 
-    found = rows(reports.partition_report_default(spark, data_dir))
+    found = rows(result)
 
     for threshold in (10, 1000):
-        (_, section, _, n_reviews, n_partitions, n_items), *result = [row for row in found if row[0] == threshold]
+        (_, section, _, n_reviews, n_partitions, n_items), *above = [row for row in found if row[0] == threshold]
         assert (section, len(n_items)) == ("layout", n_partitions)
         assert n_reviews == sum(n_items) == sum(n for _, n in counts)
-        assert [row[1:] for row in result] == [("result", name, n, None, None) for name, n in counts if n > threshold]
+        assert [row[1:] for row in above] == [("result", name, n, None, None) for name, n in counts if n > threshold]
 
 
 def test_strict_mode_fails_and_writes_nothing(spark, dump, output):
