@@ -57,6 +57,11 @@ class Files:
         system.deleteOnExit(folder)
         return path
 
+    def remove(self, folder: str) -> None:
+        """Remove a scratch folder that this application made."""
+        system, path = self._locate(folder)
+        system.delete(path, True)
+
     @contextmanager
     def _replacing(self, path: str):
         """A stream into a file that takes its name last, so that no reader sees it half-written."""

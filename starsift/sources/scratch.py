@@ -1,20 +1,26 @@
 """Intermediate results that several steps of a job share."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
-from pathlib import Path
+from contextvars import ContextVar
+from functools import cache, wraps
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starsift.sources.files import Files
 from starsift.sources.tables import write_table
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Only folders that materialize() made are listed here, and only listed folders are ever removed.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_by_job: ContextVar[list[DataFrame]] = ContextVar("scratch tables of the running job")
+
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
-    """A fresh path in this application's own folder under ``spark.checkpoint.dir``.
+    """A fresh path in this application's own folder under ``spark.checkpoint.dir``, or else under the warehouse.
 
     That folder is removed when the application ends, so anything worth keeping belongs elsewhere.
     """
@@ -27,7 +33,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage, freezes generated ids, survives the loss of executors and gives Catalyst the
     true size of the result when it picks a join strategy.
     """
-    return write_table(frame, scratch_path(frame.sparkSession))
+    folder = scratch_path(frame.sparkSession)
+    table = write_table(frame, folder)
+    _folders[table] = folder
+    _made_by_job.get([]).append(table)
+    return table
 
 
 def materialize_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -40,6 +50,47 @@ def materialize_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[Dat
     return table, observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. Frames that are no scratch tables are left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            Files(table.sparkSession).remove(folder)
+
+
+def keeps_only_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job store its result, and then release all other scratch tables that it made."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        made: list[DataFrame] = []
+        made_by_caller = _made_by_job.get([])
+        token = _made_by_job.set(made)
+        try:
+            result = job(*args, **kwargs)
+            if result not in made:
+                result = materialize(result)
+            made.remove(result)
+            made_by_caller.append(result)
+            return result
+        finally:
+            _made_by_job.reset(token)
+            release(*made)
+
+    return run
+
+
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in the block as it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for the length of a block. Lost partitions are computed again.
@@ -57,9 +108,10 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return Path(tempfile.gettempdir()).as_uri()
+    return warehouse
 
 
 @cache
