@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from starsift.graph.review_graph import BUSINESS, USER, ReviewGraph
 from starsift.operators.fanout import FanOut
 from starsift.operators.ranking import highest, top_k
+from starsift.sources.scratch import keeps_only_result
 
 
+@keeps_only_result
 def co_reviewed_businesses(reviews: DataFrame, k: int = 10, min_shared: int = 2) -> DataFrame:
     """Each business's first ``k`` others by ``n_shared`` users, with the Jaccard similarity of their users."""
     graph = ReviewGraph.of_reviews(reviews)

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from starsift.graph.links import Links, final_labels, iterate
 from starsift.graph.review_graph import BUSINESS, USER, ReviewGraph
 from starsift.operators.salting import salted_join
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import keeps_only_result, materialize
 
 _HOPS_PER_LEVEL = 5
 
 
+@keeps_only_result
 def connected_components(reviews: DataFrame) -> DataFrame:
     """Every node's ``component``, named after its smallest business id, and that component's size."""
     graph = ReviewGraph.of_reviews(reviews)

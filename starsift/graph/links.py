@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.partitions import repartition_for
 from starsift.operators.salting import Salt, salted_join
-from starsift.sources.scratch import cached, materialize, materialize_and_measure
+from starsift.sources.scratch import cached, materialize, materialize_and_measure, release
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -70,11 +70,14 @@ class Links:
 
 
 def iterate(state: DataFrame, steps: Sequence[Step]) -> DataFrame:
-    """Apply the steps in turn, writing the state to scratch every few steps and at the end."""
+    """Apply the steps in turn, writing the state to scratch every few steps and at the end, in place of the last."""
+    stored = []
     for done, step in enumerate(steps, start=1):
         state = step(state)
         if done % STEPS_PER_CHECKPOINT == 0 or done == len(steps):
             state = materialize(state)
+            release(*stored)
+            stored = [state]
     return state
 
 

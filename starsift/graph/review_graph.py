@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.graph.links import Links
-from starsift.operators.salting import Salt, largest_keys
+from starsift.operators.salting import Salt
 from starsift.operators.visits import PAIR, distinct_pairs
-from starsift.sources.scratch import materialize, materialize_and_measure
+from starsift.sources.scratch import materialize, materialize_and_measure, release
 
 USER, BUSINESS = "user", "business"
 
@@ -47,13 +47,15 @@ class ReviewGraph:
             n_nodes=F.count("*"),
             n_edges=F.zeroifnull(F.sum(F.when(F.col("node_type") == USER, F.col("degree")))),
         )
-        hot = largest_keys(nodes, "degree").collect()
+        salt, stored_pairs = Salt.of_sizes(nodes, "node", "degree"), edges
         for side, other_side in ((USER, BUSINESS), (BUSINESS, USER)):
-            salt = Salt.of_sizes(f"{side}_id", {row.node_id: row.degree for row in hot if row.node_type == side})
             numbers = nodes.where(F.col("node_type") == side).select("node_id", "node", "degree")
-            edges = salt.join(edges, numbers.toDF(f"{side}_id", side, f"{side}_degree"), spread_by=f"{other_side}_id")
-        salt = Salt.of_sizes("node", {row.node: row.degree for row in hot})
-        return cls(nodes, materialize(edges.drop(*PAIR)), salt, **totals)
+            side_salt = Salt.of_sizes(numbers, "node_id", "degree") if salt.has_hot_keys else salt
+            numbers = numbers.toDF(f"{side}_id", side, f"{side}_degree")
+            edges = side_salt.on(f"{side}_id").join(edges, numbers, spread_by=f"{other_side}_id")
+        edges = materialize(edges.drop(*PAIR))
+        release(stored_pairs)
+        return cls(nodes, edges, salt, **totals)
 
     def side(self, node_type: str) -> DataFrame:
         """The nodes of one type."""

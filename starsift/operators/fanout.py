@@ -4,10 +4,10 @@ Categories meet words through businesses, and businesses meet each other through
 groups and n items makes m × n pairs, so one *hub*, such as an account that has reviewed everything or a
 popular business listed under every category, can outweigh all other keys together.
 
-Hubs are therefore kept out of the join. Each group and each item instead carries a *pattern*, its weight at
-every hub, and what the hubs add to a pair is the dot product of the two patterns. A pair that only hubs link
-matters just if it is among its group's best by hubs alone. Those are found by comparing distinct patterns, of
-which there are few. All other keys are joined, the large ones in shards.
+Hubs are therefore kept out of the join, however many there are. Each group and each item instead has a *pattern*,
+the list of its hubs and its weights there, and what the hubs add to a pair is the dot product of the two patterns.
+A pair that only hubs link matters just if it is among its group's best by hubs alone. Those are found by comparing
+distinct patterns, of which each task passes on only the best. All other keys are joined, the large ones in shards.
 """
 
 from dataclasses import dataclass
@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from starsift.operators.partitions import repartition_for
 from starsift.operators.ranking import highest, top_k
-from starsift.operators.salting import Salt, largest_keys, salted_join
+from starsift.operators.salting import Salt, salted_join
 from starsift.sources.scratch import materialize, materialize_and_measure
 
-# A hub has more than this many rows on both sides, and makes more pairs than the two tables have rows.
+# A hub has more than this many rows on both sides, and makes more pairs than the two tables have rows. It then has
+# over twice the square root of all rows, so there are fewer hubs than half that root.
 MIN_HUB_SIDE = 32
-# The length of a pattern. Further hubs are joined in shards like any large key.
-MAX_HUBS = 16
-# Patterns cost two more joins, which pays only if the hubs make this share of all pairs.
+# Patterns cost more joins, which pays only if all hubs together make this share of all pairs.
 MIN_HUB_SHARE = 0.5
 
 _SUMS = ("n", "n_keys", "n_items")
@@ -52,19 +51,22 @@ class FanOut:
             pairs=F.sum("pairs"),
         )
         n_rows, n_pairs = totals["rows"] or 0, totals["pairs"] or 0
-        large = largest_keys(sizes, "pairs").collect()
-        hubs = [row for row in large if min(row.left, row.right) > MIN_HUB_SIDE and row.pairs > n_rows][:MAX_HUBS]
+        salt = Salt.of_sizes(sizes, "key", "pairs").on(key)
+        if not salt.has_hot_keys:
+            return cls(salt, [], False, n_pairs)
+        large, _ = salt.on("key").split(sizes)
+        hubs = large.where((F.least("left", "right") > MIN_HUB_SIDE) & (F.col("pairs") > n_rows)).collect()
         worthwhile = sum(row.pairs for row in hubs) >= MIN_HUB_SHARE * n_pairs
         return cls(
-            salt=Salt.of_sizes(key, {row.key: row.pairs for row in large}),
+            salt=salt,
             hubs=[row.key for row in hubs] if worthwhile else [],
-            left_is_larger=sum(row.left - row.right for row in large) > 0,
+            left_is_larger=large.agg(F.sum("left") > F.sum("right")).first()[0],
             n_pairs=n_pairs,
         )
 
     def join(self, left: DataFrame, right: DataFrame, left_id: str, right_id: str) -> DataFrame:
         """The inner join, with each large key split over tasks by the id column of its larger side."""
-        if not self.salt.shards:
+        if not self.salt.has_hot_keys:
             return left.join(right, self.salt.key)
         larger, smaller, by = (left, right, left_id) if self.left_is_larger else (right, left, right_id)
         spread = repartition_for(self.salt.spread(larger, by), self.salt.join_keys, workload=self.n_pairs)
@@ -103,66 +105,112 @@ class FanOut:
         return one_way.select(F.stack(F.lit(2), "group", "item", "item", "group").alias("group", "item"), "n", "n_keys")
 
     def _totals_with_hubs(self, groups: DataFrame, items: DataFrame, k: int, mirrored: bool) -> DataFrame:
-        is_ordinary = ~F.col(self.salt.key).isin(self.hubs)
-        group_patterns, item_patterns = self._patterns(groups, "group"), self._patterns(items, "item")
-        by_hubs = self._best_by_hubs(group_patterns, item_patterns, k + 1 if mirrored else k)
+        is_hub = F.col(self.salt.key).isin(self.hubs)
+        of_groups = _Patterns.of(groups.where(is_hub), self.salt.key, "group")
+        of_items = _Patterns.of(items.where(is_hub), self.salt.key, "item")
+        by_hubs = _best_by_hubs(of_groups, of_items, k + 1 if mirrored else k)
         if mirrored:
             others = by_hubs.where(F.col("group") != F.col("item")).withColumn("reach", F.col("reach") - 1)
             by_hubs = top_k(others, k, ["position"], within=["group"])
         # One pair of a group counts all items that hubs link to it. Any other pair counts only if no hub links it.
         n_items = F.when(F.col("position") == 1, F.col("reach")).alias("n_items")
         pairs = materialize(
-            self._totals(groups.where(is_ordinary), items.where(is_ordinary), mirrored)
+            self._totals(groups.where(~is_hub), items.where(~is_hub), mirrored)
             .unionByName(by_hubs.select("group", "item", n_items), allowMissingColumns=True)
             .groupBy("group", "item")
             .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _SUMS))
         )
-        with_one = Salt.measure(pairs, "group").join(pairs, group_patterns, spread_by="item", how="left")
-        with_both = Salt.measure(pairs, "item").join(with_one, item_patterns, spread_by="group", how="left")
-        n_hubs = sum((product > 0).cast("int") for product in self._products())
-        return with_both.withColumns(
+        with_one = Salt.measure(pairs, "group").join(pairs, of_groups.members, spread_by="item", how="left")
+        with_both = Salt.measure(pairs, "item").join(with_one, of_items.members, spread_by="group", how="left")
+        both_ids = F.concat("group_pattern", "item_pattern").alias("patterns")
+        with_both = materialize(with_both.select("*", both_ids))
+        products = (
+            with_both.select("group_pattern", "item_pattern")
+            .distinct()
+            .join(of_groups.weights, "group_pattern")
+            .join(of_items.weights, "item_pattern")
+            .select(both_ids, _dot_product().alias("at_hubs"), F.size(_shared_hubs()).alias("n_hubs"))
+        )
+        n_hubs = F.zeroifnull("n_hubs")
+        completed = Salt.measure(with_both, "patterns").join(with_both, products, F.struct("group", "item"), "left")
+        return completed.withColumns(
             {
-                "n": F.col("n") + sum(self._products()),
+                "n": F.col("n") + F.zeroifnull("at_hubs"),
                 "n_keys": F.col("n_keys") + n_hubs,
                 "n_items": F.col("n_items") + (n_hubs == 0).cast("int"),
             }
         )
 
-    def _patterns(self, rows: DataFrame, role: str) -> DataFrame:
-        key = F.col(self.salt.key)
-        weights = (F.zeroifnull(F.sum(F.when(key == hub, F.col(f"{role}_weight")))) for hub in self.hubs)
-        at_hubs = rows.where(key.isin(self.hubs))
-        return materialize(at_hubs.groupBy(role).agg(F.array(*weights).alias(f"{role}_pattern")))
-
-    def _products(self) -> list[Column]:
-        """What each hub adds to a pair."""
-        return [F.zeroifnull(F.col("group_pattern")[hub] * F.col("item_pattern")[hub]) for hub in range(len(self.hubs))]
-
-    def _best_by_hubs(self, group_patterns: DataFrame, item_patterns: DataFrame, k: int) -> DataFrame:
-        """Each group's first ``k`` items by hubs alone, and its ``reach``: how many items hubs link to it."""
-        # Items of one pattern tie for every group, so only the first k of them can be chosen.
-        firsts = top_k(item_patterns, k, ["item"], within=["item_pattern"]).groupBy("item_pattern")
-        sizes = item_patterns.groupBy("item_pattern").count()
-        offered = _at_each_hub(firsts.agg(F.collect_list("item").alias("firsts")).join(sizes, "item_pattern"), "item")
-        asking = _at_each_hub(group_patterns.select("group_pattern").distinct(), "group")
-
-        first_shared = F.coalesce(*(F.when(product > 0, hub) for hub, product in enumerate(self._products())))
-        pattern = F.col("group_pattern").cast("string").alias("pattern")
-        met = materialize(
-            FanOut.measure(asking, offered, "hub")
-            .join(asking, offered, "group_pattern", "item_pattern")
-            .where(F.col("hub") == first_shared)
-            .select(pattern, "firsts", "count", sum(self._products()).alias("n"))
-        )
-        best = (
-            top_k(met.select("pattern", "n", F.explode("firsts").alias("item")), k, highest("n", "item"), ["pattern"])
-            .join(met.groupBy("pattern").agg(F.sum("count").alias("reach")), "pattern")
-            .select("pattern", "item", "position", "reach")
+
+@dataclass(frozen=True)
+class _Patterns:
+    """The pattern id of each group or each item that has a hub, and the hubs and weights of each distinct pattern."""
+
+    members: DataFrame
+    weights: DataFrame
+
+    @classmethod
+    def of(cls, at_hubs: DataFrame, key: str, role: str) -> "_Patterns":
+        entries = F.sort_array(F.collect_list(F.struct(F.col(key).alias("hub"), F.col(f"{role}_weight").alias("weight"))))
+        pattern_id = F.unhex(F.md5(F.to_json("entries"))).alias(f"{role}_pattern")
+        listed = materialize(at_hubs.groupBy(role).agg(entries.alias("entries")).select("*", pattern_id))
+        weights = listed.groupBy(f"{role}_pattern").agg(
+            F.first("entries.hub").alias(f"{role}_hubs"),
+            F.first(F.when(F.array_max("entries.weight") > 1, F.col("entries.weight"))).alias(f"{role}_weights"),
+            F.count("*").alias(f"n_{role}s"),
         )
-        return salted_join(group_patterns.select("group", pattern), best, "pattern", spread_by="group").drop("pattern")
+        return cls(listed.drop("entries"), materialize(weights))
+
+
+def _shared_hubs() -> Column:
+    return F.array_intersect("group_hubs", "item_hubs")
+
+
+def _dot_product() -> Column:
+    """What the hubs add to a pair. Weights that are all 1 are stored as null, and then counting hubs is enough."""
+
+    def by_hub(role: str) -> Column:
+        ones = F.array_repeat(F.lit(1).cast("long"), F.size(f"{role}_hubs"))
+        return F.map_from_arrays(f"{role}_hubs", F.coalesce(f"{role}_weights", ones))
+
+    products = F.map_zip_with(by_hub("group"), by_hub("item"), lambda _, one, other: F.zeroifnull(one * other))
+    weighted = F.aggregate(F.map_values(products), F.lit(0).cast("long"), lambda total, product: total + product)
+    return F.when(F.isnull("group_weights") & F.isnull("item_weights"), F.size(_shared_hubs())).otherwise(weighted)
+
+
+def _best_by_hubs(of_groups: _Patterns, of_items: _Patterns, k: int) -> DataFrame:
+    """Each group's first ``k`` items by hubs alone, and its ``reach``: how many items hubs link to it."""
+    # Items of one pattern tie for every group, so only the first k of them can be chosen.
+    firsts = top_k(of_items.members, k, ["item"], within=["item_pattern"]).groupBy("item_pattern")
+    offered = materialize(of_items.weights.join(firsts.agg(F.collect_list("item").alias("firsts")), "item_pattern"))
+    met = _meet(of_groups.weights, offered)
+    scored = met.select("group_pattern", _dot_product().alias("n"), F.explode("firsts").alias("item"))
+    best = top_k(scored, k, highest("n", "item"), ["group_pattern"]).drop("n")
+    reach = met.groupBy("group_pattern").agg(F.sum("n_items").alias("reach"))
+    return salted_join(of_groups.members, best.join(reach, "group_pattern"), "group_pattern", spread_by="group")
+
+
+def _meet(asking: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each group pattern with each item pattern that shares a hub with it, once.
+
+    Patterns can meet at every hub that they share. Where hubs overlap much, that repeats each pair many times, and it
+    is cheaper to meet at the lowest hub that any pattern has together with a given one. Both ways are measured.
+    """
+    sides = {"group": asking, "item": offered}
+    at_hubs = {role: rows.select(f"{role}_pattern", F.explode(f"{role}_hubs").alias("hub")) for role, rows in sides.items()}
+    lowest = (
+        asking.select(F.explode("group_hubs").alias("hub"), F.col("group_hubs")[0].alias("cell"))
+        .groupBy("hub")
+        .agg(F.min("cell").alias("cell"))
+    )
+    apart = [rows.withColumnRenamed("hub", "cell") for rows in at_hubs.values()]
+    merged = [materialize(rows.join(lowest, "hub").drop("hub").distinct()) for rows in at_hubs.values()]
+    plan, cells = min(((FanOut.measure(*way, "cell"), way) for way in (apart, merged)), key=lambda way: way[0].n_pairs)
 
+    def placed(role: str, in_cells: DataFrame) -> DataFrame:
+        listed = in_cells.groupBy(f"{role}_pattern").agg(F.collect_list("cell").alias(f"{role}_cells"))
+        return sides[role].join(listed, f"{role}_pattern").withColumn("cell", F.explode(f"{role}_cells"))
 
-def _at_each_hub(patterns: DataFrame, role: str) -> DataFrame:
-    """One row per pattern and ``hub`` at which it has any weight."""
-    weights = patterns.select("*", F.posexplode(f"{role}_pattern").alias("hub", "weight"))
-    return materialize(weights.where(F.col("weight") > 0).drop("weight"))
+    met = plan.join(*map(placed, sides, cells), "group_pattern", "item_pattern")
+    is_first_meeting = F.col("cell") == F.array_min(F.array_intersect("group_cells", "item_cells"))
+    return met.where(is_first_meeting & F.arrays_overlap("group_hubs", "item_hubs"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 128 << 20
 # What a key costs in a hash table beyond its own bytes.
 _BYTES_PER_ENTRY = 64
+MAX_BROADCAST_KEYS = MAX_BROADCAST_BYTES // _BYTES_PER_ENTRY
 
 
 def rows_with_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -19,6 +20,7 @@ def rows_with_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, key: str) -> DataFrame:
-    """Measure rows of a string ``key`` and at most a few numbers, and mark them for broadcast if they fit."""
-    n_bytes = rows.agg(F.sum(F.zeroifnull(F.octet_length(key)) + _BYTES_PER_ENTRY)).first()[0] or 0
+    """Measure rows of a ``key`` and at most a few numbers, and mark them for broadcast if they fit."""
+    key_bytes = F.zeroifnull(F.octet_length(F.col(key).cast("string")))
+    n_bytes = rows.agg(F.sum(key_bytes + _BYTES_PER_ENTRY)).first()[0] or 0
     return F.broadcast(rows) if n_bytes <= MAX_BROADCAST_BYTES else rows

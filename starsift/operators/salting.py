@@ -4,79 +4,88 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 usually an aggregate or a cached table that is already partitioned by the key, so the split is explicit.
 """
 
-import math
-from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import ColumnOrName
+from starsift.operators.lookup import broadcast_if_small
+from starsift.sources.scratch import materialize_and_measure, release
 
 ROWS_PER_SHARD = 100_000
-MAX_SHARDS = 4_096
-# A key that is not among the 1,000 largest holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+# With this many shards for each shuffle partition a key is spread evenly, and more would only copy more rows.
+_SHARDS_PER_PARTITION = 4
 
-_SHARD = "_shard"
+_HOT_KEY, _N_SHARDS, _SHARD = "_hot_key", "_n_shards", "_shard"
 
 
 @dataclass(frozen=True)
 class Salt:
-    """The hot values of a join key, each with the number of shards that its rows are split into."""
+    """A table of all hot values of a join key, each with the number of shards that its rows are split into.
+
+    The table is broadcast if it was measured to fit. Otherwise it is a stored side that Spark's skew handling can join.
+    """
 
     key: str
-    shards: dict[object, int]
+    shards: DataFrame | None
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> "Salt":
         """Find the hot keys by counting ``rows``."""
-        return cls.of_sizes(key, dict(largest_keys(rows.groupBy(key).count(), "count").collect()))
+        return cls.of_sizes(rows.groupBy(key).count(), key, "count")
 
     @classmethod
-    def of_sizes(cls, key: str, sizes: Mapping[object, float]) -> "Salt":
-        """The salt for hot values whose numbers of rows are known."""
-        return cls(key, {value: min(math.ceil(n / ROWS_PER_SHARD), MAX_SHARDS) for value, n in sizes.items()})
+    def of_sizes(cls, sizes: DataFrame, key: str, size: str) -> "Salt":
+        """The salt for a table that has each ``key`` once, with its number of rows in ``size``."""
+        most = _SHARDS_PER_PARTITION * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_shards = F.least(F.ceil(F.col(size) / ROWS_PER_SHARD), F.lit(most)).cast("int")
+        hot = sizes.where(F.col(size) > ROWS_PER_SHARD).select(F.col(key).alias(_HOT_KEY), n_shards.alias(_N_SHARDS))
+        shards, found = materialize_and_measure(hot, n=F.count("*"))
+        if not found["n"]:
+            release(shards)
+            return cls(key, None)
+        return cls(key, broadcast_if_small(shards, _HOT_KEY))
+
+    @property
+    def has_hot_keys(self) -> bool:
+        """Without hot keys every join here is a plain one."""
+        return self.shards is not None
+
+    @property
+    def join_keys(self) -> list[str]:
+        """The columns that the two sides meet on."""
+        return [self.key, _SHARD] if self.has_hot_keys else [self.key]
 
     def on(self, key: str) -> "Salt":
         """The same hot values, for a column of another name."""
         return replace(self, key=key)
 
-    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: ColumnOrName, how: str = "inner") -> DataFrame:
         """Inner or left join of ``rows``, which have the hot keys, with a ``lookup`` that has few rows per key."""
         return self.spread(rows, spread_by).join(self.replicate(lookup), self.join_keys, how).drop(_SHARD)
 
-    @property
-    def join_keys(self) -> list[str]:
-        """The columns that the two sides meet on. Without hot keys this is a plain join."""
-        return [self.key, _SHARD] if self.shards else [self.key]
-
     def spread(self, rows: DataFrame, by: ColumnOrName) -> DataFrame:
         """Give each row a shard by hashing a column that varies within a key, so a retried task chooses alike."""
-        if not self.shards:
+        if not self.has_hot_keys:
             return rows
-        return rows.withColumn(_SHARD, F.pmod(F.xxhash64(by), self._shard_count()).cast("int"))
+        return self._counted(rows).withColumn(_SHARD, F.pmod(F.xxhash64(by), _N_SHARDS).cast("int")).drop(_N_SHARDS)
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy the rows of each hot key to all its shards."""
-        if not self.shards:
+        if not self.has_hot_keys:
             return lookup
-        return lookup.withColumn(_SHARD, F.explode(F.sequence(F.lit(0), self._shard_count() - 1)))
-
-    def _shard_count(self) -> Column:
-        key = F.col(self.key)
-        count = F.when(key.isNull(), self.shards.get(None, 1))
-        named = {value: n for value, n in self.shards.items() if value is not None}
-        if named:
-            # A map is searched entry by entry, so the hash set of isin keeps ordinary rows away from it.
-            count = count.when(key.isin(list(named)), F.create_map(*map(F.lit, chain(*named.items())))[key])
-        return count.otherwise(1)
+        shards = F.explode(F.sequence(F.lit(0), F.col(_N_SHARDS) - 1))
+        return self._counted(lookup).withColumn(_SHARD, shards).drop(_N_SHARDS)
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, of which there must be some, and all others."""
+        counted, is_hot = self._counted(rows), F.col(_N_SHARDS) > 1
+        return counted.where(is_hot).drop(_N_SHARDS), counted.where(~is_hot).drop(_N_SHARDS)
 
-def largest_keys(sizes: DataFrame, size: str) -> DataFrame:
-    """The rows, largest first and at most :data:`MAX_HOT_KEYS`, whose ``size`` is more than one shard holds."""
-    return sizes.where(F.col(size) > ROWS_PER_SHARD).orderBy(F.desc(size)).limit(MAX_HOT_KEYS)
+    def _counted(self, rows: DataFrame) -> DataFrame:
+        joined = rows.join(self.shards, F.col(self.key).eqNullSafe(F.col(_HOT_KEY)), "left")
+        return joined.withColumn(_N_SHARDS, F.coalesce(_N_SHARDS, F.lit(1))).drop(_HOT_KEY)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:

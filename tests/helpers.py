@@ -3,6 +3,10 @@
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -10,7 +14,8 @@ import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starsift.operators import fanout, salting
-from starsift.sources.tables import LINE_SCHEMA
+from starsift.sources import scratch
+from starsift.sources.tables import LINE_SCHEMA, write_table
 from tests.odd_tables import TABLE_NAMES, arrow_table
 
 
@@ -96,3 +101,33 @@ def _roughly(value):
 
 def _sort_key(row: tuple) -> list:
     return [(value is not None, f"{value:020.6f}" if isinstance(value, float) else value) for value in row]
+
+
+@contextmanager
+def scratch_tables() -> Iterator[list[SimpleNamespace]]:
+    """Note the ``path``, ``columns`` and physical ``plan`` of every scratch table that the block writes."""
+    written = []
+
+    def write(table: DataFrame, path: str, *more) -> DataFrame:
+        written.append(SimpleNamespace(path=Path(urlparse(path).path), columns=table.columns, plan=physical_plan(table)))
+        return write_table(table, path, *more)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scratch, "write_table", write)
+        yield written
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the block, ``rows_read`` and ``rows_shuffled`` tell what all its Spark jobs did."""
+    context, group, work = spark.sparkContext, uuid4().hex, SimpleNamespace()
+    context.setJobGroup(group, "measured")
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(n) for n in {n for job in jobs for n in job.stageIds}]
+    work.rows_read = sum(stage.inputRecords() for stage in stages)
+    work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)

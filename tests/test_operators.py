@@ -11,6 +11,7 @@ from starsift.operators import fanout, lookup, salting, words
 from starsift.operators.fanout import FanOut
 from starsift.operators.ranking import highest, top_k, with_position
 from starsift.operators.salting import Salt
+from starsift.operators.timeline import with_previous
 from starsift.sources.tables import Tables
 from tests import plain
 from tests.helpers import frame, physical_plan, rows
@@ -61,10 +62,25 @@ def test_salt_splits_a_hot_key_into_small_shards(spark):
     scores = frame(spark, SCORE_SCHEMA, SCORES)
     salt = Salt.measure(scores, "team")
     sizes = [row[-1] for row in rows(salt.spread(scores, "name").groupBy(salt.join_keys).count())]
-    assert set(salt.shards) == {"big", None}
+    assert set(dict(rows(salt.shards))) == {"big", None}
     assert max(sizes) <= 2 * salting.ROWS_PER_SHARD
 
 
+def test_every_hot_key_is_salted_even_if_they_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 1_000)
+    numbers = spark.range(60_000).withColumn("key", F.col("id") % 2_000)
+    salt = Salt.measure(numbers, "key")
+    joined = salt.join(numbers, spark.range(2_000).toDF("key"), spread_by="id")
+    assert (salt.shards.count(), joined.count()) == (2_000, 60_000)
+    assert "Broadcast" not in physical_plan(joined)
+
+
+def test_the_previous_value_is_carried_across_blocks(spark):
+    timeline = spark.range(300).selectExpr("nullif(id div 200, 0) AS team", "id", "if(id % 120 = 5, id, NULL) AS value")
+    expected = [(n, max((m for m in (5, 125, 245) if m < n and m // 200 == n // 200), default=None)) for n in range(300)]
+    assert rows(with_previous(timeline, "value", ["team"], ["id"]).select("id", "previous")) == expected
+
+
 def weighted_links(prefix: str, seed: int) -> list[tuple]:
     """Three keys that reach most of 60 names, forty that reach a few, and a null key."""
     rng = random.Random(seed)
@@ -72,9 +88,9 @@ def weighted_links(prefix: str, seed: int) -> list[tuple]:
     return [(key, f"{prefix}{name}", rng.randint(1, 3)) for key in reach for name in rng.sample(range(60), reach[key])]
 
 
-@pytest.mark.parametrize(("n_hubs", "mirrored"), [(0, False), (2, False), (3, True)])
-def test_contenders_hold_the_exact_best_pairs(spark, monkeypatch, n_hubs, mirrored):
-    monkeypatch.setattr(fanout, "MAX_HUBS", n_hubs)
+@pytest.mark.parametrize(("side", "n_hubs", "mirrored"), [(50, 0, False), (30, 2, False), (2, 3, True)])
+def test_contenders_hold_the_exact_best_pairs(spark, monkeypatch, side, n_hubs, mirrored):
+    monkeypatch.setattr(fanout, "MIN_HUB_SIDE", side)
     groups = weighted_links("g", seed=1)
     items = groups if mirrored else weighted_links("i", seed=2)
     products = plain.grouped(
