@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.graph.links import iterate
+from starsift.graph.links import Links, iterate
 from starsift.graph.review_graph import ReviewGraph
-from starsift.sources.scratch import materialize_and_measure
-
-_PEELS_PER_CHECK = 3
+from starsift.operators.lookup import MAX_BROADCAST_KEYS
+from starsift.sources.scratch import keeps_only_result, materialize, materialize_and_measure, release
 
 
+@keeps_only_result
 def influence(reviews: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Every node's ``degree`` and its PageRank ``score`` after a fixed number of iterations. Scores add up to 1."""
     graph = ReviewGraph.of_reviews(reviews)
@@ -28,20 +28,40 @@ def influence(reviews: DataFrame, iterations: int = 20, damping: float = 0.85) -
     return named.withColumn("score", F.col("per_edge") * F.col("degree")).drop("per_edge")
 
 
+@keeps_only_result
 def dense_core(reviews: DataFrame, k: int = 5) -> DataFrame:
     """The largest set of nodes that each have at least ``k`` neighbours in it, with that ``core_degree``.
 
-    Nodes with too few neighbours are peeled off until none is left to peel, however long that takes.
+    Nodes with too few neighbours are peeled off until none is left to peel, however long that takes. A peel moves
+    only the edges of the nodes that it removes. The dead edges are dropped whenever they have become the majority.
     """
     graph = ReviewGraph.of_reviews(reviews)
-    core = graph.nodes.where(F.col("degree") >= k)
-    sizes = []
-
-    with graph.links(min_degree=k).gathering() as gather:
-        while len(sizes) < 2 or sizes[-1] != sizes[-2]:
-            for _ in range(_PEELS_PER_CHECK):
-                degrees = gather(core.select("node")).groupBy("node").agg(F.count("*").alias("core_degree"))
-                core = degrees.where(F.col("core_degree") >= k)
-            core, size = materialize_and_measure(core, n_nodes=F.count("*"))
-            sizes.append(size)
-    return graph.named(core, "degree", "core_degree")
+    links, is_weak = graph.links(min_degree=k), F.col("core_degree") < k
+    nodes, stored = links.rows.groupBy("node").agg(F.count("*").alias("core_degree")), []
+    while True:
+        nodes, found = materialize_and_measure(
+            nodes,
+            n_links=F.zeroifnull(F.sum("core_degree")),
+            n_lost=F.zeroifnull(F.sum(F.when(is_weak, F.col("core_degree")))),
+        )
+        release(*stored)
+        if not found["n_lost"]:
+            return graph.named(nodes.where(~is_weak), "degree", "core_degree")
+        if 2 * found["n_links"] < links.n_rows:
+            outdated, alive = links.rows, nodes.select("node")
+            links = Links(materialize(links.with_values(node=alive, neighbour=alive)), links.salt, found["n_links"])
+            release(outdated)
+        stored = [nodes]
+        nodes = _peel(nodes.where(~is_weak), nodes.where(is_weak & (F.col("core_degree") > 0)), links, found["n_lost"])
+
+
+def _peel(kept: DataFrame, removed: DataFrame, links: Links, n_lost: int) -> DataFrame:
+    """Lower the degrees of the kept nodes. Both tables that are joined to them have at most ``n_lost`` rows."""
+
+    def hinted(rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if n_lost <= MAX_BROADCAST_KEYS else rows
+
+    cut = links.rows.join(hinted(removed.select(F.col("node").alias("neighbour"))), "neighbour", "left_semi")
+    return kept.join(hinted(cut.groupBy("node").count()), "node", "left").select(
+        "node", (F.col("core_degree") - F.zeroifnull("count")).alias("core_degree")
+    )

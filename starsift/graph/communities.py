@@ -1,45 +1,67 @@
 """Find local markets: communities of users and the businesses that they mostly review.
 
 The method climbs modularity in three phases. Each user first joins their least-reviewed business, the one
-that says most about where they live. Communities then merge level by level on a shrinking graph. At last
-the users, and after them the businesses, move to the community that suits them best. Labels travel only
-along edges, so no community spans unconnected parts of the graph.
+that says most about where they live. Communities then merge level by level on a shrinking graph, until no merge
+gains. At last users and businesses take turns in moving to the community that suits them best, until that gains
+nothing either. Labels travel only along edges, so no community spans unconnected parts of the graph.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.graph.links import Links, final_labels
 from starsift.graph.review_graph import BUSINESS, USER, ReviewGraph
 from starsift.operators.salting import salted_join
-from starsift.sources.scratch import materialize, materialize_and_measure
+from starsift.sources.scratch import keeps_only_result, materialize, materialize_and_measure, release
 
-# Merging ends with the first level that promises less modularity than this.
-_MIN_GAIN = 0.02
+_ROUNDING_ERROR = 1e-12
 
 
+@keeps_only_result
 def communities(reviews: DataFrame) -> DataFrame:
     """Every node's ``degree`` and ``community``, which is named after the business that it grew from."""
     graph = ReviewGraph.of_reviews(reviews)
-    businesses = graph.side(BUSINESS)
-    n_edges = max(graph.n_edges, 1)
+    labels = community_labels(graph)
+    names = graph.side(BUSINESS).select(F.col("node").alias("label"), F.col("node_id").alias("community"))
+    named = salted_join(labels[USER].union(labels[BUSINESS]).drop("degree"), names, "label", spread_by="node")
+    return graph.named(named, "degree", "community")
+
 
+def community_labels(graph: ReviewGraph) -> dict[str, DataFrame]:
+    """For users and for businesses, the ``degree`` and ``label`` of each ``node``."""
+    n_edges = max(graph.n_edges, 1)
+    businesses, reached = _merged_businesses(graph, n_edges), -math.inf
+    while True:
+        users, before = _best_moves(graph, USER, businesses, n_edges)
+        if before <= reached + _ROUNDING_ERROR:
+            break
+        release(businesses)
+        businesses, reached = _best_moves(graph, BUSINESS, users, n_edges)
+        if reached <= before + _ROUNDING_ERROR:
+            break
+        release(users)
+    return {USER: users.drop("gain"), BUSINESS: businesses.drop("gain")}
+
+
+@keeps_only_result
+def _merged_businesses(graph: ReviewGraph, n_edges: int) -> DataFrame:
+    """The ``degree`` and ``label`` of each business once no merge of two communities gains any more."""
+    businesses = graph.side(BUSINESS).select("node", "degree")
     favourite = F.min_by(BUSINESS, F.struct("business_degree", BUSINESS))
     levels = [businesses.select("node", F.col("node").alias("label"))]
     links, labels = graph.links(), materialize(levels[0].union(graph.edges.groupBy(USER).agg(favourite)))
-    gain = _MIN_GAIN
-    while gain >= _MIN_GAIN:
-        links = links.contract(labels, keep_loops=True)
-        merges, found = materialize_and_measure(_best_merges(links, n_edges), gain=F.sum("gain"))
-        labels, gain = merges.drop("gain"), found["gain"] or 0
+    while True:
+        finer, links = links, links.contract(labels, keep_loops=True)
+        release(finer.rows)
+        labels, found = materialize_and_measure(
+            _best_merges(links, n_edges), n_merges=F.count_if(F.col("label") != F.col("node"))
+        )
+        if not found["n_merges"]:
+            return businesses.join(final_labels(levels), "node")
         levels.append(labels)
 
-    user_labels = _best_moves(graph, USER, final_labels(levels), n_edges)
-    business_labels = _best_moves(graph, BUSINESS, user_labels, n_edges)
-    names = businesses.select(F.col("node").alias("label"), F.col("node_id").alias("community"))
-    named = salted_join(user_labels.union(business_labels), names, "label", spread_by="node")
-    return graph.named(named, "degree", "community")
-
 
 def _best_merges(links: Links, n_edges: int) -> DataFrame:
     """Let each community take the label of the neighbour that it gains most with, if that one is larger.
@@ -53,30 +75,30 @@ def _best_merges(links: Links, n_edges: int) -> DataFrame:
     option = F.struct(gain.alias("gain"), is_larger.alias("is_larger"), "neighbour")
     best = options.groupBy("node").agg(F.max(F.when(F.col("node") != F.col("neighbour"), option)).alias("best"))
     moves = (F.col("best.gain") > 0) & F.col("best.is_larger")
-    return best.select(
-        "node",
-        F.when(moves, F.col("best.neighbour")).otherwise(F.col("node")).alias("label"),
-        F.when(moves, F.col("best.gain")).alias("gain"),
-    )
+    return best.select("node", F.when(moves, F.col("best.neighbour")).otherwise(F.col("node")).alias("label"))
 
 
-def _best_moves(graph: ReviewGraph, node_type: str, other_labels: DataFrame, n_edges: int) -> DataFrame:
-    """Move each node of one type to its best community, given the labels of the other type.
+def _best_moves(graph: ReviewGraph, node_type: str, others: DataFrame, n_edges: int) -> tuple[DataFrame, float]:
+    """Move each node of one type to its best community, given the other type, and tell the modularity reached.
 
     Nodes of one type share no edge, so all of them can move at once.
     """
-    others = materialize(other_labels.join(graph.nodes.select("node", "degree"), "node"))
-    volumes = others.groupBy("label").agg(F.sum("degree").cast("double").alias("volume"))
-    offers = salted_join(others.drop("degree"), volumes, "label", spread_by="node")
+    volumes = materialize(others.groupBy("label").agg(F.sum("degree").cast("double").alias("volume")))
+    # Both sides are stored tables, so Spark broadcasts few communities and splits a large one among many.
+    offers = others.select("node", "label").join(volumes, "label")
     gain = _modularity_gain(F.col("count"), F.col("degree") * F.col("volume"), n_edges)
-    return materialize(
+    moved, found = materialize_and_measure(
         graph.links_of(node_type)
         .with_values(neighbour=offers)
         .groupBy("node", "degree", "label", "volume")
         .count()
-        .groupBy("node")
-        .agg(F.max_by("label", F.struct(gain, "label")).alias("label"))
+        .groupBy("node", "degree")
+        .agg(F.max(F.struct(gain.alias("gain"), "label")).alias("best"))
+        .select("node", "degree", "best.label", "best.gain"),
+        modularity=F.zeroifnull(F.sum("gain")),
     )
+    release(volumes)
+    return moved, found["modularity"]
 
 
 def _modularity_gain(edges_between: Column, degree_product: Column, n_edges: int) -> Column:

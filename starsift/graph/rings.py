@@ -8,20 +8,40 @@ from starsift.graph.links import Links
 from starsift.graph.similar_users import similar_users
 from starsift.operators.categories import star_totals
 from starsift.operators.salting import Salt, salted_join
-from starsift.sources.scratch import materialize
+from starsift.operators.visits import distinct_pairs
+from starsift.sources.scratch import keeps_only_result, materialize
 
 
-def review_rings(reviews: DataFrame, min_members: int = 3, min_jaccard: float = 0.5) -> DataFrame:
+@keeps_only_result
+def review_rings(
+    reviews: DataFrame, min_members: int = 3, min_jaccard: float = 0.5, min_businesses: int = 5
+) -> DataFrame:
     """The ``ring`` and its ``n_members`` for every user in one.
 
     A ring is a group of accounts that a chain of similar pairs connects. It is named after its smallest user id.
+    Accounts with the very same businesses are compared through one of them, so they are never paired.
     """
+    pairs = materialize(distinct_pairs(reviews))
+    # 128 bits that don't depend on the order of a user's businesses.
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "business_id")) for seed in (1, 2))
+    users = materialize(
+        pairs.groupBy("user_id")
+        .agg(F.concat_ws(" ", *halves).alias("businesses"), F.count("*").alias("n_businesses"))
+        .where(F.col("n_businesses") >= min_businesses)
+    )
+    sets = materialize(users.groupBy("businesses").agg(F.min("user_id").alias("node"), F.count("*").alias("n_users")))
+    compared = Salt.of_sizes(users, "user_id", "n_businesses").join(
+        pairs, sets.select(F.col("node").alias("user_id")), spread_by="business_id"
+    )
+
     both_ways = F.stack(F.lit(2), "user_a", "user_b", "user_b", "user_a").alias("node", "neighbour")
-    links = Links.of_rows(similar_users(reviews, min_jaccard).select(both_ways, F.lit(1).alias("weight")))
-    members = materialize(component_labels(links))
-    rings = members.groupBy("label").agg(F.min("node").alias("ring"), F.count("*").alias("n_members"))
-    in_rings = salted_join(members, rings.where(F.col("n_members") >= min_members), "label", spread_by="node")
-    return in_rings.select(F.col("node").alias("user_id"), "ring", "n_members")
+    similar = similar_users(compared, min_jaccard, min_businesses)
+    labels = component_labels(Links.of_rows(similar.select(both_ways, F.lit(1).alias("weight"))))
+    labelled = materialize(sets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+    rings = labelled.groupBy("label").agg(F.min("node").alias("ring"), F.sum("n_users").alias("n_members"))
+    in_rings = salted_join(labelled, rings.where(F.col("n_members") >= min_members), "label", spread_by="node")
+    members = Salt.of_sizes(sets, "businesses", "n_users").join(users, in_rings, spread_by="user_id")
+    return members.select("user_id", "ring", "n_members")
 
 
 def rating_effects(reviews: DataFrame, suspects: DataFrame) -> DataFrame:

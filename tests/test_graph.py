@@ -1,16 +1,20 @@
 """The graph jobs agree with plain searches, also on shapes that take many steps."""
 
+import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from starsift.graph.centrality import dense_core
+from starsift.graph.co_reviews import co_reviewed_businesses
 from starsift.graph.communities import communities
 from starsift.graph.components import connected_components
+from starsift.graph.rings import review_rings
 from starsift.graph.similar_users import similar_users
 from starsift.sources.tables import Tables
 from tests import plain
-from tests.helpers import assert_same_rows, frame, rows
+from tests.helpers import assert_same_rows, frame, rows, work_done
 
 PAIR_SCHEMA = "user_id string, business_id string"
 
@@ -35,6 +39,19 @@ def test_peeling_follows_a_long_tail_to_its_end(spark):
     assert rows(core.select("node_id", "core_degree")) == [("b0", 2), ("hub", 2), ("other", 2), ("u0", 2)]
 
 
+def test_a_peel_shuffles_only_the_edges_of_removed_nodes(spark):
+    core = spark.range(40_000).selectExpr("concat('u', id div 200) AS user_id", "concat('b', id % 200) AS business_id")
+    tail = frame(spark, PAIR_SCHEMA, [(f"u{n + 1}", f"b{n + step}") for n in range(199, 205) for step in (0, 1)])
+
+    with work_done(spark) as without_tail:
+        dense_core(core, k=2)
+    with work_done(spark) as with_tail:
+        peeled = dense_core(core.union(tail), k=2)
+
+    assert peeled.count() == 400
+    assert with_tail.rows_shuffled < without_tail.rows_shuffled + 1_000
+
+
 def test_a_long_path_is_one_component(spark):
     path = [(f"u{n}", f"b{n + step:03d}") for n in range(300) for step in (0, 1)]
 
@@ -71,6 +88,53 @@ def test_towns_stay_apart_although_all_use_one_airport(spark):
     assert len({label for _, label in labels}) == 3
 
 
+def test_large_towns_with_much_traffic_between_them_are_found(spark):
+    rng = random.Random(0)
+    visits = ((user, rng.randrange(4) if rng.random() < 0.3 else user % 4) for user in range(16_000) for _ in range(10))
+    edges = {(f"u{user}", f"b{town}-{rng.randrange(1_000)}") for user, town in visits}
+
+    label = {node_id: community for _, node_id, _, community in rows(communities(frame(spark, PAIR_SCHEMA, edges)))}
+
+    volumes = Counter(label[node] for edge in edges for node in edge)
+    inside = sum(label[user] == label[business] for user, business in edges) / len(edges)
+    assert inside - sum((volume / 2 / len(edges)) ** 2 for volume in volumes.values()) >= 0.45
+
+
+@pytest.mark.parametrize("n_accounts", [33, 200])
+def test_many_accounts_that_review_everything_are_not_expanded(spark, n_accounts):
+    n_reviews = n_accounts * 3_000
+    reviews = spark.range(n_reviews).selectExpr("string(id div 3000) AS user_id", "string(1000 + id % 3000) AS business_id")
+
+    with work_done(spark) as work:
+        found = co_reviewed_businesses(reviews, k=2)
+
+    firsts = {n: [other for other in (1000, 1001, 1002) if other != n][:2] for n in range(1_000, 4_000)}
+    assert rows(found) == [(str(n), at + 1, str(firsts[n][at]), n_accounts, 1.0) for n in firsts for at in (0, 1)]
+    assert work.rows_shuffled < 10 * n_reviews
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_dozens_of_hubs_with_different_businesses_give_exact_co_reviews(spark):
+    visited = np.random.default_rng(0).random((70, 200)) < np.repeat([0.7, 0.03], [30, 40])[:, None]
+    reviews = frame(spark, PAIR_SCHEMA, [(f"u{user}", f"b{business:03d}") for user, business in np.argwhere(visited)])
+    shared = (visited.T.astype(int) @ visited) * (1 - np.eye(200, dtype=int))
+
+    found = co_reviewed_businesses(reviews, k=3).drop("jaccard")
+
+    best = np.argsort(-shared, kind="stable")[:, :3]
+    assert rows(found) == [(f"b{n:03d}", at + 1, f"b{other:03d}", shared[n, other]) for (n, at), other in np.ndenumerate(best)]
+
+
+def test_a_huge_ring_of_equal_accounts_is_never_paired(spark):
+    reviews = spark.range(300_000).selectExpr("string(id div 6) AS user_id", "string(id % 6) AS business_id")
+
+    with work_done(spark) as work:
+        rings = review_rings(reviews.where("user_id != '7' OR business_id != '0'"))
+
+    assert rows(rings.groupBy("ring", "n_members").count()) == [("0", 50_000, 50_000)]
+    assert work.rows_shuffled < 1_500_000
+
+
 @pytest.mark.parametrize("min_jaccard", [0.2, 1 / 3, 1.0])
 def test_no_similar_pair_is_missed_at_any_threshold(spark, odd_dir, min_jaccard):
     graph = plain.neighbours(plain.with_known_ids(odd_dir))
