@@ -1,56 +1,61 @@
-"""Recommend businesses from what the users of a user's own businesses review besides.
+"""Recommend to each user what the other users of their local market review.
 
-Each business votes for its closest others with the share of its users that it has in common with them. A
-user's score for a business is the sum of the votes from the businesses they reviewed. A business without
-any vote scores below zero, in order of popularity. That ranks all businesses for all users while scoring
-only those that can make the cut.
+The markets are the communities of the review graph. A user's score for a business is the share of their market's users
+who reviewed it. A business that none of them reviewed scores below zero, in order of overall popularity. All users of a
+market share one ranking, so a user of d businesses finds their best k new ones among its first k + d. That ranks all
+businesses for all users exactly, with work in proportion to the reviews and no pairs of businesses.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.graph.co_reviews import closest_businesses
+from starsift.graph.communities import community_labels
 from starsift.graph.review_graph import BUSINESS, USER, ReviewGraph
 from starsift.operators.ranking import highest, top_k, with_position
 from starsift.operators.salting import salted_join
+from starsift.sources.scratch import keeps_only_result, materialize
 
-# Counts as this many further users, so that two shared users out of two are no certain vote.
-_VOTE_SHRINKAGE = 10
 _PLACES_PER_BLOCK = 10_000
+# No node has a negative number, so this label is free for the ranking that all users share.
+_EVERYWHERE = -1
 
 
-def recommend_businesses(reviews: DataFrame, k: int = 10, votes_per_business: int = 20) -> DataFrame:
+@keeps_only_result
+def recommend_businesses(reviews: DataFrame, k: int = 10) -> DataFrame:
     """For every known user, the ``k`` best-scored businesses that they have not reviewed, or all if fewer."""
     graph = ReviewGraph.of_reviews(reviews)
-    visits = graph.edges.select(USER, BUSINESS, "business_degree")
-    votes = (
-        graph.salt.on(BUSINESS)
-        .join(visits, closest_businesses(graph, votes_per_business), spread_by=USER)
-        .withColumn("vote", F.col("n_shared") / (F.col("business_degree") + _VOTE_SHRINKAGE))
-        .select(USER, F.col("other").alias(BUSINESS), "vote")
-    )
+    users = community_labels(graph)[USER].withColumnRenamed("node", USER)
+    offers = salted_join(_places(users, k), _rankings(graph, users), "place", spread_by=USER).drop("place")
     scores = (
-        votes.unionByName(_popular_choices(graph, k), allowMissingColumns=True)
-        .unionByName(visits.select(USER, BUSINESS, F.lit(True).alias("seen")), allowMissingColumns=True)
+        offers.unionByName(graph.edges.select(USER, BUSINESS, F.lit(True).alias("seen")), allowMissingColumns=True)
         .groupBy(USER, BUSINESS)
-        .agg(F.coalesce(F.round(F.sum("vote"), 9), F.max("fallback")).alias("score"), F.max("seen").alias("seen"))
+        .agg(F.max("score").alias("score"), F.max("seen").alias("seen"))
         .where(F.isnull("seen"))
     )
-    best = top_k(scores, k, highest("score", BUSINESS), within=[USER])
-    named = graph.salt.on(BUSINESS).join(best.join(graph.ids(USER), USER), graph.ids(BUSINESS), spread_by=USER)
+    best = materialize(top_k(scores, k, highest("score", BUSINESS), within=[USER]).join(graph.ids(USER), USER))
+    named = salted_join(best, graph.ids(BUSINESS), BUSINESS, spread_by=USER)
     return named.select("user_id", "position", "business_id", "score")
 
 
-def _popular_choices(graph: ReviewGraph, k: int) -> DataFrame:
-    """For a user of d businesses, the ``k`` + d most popular ones, of which at least ``k`` are new to them."""
-    ranked = with_position(graph.side(BUSINESS).select("node", "degree"), highest("degree", "node"))
+def _rankings(graph: ReviewGraph, users: DataFrame) -> DataFrame:
+    """The ``business`` and ``score`` at each ``place``: a position in the ranking of one market, or of all."""
+    visits = graph.salt.on(USER).join(graph.edges, users.drop("degree"), spread_by=BUSINESS)
+    sizes = users.groupBy("label").agg(F.count("*").alias("n_users"))
+    local = salted_join(materialize(visits.groupBy("label", BUSINESS).count()), sizes, "label", spread_by=BUSINESS)
+    scores = local.select("label", BUSINESS, (F.col("count") / F.col("n_users")).alias("score")).union(
+        graph.side(BUSINESS).select(F.lit(_EVERYWHERE), "node", -1 / F.col("degree"))
+    )
+    ranked = with_position(scores, highest("score", BUSINESS), within=["label"])
+    return ranked.select(F.concat_ws(":", "label", "position").alias("place"), BUSINESS, "score")
+
+
+def _places(users: DataFrame, k: int) -> DataFrame:
+    """For a user of d businesses, the first ``k`` + d places of their market's ranking and of the overall one."""
     first, depth = F.col("first"), F.col("degree") + k
-    places = (
-        graph.side(USER)
-        .select("node", "degree", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_BLOCK))).alias("first"))
-        .repartition("node", "first")
+    return (
+        users.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_BLOCK))))
+        .repartition(USER, "first")
         .withColumn("position", F.explode(F.sequence(first, F.least(first + _PLACES_PER_BLOCK - 1, depth))))
-        .select(F.col("node").alias(USER), "position")
+        .withColumn("label", F.explode(F.array("label", F.lit(_EVERYWHERE))))
+        .select(USER, F.concat_ws(":", "label", "position").alias("place"))
     )
-    choices = salted_join(places, ranked, "position", spread_by=USER)
-    return choices.select(USER, F.col("node").alias(BUSINESS), (-1 / F.col("degree")).alias("fallback"))

@@ -1,34 +1,35 @@
-"""Tell a review's stars from its words, by ridge regression on word counts."""
+"""Tell a review's stars from its words, by ridge regression on the words that it uses."""
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.analytics.words import top_words
 from starsift.functions.ratings import MIDDLE_STARS, clip_to_scale, is_on_scale
 from starsift.operators.words import with_kept_words
 from starsift.sources.scratch import cached
 
 
 def predict_stars(
-    training: DataFrame, texts: DataFrame, stopwords: DataFrame, vocabulary_size: int = 1_000, penalty: float = 0.001
+    training: DataFrame, texts: DataFrame, stopwords: DataFrame, n_features: int = 1 << 18, shrinkage: float = 20.0
 ) -> DataFrame:
     """Learn from the ``text`` and ``stars`` of ``training`` and add ``predicted_stars`` to ``texts``.
 
-    The features are the most frequent words that are no stopwords. For up to 4,096 of them MLlib solves
-    the normal equations, so the number of passes over the reviews is small and fixed.
+    Every word that is no stopword counts, hashed to one of ``n_features`` weights. A weight is pulled towards zero as
+    if its word had been seen ``shrinkage`` more times without effect.
     """
-    vocabulary = [row.word for row in top_words(training, stopwords, vocabulary_size).collect()]
-    lowest, mean, highest = training.agg(F.min("stars"), F.avg("stars"), F.max("stars")).first()
-    if not vocabulary or lowest == highest:
-        return texts.withColumn("predicted_stars", F.lit(mean or MIDDLE_STARS))
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    regression = LinearRegression(labelCol="stars", regParam=penalty, standardization=False)
-    with cached(counter.transform(with_kept_words(training, stopwords)).select("stars", "features")) as examples:
-        model = regression.fit(examples)
-    scored = model.transform(counter.transform(with_kept_words(texts, stopwords)))
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=n_features, binary=True)
+    with cached(with_kept_words(training, stopwords).select("stars", "words")) as examples:
+        n, mean, spread, longest = examples.agg(
+            F.count("*"), F.avg("stars"), F.stddev_pop("stars"), F.max(F.size("words"))
+        ).first()
+        if not longest or not spread:
+            return texts.withColumn("predicted_stars", F.lit(mean or MIDDLE_STARS))
+        regression = LinearRegression(
+            labelCol="stars", regParam=shrinkage * spread / n, standardization=False, solver="l-bfgs", tol=1e-4
+        )
+        model = regression.fit(hashing.transform(examples))
+    scored = model.transform(hashing.transform(with_kept_words(texts, stopwords)))
     return scored.select(*texts.columns, clip_to_scale("prediction").alias("predicted_stars"))
 
 

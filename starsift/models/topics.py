@@ -1,100 +1,137 @@
 """Discover the themes that reviews talk about: groups of words that rise and fall together across businesses.
 
-A single review is too short to show a theme, so all reviews of a business form one document. Every document
-weighs the same, which keeps a business with a third of all reviews from deciding the themes.
+A single review is too short to show a theme, so all reviews of a business form one TF-IDF vector. Every vector has
+unit length, which keeps a business with a third of all reviews from deciding the themes.
 
-Spark reduces the documents to the correlations between the most telling words, and the themes are the
-non-negative factors of that matrix (symmetric NMF; Ding et al. 2005). Its size is fixed by the vocabulary, so
-unlike with LDA the fitting iterations never touch the data.
+The themes are non-negative factors of that business-by-word matrix, fitted by alternating least squares. The start
+comes from the matrix's leading subspace, in which the most extreme words each anchor one theme (Gillis and Vavasis
+2014). The matrix and both factors are tables over all businesses and all words, and a product is a join and a sum.
+Only matrices of themes by themes reach the Spark driver.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.analytics.words import word_counts
-from starsift.operators.ranking import highest
-from starsift.operators.salting import salted_join
-from starsift.sources.scratch import materialize_and_measure
-from starsift.sources.tables import small_table
+from starsift.operators.ranking import highest, top_k
+from starsift.operators.salting import Salt
+from starsift.sources.scratch import keeps_only_result, materialize, materialize_and_measure, release
 
-_FACTOR_ITERATIONS = 200
-_TINY = 1e-9
+_BUSINESS, _WORD = "business_id", "word"
+_SUBSPACE_STEPS = 4
+_NEGLIGIBLE = 1e-10
 
 
+@keeps_only_result
 def business_topics(
-    reviews: DataFrame, stopwords: DataFrame, n_topics: int = 10, *, vocabulary_size: int = 500, n_top_words: int = 8
+    reviews: DataFrame, stopwords: DataFrame, n_topics: int = 10, *, n_top_words: int = 8, iterations: int = 2
 ) -> DataFrame:
-    """One row per business and ``topic``, with the topic's ``top_words`` and its ``weight`` for the business.
+    """One row per ``topic`` for every business with a kept word, with the topic's ``top_words`` and its ``weight``.
 
-    The weights of a business add up to 1. A business that uses no word of the vocabulary has no rows.
+    The weights of a business add up to 1. They are equal if none of its words belongs to any theme.
     """
-    known = reviews.where(F.isnotnull("business_id"))
-    counts, found = materialize_and_measure(word_counts(known, stopwords, "business_id"), n_words=F.sum("n"))
-    vocabulary = _telling_words(counts, found["n_words"], vocabulary_size)
-    loadings = _non_negative_factors(_correlations(counts, vocabulary), n_topics)
-
-    leading = (-loadings).argsort(axis=0, kind="stable")[:n_top_words].T
-    top_words = F.lit([" ".join(vocabulary[index] for index in topic) for topic in leading])
-    # A squared loading is the share of a word's variation that the topic explains.
-    model = small_table(reviews.sparkSession, "word string, pull array<double>", vocabulary, loadings**2)
-    scores = F.array(*(F.sum(F.col("n") * F.col("pull")[topic]) for topic in range(n_topics)))
+    matrix = _Matrix.of_counts(word_counts(reviews.where(F.isnotnull(_BUSINESS)), stopwords, _BUSINESS))
+    draws = F.array(*(F.xxhash64(_BUSINESS, F.lit(topic)) / 2.0**63 for topic in range(n_topics)))
+    businesses = _Factor.store(matrix.cells.select(_BUSINESS).distinct().withColumn("vector", draws), n_topics)
+    words = matrix.times(businesses, businesses.orthonormal())
+    for _ in range(_SUBSPACE_STEPS - 1):
+        businesses = matrix.times(words, words.orthonormal())
+        words = matrix.times(businesses, businesses.orthonormal())
+
+    words = _anchored(words)
+    for _ in range(iterations):
+        words = matrix.fit_other_side(matrix.fit_other_side(words))
+    top_words = _top_words(words, n_top_words)
+
+    total = F.aggregate("vector", F.lit(0.0), lambda so_far, score: so_far + score)
     return (
-        counts.join(F.broadcast(model), "word")
-        .groupBy("business_id")
-        .agg(scores.alias("scores"))
-        .withColumn("total", F.aggregate("scores", F.lit(0.0), lambda total, score: total + score))
-        .select("business_id", "total", F.posexplode("scores").alias("topic", "score"))
-        .withColumns({"top_words": top_words[F.col("topic")], "weight": F.col("score") / F.col("total")})
-        .drop("score", "total")
+        matrix.fit_other_side(words)
+        .rows.select(_BUSINESS, total.alias("total"), F.posexplode("vector").alias("topic", "score"))
+        .select(
+            _BUSINESS,
+            "topic",
+            F.lit(top_words)[F.col("topic")].alias("top_words"),
+            F.coalesce(F.try_divide("score", "total"), F.lit(1 / n_topics)).alias("weight"),
+        )
     )
 
 
-def _telling_words(counts: DataFrame, n_words: int, size: int) -> list[str]:
-    """The words that say most about which business is meant: frequent, but concentrated in some of them.
-
-    A word's score is its part of the mutual information between words and businesses.
-    """
-    n = F.col("n")
-    lengths = counts.groupBy("business_id").agg(F.sum(n).alias("length"))
-    words = (
-        salted_join(counts, lengths, "business_id", spread_by="word")
-        .groupBy("word")
-        .agg(F.sum(n).alias("n"), F.sum(n * F.log(n / F.col("length"))).alias("own_likelihood"))
-        .withColumn("score", F.round(F.col("own_likelihood") - n * F.log(n / F.lit(n_words)), 6))
-    )
-    return [row.word for row in words.orderBy(highest("score", "word")).limit(size).collect()]
-
-
-def _correlations(counts: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How the use of each two words is correlated over the businesses; 0 where a word's use never varies."""
-    # A word enters a document once per doubling of its count, which bounds the document.
-    damped = F.array_repeat("word", (F.log2("n") + 1).cast("int"))
-    documents, found = materialize_and_measure(
-        counts.where(F.col("word").isin(vocabulary))
-        .groupBy("business_id")
-        .agg(F.flatten(F.collect_list(damped)).alias("words")),
-        n=F.count("*"),
-    )
-    if found["n"] < 2:
-        return np.eye(len(vocabulary))
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(documents)
-    shares = Normalizer(inputCol="counts", outputCol="shares").transform(vectors)
-    return np.nan_to_num(Correlation.corr(shares, "shares").first()[0].toArray())
-
-
-def _non_negative_factors(correlations: np.ndarray, n_factors: int) -> np.ndarray:
-    """Positive loadings, one row per word, whose products approximate the positive correlations.
-
-    Each factor starts from the word whose correlations the earlier factors explain least.
-    """
-    target = np.maximum(correlations, 0)
-    loadings = np.full((len(target), n_factors), _TINY)
-    for factor in range(min(n_factors, len(target))):
-        unexplained = np.maximum(target - loadings @ loadings.T, 0)
-        loadings[:, factor] += unexplained[(unexplained**2).sum(axis=1).argmax()]
-    for _ in range(_FACTOR_ITERATIONS):
-        loadings *= 0.5 + 0.5 * (target @ loadings) / (loadings @ (loadings.T @ loadings) + _TINY)
-    return loadings + _TINY
+@dataclass(frozen=True)
+class _Factor:
+    """A stored ``vector`` for each word or each business, and the products of its columns with each other."""
+
+    rows: DataFrame
+    gram: np.ndarray
+
+    @classmethod
+    def store(cls, rows: DataFrame, width: int) -> "_Factor":
+        upper = np.triu_indices(width)
+        sums = ", ".join(f"coalesce(sum(vector[{i}] * vector[{j}]), 0)" for i, j in zip(*upper))
+        table, found = materialize_and_measure(rows, products=F.expr(f"concat_ws(' ', {sums})"))
+        gram = np.zeros((width, width))
+        gram[upper] = gram.T[upper] = np.array(found["products"].split(), float)
+        return cls(table, gram)
+
+    def orthonormal(self) -> np.ndarray:
+        """The matrix that makes the columns orthonormal, and any dependent ones zero."""
+        values, vectors = np.linalg.eigh(self.gram)
+        return vectors / np.sqrt(np.where(values > _NEGLIGIBLE * values.max(), values, np.inf))
+
+
+@dataclass(frozen=True)
+class _Matrix:
+    """The ``value`` of each business and word, with the salts of both."""
+
+    cells: DataFrame
+    salts: dict[str, Salt]
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame) -> "_Matrix":
+        counts = materialize(counts)
+        salts = {key: Salt.measure(counts, key) for key in (_BUSINESS, _WORD)}
+        n_businesses = counts.select(_BUSINESS).distinct().count()
+        rarity = counts.groupBy(_WORD).agg(F.log((n_businesses + 1) / F.count("*")).alias("rarity"))
+        weighted = salts[_WORD].join(counts, rarity, spread_by=_BUSINESS)
+        weighted = weighted.select(_BUSINESS, _WORD, (F.log1p("n") * F.col("rarity")).alias("value"))
+        lengths = weighted.groupBy(_BUSINESS).agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
+        cells = salts[_BUSINESS].join(weighted, lengths, spread_by=_WORD)
+        return cls(materialize(cells.select(_BUSINESS, _WORD, (F.col("value") / F.col("length")).alias("value"))), salts)
+
+    def times(self, factor: _Factor, then: np.ndarray, *, clip: bool = False) -> _Factor:
+        """The other side's factor: matrix × ``factor`` × ``then``. It replaces ``factor``, which is released."""
+        key, other = (_WORD, _BUSINESS) if _WORD in factor.rows.columns else (_BUSINESS, _WORD)
+        sums = ", ".join(f"sum(value * vector[{column}])" for column in range(len(then)))
+        joined = self.salts[key].join(self.cells, factor.rows, spread_by=other)
+        product = joined.groupBy(other).agg(F.expr(f"array({sums})").alias("vector"))
+        result = _Factor.store(product.withColumn("vector", _vector_times(then, clip)), len(then))
+        release(factor.rows)
+        return result
+
+    def fit_other_side(self, factor: _Factor) -> _Factor:
+        """One step of alternating least squares, with negative weights set to zero."""
+        return self.times(factor, np.linalg.pinv(factor.gram, _NEGLIGIBLE, hermitian=True), clip=True)
+
+
+def _vector_times(matrix: np.ndarray, clip: bool = False) -> Column:
+    sums = (" + ".join(f"vector[{i}] * {weight:.17e}" for i, weight in enumerate(column)) for column in matrix.T)
+    return F.expr(f"array({', '.join(f'greatest({total}, 0)' if clip else total for total in sums)})")
+
+
+def _anchored(words: _Factor) -> _Factor:
+    """Write every word as a non-negative mix of anchors, each the word that the earlier anchors explain least."""
+    width = len(words.gram)
+    anchors = np.zeros((width, width))
+    for topic in range(np.linalg.matrix_rank(words.gram, rtol=_NEGLIGIBLE)):
+        unexplained = _vector_times(np.eye(width) - np.linalg.pinv(anchors) @ anchors)
+        length = F.aggregate(unexplained, F.lit(0.0), lambda so_far, part: so_far + part * part)
+        anchors[topic] = words.rows.withColumn("length", length).orderBy(highest("length", _WORD)).first().vector
+    return _Factor.store(words.rows.withColumn("vector", _vector_times(np.linalg.pinv(anchors), clip=True)), width)
+
+
+def _top_words(words: _Factor, n: int) -> list[str]:
+    loadings = words.rows.select(_WORD, F.posexplode("vector").alias("topic", "loading")).where(F.col("loading") > 0)
+    leading = sorted(top_k(loadings, n, highest("loading", _WORD), ["topic"]).collect(), key=lambda row: row.position)
+    return [" ".join(row.word for row in leading if row.topic == topic) for topic in range(len(words.gram))]

@@ -1,88 +1,126 @@
-"""Learn which of the most frequent words are used alike, so that near synonyms can be read as one.
+"""Learn which words are used alike, so that near synonyms can be read as one.
 
 A word is described by its contexts, weighted by positive pointwise mutual information (Levy and Goldberg
 2014). A context is the word just before or after, together with the review's verdict, which keeps opposites
-such as "loved" and "hated" apart. Spark counts the contexts over all texts and hashes them into vectors of
-fixed length. The comparison then works on a matrix whose size the arguments fix.
+such as "loved" and "hated" apart. These sparse vectors are one table over the whole vocabulary.
+
+Neighbours are found by locality-sensitive hashing. In each of several draws, every word picks one of its contexts by a
+weighted min-hash, so words with like vectors tend to pick the same. Within a bucket, a word meets those next to it in
+frequency, which keeps the work linear however large the bucket is. The partners that it meets most are then compared
+by their exact cosine.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.analytics.words import top_words
 from starsift.functions.ratings import MIDDLE_STARS, finite_or_null
 from starsift.functions.text import split_words
-from starsift.sources.tables import small_table
+from starsift.operators.ranking import highest, top_k, with_position
+from starsift.operators.salting import Salt, salted_join
+from starsift.operators.words import without_stopwords
+from starsift.sources.scratch import keeps_only_result, materialize, materialize_and_measure
 
-_SCHEMA = "word string, word_group string, position int, related_word string, similarity double"
-_DIMENSIONS = 1_024
-# Mutual information overrates contexts that were seen only a few times.
-_MIN_CONTEXT_COUNT = 20
+# Mutual information overrates contexts that were seen only a few times. One seen so often has half its weight.
+_HALF_TRUSTED_COUNT = 20
+_BUCKET_NEIGHBOURS = 3
+_CANDIDATES_PER_RESULT = 2
 
 
+@keeps_only_result
 def related_words(
-    reviews: DataFrame, stopwords: DataFrame, n_words: int = 500, k: int = 5, group_similarity: float = 0.6
+    reviews: DataFrame, stopwords: DataFrame, k: int = 5, group_similarity: float = 0.6, n_draws: int = 24
 ) -> DataFrame:
-    """For each of the ``n_words`` most frequent words, its ``k`` most similar among them, by cosine.
+    """For every word that is no stopword, the ``k`` most similar that the search finds, with their cosine.
 
-    ``word_group`` gathers near synonyms under the most frequent of them.
+    A word that meets no other has one row without a ``related_word``. ``word_group`` gathers near synonyms under the
+    most frequent of them.
     """
-    frequent = top_words(reviews, stopwords, n_words).collect()
-    words = np.array([row.word for row in frequent], dtype=object)
-    vectors = _context_vectors(reviews, {row.word: row.n for row in frequent})
-    similarity = vectors @ vectors.T
-    groups = _group_leaders(similarity, group_similarity)
-
-    np.fill_diagonal(similarity, -np.inf)
-    nearest = (-similarity).argsort(axis=1, kind="stable")[:, : min(k, max(len(words) - 1, 0))]
-    word, rank = np.indices(nearest.shape).reshape(2, -1)
-    other = nearest.ravel()
-    columns = words[word], words[groups[word]], rank + 1, words[other], similarity[word, other]
-    return small_table(reviews.sparkSession, _SCHEMA, *columns)
-
-
-def _context_vectors(reviews: DataFrame, counts: dict[str, int]) -> np.ndarray:
-    """One row of unit length per word, in the order of ``counts``; all zero if no context is telling."""
-    total = sum(counts.values())
-    columns = counts, range(len(counts)), [n / total for n in counts.values()]
-    targets = small_table(reviews.sparkSession, "word string, row int, share double", *columns)
-
-    verdict = F.signum(finite_or_null("stars") - MIDDLE_STARS).cast("int").alias("verdict")
-    before, after = (F.get("words", F.col("index") + step) for step in (-1, 1))
-    context = ["verdict", "side", "neighbour"]
-    together = (
-        reviews.select(verdict, split_words("text").alias("words"))
+    together = materialize(_context_counts(reviews))
+    words, found = materialize_and_measure(
+        without_stopwords(together.groupBy("word").agg(F.sum("count").alias("n")), stopwords), total=F.sum("n")
+    )
+    salt = Salt.measure(together, "word")
+    vectors = _unit_vectors(salt.join(together, words, spread_by="context"), found["total"] or 0, salt)
+
+    candidates = _candidates(vectors, n_draws, _CANDIDATES_PER_RESULT * k)
+    both_ways = F.stack(F.lit(2), "rare", "common", F.lit(True), "common", "rare", F.lit(False))
+    pairs = _cosines(candidates, vectors, salt).select(both_ways.alias("word", "related_word", "is_rarer"), "similarity")
+    nearest = materialize(top_k(pairs, k, highest("similarity", "related_word"), within=["word"]))
+    return (
+        words.join(_followers(nearest, group_similarity), "word", "left")
+        .join(nearest, "word", "left")
+        .select("word", F.coalesce("leader", "word").alias("word_group"), "position", "related_word", "similarity")
+    )
+
+
+def _context_counts(reviews: DataFrame) -> DataFrame:
+    verdict = F.coalesce(F.signum(finite_or_null("stars") - MIDDLE_STARS).cast("string"), F.lit("unrated"))
+    contexts = (F.xxhash64("verdict", F.lit(step), F.get("words", F.col("index") + step)) for step in (-1, 1))
+    return (
+        reviews.select(verdict.alias("verdict"), split_words("text").alias("words"))
         .select("*", F.posexplode_outer("words").alias("index", "word"))
-        .join(F.broadcast(targets), "word")
-        .select("row", "share", "verdict", F.posexplode(F.array(before, after)).alias("side", "neighbour"))
-        .groupBy("row", "share", *context)
+        .where(F.isnotnull("word"))
+        .select("word", F.explode(F.array(*contexts)).alias("context"))
+        .groupBy("word", "context")
+        .count()
+    )
+
+
+def _unit_vectors(counts: DataFrame, n_words: int, word_salt: Salt) -> DataFrame:
+    """The positive ``weight`` of each ``word`` and ``context``, beside the word's frequency ``n``."""
+    counts = materialize(counts)
+    seen = F.col("context_count")
+    information = F.log(F.col("count") / seen * n_words / F.col("n"))
+    weight = information * F.log1p("count") * seen / (seen + _HALF_TRUSTED_COUNT)
+    contexts = counts.groupBy("context").agg(F.sum("count").alias("context_count"))
+    weighted = (
+        salted_join(counts, contexts, "context", spread_by="word")
+        .select("word", "n", "context", weight.alias("weight"))
+        .where(F.col("weight") > 0)
+    )
+    lengths = weighted.groupBy("word").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    scaled = word_salt.join(weighted, lengths, spread_by="context")
+    return materialize(scaled.withColumn("weight", F.col("weight") / F.col("length")).drop("length"))
+
+
+def _candidates(vectors: DataFrame, n_draws: int, n_partners: int) -> DataFrame:
+    """Pairs of a ``rare`` and a more ``common`` word, which hold each word's most often met partners."""
+    # Exponential clocks that all words share: a context rings first with a chance of its squared weight.
+    clock = "-ln((shiftrightunsigned(xxhash64(context, {}), 11) + 1) / pow(2, 53)) / (weight * weight)"
+    picks = F.array(*(F.min_by("context", F.expr(clock.format(draw))) for draw in range(n_draws)))
+    signatures = materialize(vectors.groupBy("word", "n").agg(picks.alias("picks")))
+    buckets = signatures.select("word", "n", F.posexplode("picks").alias("draw", "context"))
+    placed = materialize(
+        with_position(buckets.withColumn("bucket", F.xxhash64("draw", "context")), highest("n", "word"), ["bucket"])
+        .select("bucket", "position", "word")
+    )
+    position = F.col("position")
+    reach = F.explode(F.sequence(F.greatest(position - _BUCKET_NEIGHBOURS, F.lit(1)), position - 1))
+    met = (
+        placed.where(position > 1)
+        .select("bucket", reach.alias("position"), F.col("word").alias("rare"))
+        .join(placed.withColumnRenamed("word", "common"), ["bucket", "position"])
+        .groupBy("rare", "common")
         .count()
+        .withColumn("word", F.explode(F.array("rare", "common")))
     )
-    # A context has at most one row per frequent word.
-    context_count = F.sum("count").over(Window.partitionBy(context))
-    information = F.log(F.col("count") / (F.col("context_count") * F.col("share")))
-    code = F.xxhash64(*context)
-    cells = (
-        together.withColumn("context_count", context_count)
-        .where((F.col("context_count") >= _MIN_CONTEXT_COUNT) & (information > 0))
-        .groupBy("row", F.pmod(code, _DIMENSIONS).alias("column"))
-        .agg(F.sum(F.signum(code) * information * F.log1p("count")).alias("value"))
-        .toArrow()
+    return top_k(met, n_partners, [F.desc("count"), "rare", "common"], ["word"]).select("rare", "common").distinct()
+
+
+def _cosines(candidates: DataFrame, vectors: DataFrame, word_salt: Salt) -> DataFrame:
+    """Look each context of the rarer word, which has the shorter vector, up in the other's."""
+    cells = vectors.select("word", "context", "weight")
+    return (
+        word_salt.on("rare")
+        .join(cells.toDF("rare", "context", "rare_weight"), candidates, spread_by="context")
+        .join(cells.toDF("common", "context", "common_weight"), ["common", "context"])
+        .groupBy("rare", "common")
+        .agg(F.round(F.sum(F.col("rare_weight") * F.col("common_weight")), 9).alias("similarity"))
     )
-    vectors = np.zeros((len(counts), _DIMENSIONS))
-    vectors[cells["row"].to_numpy(), cells["column"].to_numpy()] = cells["value"].to_numpy()
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return vectors / np.where(lengths > 0, lengths, 1)
-
-
-def _group_leaders(similarity: np.ndarray, threshold: float) -> np.ndarray:
-    """In order of frequency, each word joins the most similar earlier leader, or leads a new group."""
-    leaders, groups = [], np.arange(len(similarity))
-    for word, row in enumerate(similarity):
-        closest = max(leaders, key=row.__getitem__, default=None)
-        if closest is not None and row[closest] >= threshold:
-            groups[word] = closest
-        else:
-            leaders.append(word)
-    return groups
+
+
+def _followers(nearest: DataFrame, threshold: float) -> DataFrame:
+    """A word leads a group unless a more frequent one is similar enough. The others follow their most similar leader."""
+    upward = nearest.where(F.col("is_rarer") & (F.col("similarity") >= threshold))
+    to_leaders = upward.join(upward.select(F.col("word").alias("related_word")), "related_word", "left_anti")
+    return to_leaders.groupBy("word").agg(F.min_by("related_word", "position").alias("leader"))

@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 
 from starsift.models.category_suggestions import suggest_categories
 from starsift.models.segments import rating_segments
+from starsift.models.text_rating import predict_stars
 from starsift.models.topics import business_topics
 from starsift.models.word_similarity import related_words
+from starsift.plans import sql_terms as sql
 from starsift.sources.tables import STOPWORD_SCHEMA
 from tests import plain
-from tests.helpers import assert_same_rows, frame, rows
+from tests.helpers import assert_same_rows, frame, rows, run_sql
 
 ENOUGH_TO_LEARN = 5_000
 
 
+def made_up_words(prefix: str, n: int) -> list[str]:
+    return [prefix + f"{number:04d}".translate(str.maketrans("0123456789", "abcdefghij")) for number in range(n)]
+
+
 def split_by_year(reviews: list) -> tuple[list, list]:
     """The training rows and the held-out ones."""
     parts = plain.grouped(((row.date or "").startswith("2019"), row) for row in reviews)
@@ -65,6 +71,17 @@ def test_stars_are_predicted_from_text(data_dir, result):
         assert error <= 0.8 * plain.rmse((row.stars, mean) for row in held_out)
 
 
+def test_stars_are_learned_from_words_that_rank_below_the_first_thousand(spark):
+    rng = np.random.default_rng(0)
+    filler, telling = np.array(made_up_words("any", 1_100)), made_up_words("tell", 100)
+    texts = [(" ".join([*rng.choice(filler, 30), telling[n % 100]]), 1.0 + n % 5) for n in range(6_000)]
+    training, held_out = (frame(spark, "text string, stars double", part) for part in (texts[:5_000], texts[5_000:]))
+
+    found = predict_stars(training, held_out, frame(spark, STOPWORD_SCHEMA, []))
+
+    assert plain.rmse(row[1:] for row in rows(found)) <= 0.8 * math.sqrt(2)
+
+
 @pytest.mark.query("predict_user_ratings")
 def test_ratings_are_predicted_from_past_ratings(data_dir, result):
     training, held_out = split_by_year([row for row in plain.with_known_ids(data_dir) if plain.is_on_scale(row.stars)])
@@ -162,6 +179,8 @@ def test_few_rating_styles_each_get_their_own_segment(spark, n_styles):
 def test_topic_weights_of_a_business_add_up(data_dir, result):
     found = rows(result)
 
+    with_words = f"SELECT DISTINCT business_id FROM {sql.kept_words()} WHERE business_id IS NOT NULL"
+    assert sorted({row[:1] for row in found}) == rows(run_sql(data_dir, with_words))
     for weights in plain.grouped((business, weight) for business, _, _, weight in found).values():
         assert len(weights) == 10 and min(weights) >= 0 and sum(weights) == pytest.approx(1)
     assert len({row[1:3] for row in found}) == (10 if plain.table(data_dir, "reviews") else 0)
@@ -180,18 +199,35 @@ def test_topics_recover_planted_themes(spark):
     assert main_words == {f"b{n}": set(themes[n % 3]) for n in range(60)}
 
 
+def test_topics_are_found_in_a_vocabulary_of_thousands(spark):
+    rng = np.random.default_rng(0)
+    names, filler = ["oven", "tyre", "comb", "reef"], np.array(made_up_words("any", 600))
+    themes = {name: np.array(made_up_words(name, 1_000)) for name in names}
+    texts = [(f"{name}{n}", " ".join([*rng.choice(themes[name], 80), *rng.choice(filler, 200)])) for name in names for n in range(60)]
+
+    found = business_topics(frame(spark, "business_id string, text string", texts), frame(spark, STOPWORD_SCHEMA, []), 4)
+
+    main = {business: {word[:4] for word in words.split()} for business, _, words, weight in rows(found) if weight > 0.7}
+    assert main == {business: {business[:4]} for business, _ in texts}
+
+
 @pytest.mark.query("related_words")
 def test_related_words_are_ranked_and_never_stopwords(data_dir, result):
     stopwords = plain.stopwords(data_dir)
 
-    for word, own in plain.grouped((row[0], row[2:]) for row in rows(result)).items():
+    found = rows(result)
+
+    assert sorted({row[:1] for row in found}) == rows(run_sql(data_dir, f"SELECT DISTINCT word FROM {sql.kept_words()}"))
+    related = plain.grouped((row[0], row[2:]) for row in found if row[2])
+    assert len(related) >= len({row[0] for row in found}) / 2
+    for word, own in related.items():
         positions, others, similarities = zip(*own)
         assert positions == tuple(range(1, len(own) + 1))
         assert word not in others and not stopwords & {word, *others}
         assert list(similarities) == sorted(similarities, reverse=True) and similarities[0] <= 1 + 1e-9
 
 
-def test_words_that_fill_the_same_gap_are_grouped_but_not_with_their_opposites(spark):
+def test_rare_words_that_fill_the_same_gap_are_grouped_but_not_with_their_opposites(spark):
     praise, blame, food = ["good", "great", "superb"], ["bad", "poor", "vile"], ["soup", "bread", "cake"]
     # Made-up sentences in which the words of one list can replace each other.
     texts = 10 * [
@@ -199,6 +235,9 @@ def test_words_that_fill_the_same_gap_are_grouped_but_not_with_their_opposites(s
         for verdict in praise + blame
         for dish in food
     ]
+    # With these, all the words above rank below the first 600.
+    rng, filler = np.random.default_rng(0), made_up_words("any", 600)
+    texts += [(" ".join(rng.permutation(filler)), 4.0) for _ in range(70)]
     reviews = frame(spark, "text string, stars double", [*texts, (None, 3.0), ("", None)])
     stopwords = frame(spark, STOPWORD_SCHEMA, [("and",), ("it",), ("was",)])
 
