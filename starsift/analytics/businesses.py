@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import written_at
-from starsift.functions.ratings import finite_or_null, round_half_even, round_half_up
+from starsift.functions.ratings import finite_or_null, is_finite, round_half_even, round_half_up
 from starsift.operators.categories import star_totals
 from starsift.operators.ranking import highest, top_k
 from starsift.operators.visits import review_pairs
@@ -86,29 +86,52 @@ def review_bursts(reviews: DataFrame, min_reviews: int = 5, factor: int = 5, bas
     )
 
 
-def rating_shifts(reviews: DataFrame, min_ratings: int = 10, min_shift: float = 0.75) -> DataFrame:
+def rating_shifts(
+    reviews: DataFrame, min_ratings: int = 10, min_shift: float = 0.75, false_alarms: float = 0.05
+) -> DataFrame:
     """The businesses whose rating rose or fell for good, with the month from which it did.
 
-    That month is the one that best splits the ratings into two runs of at least ``min_ratings``, in the sense
-    of least squares. It is reported if the means of the two runs differ by at least ``min_shift``.
+    That month is the one that best splits the ratings into two runs of at least ``min_ratings``, in the sense of least
+    squares. It is reported if all of this holds:
+
+    * The means of the two runs differ by at least ``min_shift``.
+    * Given how much the business's ratings vary and how many months were tried, chance would give so clear a split to
+      at most the share ``false_alarms`` of businesses.
+    * It lasts. The last months that hold ``min_ratings`` are nearer to the new level, and the first such months to the
+      old one. So neither a dip nor the recovery from it counts.
     """
     business = Window.partitionBy("business_id")
-    earlier = business.orderBy("review_month").rowsBetween(Window.unboundedPreceding, -1)
-    n_before, stars_before = (F.sum(name).over(earlier) for name in ("n_ratings", "star_sum"))
-    n_after, stars_after = F.sum("n_ratings").over(business) - n_before, F.sum("star_sum").over(business) - stars_before
-    splits = _monthly_totals(reviews).select(
-        "business_id",
-        F.col("review_month").alias("from_month"),
-        n_before.alias("n_before"),
-        (stars_before / n_before).alias("mean_before"),
-        n_after.alias("n_after"),
-        (stars_after / n_after).alias("mean_after"),
+    earlier = business.orderBy("from_month").rowsBetween(Window.unboundedPreceding, -1)
+    n_all, stars_all, squares_all = (F.sum(name).over(business) for name in ("n", "stars", "squares"))
+    n_before, stars_before = (F.sum(name).over(earlier) for name in ("n", "stars"))
+    splits = (
+        reviews.where(F.isnotnull("business_id") & written_at("date").isNotNull() & is_finite("stars"))
+        .groupBy("business_id", F.substring("date", 1, 7).alias("from_month"))
+        .agg(F.count("*").alias("n"), F.sum("stars").alias("stars"), F.sum(F.col("stars") ** 2).alias("squares"))
+        .select(
+            "business_id",
+            "from_month",
+            n_before.alias("n_before"),
+            (stars_before / n_before).alias("mean_before"),
+            (n_all - n_before).alias("n_after"),
+            ((stars_all - stars_before) / (n_all - n_before)).alias("mean_after"),
+            (squares_all / n_all - (stars_all / n_all) ** 2).alias("variance"),
+        )
+        .where(F.least("n_before", "n_after") >= min_ratings)
     )
-    shift = F.col("mean_after") - F.col("mean_before")
+    shift, midway = F.col("mean_after") - F.col("mean_before"), (F.col("mean_after") + F.col("mean_before")) / 2
     explained = F.round(shift**2 / (1 / F.col("n_before") + 1 / F.col("n_after")), 6)
-    long_enough = splits.where(F.least("n_before", "n_after") >= min_ratings)
-    best = top_k(long_enough, 1, highest(explained, "from_month"), within=["business_id"])
-    return best.where(F.abs(shift) >= min_shift).drop("position")
+    best = splits.groupBy("business_id").agg(
+        F.min_by(F.struct(*splits.columns[1:]), F.struct(-explained, "from_month")).alias("split"),
+        F.count("*").alias("n_tried"),
+        F.min_by("mean_before", "from_month").alias("at_first"),
+        F.max_by("mean_after", "from_month").alias("at_last"),
+    )
+    # The chance that one split has a z-score beyond z is at most exp(-z² / 2).
+    is_clear = explained >= F.col("variance") * 2 * F.log(F.col("n_tried") / false_alarms)
+    lasts = F.round(F.least((F.col("at_last") - midway) * shift, (midway - F.col("at_first")) * shift), 9) > 0
+    shifts = best.select("*", "split.*").where((F.abs(shift) >= min_shift) & is_clear & lasts)
+    return shifts.select(splits.drop("variance").columns)
 
 
 def _monthly_totals(reviews: DataFrame) -> DataFrame:

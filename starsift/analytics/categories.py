@@ -4,10 +4,11 @@ import math
 from statistics import NormalDist
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import review_year
+from starsift.functions.ratings import is_finite
 from starsift.functions.text import strip_white_space
 from starsift.operators.categories import (
     business_categories,
@@ -23,6 +24,9 @@ from starsift.operators.visits import review_pairs
 from starsift.sources.scratch import materialize, materialize_and_measure
 
 _Z_95 = NormalDist().inv_cdf(0.975)
+# The 97.5% quantile of Student's t for 1 to 3 degrees of freedom, and its series in 1 / degrees for more.
+_T_95 = (12.706204736, 4.302652730, 3.182446305)
+_T_95_SERIES = (_Z_95, 2.3723, 2.8225, 2.5558, 1.5895)
 
 
 def category_rating_weights(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -48,26 +52,41 @@ def category_rating_weights(reviews: DataFrame, businesses: DataFrame) -> DataFr
 def category_rating_margins(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Each category's mean with the ``margin`` of its 95% confidence interval, to tell real leads from chance.
 
-    The ratings of one business are not independent, so the standard error is clustered by business. The margin
-    has three decimals, and is null for a category with a single business.
+    The ratings of one business are not independent, so the standard error is clustered by business, and its factor
+    is Student's t for that many businesses. A few businesses can agree by luck, so no margin is below what the pooled
+    variance of ratings within a business would give alone. It has three decimals, and is null for a single business.
     """
+    stars = F.col("stars")
+    totals, pooled = materialize_and_measure(
+        reviews.where(is_finite(stars))
+        .groupBy("business_id")
+        .agg(F.count("*").alias("n_ratings"), F.sum(stars).alias("star_sum"), F.var_pop(stars).alias("variance")),
+        variance=F.try_divide(F.sum(F.col("variance") * F.col("n_ratings")), F.sum(F.col("n_ratings") - 1)),
+    )
+    least_margin = _Z_95 * F.sqrt((pooled["variance"] or 0.0) / F.sum("n_ratings"))
     mean = F.sum("star_sum") / F.sum("n_ratings")
     # The variance over businesses of star_sum - mean × n_ratings, multiplied out so that one pass is enough.
     together = F.covar_samp("star_sum", "n_ratings")
     spread = F.variance("star_sum") - 2 * mean * together + mean**2 * F.variance("n_ratings")
     standard_error = F.sqrt(F.count("*") * F.abs(spread)) / F.sum("n_ratings")
+    margin = F.when(F.count("*") > 1, F.greatest(_t_95(F.count("*") - 1) * standard_error, least_margin))
     return (
-        pair_with_categories(star_totals(reviews), category_items(businesses))
+        pair_with_categories(totals.drop("variance"), category_items(businesses))
         .groupBy("category")
         .agg(
             F.sum("n_ratings").alias("n_ratings"),
             F.count("*").alias("n_businesses"),
             mean.alias("mean_stars"),
-            F.round(_Z_95 * standard_error, 3).alias("margin"),
+            F.round(margin, 3).alias("margin"),
         )
     )
 
 
+def _t_95(degrees: Column) -> Column:
+    series = sum(term / degrees**power for power, term in enumerate(_T_95_SERIES))
+    return F.when(degrees > len(_T_95), series).otherwise(F.get(F.lit(list(_T_95)), (degrees - 1).cast("int")))
+
+
 def category_ratings_by_year(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Each category's mean and rank in every year, beside its mean of the year just before."""
     dated = reviews.withColumn("review_year", review_year("date")).dropna(subset=["review_year"])

@@ -126,16 +126,23 @@ def rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 RATING_SHIFTS_SQL = f"""
 WITH rated AS (SELECT business_id, left(date, 7) AS month, stars FROM reviews
                WHERE isfinite(stars) AND {sql.WRITTEN_AT} IS NOT NULL),
-best AS (
+splits AS (
     SELECT business_id, from_month,
            count(*) FILTER (month < from_month) AS n_before, avg(stars) FILTER (month < from_month) AS mean_before,
-           count(*) FILTER (month >= from_month) AS n_after, avg(stars) FILTER (month >= from_month) AS mean_after
+           count(*) FILTER (month >= from_month) AS n_after, avg(stars) FILTER (month >= from_month) AS mean_after,
+           round((mean_after - mean_before) ** 2 * n_before * n_after / count(*), 6) AS explained,
+           var_pop(stars) AS variance
     FROM (SELECT DISTINCT business_id, month AS from_month FROM rated) JOIN rated USING (business_id)
-    GROUP BY business_id, from_month HAVING n_before >= 10 AND n_after >= 10
-    QUALIFY 1 = row_number() OVER (
-        PARTITION BY business_id
-        ORDER BY round((mean_after - mean_before) ** 2 * n_before * n_after / count(*), 6) DESC, from_month))
-FROM best WHERE abs(mean_after - mean_before) >= 0.75"""
+    GROUP BY business_id, from_month HAVING n_before >= 10 AND n_after >= 10),
+best AS (
+    SELECT *, count(*) OVER whole AS n_tried, arg_min(mean_before, from_month) OVER whole AS at_first,
+           arg_max(mean_after, from_month) OVER whole AS at_last
+    FROM splits WINDOW whole AS (PARTITION BY business_id)
+    QUALIFY 1 = row_number() OVER (PARTITION BY business_id ORDER BY explained DESC, from_month))
+SELECT business_id, from_month, n_before, mean_before, n_after, mean_after FROM best
+WHERE abs(mean_after - mean_before) >= 0.75 AND explained >= variance * 2 * ln(n_tried / 0.05)
+  AND abs(at_last - mean_after) + 1e-9 < abs(at_last - mean_before)
+  AND abs(at_first - mean_before) + 1e-9 < abs(at_first - mean_after)"""
 
 
 def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

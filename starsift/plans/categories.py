@@ -39,10 +39,19 @@ CATEGORY_RATING_MARGINS_SQL = f"""
 WITH residuals AS (
     SELECT category, count(*) AS n, sum(stars) AS total, sum(stars - mean) AS residual
     FROM (SELECT *, avg(stars) OVER (PARTITION BY category) AS mean FROM {sql.rating_pairs()})
-    GROUP BY category, business_id)
-SELECT category, sum(n)::BIGINT AS n_ratings, count(*) AS n_businesses, sum(total) / sum(n) AS mean_stars,
-       round(1.959963984540054 * sqrt(sum(residual ** 2) * count(*) / nullif(count(*) - 1, 0)) / sum(n), 3) AS margin
-FROM residuals GROUP BY category"""
+    GROUP BY category, business_id),
+pooled AS (
+    SELECT coalesce(sum(variance * (n - 1)) / nullif(sum(n - 1), 0), 0) AS variance
+    FROM (SELECT count(*) AS n, var_samp(stars) AS variance FROM reviews WHERE isfinite(stars) GROUP BY business_id)),
+errors AS (
+    SELECT category, sum(n)::BIGINT AS n_ratings, count(*) AS n_businesses, sum(total) / sum(n) AS mean_stars,
+           nullif(count(*) - 1, 0) AS df, sqrt(sum(residual ** 2) * count(*) / df) / sum(n) AS standard_error,
+           coalesce([12.706204736, 4.302652730, 3.182446305][df],
+                    1.959963984540054 + 2.3723 / df + 2.8225 / df ** 2 + 2.5558 / df ** 3 + 1.5895 / df ** 4) AS t
+    FROM residuals GROUP BY category)
+SELECT category, n_ratings, n_businesses, mean_stars,
+       if(df > 0, round(greatest(t * standard_error, 1.959963984540054 * sqrt(variance / n_ratings)), 3), NULL) AS margin
+FROM errors, pooled"""
 
 
 def category_ratings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

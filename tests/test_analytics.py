@@ -1,5 +1,6 @@
 """Small cases with known answers, for the analyses whose findings are rare in generated tables."""
 
+import numpy as np
 import pytest
 
 from starsift.analytics.businesses import rating_shifts, review_bursts
@@ -24,14 +25,21 @@ def test_only_ids_that_fit_one_business_are_repaired(spark):
     ]
 
 
-def test_a_lasting_shift_is_found_and_one_bad_month_is_not(spark):
+def test_a_lasting_shift_is_found_and_a_passing_one_is_not(spark):
     by_month = {"fell": [5.0, 5.0, 2.0, 2.0, 2.0], "dipped": [4.0, 4.0, 3.0, 4.0, 4.0]}
-    ratings = [(name, stars, f"2018-0{n + 1}-15") for name, own in by_month.items() for n, stars in enumerate(own)]
+    by_month |= {"recovered": [5.0] * 4 + [1.0] * 3 + [5.0] * 3, "long recovered": [5.0] * 2 + [1.0] * 3 + [5.0] * 7}
+    ratings = [(name, stars, f"2018-{n + 1:02d}-15") for name, own in by_month.items() for n, stars in enumerate(own)]
     reviews = frame(spark, "business_id string, stars double, date string", 5 * ratings)
 
     assert rows(rating_shifts(reviews)) == [("fell", "2018-03", 10, 5.0, 15, 2.0)]
 
 
+def test_ratings_in_random_order_rarely_show_a_shift(spark):
+    stars = np.random.default_rng(0).choice([1.0, 2.0, 4.0, 5.0, 5.0], (500, 48))
+    ratings = [(f"b{n}", value, f"{2010 + at // 12}-{at % 12 + 1:02d}-01") for (n, at), value in np.ndenumerate(stars)]
+    assert rating_shifts(frame(spark, "business_id string, stars double, date string", ratings)).count() <= 0.05 * 500
+
+
 def test_repeated_deliveries_make_no_burst(spark):
     storm = [(f"r{n}", f"u{n % 2}", "storm", "2018-05-01") for n in range(5)]
     echo = [("r9", "u", "echo", "2018-05-01")] * 50
@@ -47,7 +55,21 @@ def test_more_ratings_of_the_same_businesses_do_not_narrow_a_margin(spark, copie
 
     margins = category_rating_margins(reviews, businesses).select("category", "mean_stars", "margin")
 
-    assert rows(margins) == [("Solo", 2.0, None), ("Tea", 3.0, 1.96)]
+    assert rows(margins) == [("Solo", 2.0, None), ("Tea", 3.0, 12.706)]
+
+
+def test_margins_cover_the_true_mean_with_few_and_with_many_businesses(spark):
+    rng = np.random.default_rng(0)
+    listed = [(f"{size}-{n}-{b}", f"{size}-{n}") for size in (2, 5, 50) for n in range(600) for b in range(size)]
+    stars = 3 + rng.normal(0, 0.6, (len(listed), 1)) + rng.normal(0, 1, (len(listed), 4))
+    ratings = [(business, value) for (business, _), own in zip(listed, stars.tolist()) for value in own]
+    reviews = frame(spark, "business_id string, stars double", ratings)
+
+    margins = category_rating_margins(reviews, frame(spark, LISTING_SCHEMA, listed))
+
+    covered = margins.selectExpr("n_businesses", "int(abs(mean_stars - 3) <= margin) AS hit").groupBy("n_businesses")
+    assert dict(rows(covered.avg("hit"))) == pytest.approx({2: 0.96, 5: 0.96, 50: 0.96}, abs=0.035)
+    assert margins.where("margin < 0.1").isEmpty()
 
 
 def test_a_category_set_exactly_at_the_limit_is_frequent(spark):
