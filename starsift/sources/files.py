@@ -1,10 +1,19 @@
 """Small file operations on any storage that Spark can reach, through Hadoop's file system API."""
 
+import re
+from collections.abc import Sequence
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_CAN_CONCATENATE = "fs.capability.paths.concat"
+
+
+def escape_glob(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
 class Files:
     """Lists folders and writes the few small files, such as markers and reports, that are no tables."""
@@ -27,19 +36,30 @@ class Files:
         with self._replacing(path) as stream:
             stream.write(text.encode())
 
-    def concatenate(self, path: str, head: str, pattern: str, tail: str, skip_bytes: int = 0) -> None:
-        """Write or replace one file: ``head``, the files that match a pattern in name order, and ``tail``.
+    def starts_with(self, path: str, prefix: bytes) -> bool:
+        """Whether a file begins with the given bytes."""
+        system, file = self._locate(path)
+        with closing(system.open(file)) as stream:
+            return stream.readNBytes(len(prefix)) == prefix
 
-        The first file that has any content loses its first ``skip_bytes``. Copying takes constant memory.
+    def concatenate(self, path: str, scratch_folder: str, patterns: Sequence[str]) -> None:
+        """Write or replace one file from those in a scratch folder that match each pattern, in the order of their numbers.
+
+        Storage that can join files, such as HDFS, does so without moving a byte and uses the parts up. Elsewhere they
+        are copied through one stream, in constant memory.
         """
+        parts = []
+        for pattern in patterns:
+            filled = (status.getPath() for status in self._glob(f"{scratch_folder}/{pattern}") if status.getLen() > 0)
+            parts += sorted(filled, key=lambda part: [int(number) for number in re.findall(r"\d+", part.getName())])
+        (system, folder), (target_system, target) = self._locate(scratch_folder), self._locate(path)
+        if system.getUri() == target_system.getUri() and system.hasPathCapability(folder, _CAN_CONCATENATE):
+            self._join_in_place(system, parts, folder, target)
+            return
         with self._replacing(path) as stream:
-            stream.write(head.encode())
-            parts = sorted(status.getPath().toString() for status in self._glob(pattern) if status.getLen() > 0)
-            for index, (system, part) in enumerate(map(self._locate, parts)):
+            for part in parts:
                 with closing(system.open(part)) as source:
-                    source.seek(0 if index else skip_bytes)
                     self._gateway.jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, stream, self._conf, False)
-            stream.write(tail.encode())
 
     def move_into(self, path: str, folder: str) -> None:
         """Move a file or folder into another folder, which is made if need be."""
@@ -62,6 +82,18 @@ class Files:
         system, path = self._locate(folder)
         system.delete(path, True)
 
+    def _join_in_place(self, system, parts: list, folder, target) -> None:
+        """The storage joins only files that lie side by side, so they are first moved into one folder."""
+        siblings = self._gateway.new_array(self._hadoop.Path, len(parts))
+        for number, part in enumerate(parts):
+            siblings[number] = self._hadoop.Path(folder, f"joined-{number}")
+            self._rename(part, siblings[number])
+        joined = self._hadoop.Path(folder, "joined")
+        system.create(joined, False).close()
+        system.concat(joined, siblings)
+        system.mkdirs(target.getParent())
+        self._rename(joined, target)
+
     @contextmanager
     def _replacing(self, path: str):
         """A stream into a file that takes its name last, so that no reader sees it half-written."""
@@ -69,15 +101,18 @@ class Files:
         if system.isDirectory(target):
             raise IsADirectoryError(f"{path} is a folder, not a file")
         draft = self._hadoop.Path(target.getParent(), f".{uuid4().hex}.draft")
-        overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 1)
-        overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
         try:
             with closing(system.create(draft, False)) as stream:
                 yield stream
-            self._hadoop.FileContext.getFileContext(target.toUri(), self._conf).rename(draft, target, overwrite)
+            self._rename(draft, target)
         finally:
             system.delete(draft, False)
 
+    def _rename(self, source, target) -> None:
+        overwrite = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
+        self._hadoop.FileContext.getFileContext(target.toUri(), self._conf).rename(source, target, overwrite)
+
     def _glob(self, pattern: str):
         system, path = self._locate(pattern)
         return system.globStatus(path) or ()

@@ -1,39 +1,43 @@
 """Read raw lines, either from text files or from a Parquet table of lines."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.lookup import broadcast_if_small
 from starsift.operators.ranking import with_position
+from starsift.sources.inputs import Input, find_inputs
 from starsift.sources.scratch import materialize
-from starsift.sources.tables import LINE_FIELDS, LINE_SCHEMA, STOPWORD_SCHEMA, is_parquet
-from starsift.sources.versions import resolve
+from starsift.sources.tables import LINE_FIELDS, LINE_SCHEMA, STOPWORD_SCHEMA
 
 # monotonically_increasing_id() counts the rows of a task in its lowest 33 bits.
 _ROW_BITS = 33
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, paths: str) -> DataFrame:
     """``file_name`` and ``line`` for every line of a dump, in the layout in which Spark reads it.
 
-    ``path`` is a file, folder or glob pattern of plain or compressed text, a published export, or a
-    Parquet table of lines.
+    ``paths`` is a comma-separated list of files, folders and glob patterns. Each names plain or compressed text,
+    published exports, or a Parquet table of lines, and each is read whole, also where two overlap.
     """
-    if is_parquet(spark, path):
-        return spark.read.schema(LINE_SCHEMA).parquet(path).drop("line_id")
-    return _read_text(spark, path).drop("split_start")
+    inputs = (one.read(LINE_SCHEMA) if one.is_parquet else _read_text(one) for one in find_inputs(spark, paths))
+    return reduce(DataFrame.union, (lines.select("file_name", "line") for lines in inputs))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, paths: str) -> DataFrame:
     """As :func:`read_lines`, with a unique ``line_id`` that is higher for later lines and has gaps.
 
-    Text files follow each other in name order. Their splits are numbered rather than their lines, so
-    the join below is against one row per task.
+    Inputs follow each other as listed, and their text files in name order. Their splits are numbered rather than
+    their lines, so the join below is against one row per task. A table brings its own ids, so it must come alone.
     """
-    if is_parquet(spark, path):
-        return spark.read.schema(LINE_SCHEMA).parquet(path)
-    lines = _read_text(spark, path)
-    split = ["file_name", "split_start"]
+    inputs = find_inputs(spark, paths)
+    if any(one.is_parquet for one in inputs):
+        if len(inputs) > 1:
+            raise ValueError("a table of lines has its own line ids, so it cannot be numbered with other inputs")
+        return inputs[0].read(LINE_SCHEMA).select(LINE_FIELDS)
+    lines = reduce(DataFrame.union, (_read_text(one).withColumn("input", F.lit(n)) for n, one in enumerate(inputs)))
+    split = ["input", "file_name", "split_start"]
     splits = with_position(lines.select(split).distinct(), split)
     return (
         lines.withColumn("row", F.monotonically_increasing_id() % (1 << _ROW_BITS))
@@ -43,14 +47,13 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a stopword file or table, unchanged, in the column ``word``."""
-    reader = spark.read.schema(STOPWORD_SCHEMA)
-    return reader.parquet(path) if is_parquet(spark, path) else reader.text(path)
+def read_stopwords(spark: SparkSession, paths: str) -> DataFrame:
+    """The lines of stopword files or tables, unchanged, in the column ``word``."""
+    return reduce(DataFrame.union, (one.read(STOPWORD_SCHEMA).select("word") for one in find_inputs(spark, paths)))
 
 
-def _read_text(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(resolve(spark, path)).select(
+def _read_text(text: Input) -> DataFrame:
+    return text.read("value string").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),

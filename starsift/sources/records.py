@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ _JSON_OPTIONS = {"allowSingleQuotes": False, "allowNonNumericNumbers": False, "c
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _PLAIN_DECIMAL = r"\A-?\d+(?:\.\d+)?\z"
 _PRINTED_FLOAT = r"\A-?\d+\.\d+(?:E-?\d+)?\z"
-_END_MARK = "_end_of_line"
+_REPRINTED_NUMBER = rf'{_PRINTED_FLOAT}|\A(?:0|"-?Infinity")\z'
+# Random, so that no line can hold it.
+_END_MARK = f"end_{uuid4().hex}"
 
 
 class MalformedInputError(ValueError):
@@ -101,12 +104,13 @@ def _parse(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def _verbatim(field: str, text: Column) -> Column:
-    """A string field. from_json prints the number 1.50 as "1.5", so such a rare value is quoted and read again."""
+    """A string field. from_json prints 1.50 as "1.5" and -0 as "0", so such a rare value is quoted and read again."""
     quoted = F.regexp_replace("line", rf'("{field}"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
-    return F.when(text.rlike(_PRINTED_FLOAT), F.get_json_object(quoted, f"$.{field}")).otherwise(text)
+    return F.when(text.rlike(_REPRINTED_NUMBER), F.get_json_object(quoted, f"$.{field}")).otherwise(text)
 
 
 def _numeric(field: str, text: Column) -> Column:
     """A numeric field. As text, the number 1e20 looks like the string "1e20", which does not count."""
-    is_number = text.rlike(_PRINTED_FLOAT) & F.col("line").rlike(rf'"{field}"\s*:\s*{_JSON_NUMBER}')
+    marked = F.regexp_replace("line", rf'("{field}"\s*:\s*){_JSON_NUMBER}', "$1true")
+    is_number = text.rlike(_PRINTED_FLOAT) & (F.get_json_object(marked, f"$.{field}") == "true")
     return F.when(text.rlike(_PLAIN_DECIMAL) | is_number, text.cast("double"))

@@ -1,6 +1,6 @@
 """Intermediate results that several steps of a job share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
@@ -27,14 +27,14 @@ def scratch_path(spark: SparkSession, label: str = "table") -> str:
     return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, into a scratch table, and return that table.
+def materialize(frame: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
+    """Compute a frame once, into a scratch table that the columns ``folders`` divide, and return that table.
 
     This cuts the lineage, freezes generated ids, survives the loss of executors and gives Catalyst the
     true size of the result when it picks a join strategy.
     """
     folder = scratch_path(frame.sparkSession)
-    table = write_table(frame, folder)
+    table = write_table(frame, folder, folders)
     _folders[table] = folder
     _made_by_job.get([]).append(table)
     return table

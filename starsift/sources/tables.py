@@ -1,18 +1,19 @@
 """The typed tables and their declared schemas."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.sources.files import Files
+from starsift.functions.dates import in_year, review_year
 from starsift.sources.versions import VersionedOutput
 
 REVIEW_SCHEMA = "review_id string, user_id string, business_id string, stars double, date string, text string"
 DELIVERY_SCHEMA = f"{REVIEW_SCHEMA}, received_at timestamp_ntz"
 BUSINESS_SCHEMA = "business_id string, name string, city string, categories string"
+UPDATE_SCHEMA = f"update_id bigint, {BUSINESS_SCHEMA}, is_removed boolean, received_at timestamp_ntz"
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
 STOPWORD_SCHEMA = "word string"
 
@@ -36,18 +37,12 @@ def small_table(spark: SparkSession, schema: str, *columns: Iterable) -> DataFra
     return spark.createDataFrame(pa.table([list(values) for values in columns], names=column_names(schema)), schema)
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write a frame as Parquet to a path that is not yet in use, and return the stored table."""
-    frame.write.parquet(path)
+def write_table(frame: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
+    """Write a frame as Parquet to a path that is not yet in use, divided by ``folders``, and return the stored table."""
+    frame.write.parquet(path, partitionBy=list(folders) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether a path names a Parquet file or a folder of them, rather than text."""
-    path = path.rstrip("/")
-    return path.endswith(".parquet") or Files(spark).exists(f"{path}/*.parquet")
-
-
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of few splits over all cores, ahead of work that is costly per row.
 
@@ -77,6 +72,10 @@ class Tables:
         """One row per delivery of a review, so edits and repeats are separate rows."""
         return self._read("reviews", DELIVERY_SCHEMA)
 
+    def reviews_of_year(self, year: int | str) -> DataFrame:
+        """The deliveries whose date starts with a year. Of a loaded table, only that year's folder is read."""
+        return self._read("reviews", DELIVERY_SCHEMA, review_year=review_year(F.lit(str(year)))).where(in_year("date", year))
+
     @property
     def spread_reviews(self) -> DataFrame:
         """The reviews on all cores, for jobs that split their text into words."""
@@ -87,6 +86,11 @@ class Tables:
         """One row per listing; a business can be listed more than once."""
         return self._read("businesses", BUSINESS_SCHEMA)
 
+    @property
+    def business_updates(self) -> DataFrame:
+        """One row per delivery of a whole listing, or of its withdrawal."""
+        return self._read("business_updates", UPDATE_SCHEMA)
+
     @property
     def review_lines(self) -> DataFrame:
         """The raw lines of a review dump."""
@@ -102,9 +106,12 @@ class Tables:
         """The lines of the stopword file, as they are."""
         return self._read("stopwords", STOPWORD_SCHEMA)
 
-    def _read(self, name: str, schema: str) -> DataFrame:
+    def _read(self, name: str, schema: str, **folders: Column) -> DataFrame:
         load = VersionedOutput(self.spark, self.path(name))
         if not load.folders:
             return self.spark.read.schema(schema).parquet(self.path(name))
-        lines = self.spark.read.schema(f"{schema}, status string").parquet(load.current)
+        stored_schema = ", ".join([schema, *(f"{column} string" for column in ("status", *folders))])
+        lines = self.spark.read.schema(stored_schema).parquet(load.current)
+        for column, value in folders.items():
+            lines = lines.where(F.col(column).eqNullSafe(value))
         return lines.where(~F.col("status").eqNullSafe(MALFORMED)).select(column_names(schema))

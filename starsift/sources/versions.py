@@ -13,7 +13,7 @@ The highest marker names the current version. A folder without a marker is the r
 and is never read.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from posixpath import basename
 from uuid import uuid4
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.sources.files import Files
 
+VERSION_FOLDER = r"v\d{8}-[0-9a-f]{8}"
 _MARKERS = "_published"
 
 
@@ -34,7 +35,7 @@ class VersionedOutput:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._spark = spark
+        self.spark = spark
         self._files = Files(spark)
         markers = self._files.matching(f"{self.path}/{_MARKERS}/v*")
         self.folders = [f"{self.path}/{basename(marker)}" for marker in markers]
@@ -60,18 +61,4 @@ class VersionedOutput:
 
     def read(self, table: str, schema: str) -> DataFrame:
         """A Parquet table of the current version; empty if nothing is published yet."""
-        return self.read_from(self.folders[-1:], table, schema)
-
-    def read_all(self, table: str, schema: str) -> DataFrame:
-        """A Parquet table to which every version appends its own rows."""
-        return self.read_from(self.folders, table, schema)
-
-    def read_from(self, folders: Sequence[str], table: str, schema: str) -> DataFrame:
-        """The rows that some of the versions hold for a Parquet table."""
-        return self._spark.read.schema(schema).parquet(*(f"{folder}/{table}" for folder in folders))
-
-
-def resolve(spark: SparkSession, path: str) -> str:
-    """The current version if ``path`` is a published output, else ``path`` itself."""
-    output = VersionedOutput(spark, path)
-    return output.current if output.folders else path
+        return self.spark.read.schema(schema).parquet(*(f"{folder}/{table}" for folder in self.folders[-1:]))

@@ -15,12 +15,14 @@ _TYPES = {
     "string": pa.string(),
     "double": pa.float64(),
     "bigint": pa.int64(),
+    "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
 _SCHEMAS = {
     "reviews": tables.DELIVERY_SCHEMA,
     "businesses": tables.BUSINESS_SCHEMA,
+    "business_updates": tables.UPDATE_SCHEMA,
     "review_lines": tables.LINE_SCHEMA,
     "business_lines": tables.LINE_SCHEMA,
     "stopwords": tables.STOPWORD_SCHEMA,
@@ -51,7 +53,7 @@ def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
 
 
 def write_tables(folder: Path, **rows: list[tuple]) -> str:
-    """Write all five tables; those not given are empty."""
+    """Write all tables; those not given are empty."""
     for name, schema in _SCHEMAS.items():
         pq.write_table(arrow_table(rows.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
@@ -102,6 +104,11 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
         stars = mostly(rng.choice([1, 2.0, 3, 4.5, "4", "5.0"]), ODD_JSON_STARS)
         return dict(zip(tables.REVIEW_FIELDS, review()), stars=stars)
 
+    def update(update_id: int) -> tuple:
+        """Its time is often that of a review or of another update."""
+        received_at = rng.choice(reviews[:40])[-1]
+        return update_id, some_id("b", 20), *business()[1:], mostly(False, [True, None]), received_at
+
     reviews = [review() for _ in range(900)]
     reviews += rng.choices(reviews, k=40)
     # An island that no review connects with the rest.
@@ -117,4 +124,5 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
         review_lines=lines([dumped_review() for _ in range(300)] + unchanged),
         business_lines=lines([dict(zip(tables.BUSINESS_FIELDS, business())) for _ in range(40)]),
         stopwords=[(word,) for word in STOPWORDS],
+        business_updates=[update(update_id) for update_id in rng.sample(range(1_000), 150)],
     )

@@ -49,6 +49,7 @@ def test_damaged_lines_are_told_apart_as_python_does(spark, damage):
         ("parsed", ["{}", " \t{} \r", '{"text": null}', '{"_end_of_line": "x"}']),
         ("blank", ["", " \t", "\u00a0\u3000\x1f"]),
         ("malformed", ["null", "7", '"x"', "[]", "[{}]", "{} x", "{}{}", "{},{}", "{},", "{}]", "{},null]", "{},{}]"]),
+        ("malformed", ['{"user_id": "a"},{"_end_of_line": 1}]} junk']),
         ("malformed", ["{'text': 'x'}", '{text: "x"}', '{"stars": NaN}', '{"stars": 04}', '{"text": "x",}', "\u200b"]),
     ],
 )
@@ -59,12 +60,13 @@ def test_line_status(spark, status, lines):
 def test_stars_are_numbers_or_plain_decimals(spark):
     good = {"4": 4.0, "4.5": 4.5, '"4"': 4.0, '"-1.0"': -1.0, '"007"': 7.0, "4e0": 4.0, "1e20": 1e20, "1E-5": 1e-5}
     bad = ['"five"', '"4,5"', '""', '" 4"', '"4\\n"', '"+4"', '"4."', '".5"', '"1.0E20"', '"NaN"', '"٤"', "true", "[4]"]
+    bad.append('"1.0E2", "reply": {"stars": 1}')
     found = parsed(spark, [f'{{"stars": {value}}}' for value in (*good, *bad)], "status", "stars")
     assert found == [("parsed", stars) for stars in (*good.values(), *(None for _ in bad))]
 
 
 def test_numbers_and_booleans_give_their_json_text(spark):
-    values = ["17", "-3", "1.50", "1e3", "2.5E-7", "12345678901234567890123", "true"]
+    values = ["17", "-3", "0", "-0", "1e999", "-1e999", "1.50", "1e3", "2.5E-7", "12345678901234567890123", "true"]
     lines = lines_frame(spark, [f'{{"name": "2.50", "business_id" : {value}}}' for value in values])
     found = rows(parse_businesses(lines).select("line_id", "business_id", "name"))
     assert [row[1:] for row in found] == [(value, "2.50") for value in values]

@@ -1,17 +1,21 @@
 """Reading files, publishing outputs and keeping scratch tables."""
 
 import gzip
+import re
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.jobs.export import export_year
+from starsift.jobs.load import load_reviews
 from starsift.sources import scratch
 from starsift.sources.files import Files
 from starsift.sources.lines import read_lines, read_numbered_lines, read_stopwords
 from starsift.sources.tables import Tables, use_all_cores
 from starsift.sources.versions import ConcurrentWriteError, VersionedOutput
-from tests.helpers import rows
+from starsift.streaming.change_log import AppendLog
+from tests.helpers import lines_frame, physical_plan, rows, scratch_tables
 from tests.odd_tables import STOPWORDS
 
 
@@ -60,7 +64,7 @@ def test_only_published_versions_are_read(spark, tmp_path):
 
     output = VersionedOutput(spark, str(tmp_path))
     assert rows(output.read("table", "id bigint")) == [(3,)]
-    assert rows(output.read_all("table", "id bigint")) == [(1,), (3,)]
+    assert rows(AppendLog("table", "id bigint").read(output)) == [(1,), (3,)]
 
 
 def test_a_new_version_is_current_even_after_old_ones_were_cleared_away(spark, tmp_path):
@@ -94,9 +98,72 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(urlparse(file).path.startswith(urlparse(shared).path) for file in table.inputFiles())
 
 
-def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+def test_without_a_checkpoint_folder_the_warehouse_serves_if_it_is_shared(spark, monkeypatch, tmp_path):
+    known = {"spark.sql.warehouse.dir": tmp_path.as_uri()}
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, key, default=None: known.get(key))
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert scratch.scratch_path(spark).startswith(tmp_path.as_uri())
+
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_path(spark)
+
+
+def test_a_job_keeps_its_result_and_its_inputs_but_no_other_scratch_table(spark):
+    @scratch.keeps_only_result
+    def doubled(numbers):
+        return scratch.materialize(numbers).selectExpr("2 * id AS id")
+
+    with scratch_tables() as written:
+        result = scratch.keeps_only_result(lambda numbers: doubled(doubled(numbers)))(scratch.materialize(spark.range(3)))
+
+    assert rows(result) == [(0,), (4,), (8,)]
+    assert [table.path.exists() for table in written] == [True, False, False, False, True]
+
+
+def test_only_scratch_tables_can_be_released(spark, odd_dir):
+    stopwords = Tables(spark, odd_dir).stopwords
+    scratch.release(stopwords)
+    assert stopwords.count() == len(STOPWORDS)
+
+
+def test_a_cached_frame_is_reused_and_released_even_after_an_error(spark):
+    numbers = spark.range(3).selectExpr("id + 41 AS id")
+    with pytest.raises(InterruptedError), scratch.cached(numbers):
+        assert "InMemoryTableScan" in physical_plan(numbers.where("id > 0"))
+        raise InterruptedError
+    assert "InMemoryTableScan" not in physical_plan(numbers.where("id > 0"))
+
+
+def test_the_current_version_of_every_matched_export_is_read(spark, odd_dir, tmp_path):
+    reviews = Tables(spark, odd_dir).reviews
+    for year, name in ((2019, "a"), (2017, "a"), (2018, "b")):
+        export_year(reviews, year, f"{tmp_path}/{name}")
+    (tmp_path / "loose file.json").write_text("{}\n")
+    n_exported = reviews.where("left(date, 4) IN ('2017', '2018')").count()
+
+    for paths, n_loose in ((f"{tmp_path}/*", 1), (tmp_path, 1), (f"{tmp_path}/{{a,b}}", 0), (f"{tmp_path}/a,{tmp_path}/b", 0)):
+        assert read_lines(spark, str(paths)).count() == n_exported + n_loose
+    with pytest.raises(FileNotFoundError, match="missing"):
+        read_lines(spark, f"{tmp_path}/a,{tmp_path}/missing-*")
+
+
+@pytest.mark.parametrize("folders", ["day", "file_name"])
+def test_a_table_of_lines_is_known_by_its_files(spark, tmp_path, folders):
+    lines = lines_frame(spark, ["a", "b", "c"])
+    lines.withColumn("day", F.col("line_id") % 2).write.partitionBy(folders).parquet(f"{tmp_path}/lines")
+
+    assert rows(read_numbered_lines(spark, f"{tmp_path}/lines")) == rows(lines)
+    assert rows(read_lines(spark, f"{tmp_path}/lines/*/part-*").select("line")) == [("a",), ("b",), ("c",)]
+    (tmp_path / "more.json").write_text("d")
+    assert read_lines(spark, f"{tmp_path}/lines,{tmp_path}/more.json").count() == 4
+    with pytest.raises(ValueError, match="both Parquet and text"):
+        read_lines(spark, str(tmp_path))
+
+
+def test_one_year_of_a_loaded_table_reads_only_its_folder(spark, dump, tmp_path):
+    load_reviews(read_numbered_lines(spark, dump.reviews), f"{tmp_path}/reviews.parquet")
+    reviews = Tables(spark, str(tmp_path)).reviews_of_year(2018)
+
+    assert reviews.count() == 5
+    assert re.search(r"PartitionFilters: \[[^]]*review_year#\d+ <=> 2018", physical_plan(reviews))
