@@ -7,9 +7,10 @@ from starsift.plans import sql_terms as sql
 from starsift.sources.scratch import scratch_path
 from starsift.sources.tables import Tables
 from starsift.streaming.alerts import ThresholdAlerts
+from starsift.streaming.current import CurrentBusinessRatings, CurrentCategoryRatings
 from starsift.streaming.job import StreamJob
 from starsift.streaming.load import ReviewLoader
-from starsift.streaming.ratings import CategoryRatings, CurrentBusinessRatings, DailyReviews
+from starsift.streaming.ratings import CategoryRatings, DailyReviews
 from starsift.streaming.replay import replay
 from starsift.streaming.sessions import ReviewerSessions
 from starsift.streaming.summary import ReviewSummary
@@ -17,7 +18,8 @@ from starsift.streaming.summary import ReviewSummary
 
 def stream_load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load review lines as they land, exactly once, with broken lines quarantined."""
-    return replay(Tables(spark, data_dir).review_lines, "line_id", ReviewLoader(spark, scratch_path(spark, "reviews")))
+    job = ReviewLoader(spark, scratch_path(spark, "reviews"))
+    return replay([Tables(spark, data_dir).review_lines], "line_id", job)
 
 
 STREAM_LOAD_REVIEWS_SQL = f"""
@@ -81,6 +83,21 @@ SELECT business_id, count(*) AS n_reviews, count(*) FILTER (isfinite(stars)) AS
 FROM {sql.CURRENT_REVIEWS} WHERE business_id IS NOT NULL GROUP BY ALL"""
 
 
+def stream_current_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep category ratings current while both edits of reviews and changes to the listings arrive."""
+    tables, job = Tables(spark, data_dir), CurrentCategoryRatings(spark, scratch_path(spark, "categories"))
+    return replay([tables.reviews, tables.business_updates], clock_micros("received_at"), job)
+
+
+_CURRENT_LISTINGS = """(
+    FROM business_updates
+    QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY received_at DESC, update_id DESC) = 1
+        AND is_removed IS NOT TRUE)"""
+STREAM_CURRENT_CATEGORY_RATINGS_SQL = f"""
+SELECT category, count(*) AS n_ratings, avg(stars) AS mean_stars, {sql.position("mean_stars", "category")}
+FROM {sql.rating_pairs(sql.CURRENT_REVIEWS, sql.items(_CURRENT_LISTINGS))} GROUP BY category"""
+
+
 def stream_reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's arriving reviews into sittings, to spot accounts that post many in a row."""
     return _in_arrival_order(Tables(spark, data_dir), ReviewerSessions(spark, scratch_path(spark, "sessions")))
@@ -97,4 +114,4 @@ GROUP BY user_id, sitting"""
 
 
 def _in_arrival_order(tables: Tables, job: StreamJob) -> DataFrame:
-    return replay(tables.reviews, clock_micros("received_at"), job)
+    return replay([tables.reviews], clock_micros("received_at"), job)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starsift.analytics.businesses import business_review_counts
 from starsift.operators.ranking import top_k
-from starsift.streaming.job import ChangeLog, StreamJob
+from starsift.streaming.change_log import AppendLog, ChangeLog
+from starsift.streaming.job import StreamJob
 
 
 def _sum_counts(rows: DataFrame) -> DataFrame:
@@ -23,6 +24,7 @@ class ThresholdAlerts(StreamJob):
 
     columns = ("business_id", "received_at")
     _COUNTS = ChangeLog("counts", "business_id string, n_reviews bigint", "business_id", _sum_counts)
+    _ALERTS = AppendLog("alerts", "business_id string, threshold int, crossed_at timestamp_ntz")
 
     def __init__(self, spark: SparkSession, output_path: str, thresholds: Sequence[int] = (10, 100, 1000)):
         super().__init__(spark, output_path)
@@ -39,8 +41,8 @@ class ThresholdAlerts(StreamJob):
             .where(n_earlier.isin(self.thresholds))
             .select("business_id", n_earlier.cast("int").alias("threshold"), F.col("received_at").alias("crossed_at"))
         )
-        alerts.write.parquet(f"{folder}/alerts")
+        self._ALERTS.append(alerts, self.output, folder)
 
     def result(self) -> DataFrame:
         """All alerts so far."""
-        return self.output.read_all("alerts", "business_id string, threshold int, crossed_at timestamp_ntz")
+        return self._ALERTS.read(self.output)

@@ -1,5 +1,7 @@
 """Read the files that land in a folder, or below it, as a stream. ``options`` go to Spark's file source."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,3 +20,8 @@ def stream_text_lines(spark: SparkSession, path: str, **options: str) -> DataFra
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("line"),
     )
+
+
+def together(*streams: DataFrame) -> DataFrame:
+    """Several streams as one, for a job that reads them all. A column that a stream lacks is null in its rows."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)

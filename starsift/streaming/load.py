@@ -7,6 +7,7 @@ from starsift.jobs.load import without_surplus
 from starsift.sources.records import is_malformed, is_parsed, parse_reviews
 from starsift.sources.scratch import cached
 from starsift.sources.tables import LINE_FIELDS, LINE_SCHEMA, REVIEW_FIELDS, REVIEW_SCHEMA
+from starsift.streaming.change_log import AppendLog
 from starsift.streaming.job import StreamJob
 
 
@@ -14,22 +15,25 @@ class ReviewLoader(StreamJob):
     """Appends the reviews in raw lines to one table, and malformed lines, unchanged, to another."""
 
     columns = LINE_FIELDS
+    _REVIEWS = AppendLog("reviews", f"line_id bigint, file_name string, {REVIEW_SCHEMA}")
+    _QUARANTINE = AppendLog("quarantine", LINE_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return without_surplus(parse_reviews(stream))
 
     def apply(self, batch: DataFrame, folder: str) -> None:
         with cached(batch):
-            batch.where(is_parsed()).select("line_id", "file_name", *REVIEW_FIELDS).write.parquet(f"{folder}/reviews")
-            batch.where(is_malformed()).select(LINE_FIELDS).write.parquet(f"{folder}/quarantine")
+            reviews = batch.where(is_parsed()).select("line_id", "file_name", *REVIEW_FIELDS)
+            self._REVIEWS.append(reviews, self.output, folder)
+            self._QUARANTINE.append(batch.where(is_malformed()).select(LINE_FIELDS), self.output, folder)
 
     def reviews(self) -> DataFrame:
         """All loaded reviews, each with its ``line_id`` and ``file_name``."""
-        return self.output.read_all("reviews", f"line_id bigint, file_name string, {REVIEW_SCHEMA}")
+        return self._REVIEWS.read(self.output)
 
     def quarantine(self) -> DataFrame:
         """All malformed lines."""
-        return self.output.read_all("quarantine", LINE_SCHEMA)
+        return self._QUARANTINE.read(self.output)
 
     def result(self) -> DataFrame:
         """Every line that is not blank, with the ``status`` loaded or quarantined."""

@@ -1,4 +1,4 @@
-"""Keep ratings current: per category, per day and per business."""
+"""Keep ratings current: per category and per day."""
 
 from datetime import timedelta
 
@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import written_at
-from starsift.functions.ratings import finite_or_null, is_finite
+from starsift.functions.ratings import finite_or_null
 from starsift.operators.categories import category_items, pair_with_categories, star_totals
-from starsift.operators.deliveries import delivery, latest_deliveries
 from starsift.operators.lookup import rows_with_keys
 from starsift.operators.ranking import highest, with_position
 from starsift.sources.tables import DELIVERY_FIELDS, DELIVERY_SCHEMA, write_table
-from starsift.streaming.job import ChangeLog, StreamJob
+from starsift.streaming.change_log import AppendLog
+from starsift.streaming.job import StreamJob
+
+CATEGORY_TOTALS = "category string, n_ratings bigint, star_sum double"
 
 
 class CategoryRatings(StreamJob):
@@ -23,7 +25,6 @@ class CategoryRatings(StreamJob):
     """
 
     columns = ("business_id", "stars")
-    _SCHEMA = "category string, n_ratings bigint, star_sum double"
 
     def __init__(self, spark: SparkSession, output_path: str, businesses: DataFrame):
         super().__init__(spark, output_path)
@@ -32,13 +33,11 @@ class CategoryRatings(StreamJob):
     def apply(self, batch: DataFrame, folder: str) -> None:
         arrived = write_table(star_totals(batch), f"{folder}/arrived")
         added = pair_with_categories(arrived, category_items(rows_with_keys(self.businesses, arrived, "business_id")))
-        _add_up(self.output.read("totals", self._SCHEMA), added, "category").write.parquet(f"{folder}/totals")
+        add_up(self.output.read("totals", CATEGORY_TOTALS), added, "category").write.parquet(f"{folder}/totals")
 
     def result(self) -> DataFrame:
         """``n_ratings``, ``mean_stars`` and ``position`` of every rated category."""
-        means = self.output.read("totals", self._SCHEMA).select("category", "n_ratings", _mean_stars())
-        ranked = with_position(means, highest("mean_stars", "category"))
-        return ranked.withColumn("position", F.col("position").cast("int"))
+        return ranked_categories(self.output.read("totals", CATEGORY_TOTALS))
 
 
 class DailyReviews(StreamJob):
@@ -50,6 +49,7 @@ class DailyReviews(StreamJob):
 
     columns = DELIVERY_FIELDS
     _SCHEMA = "review_day date, n_on_time bigint, n_late bigint, n_ratings bigint, star_sum double"
+    _SET_ASIDE = AppendLog("set_aside", f"{DELIVERY_SCHEMA}, reason string")
 
     def __init__(self, spark: SparkSession, output_path: str, late_after: timedelta = timedelta(days=7)):
         super().__init__(spark, output_path)
@@ -73,62 +73,30 @@ class DailyReviews(StreamJob):
                 F.sum(stars).alias("star_sum"),
             )
         )
-        _add_up(self.output.read("days", self._SCHEMA), added, "review_day").write.parquet(f"{folder}/days")
-        batch.where(~on_time).drop("written_at").write.parquet(f"{folder}/set_aside")
+        add_up(self.output.read("days", self._SCHEMA), added, "review_day").write.parquet(f"{folder}/days")
+        self._SET_ASIDE.append(batch.where(~on_time).drop("written_at"), self.output, folder)
 
     def set_aside(self) -> DataFrame:
         """All rows that no mean includes, with the ``reason`` late or undated."""
-        return self.output.read_all("set_aside", f"{DELIVERY_SCHEMA}, reason string")
+        return self._SET_ASIDE.read(self.output)
 
     def result(self) -> DataFrame:
         """Per day: ``n_on_time``, ``n_late`` and the ``mean_stars`` of the on-time rows."""
-        return self.output.read("days", self._SCHEMA).select("review_day", "n_on_time", "n_late", _mean_stars())
-
-
-def _current_versions(deliveries: DataFrame) -> DataFrame:
-    return latest_deliveries(deliveries).select(DELIVERY_FIELDS)
-
+        return self.output.read("days", self._SCHEMA).select("review_day", "n_on_time", "n_late", mean_stars())
 
-class CurrentBusinessRatings(StreamJob):
-    """Rates businesses by the current version of each review, in whatever order the versions arrive.
 
-    A newer version takes back what the older one added, also from another business. A batch scans the
-    stored versions to find the ones it replaces, but neither shuffles nor rewrites the others.
-    """
-
-    columns = DELIVERY_FIELDS
-    _SCHEMA = "business_id string, n_reviews bigint, n_ratings bigint, star_sum double"
-    _REVIEWS = ChangeLog("reviews", DELIVERY_SCHEMA, "review_id", _current_versions)
-
-    def apply(self, batch: DataFrame, folder: str) -> None:
-        arrived = self._REVIEWS.append(_current_versions(batch), self.output, folder)
-        stored = self._REVIEWS.look_up(arrived, self.output)
-        sign, stars = F.col("sign"), F.col("version.stars")
-        changes = (
-            arrived.select("review_id", delivery().alias("new"))
-            .join(stored.select("review_id", delivery().alias("old")), "review_id", "left")
-            .where(F.isnull("old") | (F.col("new") > F.col("old")))
-            .select(F.stack(F.lit(2), F.lit(1), "new", F.lit(-1), "old").alias("sign", "version"))
-            .select(
-                "version.business_id",
-                sign.alias("n_reviews"),
-                F.when(is_finite(stars), sign).otherwise(0).alias("n_ratings"),
-                (sign * finite_or_null(stars)).alias("star_sum"),
-            )
-            .where(F.isnotnull("business_id"))
-        )
-        totals = _add_up(self.output.read("totals", self._SCHEMA), changes, "business_id")
-        totals.where(F.col("n_reviews") > 0).write.parquet(f"{folder}/totals")
-
-    def result(self) -> DataFrame:
-        """``n_reviews``, ``n_ratings`` and ``mean_stars`` of every business with a current review."""
-        return self.output.read("totals", self._SCHEMA).select("business_id", "n_reviews", "n_ratings", _mean_stars())
+def ranked_categories(totals: DataFrame) -> DataFrame:
+    """``n_ratings``, ``mean_stars`` and ``position`` from the totals of each category."""
+    ranked = with_position(totals.select("category", "n_ratings", mean_stars()), highest("mean_stars", "category"))
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
-def _add_up(stored: DataFrame, added: DataFrame, key: str) -> DataFrame:
+def add_up(stored: DataFrame, added: DataFrame, key: str) -> DataFrame:
+    """Add rows to stored totals, summing every column but the key."""
     sums = (F.sum(column).alias(column) for column in stored.columns if column != key)
     return stored.union(added.select(stored.columns)).groupBy(key).agg(*sums)
 
 
-def _mean_stars() -> Column:
+def mean_stars() -> Column:
+    """The mean of a row of totals; null without ratings."""
     return F.try_divide("star_sum", "n_ratings").alias("mean_stars")

@@ -1,4 +1,7 @@
-"""Replay a stored table through a streaming job."""
+"""Replay stored tables through a streaming job."""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,26 +10,34 @@ from starsift.functions import ColumnOrName, as_column
 from starsift.sources.files import Files
 from starsift.sources.scratch import scratch_path
 from starsift.streaming.job import StreamJob
-from starsift.streaming.landing import stream_table
+from starsift.streaming.landing import stream_table, together
 
 
-def replay(table: DataFrame, order: ColumnOrName, job: StreamJob, n_batches: int = 3) -> DataFrame:
-    """Feed all rows of a table to a job, in about equal batches by a non-null numeric ``order``.
+def replay(tables: Sequence[DataFrame], order: ColumnOrName, job: StreamJob, n_batches: int = 3) -> DataFrame:
+    """Feed each table to a job as a stream of its own, in about equal batches by a non-null numeric ``order``.
 
-    This rebuilds a job's output from history and returns its result. The table is cut up in one pass without
+    This rebuilds a job's output from history and returns its result. The tables are cut up in one pass without
     a shuffle. Each piece is then delivered to a landing folder while the job is stopped, so it arrives whole
     on any storage, however many files it has.
     """
-    spark = table.sparkSession
+    spark = tables[0].sparkSession
+    files, workspace = Files(spark), scratch_path(spark, "replay")
     shares = F.lit([batch / n_batches for batch in range(1, n_batches)]).cast("array<double>")
-    cuts = table.agg(F.percentile_approx(order, shares)).first()[0] or []
+    places = reduce(DataFrame.union, (table.select(as_column(order).alias("place")) for table in tables))
+    cuts = places.agg(F.percentile_approx("place", shares)).first()[0] or []
     piece = sum(((as_column(order) > cut).cast("int") for cut in cuts), F.lit(0))
 
-    staging, landing = scratch_path(spark, "staging"), scratch_path(spark, "landing")
-    pieces = table.select(*job.columns, F.lpad(piece.cast("string"), 6, "0").alias("piece"))
-    pieces.write.partitionBy("piece").parquet(staging)
-    files = Files(spark)
-    for folder in files.matching(f"{staging}/piece=*"):
-        files.move_into(folder, landing)
-        job.start(stream_table(spark, landing, pieces.drop("piece").schema)).awaitTermination()
+    landings, streams = [], []
+    for number, table in enumerate(tables):
+        pieces = table.select(*(name for name in job.columns if name in table.columns), piece.alias("piece"))
+        pieces.write.partitionBy("piece").parquet(f"{workspace}/{number}")
+        landings.append(files.make_temporary_folder(workspace))
+        streams.append(stream_table(spark, landings[-1], pieces.drop("piece").schema))
+    for batch in range(n_batches):
+        due = {f"{workspace}/{number}/piece={batch}": landing for number, landing in enumerate(landings)}
+        if folders := list(filter(files.exists, due)):
+            for folder in folders:
+                files.move_into(folder, due[folder])
+            job.start(together(*streams)).awaitTermination()
+    files.remove(workspace)
     return job.result()

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.dates import clock_micros
 from starsift.operators.salting import Salt
+from starsift.sources.tables import write_table
+from starsift.streaming.change_log import AppendLog
 from starsift.streaming.job import StreamJob
 
 _SESSION, _COUNTS = ["user_id", "first_at", "last_at"], ["n_reviews", "n_businesses"]
@@ -25,6 +27,7 @@ class ReviewerSessions(StreamJob):
     """
 
     columns = ("user_id", "business_id", "received_at")
+    _CLOSED = AppendLog("closed", _SCHEMA)
 
     def __init__(self, spark: SparkSession, output_path: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, output_path)
@@ -50,11 +53,12 @@ class ReviewerSessions(StreamJob):
             .groupBy(*_SESSION, is_open.alias("is_open"), F.when(is_open, F.col("business_id")).alias("business_id"))
             .agg(F.sum("n_reviews").alias("n_reviews"), F.count("business_id").alias("n_businesses"))
         )
-        sessions.write.parquet(f"{folder}/sessions")
+        closed = write_table(sessions, f"{folder}/sessions").where(~F.col("is_open"))
+        self._CLOSED.append(closed, self.output, folder)
 
     def closed_sessions(self) -> DataFrame:
         """The sessions that no later review can extend."""
-        return self.output.read_all("sessions", _SCHEMA).where(~F.col("is_open")).select(*_SESSION, *_COUNTS)
+        return self._CLOSED.read(self.output).select(*_SESSION, *_COUNTS)
 
     def result(self) -> DataFrame:
         """All sessions, also those still open, with their reviews and distinct businesses."""
@@ -67,7 +71,7 @@ class ReviewerSessions(StreamJob):
     def _merge(self, pieces: DataFrame) -> DataFrame:
         """Give every piece the bounds of the session that it belongs to."""
         salt = Salt.measure(pieces, "user_id")
-        if salt.shards:
+        if salt.has_hot_keys:
             pieces = self._shard_hot_users(pieces, salt)
         timeline = Window.partitionBy(salt.join_keys).orderBy("first_at")
         reached = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
@@ -86,13 +90,12 @@ class ReviewerSessions(StreamJob):
         Time is cut into slots of one gap, and a user's pieces that end in the same slot always share a session.
         So it is enough that every shard gets an outline of the user's activity: one empty piece per slot.
         """
-        is_hot = F.col("user_id").isin(list(salt.shards))
+        hot, ordinary = salt.split(pieces)
         end = clock_micros("last_at")
         slot = (end - F.pmod(end, self.gap // timedelta(microseconds=1))).alias("slot")
         span = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
-        hot = pieces.where(is_hot)
         slotted = hot.groupBy("user_id", slot, "business_id").agg(*span, F.sum("n_reviews").alias("n_reviews"))
         outline = hot.groupBy("user_id", slot).agg(*span, F.lit(0).alias("n_reviews"))
-        counted = pieces.where(~is_hot).unionByName(slotted.drop("slot"))
+        counted = ordinary.unionByName(slotted.drop("slot"))
         spread = salt.spread(counted, by=F.struct("business_id", "last_at"))
         return spread.unionByName(salt.replicate(outline.drop("slot")), allowMissingColumns=True)

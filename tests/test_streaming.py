@@ -11,16 +11,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starsift.plans import streams
-from starsift.sources.tables import DELIVERY_SCHEMA, LINE_SCHEMA, Tables
-from starsift.streaming import job as framework
+from starsift.sources.tables import DELIVERY_SCHEMA, LINE_SCHEMA, UPDATE_SCHEMA, Tables
+from starsift.sources.versions import VersionedOutput
+from starsift.streaming import change_log
 from starsift.streaming.alerts import ThresholdAlerts
+from starsift.streaming.current import CurrentBusinessRatings, CurrentCategoryRatings
 from starsift.streaming.job import StreamJob
-from starsift.streaming.landing import stream_table
+from starsift.streaming.landing import stream_table, together
 from starsift.streaming.load import ReviewLoader
-from starsift.streaming.ratings import CategoryRatings, CurrentBusinessRatings, DailyReviews
+from starsift.streaming.ratings import CategoryRatings, DailyReviews
 from starsift.streaming.sessions import ReviewerSessions
 from starsift.streaming.summary import ReviewSummary
-from tests.helpers import assert_matches_sql, rows
+from tests.helpers import assert_matches_sql, rows, work_done
 from tests.odd_tables import arrow_table
 
 
@@ -104,7 +106,7 @@ def test_an_output_that_its_checkpoint_does_not_match_is_refused(spark, tmp_path
 
 
 def test_an_alert_comes_once_in_the_batch_that_passes_the_threshold(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(framework, "BATCHES_PER_FOLD", 2)
+    monkeypatch.setattr(change_log, "BATCHES_PER_FOLD", 2)
     feed = Feed(spark, tmp_path, ThresholdAlerts, [2, 4])
 
     def alerts_after(*minutes: int) -> list[tuple]:
@@ -117,7 +119,7 @@ def test_an_alert_comes_once_in_the_batch_that_passes_the_threshold(spark, tmp_p
 
 
 def test_an_edit_takes_back_the_older_version_in_any_arrival_order(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(framework, "BATCHES_PER_FOLD", 2)
+    monkeypatch.setattr(change_log, "BATCHES_PER_FOLD", 2)
     feed = Feed(spark, tmp_path, CurrentBusinessRatings)
 
     assert rows(feed.deliver(review(1, business="a", stars=1.0)).result()) == [("a", 1, 1, 1.0)]
@@ -126,6 +128,59 @@ def test_an_edit_takes_back_the_older_version_in_any_arrival_order(spark, tmp_pa
     assert rows(feed.deliver(review(4, business="b", stars=None)).result()) == [("b", 1, 0, None)]
 
 
+def test_a_small_batch_neither_reads_the_history_nor_rewrites_all_totals(spark, tmp_path):
+    feed = Feed(spark, tmp_path, CurrentBusinessRatings)
+    first = Path(feed.deliver(*(review(1, f"r{n}", business=f"b{n}") for n in range(500))).output.current)
+    history = {file: file.read_bytes() for file in first.rglob("*.parquet")}
+    for file in history:
+        # Corrupted on purpose, so that reading it would fail.
+        file.write_bytes(b"unreadable")
+
+    job = feed.deliver(review(2, "r0", business="b1", stars=2.0), review(2, "new", business="b1"), review(1, "r2", business="b2"))
+
+    assert spark.read.parquet(f"{job.output.current}/businesses").count() == 2
+    for file, content in history.items():
+        file.write_bytes(content)
+    found = rows(job.result())
+    assert len(found) == 499 and found[0] == ("b1", 3, 3, 10 / 3)
+
+
+def test_a_change_log_is_compacted_and_a_lookup_skips_most_of_it(spark, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr(change_log, "BATCHES_PER_FOLD", 2)
+    output = VersionedOutput(spark, str(tmp_path))
+    log = change_log.ChangeLog("sums", "key string, n bigint", "key", lambda part: part.groupBy("key").sum().toDF("key", "n"))
+    for _ in range(4):
+        with output.publish() as folder:
+            log.append(spark.range(4_000).selectExpr("string(id) AS key", "id AS n"), output, folder)
+
+    with work_done(spark) as work:
+        assert rows(log.look_up(spark.sql("SELECT '7' AS key"), output)) == [("7", 28)]
+    assert work.rows_read < 1_000
+    assert all(f"{output.current}/sums_compacted/" in file for file in log.read(output).inputFiles())
+
+
+def test_categories_follow_edits_and_listings_across_crashes(spark, tmp_path):
+    feed, listings = Feed(spark, tmp_path, CurrentCategoryRatings), tmp_path / "listings"
+    listings.mkdir()
+    feed.stream = together(feed.stream, stream_table(spark, str(listings), UPDATE_SCHEMA))
+
+    def relist(minutes: int, categories: str, is_removed: bool = False) -> None:
+        update = minutes, "b", "Name", "Avon", categories, is_removed, at(minutes)
+        pq.write_table(arrow_table([update], UPDATE_SCHEMA), listings / f"{minutes}.parquet")
+
+    assert rows(feed.deliver(review(1, "r1", stars=1.0), review(1, "r2", stars=4.0)).result()) == []
+    relist(5, "Tea, Bars")
+    for step in ("apply", "_apply_once"):
+        with pytest.raises(StreamingQueryException, match="planned crash"):
+            feed.run(crash_after=step)
+    assert rows(feed.new_job().result()) == [("Bars", 2, 2.5, 1), ("Tea", 2, 2.5, 2)]
+    relist(2, "Late")
+    relist(6, "Tea, Tea")
+    assert rows(feed.deliver(review(7, "r1", stars=5.0)).result()) == [("Tea", 4, 4.5, 1)]
+    relist(8, "Tea", is_removed=True)
+    assert rows(feed.run().result()) == []
+
+
 def test_a_session_stays_open_across_restarts_and_is_written_once(spark, tmp_path):
     feed = Feed(spark, tmp_path, ReviewerSessions)
 
