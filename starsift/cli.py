@@ -14,22 +14,27 @@ from dataclasses import asdict
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from starsift.jobs import backfill, balanced_layout, export, load, merge, refresh
+from starsift.jobs import backfill, balanced_layout, export, listings, load, merge, refresh
 from starsift.jobs import category_report as categories
 from starsift.jobs import review_summary as summary
+from starsift.jobs.all_reports import publish_all_reports
 from starsift.jobs.partition_report import write_partition_report
 from starsift.plans.catalog import catalog
 from starsift.session import build_session
 from starsift.sources.lines import read_lines, read_numbered_lines
-from starsift.sources.tables import DELIVERY_SCHEMA, Tables
+from starsift.sources.tables import DELIVERY_SCHEMA, UPDATE_SCHEMA, Tables
 from starsift.sources.versions import VersionedOutput
 from starsift.streaming.alerts import ThresholdAlerts
-from starsift.streaming.landing import stream_table, stream_text_lines
+from starsift.streaming.current import CurrentBusinessRatings, CurrentCategoryRatings
+from starsift.streaming.landing import stream_table, stream_text_lines, together
 from starsift.streaming.load import ReviewLoader
-from starsift.streaming.ratings import CategoryRatings, CurrentBusinessRatings, DailyReviews
+from starsift.streaming.ratings import CategoryRatings, DailyReviews
 from starsift.streaming.sessions import ReviewerSessions
 from starsift.streaming.summary import ReviewSummary
 
+# A stream works a backlog off in batches of this size.
+BATCH_BYTES = 64 << 30
+
 
 def review_summary(
     spark: SparkSession,
@@ -85,6 +90,14 @@ def partition_report(
     return {"reviews": asdict(profile.lines)}
 
 
+def all_reports(
+    spark: SparkSession, reviews: str, businesses: str, stopwords: str, output: str, year: str, *, strict: bool = False
+) -> dict:
+    """Write all three reports into a folder, parsing the reviews only once."""
+    written = publish_all_reports(spark, reviews, businesses, stopwords, output, year=year, strict=strict)
+    return {name: asdict(lines) for name, lines in written.categories.lines.items()}
+
+
 def load_reviews(spark: SparkSession, dump: str, output: str, *, strict: bool = False) -> dict:
     """Load a review dump into a typed table divided by year, with malformed lines in quarantine."""
     return _load_sizes(load.load_reviews(read_numbered_lines(spark, dump), output, strict=strict))
@@ -128,7 +141,7 @@ def backfill_summaries(spark: SparkSession, tables: str, output: str, *, redo: s
 
 def export_year(spark: SparkSession, tables: str, year: str, output: str) -> dict:
     """Write one year's reviews as JSON Lines files that the reports can read."""
-    export.export_year(Tables(spark, tables).reviews, year, output)
+    export.export_year(Tables(spark, tables).reviews_of_year(year), year, output)
     return _published(spark, output)
 
 
@@ -138,15 +151,46 @@ def balance(spark: SparkSession, tables: str, n_partitions: int, output: str) ->
     return _published(spark, output)
 
 
-def stream_load(spark: SparkSession, landing: str, output: str, *, every: str = "") -> dict:
+def attach_listings(spark: SparkSession, tables: str, output: str) -> dict:
+    """Write every review with the listing that was in force when it arrived."""
+    stored = Tables(spark, tables)
+    listings.write_listed_reviews(stored.reviews, stored.business_updates, output)
+    return _published(spark, output)
+
+
+def merge_history(spark: SparkSession, updates: str, output: str) -> dict:
+    """Merge a Parquet table of listing updates into the history of each business's categories."""
+    listings.merge_category_history(spark.read.schema(UPDATE_SCHEMA).parquet(updates), output)
+    return _published(spark, output)
+
+
+def stream_load(spark: SparkSession, landing: str, output: str, *, every: str = "", batch_bytes: int = BATCH_BYTES) -> dict:
     """Load the JSON Lines files that land in a folder: until caught up, or on and on at an interval."""
     job = ReviewLoader(spark, output)
-    job.start(stream_text_lines(spark, landing), every).awaitTermination()
+    job.start(stream_text_lines(spark, landing, maxBytesPerTrigger=str(batch_bytes)), every).awaitTermination()
+    return {"batches": len(job.output.folders)}
+
+
+def stream_categories(
+    spark: SparkSession, reviews: str, updates: str, output: str, *, every: str = "", batch_bytes: int = BATCH_BYTES
+) -> dict:
+    """Keep category ratings current from two landing folders of Parquet files: reviews and listing updates."""
+    job, feeds = CurrentCategoryRatings(spark, output), [(reviews, DELIVERY_SCHEMA), (updates, UPDATE_SCHEMA)]
+    streams = (stream_table(spark, *feed, maxBytesPerTrigger=str(batch_bytes)) for feed in feeds)
+    job.start(together(*streams), every).awaitTermination()
     return {"batches": len(job.output.folders)}
 
 
 def stream(
-    spark: SparkSession, job: str, tables: str, landing: str, output: str, *, every: str = "", year: str = "2018"
+    spark: SparkSession,
+    job: str,
+    tables: str,
+    landing: str,
+    output: str,
+    *,
+    every: str = "",
+    year: str = "2018",
+    batch_bytes: int = BATCH_BYTES,
 ) -> dict:
     """Keep summary, categories, businesses, days, alerts or sessions current from Parquet files of reviews."""
     stored = Tables(spark, tables)
@@ -159,7 +203,8 @@ def stream(
         "sessions": lambda: ReviewerSessions(spark, output),
     }
     chosen = _choose(jobs, job)()
-    chosen.start(stream_table(spark, landing, DELIVERY_SCHEMA), every).awaitTermination()
+    reviews = stream_table(spark, landing, DELIVERY_SCHEMA, maxBytesPerTrigger=str(batch_bytes))
+    chosen.start(reviews, every).awaitTermination()
     return {"batches": len(chosen.output.folders)}
 
 
@@ -175,6 +220,7 @@ COMMANDS = [
     review_summary,
     category_report,
     partition_report,
+    all_reports,
     load_reviews,
     load_businesses,
     merge_reviews,
@@ -183,7 +229,10 @@ COMMANDS = [
     backfill_summaries,
     export_year,
     balance,
+    attach_listings,
+    merge_history,
     stream_load,
+    stream_categories,
     stream,
     query,
 ]

@@ -1,6 +1,6 @@
 """The category report: the kinds of business with the best mean rating."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,8 @@ from starsift.jobs.report import Report, write_report
 from starsift.operators.categories import category_items, category_means
 from starsift.operators.ranking import highest, top_k
 from starsift.sources.lines import read_lines
-from starsift.sources.records import materialize_tallies, parse_businesses, parse_reviews
+from starsift.sources.records import LineCounts, materialize_tallies, parse_businesses, parse_reviews
+from starsift.sources.scratch import release
 from starsift.sources.tables import use_all_cores
 
 
@@ -44,8 +45,7 @@ def write_category_report(
     Lines that are not one JSON object are skipped and counted. With ``strict``, a malformed one raises
     :class:`~starsift.sources.records.MalformedInputError` and nothing is written.
     """
-    businesses = parse_businesses(read_lines(spark, business_path), ["business_id", "categories"])
-    businesses, business_lines = materialize_tallies(businesses.drop("file_name", "line"), F.lit(1), strict)
+    businesses, business_lines = load_listings(spark, business_path, strict)
     totals, review_lines = materialize_tallies(
         parse_reviews(use_all_cores(read_lines(spark, review_path)), ["business_id", "stars"])
         .groupBy("status", "business_id")
@@ -53,16 +53,36 @@ def write_category_report(
         F.col("n_lines"),
         strict,
     )
-    entries = best_categories(totals.where(F.col("n_ratings") > 0), businesses, top_n, rules)
-    return write_report(entries, _document, output_path, {"reviews": review_lines, "businesses": business_lines})
+    lines = {"reviews": review_lines, "businesses": business_lines}
+    report = report_categories(totals.where(F.col("n_ratings") > 0), businesses, output_path, top_n, lines, rules)
+    release(totals, businesses)
+    return report
+
+
+def load_listings(spark: SparkSession, business_path: str, strict: bool) -> tuple[DataFrame, LineCounts]:
+    """A scratch table of the ids and categories in raw business lines, and the counts of those lines."""
+    businesses = parse_businesses(read_lines(spark, business_path), ["business_id", "categories"])
+    return materialize_tallies(businesses.drop("file_name", "line"), F.lit(1), strict)
+
+
+def report_categories(
+    totals: DataFrame,
+    businesses: DataFrame,
+    output_path: str,
+    top_n: int,
+    lines: Mapping[str, LineCounts],
+    rules: RatingRules = STANDARD,
+) -> Report:
+    """Write the report of per-business star totals."""
+    return write_report(best_categories(totals, businesses, top_n, rules), _document, output_path, lines)
 
 
 def best_categories(totals: DataFrame, businesses: DataFrame, top_n: int, rules: RatingRules = STANDARD) -> DataFrame:
-    """``position``, ``category`` and ``avg_stars`` of the best categories, from per-business star totals."""
+    """``position``, ``category``, the rounded ``avg_stars`` and the exact ``mean_stars`` of the best categories."""
     means = category_means(totals, category_items(businesses, split=rules.split))
     rounded = means.withColumn("avg_stars", rules.rounding("mean_stars"))
     order = highest("avg_stars" if rules.rank_rounded else "mean_stars", "category")
-    return top_k(rounded, top_n, order).select("position", "category", "avg_stars")
+    return top_k(rounded, top_n, order).select("position", "category", "avg_stars", "mean_stars")
 
 
 def _document(entries: list[dict]) -> dict:

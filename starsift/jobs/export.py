@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.functions.dates import in_year
+from starsift.functions.dates import in_year, review_year
 from starsift.sources.tables import REVIEW_FIELDS, REVIEW_SCHEMA
 from starsift.sources.versions import VersionedOutput
 
@@ -16,6 +16,14 @@ def export_year(reviews: DataFrame, year: int | str, output_path: str) -> None:
         reviews.where(in_year("date", year)).select(REVIEW_FIELDS).write.json(folder, ignoreNullFields=False)
 
 
+def export_all_years(reviews: DataFrame, output_path: str) -> str:
+    """Publish all reviews as JSON Lines, in one folder per year and one for the undated. Returns the glob of those."""
+    with VersionedOutput(reviews.sparkSession, output_path).publish() as folder:
+        by_year = reviews.select(*REVIEW_FIELDS, review_year("date").alias("review_year"))
+        by_year.write.partitionBy("review_year").json(folder, ignoreNullFields=False)
+    return f"{folder}/*"
+
+
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The reviews of the latest export. A damaged line fails the read."""
     return spark.read.schema(REVIEW_SCHEMA).json(VersionedOutput(spark, path).current, mode="FAILFAST")

@@ -1,17 +1,16 @@
 """The partition report: how reviews fall into partitions, and which businesses have many of them."""
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.hashing import custom_partition
-from starsift.operators.partitions import partition_by_key, partition_sizes
+from starsift.operators.partitions import partition_sizes
 from starsift.sources.files import Files
 from starsift.sources.lines import read_lines
 from starsift.sources.records import LineCounts, is_parsed, materialize_tallies, parse_reviews
-from starsift.sources.scratch import scratch_path
+from starsift.sources.scratch import materialize, release, scratch_path
 from starsift.sources.versions import VersionedOutput
 
 DEFAULT, CUSTOMIZED = "default", "customized"
@@ -20,12 +19,26 @@ LAYOUTS = (DEFAULT, CUSTOMIZED)
 
 @dataclass(frozen=True)
 class LayoutProfile:
-    """The reviews per partition in order, the reviews per business, and the line counts of the input."""
+    """``n_reviews`` for each ``partition_id`` and for each ``business_id``, and the line counts of the input."""
 
-    n_items: list[int]
+    n_partitions: int
+    sizes: DataFrame
     business_counts: DataFrame
     lines: LineCounts
 
+    @classmethod
+    def measure(cls, placed: DataFrame, n_partitions: int, strict: bool) -> "LayoutProfile":
+        """Count parsed lines that have a ``partition_id``, per partition and per business in one pass."""
+        of_partition, keys = F.isnotnull("partition_id"), ["partition_id", "business_id"]
+        tallies, lines = materialize_tallies(
+            placed.groupingSets([["status", key] for key in keys], "status", *keys).agg(F.count("*").alias("n_reviews")),
+            n_lines=F.when(of_partition, F.col("n_reviews")),
+            strict=strict,
+        )
+        tallies = tallies.where(is_parsed())
+        sizes = partition_sizes(tallies.where(of_partition), n_partitions, "n_reviews")
+        return cls(n_partitions, sizes, tallies.where(~of_partition).select("business_id", "n_reviews"), lines)
+
     def above(self, threshold: int) -> DataFrame:
         """``business_id`` and ``n_reviews`` of the businesses with strictly more reviews than that."""
         return self.business_counts.where(F.col("n_reviews") > threshold)
@@ -33,15 +46,27 @@ class LayoutProfile:
     def write(self, output_path: str, threshold: int) -> None:
         """Write the JSON file for one threshold, replacing an earlier one. A profile serves any number of them.
 
-        The list of businesses has no bound, so it is never collected: the executors write its text, and their
-        files are strung together. Where it is too long for one file to be of use, store :meth:`above` instead.
+        Neither list has a bound, so neither is collected: the executors write their text, and the storage strings the
+        files together. Where one file is too long to be of use, store :attr:`sizes` and :meth:`above` instead.
         """
-        spark = self.business_counts.sparkSession
+        spark = self.sizes.sparkSession
+        files, folder = Files(spark), scratch_path(spark, "report-parts")
+        comma = F.when(F.col("partition_id") > 0, ",").otherwise("")
+        sizes = self.sizes.orderBy("partition_id").select(F.concat(comma, "n_reviews"))
+        sizes.write.text(f"{folder}/sizes", compression="none")
+
         pair = F.to_json(F.array(F.col("business_id").cast("variant"), F.col("n_reviews").cast("variant")))
-        parts = scratch_path(spark, "report-parts")
-        self.above(threshold).select(F.concat(F.lit(","), pair)).write.text(parts, compression="none")
-        head = f'{{"n_partitions": {len(self.n_items)}, "n_items": {json.dumps(self.n_items)}, "result": ['
-        Files(spark).concatenate(output_path, head, f"{parts}/part-*", "]}", skip_bytes=len(","))
+        pairs = self.above(threshold).select(pair.alias("pair"))
+        # Any one pair opens the list, so that all the others can begin with a comma.
+        (opening,) = pairs.first() or [""]
+        others = pairs.where(F.col("pair") != opening).select(F.concat(F.lit(","), "pair"))
+        others.write.text(f"{folder}/pairs", compression="none")
+
+        files.write_text(f"{folder}/head", f'{{"n_partitions": {self.n_partitions}, "n_items": [')
+        files.write_text(f"{folder}/middle", f'], "result": [{opening}')
+        files.write_text(f"{folder}/tail", "]}")
+        files.concatenate(output_path, folder, ["head", "sizes/part-*", "middle", "pairs/part-*", "tail"])
+        files.remove(folder)
 
 
 def write_partition_report(
@@ -57,63 +82,39 @@ def write_partition_report(
 ) -> LayoutProfile:
     """Profile raw review lines under a layout into the JSON file ``output_path``, replacing an earlier report.
 
-    The layout ``default`` keeps the reviews as they were read and ignores ``n_partitions``. ``customized``
-    places each by the custom hash of its business. With a ``layout_path``, that layout is also kept: the
-    review lines are published there, in one folder per partition.
+    The layout ``default`` keeps the reviews as they were read and ignores ``n_partitions``. ``customized`` places
+    each by the custom hash of its business, and then counts what lies in each partition. With a ``layout_path``,
+    that layout is also kept: the review lines are published there, in one folder per partition.
 
     Lines that are not one JSON object are skipped and counted. With ``strict``, a malformed one raises
     :class:`~starsift.sources.records.MalformedInputError` and nothing is written.
     """
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}, got {layout!r}")
-    if layout == CUSTOMIZED and n_partitions < 1:
-        raise ValueError(f"n_partitions must be at least 1, got {n_partitions}")
     if layout == DEFAULT and layout_path:
         raise ValueError("the default layout is that of the input, so there is nothing to write to layout_path")
 
     lines = read_lines(spark, review_path)
-    reviews = parse_reviews(lines, ["business_id"])
-    as_read, business_counts, line_counts = _count_reviews(reviews, strict)
+    reviews = parse_reviews(lines, ["business_id"]).select("status", "business_id", *(["line"] if layout_path else []))
     if layout == DEFAULT:
-        placed, n_partitions = as_read, lines.rdd.getNumPartitions()
-    elif layout_path:
-        placed = _place_in_folders(reviews, n_partitions, layout_path)
+        placed, n_partitions = reviews.withColumn("partition_id", F.spark_partition_id()), lines.rdd.getNumPartitions()
     else:
-        placed = _place_in_partitions(business_counts, n_partitions)
-
-    profile = LayoutProfile(partition_sizes(placed, n_partitions, F.col("n_reviews")), business_counts, line_counts)
+        placed = place_reviews(reviews, n_partitions)
+    try:
+        profile = LayoutProfile.measure(placed, n_partitions, strict)
+        if layout_path:
+            with VersionedOutput(spark, layout_path).publish() as folder:
+                placed.where(is_parsed()).select("line", "partition_id").write.partitionBy("partition_id").text(folder)
+    finally:
+        release(placed)
     profile.write(output_path, threshold)
     return profile
 
 
-def _count_reviews(reviews: DataFrame, strict: bool) -> tuple[DataFrame, DataFrame, LineCounts]:
-    """``n_reviews`` per ``partition_id`` of the scan and per business, and the line counts, all from one pass."""
-    of_partition = F.isnotnull("partition_id")
-    tallies, line_counts = materialize_tallies(
-        reviews.select("status", "business_id", F.spark_partition_id().alias("partition_id"))
-        .groupingSets([["status", "partition_id"], ["status", "business_id"]], "status", "partition_id", "business_id")
-        .agg(F.count("*").alias("n_reviews")),
-        n_lines=F.when(of_partition, F.col("n_reviews")),
-        strict=strict,
-    )
-    tallies = tallies.where(is_parsed())
-    return tallies.where(of_partition), tallies.where(~of_partition).select("business_id", "n_reviews"), line_counts
+def place_reviews(reviews: DataFrame, n_partitions: int) -> DataFrame:
+    """A scratch table with each review in the folder of its ``partition_id``.
 
-
-def _place_in_partitions(business_counts: DataFrame, n_partitions: int) -> DataFrame:
-    """Send the reviews to their Spark partitions and note where they arrive.
-
-    All reviews of a business share a partition, so they travel as one counted row. Sent one by one, a
-    business with a third of all reviews would hand them all to a single task.
+    All tasks add to all folders, so a business with a third of all reviews is no more work for one task than for another.
     """
-    placed = partition_by_key(business_counts, "business_id", n_partitions)
-    return placed.withColumn("partition_id", F.spark_partition_id())
-
-
-def _place_in_folders(reviews: DataFrame, n_partitions: int, layout_path: str) -> DataFrame:
-    """Write each review line into its partition's folder, to which all tasks add, and return what lies there."""
-    partition_id = custom_partition("business_id", n_partitions).alias("partition_id")
-    placed = reviews.where(is_parsed()).select("line", partition_id)
-    with VersionedOutput(reviews.sparkSession, layout_path).publish() as folder:
-        placed.write.partitionBy("partition_id").text(folder)
-    return reviews.sparkSession.read.schema(placed.schema).text(folder).withColumn("n_reviews", F.lit(1))
+    placed = reviews.withColumn("partition_id", custom_partition("business_id", n_partitions))
+    return materialize(placed, folders=["partition_id"])

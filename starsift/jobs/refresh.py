@@ -7,8 +7,10 @@ applied files are published with the totals that include them, so a stop neither
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.ratings import finite_or_null
 from starsift.operators.categories import category_items, pair_with_categories, star_totals
 from starsift.sources.records import parse_reviews
+from starsift.sources.scratch import materialize, release
 from starsift.sources.tables import small_table
 from starsift.sources.versions import VersionedOutput
 
@@ -26,16 +28,26 @@ def store_category_ratings(reviews: DataFrame, businesses: DataFrame, ratings_pa
 
 
 def add_review_files(lines: DataFrame, businesses: DataFrame, ratings_path: str) -> None:
-    """Add the reviews in raw lines to the stored ratings. Files that were applied before are not parsed."""
+    """Add the reviews in raw lines to the stored ratings, reading each new file once and no applied file at all.
+
+    The applied names, one per file as in Spark's own listing, become a filter that reaches the scan. It takes text
+    files off the listing, and lets a table of lines skip their row groups.
+    """
     output = VersionedOutput(lines.sparkSession, ratings_path)
     applied = output.read("applied_files", _APPLIED_SCHEMA)
-    new_lines = lines.join(applied, "file_name", "left_anti")
-
-    reviews = parse_reviews(new_lines, ["business_id", "stars"])
-    pairs = pair_with_categories(star_totals(reviews), category_items(businesses))
+    new_lines = lines.where(~F.col("file_name").isin([name for (name,) in applied.collect()]))
+
+    stars, of_file = finite_or_null("stars"), F.isnotnull("file_name")
+    tallies = materialize(
+        parse_reviews(new_lines, ["business_id", "stars"])
+        .groupingSets([["file_name"], ["business_id"]], "file_name", "business_id")
+        .agg(F.count(stars).alias("n_ratings"), F.sum(stars).alias("star_sum"))
+    )
+    pairs = pair_with_categories(tallies.where(~of_file & (F.col("n_ratings") > 0)), category_items(businesses))
     added = pairs.withColumn("n_new", F.col("n_ratings")).select("category", *_TOTALS)
     totals = output.read("totals", _TOTALS_SCHEMA).unionByName(added)
-    _publish(output, totals, applied.union(lines.select("file_name")).distinct())
+    _publish(output, totals, applied.union(tallies.where(of_file).select("file_name")))
+    release(tallies)
 
 
 def read_category_ratings(spark: SparkSession, ratings_path: str) -> DataFrame:

@@ -4,7 +4,7 @@ The report has five sections: ``A`` all reviews, ``B`` those of one year, ``C``
 most active users and ``E`` the most frequent words. A null user counts as one user.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,7 +17,8 @@ from starsift.jobs.report import Report, write_report
 from starsift.operators.ranking import highest, top_k
 from starsift.operators.words import without_stopwords
 from starsift.sources.lines import read_lines, read_stopwords
-from starsift.sources.records import is_parsed, materialize_tallies, parse_reviews
+from starsift.sources.records import LineCounts, is_parsed, materialize_tallies, parse_reviews
+from starsift.sources.scratch import release
 from starsift.sources.tables import use_all_cores
 
 # What the name of a tally is. The values are places in the array that tally_keys explodes.
@@ -56,16 +57,31 @@ def write_review_summary(
     reviews = parse_reviews(use_all_cores(read_lines(spark, review_path)), ["user_id", "date", "text"])
     # Every line, also a skipped one, adds to exactly one year tally.
     tallies, lines = materialize_tallies(tally(reviews, ["status"], rules), F.when(is_kind(YEAR), F.col("n")), strict)
+    stopwords = read_stopwords(spark, stopword_path)
+    counted = tallies.where(is_parsed())
+    report = report_summary(counted, stopwords, output_path, year, top_m, top_n, {"reviews": lines}, rules)
+    release(tallies)
+    return report
+
 
-    tallies = tallies.where(is_parsed())
+def report_summary(
+    tallies: DataFrame,
+    stopwords: DataFrame,
+    output_path: str,
+    year: int | str,
+    top_m: int,
+    top_n: int,
+    lines: Mapping[str, LineCounts],
+    rules: WordRules = STANDARD,
+) -> Report:
+    """Write the summary of a stored :func:`tally`."""
     totals = tallies.agg(
         count_reviews().alias("A"),
         count_reviews(year).alias("B"),
         F.count_if(is_kind(USER)).alias("C"),
     )
-    stopwords = read_stopwords(spark, stopword_path)
     lists = {"D": top_users(tallies, top_m), "E": top_words(tallies, stopwords, top_n, rules=rules)}
-    return write_report(as_entries(totals, lists), summary_document, output_path, {"reviews": lines})
+    return write_report(as_entries(totals, lists), summary_document, output_path, lines)
 
 
 def tally(reviews: DataFrame, by: Sequence[str] = (), rules: WordRules = STANDARD) -> DataFrame:

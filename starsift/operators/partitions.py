@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.hashing import custom_partition
@@ -19,10 +19,10 @@ def partition_by_key(rows: DataFrame, key: str, n_partitions: int) -> DataFrame:
     return rows.repartitionById(n_partitions, custom_partition(key, n_partitions))
 
 
-def partition_sizes(placed: DataFrame, n_partitions: int, n_rows: Column) -> list[int]:
-    """The sum of ``n_rows`` for each ``partition_id`` in order, with 0 for empty partitions."""
-    sizes = dict(placed.groupBy("partition_id").agg(F.sum(n_rows)).collect())
-    return [sizes.get(partition, 0) for partition in range(n_partitions)]
+def partition_sizes(counts: DataFrame, n_partitions: int, n_rows: str) -> DataFrame:
+    """The sum of ``n_rows`` for each ``partition_id``, with 0 for empty partitions."""
+    empty = counts.sparkSession.range(n_partitions, numPartitions=1).select("id", F.lit(0))
+    return counts.select("partition_id", n_rows).union(empty).groupBy("partition_id").agg(F.sum(n_rows).alias(n_rows))
 
 
 def repartition_for(rows: DataFrame, keys: Sequence[str], workload: float) -> DataFrame:

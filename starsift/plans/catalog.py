@@ -6,7 +6,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.plans import activity, categories, estimates, graph, ingest, models, reports, steps, streams, words
+from starsift.plans import (
+    activity,
+    categories,
+    estimates,
+    graph,
+    ingest,
+    listings,
+    models,
+    reports,
+    steps,
+    streams,
+    words,
+)
 
 
 @dataclass(frozen=True)
@@ -22,7 +34,7 @@ def catalog() -> dict[str, Query]:
     """Every public function that the query modules define."""
     return {
         name: Query(function, inspect.getdoc(function), getattr(module, f"{name.upper()}_SQL", None))
-        for module in (reports, ingest, activity, categories, words, streams, estimates, graph, models, steps)
+        for module in (reports, ingest, listings, activity, categories, words, streams, estimates, graph, models, steps)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -172,7 +172,7 @@ FROM {sql.rating_pairs("all_reviews")} GROUP BY ALL"""
 def export_year_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the reviews of 2018 as JSON Lines files and read them back."""
     output = scratch_path(spark, "export")
-    export.export_year(Tables(spark, data_dir).reviews, 2018, output)
+    export.export_year(Tables(spark, data_dir).reviews_of_year(2018), 2018, output)
     return export.read_export(spark, output)
 
 

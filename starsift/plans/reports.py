@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.analytics import users, words
 from starsift.functions import ColumnOrName
-from starsift.functions.dates import in_year
-from starsift.jobs import backfill, category_report, partition_report, review_summary
+from starsift.jobs import all_reports, backfill, category_report, export, partition_report, review_summary
 from starsift.operators.categories import star_totals
 from starsift.operators.ranking import highest, top_k
 from starsift.plans import sql_terms as sql
@@ -59,11 +58,8 @@ CATEGORY_RATINGS_REPORT_ROUNDED_SQL = sql.rounded_then_ranked(sql.DUMP_REVIEWS,
 def partition_report_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of 30 partitions under the custom hash, and the businesses with over 1000 and over 10 reviews."""
     profile = _profile(Tables(spark, data_dir), "customized")
-    layout = spark.sql(
-        """SELECT 'n_partitions' AS section, '' AS item, bigint(size(:sizes)) AS n
-           UNION ALL SELECT 'n_items', string(pos), col FROM posexplode(:sizes)""",
-        {"sizes": F.lit(profile.n_items)},
-    )
+    sizes = profile.sizes.selectExpr("'n_items' AS section", "string(partition_id) AS item", "n_reviews AS n")
+    layout = sizes.union(sizes.agg(F.lit("n_partitions"), F.lit(""), F.count("*")))
     return _both_thresholds(layout, profile, F.col("business_id").alias("item"), F.col("n_reviews").alias("n"))
 
 
@@ -79,14 +75,43 @@ FROM (SELECT unnest([1000, 10]) AS threshold, * FROM entries) WHERE section <> '
 def partition_report_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the partitions in which a dump is read, and the businesses with over 1000 and over 10 reviews."""
     profile = _profile(Tables(spark, data_dir), "default")
-    layout = spark.sql(
-        """SELECT 'layout' AS section, string(NULL) AS business_id, bigint(:total) AS n_reviews,
-                  size(:sizes) AS n_partitions, CAST(:sizes AS array<bigint>) AS n_items""",
-        {"sizes": F.lit(profile.n_items), "total": sum(profile.n_items)},
+    layout = profile.sizes.agg(
+        F.lit("layout").alias("section"),
+        F.lit(None).cast("string").alias("business_id"),
+        F.zeroifnull(F.sum("n_reviews")).alias("n_reviews"),
+        F.count("*").cast("int").alias("n_partitions"),
+        F.sort_array(F.collect_list(F.struct("partition_id", "n_reviews")))["n_reviews"].alias("n_items"),
     )
     return _both_thresholds(layout, profile, "business_id", "n_reviews")
 
 
+def publish_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three reports from one load of an export of the stored reviews together with the newer dump."""
+    tables = Tables(spark, data_dir)
+    exported = export.export_all_years(tables.reviews, scratch_path(spark, "export"))
+    inputs = f"{exported},{tables.path('review_lines')}", tables.path("business_lines"), tables.path("stopwords")
+    written = all_reports.publish_all_reports(spark, *inputs, scratch_path(spark, "reports"), year=YEAR)
+    counts = (
+        written.summary.entries.select("section", "name", "n")
+        .union(written.partitions.above(HIGH_THRESHOLD).select(F.lit("result"), "business_id", "n_reviews"))
+        .union(written.partitions.sizes.select(F.lit("n_items"), F.col("partition_id").cast("string"), "n_reviews"))
+    )
+    means = written.categories.entries.selectExpr("'categories' AS section", "category AS name", "mean_stars")
+    return counts.unionByName(means, allowMissingColumns=True)
+
+
+PUBLISH_ALL_REPORTS_SQL = f"""
+WITH loaded AS (SELECT user_id, business_id, stars, date, text FROM reviews
+                UNION ALL SELECT user_id, business_id, stars, date, text FROM {sql.DUMP_REVIEWS})
+SELECT section, name, n, NULL::DOUBLE AS mean_stars FROM ({sql.summary("loaded", sql.kept_words("loaded"))})
+UNION ALL (SELECT 'categories', category, NULL, avg(stars)
+           FROM {sql.rating_pairs("loaded", sql.items(sql.DUMP_BUSINESSES))}
+           GROUP BY category ORDER BY avg(stars) DESC, category LIMIT 1000)
+UNION ALL SELECT 'result', business_id, count(*), NULL FROM loaded GROUP BY business_id HAVING count(*) > 1000
+UNION ALL SELECT 'n_items', range::VARCHAR, count(place), NULL
+          FROM range(30) LEFT JOIN (SELECT {sql.CUSTOM_HASH} % 30 AS place FROM loaded) ON range = place GROUP BY range"""
+
+
 def backfill_yearly_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review summary of every year, written as one report per year and read back."""
     tables, output = Tables(spark, data_dir), scratch_path(spark, "yearly-summaries")
@@ -116,7 +141,7 @@ REVIEW_COUNT_SQL = "SELECT count(*) AS n_reviews FROM reviews"
 
 def review_count_in_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of stored reviews from 2018."""
-    return Tables(spark, data_dir).reviews.where(in_year("date", YEAR)).agg(F.count("*").alias("n_reviews_in_year"))
+    return Tables(spark, data_dir).reviews_of_year(YEAR).agg(F.count("*").alias("n_reviews_in_year"))
 
 
 REVIEW_COUNT_IN_YEAR_SQL = "SELECT count(*) AS n_reviews_in_year FROM reviews WHERE left(date, 4) = '2018'"
@@ -155,7 +180,7 @@ FROM {sql.kept_words()} GROUP BY word QUALIFY position <= 10"""
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1000 best-rated categories of the stored tables, ranked before rounding."""
     tables = Tables(spark, data_dir)
-    return category_report.best_categories(star_totals(tables.reviews), tables.businesses, 1000)
+    return category_report.best_categories(star_totals(tables.reviews), tables.businesses, 1000).drop("mean_stars")
 
 
 TOP_CATEGORIES_SQL = sql.ranked_then_rounded("reviews", "businesses", 1000)
@@ -165,7 +190,7 @@ def top_categories_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1000 best-rated categories of the stored tables, ranked after rounding half up."""
     tables = Tables(spark, data_dir)
     totals = star_totals(tables.reviews)
-    return category_report.best_categories(totals, tables.businesses, 1000, category_report.ROUNDED)
+    return category_report.best_categories(totals, tables.businesses, 1000, category_report.ROUNDED).drop("mean_stars")
 
 
 TOP_CATEGORIES_ROUNDED_SQL = sql.rounded_then_ranked("reviews", "businesses", 1000)
@@ -182,7 +207,7 @@ def _categories(tables: Tables, rules: category_report.RatingRules) -> DataFrame
     output = f"{scratch_path(tables.spark, 'categories')}.json"
     return category_report.write_category_report(
         tables.spark, tables.path("review_lines"), tables.path("business_lines"), output, 1000, rules=rules
-    ).entries
+    ).entries.drop("mean_stars")
 
 
 def _profile(tables: Tables, layout: str) -> partition_report.LayoutProfile:

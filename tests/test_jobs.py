@@ -1,22 +1,25 @@
 """What the writing jobs leave on disk: after a run, after a second one and after a stop midway."""
 
+import gzip
 import json
 from collections import Counter
 from contextlib import contextmanager
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.jobs import backfill, export, load, merge, refresh
+from starsift.jobs import backfill, export, listings, load, merge, refresh
 from starsift.jobs.balanced_layout import describe_layout, write_balanced_layout
 from starsift.jobs.review_summary import write_review_summary
 from starsift.plans import ingest
+from starsift.plans.listings import BUSINESS_CATEGORY_HISTORY_SQL
 from starsift.sources.files import Files
-from starsift.sources.lines import read_numbered_lines
+from starsift.sources.lines import read_lines, read_numbered_lines
 from starsift.sources.records import MalformedInputError
-from starsift.sources.tables import Tables
+from starsift.sources.tables import DELIVERY_SCHEMA, UPDATE_SCHEMA, Tables
 from tests import plain
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, lines_frame, rows
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, lines_frame, rows, work_done
 from tests.small_dump import CUT_LINE
 
 
@@ -114,6 +117,68 @@ def test_a_refresh_counts_each_file_once_however_it_is_offered(spark, tables, od
     assert_matches_sql(ratings, odd_dir, ingest.REFRESH_CATEGORY_RATINGS_SQL)
 
 
+def test_a_refresh_never_opens_an_applied_file(spark, tmp_path):
+    businesses = frame(spark, "business_id string, categories string", [("b", "Tea")])
+    old, ratings = tmp_path / "old.json.gz", f"{tmp_path}/ratings"
+    old.write_bytes(gzip.compress(b'{"business_id": "b", "stars": 2}'))
+    refresh.add_review_files(read_lines(spark, f"{tmp_path}/*.json*"), businesses, ratings)
+
+    # Corrupted on purpose, so that opening it again would fail.
+    old.write_bytes(b"no longer gzip")
+    (tmp_path / "new.json").write_text('{"business_id": "b", "stars": 5}')
+    refresh.add_review_files(read_lines(spark, f"{tmp_path}/*.json*"), businesses, ratings)
+
+    assert rows(refresh.read_category_ratings(spark, ratings)) == [("Tea", 2, 2, 3.5)]
+
+
+def test_a_refresh_skips_the_applied_row_groups_of_a_table(spark, tables, tmp_path):
+    for name, n_lines in (("old.json", 20_000), ("new.json", 1)):
+        lines_frame(spark, ["{}"] * n_lines, name).write.mode("append").parquet(f"{tmp_path}/lines")
+        with work_done(spark) as work:
+            refresh.add_review_files(read_lines(spark, f"{tmp_path}/lines"), tables.businesses, f"{tmp_path}/ratings")
+        assert n_lines <= work.rows_read < n_lines + 100
+
+
+def day(number: int) -> datetime:
+    return datetime(2018, 1, number)
+
+
+def update(update_id: int, on: int, categories: str | None, is_removed: bool | None = None) -> tuple:
+    return update_id, "b", f"Name {update_id}", "Avon", categories, is_removed, day(on)
+
+
+def test_a_review_gets_the_listing_of_its_own_moment(spark):
+    updates = frame(spark, UPDATE_SCHEMA, [update(7, 2, "Tea"), update(3, 2, "Gyms"), update(1, 4, "Tea", True)])
+    arrivals = [("b", 1), ("b", 2), ("b", 3), ("b", 5), ("other", 5)]
+    reviews = frame(spark, DELIVERY_SCHEMA, [(f"r{n}", "u", b, 4.0, "", "", day(on)) for n, (b, on) in enumerate(arrivals)])
+
+    assert rows(listings.with_listing_at_arrival(reviews, updates).select("review_id", "status", "update_id", "name")) == [
+        ("r0", "not_yet_listed", None, None),
+        ("r1", "listed", 7, "Name 7"),
+        ("r2", "listed", 7, "Name 7"),
+        ("r3", "removed", 1, None),
+        ("r4", "unknown", None, None),
+    ]
+
+
+def test_a_late_update_splits_the_period_that_it_falls_into(spark, tmp_path):
+    def merged(*updates: tuple) -> list[tuple]:
+        listings.merge_category_history(frame(spark, UPDATE_SCHEMA, updates), str(tmp_path))
+        return [row[1:] for row in rows(listings.read_category_history(spark, str(tmp_path)))]
+
+    assert merged(update(1, 1, "Tea,,"), update(2, 5, " Tea, Tea")) == [("Tea", day(1), None)]
+    assert merged(update(3, 3, "Bars")) == [("Bars", day(3), day(5)), ("Tea", day(1), day(3)), ("Tea", day(5), None)]
+
+
+def test_the_history_survives_a_stop_and_repeated_updates(spark, tables, odd_dir, tmp_path):
+    listings.merge_category_history(tables.business_updates, str(tmp_path))
+    with stopped_before_publishing():
+        listings.merge_category_history(frame(spark, UPDATE_SCHEMA, [update(5_000, 1, "Tea")]), str(tmp_path))
+    listings.merge_category_history(tables.business_updates.where("update_id < 300"), str(tmp_path))
+
+    assert_matches_sql(listings.read_category_history(spark, str(tmp_path)), odd_dir, BUSINESS_CATEGORY_HISTORY_SQL)
+
+
 def test_a_backfill_resumes_and_leaves_finished_years_alone(spark, tables, tmp_path):
     def run(**options) -> list[str]:
         return backfill.backfill_yearly_summaries(tables.reviews, tables.stopwords, str(tmp_path), **options)

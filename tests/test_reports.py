@@ -5,14 +5,17 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from starsift.jobs.all_reports import publish_all_reports
 from starsift.jobs.category_report import ROUNDED, write_category_report
-from starsift.jobs.partition_report import write_partition_report
+from starsift.jobs.partition_report import place_reviews, write_partition_report
 from starsift.jobs.review_summary import LITERAL, write_review_summary
 from starsift.plans import sql_terms as sql
+from starsift.sources.files import Files
 from starsift.sources.lines import read_lines
-from starsift.sources.records import LineCounts, MalformedInputError
-from tests.helpers import rows, run_sql
+from starsift.sources.records import LineCounts, MalformedInputError, is_parsed, parse_reviews
+from tests.helpers import rows, run_sql, scratch_tables
 from tests.small_dump import REVIEWS
 
 REVIEW_LINES = LineCounts(parsed=9, blank=1, malformed=1)
@@ -74,6 +77,40 @@ def test_customized_partition_report_has_a_strict_threshold(spark, dump, output)
     assert written(output)["result"] == []
 
 
+def test_each_review_is_placed_in_the_folder_of_its_partition(spark, dump):
+    placed = place_reviews(parse_reviews(read_lines(spark, dump.reviews)).where(is_parsed()), 4)
+    folders = placed.select("business_id", F.regexp_extract(F.input_file_name(), r"/partition_id=(\d)/", 1))
+    assert Counter(rows(folders)) == {("xAx", "0"): 4, ("C", "2"): 1, ("orphan", "2"): 1, ("yyBy", "3"): 3}
+
+
+def test_storage_that_can_join_files_gets_no_copy_through_the_session(spark, tmp_path, monkeypatch):
+    joining = spark.newSession()
+    joining.conf.set("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+    joining.conf.set("fs.file.impl.disable.cache", "true")
+    for name, text in {"head": "[", "part-10": ",2", "part-9": "1", "part-8": "", "tail": "]"}.items():
+        (tmp_path / name).write_text(text)
+    monkeypatch.delattr(Files, "_replacing")
+
+    Files(joining).concatenate(f"{tmp_path}/out/list.json", str(tmp_path), ["head", "part-*", "tail"])
+
+    assert written(f"{tmp_path}/out/list.json") == [1, 2]
+
+
+def test_all_reports_come_from_one_parse_that_is_then_released(spark, dump, tmp_path):
+    twice = f"{dump.reviews},{dump.reviews[:-1]}*"
+    limits = {"top_users": 1, "top_words": 2, "top_categories": 2, "n_partitions": 4, "threshold": 6}
+
+    with scratch_tables() as tables:
+        reports = publish_all_reports(spark, twice, dump.businesses, dump.stopwords, str(tmp_path), year=2018, **limits)
+
+    assert written(f"{tmp_path}/summary.json") == {"A": 18, "B": 10, "C": 5, "D": [["u1", 6]], "E": ["great", "pizza"]}
+    assert written(f"{tmp_path}/categories.json") == {"result": [["", 4.3], ["Cafes", 4.3]]}
+    assert written(f"{tmp_path}/partitions.json") == {"n_partitions": 4, "n_items": [8, 0, 4, 6], "result": [["xAx", 8]]}
+    assert reports.categories.lines["reviews"] == LineCounts(parsed=18, blank=2, malformed=2)
+    listings, load = (table for table in tables if "from_json" in table.plan)
+    assert "categories" in listings.columns and "text" in load.columns and not load.path.exists()
+
+
 def test_a_kept_layout_holds_every_review_in_its_partition(spark, dump, output, tmp_path):
     layout = tmp_path / "layout"
     write_partition_report(spark, dump.reviews, output, "customized", 4, 3, layout_path=str(layout))
@@ -119,6 +156,8 @@ def test_strict_mode_fails_and_writes_nothing(spark, dump, output):
         write_category_report(spark, dump.reviews, dump.businesses, output, 1, strict=True)
     with pytest.raises(MalformedInputError):
         write_partition_report(spark, dump.reviews, output, "customized", 2, 1, strict=True, layout_path=f"{output}.d")
+    with pytest.raises(MalformedInputError):
+        publish_all_reports(spark, dump.reviews, dump.businesses, dump.stopwords, output, year=2018, strict=True)
 
     assert not Path(output).parent.exists()
 
