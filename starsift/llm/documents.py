@@ -18,11 +18,8 @@ def document_key() -> Column:
 
     Keys sort by ``doc_id``, null last. That is the order in which a document is earlier than another.
     """
-    return F.struct(
-        F.isnull("doc_id").alias("id_is_null"),
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.xxhash64(F.isnull("text"), "text").alias("text_hash"),
-    ).alias("key")
+    # With the very type of a stored key, a join needs no cast, which would shuffle the rows a second time.
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(F.isnull("text"), "text")).cast(KEY_TYPE).alias("key")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

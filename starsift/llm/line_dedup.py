@@ -40,7 +40,8 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int =
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError(f"a run needs at least one line and one word, got {min_lines} and {min_words}")
-    joined = keyed_rows(docs).join(_repeated_runs(docs, min_lines, min_words), "key", "left")
+    # The runs are far smaller than the texts, so a hash table of them saves sorting the corpus.
+    joined = keyed_rows(docs).join(_repeated_runs(docs, min_lines, min_words).hint("shuffle_hash"), "key", "left")
     split = joined.withColumn("lines", F.when(F.isnotnull("runs"), F.split("row.text", "\n")))
     text = F.when(F.isnull("lines"), F.col("row.text")).otherwise(_without(F.col("lines"), F.col("runs")))
     row = F.col("row").withField("text", text).withField("deleted_runs", F.coalesce("runs", F.array()))
