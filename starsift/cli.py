@@ -164,7 +164,9 @@ def merge_history(spark: SparkSession, updates: str, output: str) -> dict:
     return _published(spark, output)
 
 
-def stream_load(spark: SparkSession, landing: str, output: str, *, every: str = "", batch_bytes: int = BATCH_BYTES) -> dict:
+def stream_load(
+    spark: SparkSession, landing: str, output: str, *, every: str = "", batch_bytes: int = BATCH_BYTES
+) -> dict:
     """Load the JSON Lines files that land in a folder: until caught up, or on and on at an interval."""
     job = ReviewLoader(spark, output)
     job.start(stream_text_lines(spark, landing, maxBytesPerTrigger=str(batch_bytes)), every).awaitTermination()

@@ -41,7 +41,8 @@ def write_balanced_layout(reviews: DataFrame, output_path: str, n_partitions: in
     placed = in_units.join(F.broadcast(partitions), "_unit", "left").select(*reviews.columns, "partition_id")
 
     with VersionedOutput(spark, output_path).publish() as folder:
-        placed.write.partitionBy("partition_id").parquet(folder)
+        # Without the hint, every task would write a small file into every folder.
+        placed.hint("rebalance", "partition_id").write.partitionBy("partition_id").parquet(folder)
     return spark.read.schema(placed.schema).parquet(folder)
 
 

@@ -110,4 +110,4 @@ def _periods(states: DataFrame) -> DataFrame:
         )
     )
     gains = with_previous(changes, "lost_at", ["business_id", "category"], ["age"]).where(F.isnull("lost_at"))
-    return gains.select("business_id", "category", F.col("received_at").alias("valid_from"), F.col("previous").alias("valid_to"))
+    return gains.selectExpr("business_id", "category", "received_at AS valid_from", "previous AS valid_to")

@@ -30,11 +30,9 @@ class LayoutProfile:
     def measure(cls, placed: DataFrame, n_partitions: int, strict: bool) -> "LayoutProfile":
         """Count parsed lines that have a ``partition_id``, per partition and per business in one pass."""
         of_partition, keys = F.isnotnull("partition_id"), ["partition_id", "business_id"]
-        tallies, lines = materialize_tallies(
-            placed.groupingSets([["status", key] for key in keys], "status", *keys).agg(F.count("*").alias("n_reviews")),
-            n_lines=F.when(of_partition, F.col("n_reviews")),
-            strict=strict,
-        )
+        groups = placed.groupingSets([["status", key] for key in keys], "status", *keys)
+        n_lines = F.when(of_partition, F.col("n_reviews"))
+        tallies, lines = materialize_tallies(groups.agg(F.count("*").alias("n_reviews")), n_lines, strict)
         tallies = tallies.where(is_parsed())
         sizes = partition_sizes(tallies.where(of_partition), n_partitions, "n_reviews")
         return cls(n_partitions, sizes, tallies.where(~of_partition).select("business_id", "n_reviews"), lines)
@@ -52,7 +50,7 @@ class LayoutProfile:
         spark = self.sizes.sparkSession
         files, folder = Files(spark), scratch_path(spark, "report-parts")
         comma = F.when(F.col("partition_id") > 0, ",").otherwise("")
-        sizes = self.sizes.orderBy("partition_id").select(F.concat(comma, "n_reviews"))
+        sizes = self.sizes.coalesce(1).sortWithinPartitions("partition_id").select(F.concat(comma, "n_reviews"))
         sizes.write.text(f"{folder}/sizes", compression="none")
 
         pair = F.to_json(F.array(F.col("business_id").cast("variant"), F.col("n_reviews").cast("variant")))
@@ -114,7 +112,7 @@ def write_partition_report(
 def place_reviews(reviews: DataFrame, n_partitions: int) -> DataFrame:
     """A scratch table with each review in the folder of its ``partition_id``.
 
-    All tasks add to all folders, so a business with a third of all reviews is no more work for one task than for another.
+    Rebalancing gives files of even size, and splits the partition of a very large business over many tasks.
     """
     placed = reviews.withColumn("partition_id", custom_partition("business_id", n_partitions))
-    return materialize(placed, folders=["partition_id"])
+    return materialize(placed.hint("rebalance", "partition_id"), folders=["partition_id"])

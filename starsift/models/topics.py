@@ -45,11 +45,9 @@ def business_topics(
     for _ in range(iterations):
         words = matrix.fit_other_side(matrix.fit_other_side(words))
     top_words = _top_words(words, n_top_words)
-
-    total = F.aggregate("vector", F.lit(0.0), lambda so_far, score: so_far + score)
     return (
         matrix.fit_other_side(words)
-        .rows.select(_BUSINESS, total.alias("total"), F.posexplode("vector").alias("topic", "score"))
+        .rows.select(_BUSINESS, _total().alias("total"), F.posexplode("vector").alias("topic", "score"))
         .select(
             _BUSINESS,
             "topic",
@@ -98,7 +96,7 @@ class _Matrix:
         weighted = weighted.select(_BUSINESS, _WORD, (F.log1p("n") * F.col("rarity")).alias("value"))
         lengths = weighted.groupBy(_BUSINESS).agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
         cells = salts[_BUSINESS].join(weighted, lengths, spread_by=_WORD)
-        return cls(materialize(cells.select(_BUSINESS, _WORD, (F.col("value") / F.col("length")).alias("value"))), salts)
+        return cls(materialize(cells.selectExpr(_BUSINESS, _WORD, "value / length AS value")), salts)
 
     def times(self, factor: _Factor, then: np.ndarray, *, clip: bool = False) -> _Factor:
         """The other side's factor: matrix × ``factor`` × ``then``. It replaces ``factor``, which is released."""
@@ -115,6 +113,10 @@ class _Matrix:
         return self.times(factor, np.linalg.pinv(factor.gram, _NEGLIGIBLE, hermitian=True), clip=True)
 
 
+def _total() -> Column:
+    return F.aggregate("vector", F.lit(0.0), lambda so_far, part: so_far + part)
+
+
 def _vector_times(matrix: np.ndarray, clip: bool = False) -> Column:
     sums = (" + ".join(f"vector[{i}] * {weight:.17e}" for i, weight in enumerate(column)) for column in matrix.T)
     return F.expr(f"array({', '.join(f'greatest({total}, 0)' if clip else total for total in sums)})")
@@ -132,6 +134,13 @@ def _anchored(words: _Factor) -> _Factor:
 
 
 def _top_words(words: _Factor, n: int) -> list[str]:
-    loadings = words.rows.select(_WORD, F.posexplode("vector").alias("topic", "loading")).where(F.col("loading") > 0)
+    """A word leads a theme if it is strong there and weak in the others, so words that all themes share fall back."""
+    lengths = np.sqrt(np.maximum(np.diag(words.gram), _NEGLIGIBLE))
+    loadings = (
+        words.rows.withColumn("vector", _vector_times(np.diag(1 / lengths)))
+        .select(_WORD, _total().alias("total"), F.posexplode("vector").alias("topic", "own"))
+        .where(F.col("own") > 0)
+        .withColumn("loading", F.col("own") ** 2 / F.col("total"))
+    )
     leading = sorted(top_k(loadings, n, highest("loading", _WORD), ["topic"]).collect(), key=lambda row: row.position)
     return [" ".join(row.word for row in leading if row.topic == topic) for topic in range(len(words.gram))]

@@ -44,7 +44,8 @@ def related_words(
 
     candidates = _candidates(vectors, n_draws, _CANDIDATES_PER_RESULT * k)
     both_ways = F.stack(F.lit(2), "rare", "common", F.lit(True), "common", "rare", F.lit(False))
-    pairs = _cosines(candidates, vectors, salt).select(both_ways.alias("word", "related_word", "is_rarer"), "similarity")
+    cosines = _cosines(candidates, vectors, salt)
+    pairs = cosines.select(both_ways.alias("word", "related_word", "is_rarer"), "similarity")
     nearest = materialize(top_k(pairs, k, highest("similarity", "related_word"), within=["word"]))
     return (
         words.join(_followers(nearest, group_similarity), "word", "left")
@@ -120,7 +121,7 @@ def _cosines(candidates: DataFrame, vectors: DataFrame, word_salt: Salt) -> Data
 
 
 def _followers(nearest: DataFrame, threshold: float) -> DataFrame:
-    """A word leads a group unless a more frequent one is similar enough. The others follow their most similar leader."""
+    """A word leads a group unless a more frequent one is similar enough. The others follow their nearest leader."""
     upward = nearest.where(F.col("is_rarer") & (F.col("similarity") >= threshold))
     to_leaders = upward.join(upward.select(F.col("word").alias("related_word")), "related_word", "left_anti")
     return to_leaders.groupBy("word").agg(F.min_by("related_word", "position").alias("leader"))

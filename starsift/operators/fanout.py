@@ -151,7 +151,8 @@ class _Patterns:
 
     @classmethod
     def of(cls, at_hubs: DataFrame, key: str, role: str) -> "_Patterns":
-        entries = F.sort_array(F.collect_list(F.struct(F.col(key).alias("hub"), F.col(f"{role}_weight").alias("weight"))))
+        entry = F.struct(F.col(key).alias("hub"), F.col(f"{role}_weight").alias("weight"))
+        entries = F.sort_array(F.collect_list(entry))
         pattern_id = F.unhex(F.md5(F.to_json("entries"))).alias(f"{role}_pattern")
         listed = materialize(at_hubs.groupBy(role).agg(entries.alias("entries")).select("*", pattern_id))
         weights = listed.groupBy(f"{role}_pattern").agg(
@@ -197,14 +198,14 @@ def _meet(asking: DataFrame, offered: DataFrame) -> DataFrame:
     is cheaper to meet at the lowest hub that any pattern has together with a given one. Both ways are measured.
     """
     sides = {"group": asking, "item": offered}
-    at_hubs = {role: rows.select(f"{role}_pattern", F.explode(f"{role}_hubs").alias("hub")) for role, rows in sides.items()}
+    at_hubs = [rows.select(f"{role}_pattern", F.explode(f"{role}_hubs").alias("hub")) for role, rows in sides.items()]
     lowest = (
         asking.select(F.explode("group_hubs").alias("hub"), F.col("group_hubs")[0].alias("cell"))
         .groupBy("hub")
         .agg(F.min("cell").alias("cell"))
     )
-    apart = [rows.withColumnRenamed("hub", "cell") for rows in at_hubs.values()]
-    merged = [materialize(rows.join(lowest, "hub").drop("hub").distinct()) for rows in at_hubs.values()]
+    apart = [rows.withColumnRenamed("hub", "cell") for rows in at_hubs]
+    merged = [materialize(rows.join(lowest, "hub").drop("hub").distinct()) for rows in at_hubs]
     plan, cells = min(((FanOut.measure(*way, "cell"), way) for way in (apart, merged)), key=lambda way: way[0].n_pairs)
 
     def placed(role: str, in_cells: DataFrame) -> DataFrame:

@@ -20,9 +20,13 @@ def partition_by_key(rows: DataFrame, key: str, n_partitions: int) -> DataFrame:
 
 
 def partition_sizes(counts: DataFrame, n_partitions: int, n_rows: str) -> DataFrame:
-    """The sum of ``n_rows`` for each ``partition_id``, with 0 for empty partitions."""
+    """The sum of ``n_rows`` for each ``partition_id``, with 0 for empty partitions.
+
+    ``counts`` has only a few rows per partition, so one task adds them up.
+    """
     empty = counts.sparkSession.range(n_partitions, numPartitions=1).select("id", F.lit(0))
-    return counts.select("partition_id", n_rows).union(empty).groupBy("partition_id").agg(F.sum(n_rows).alias(n_rows))
+    listed = counts.select("partition_id", n_rows).union(empty).repartition(1)
+    return listed.groupBy("partition_id").agg(F.sum(n_rows).alias(n_rows))
 
 
 def repartition_for(rows: DataFrame, keys: Sequence[str], workload: float) -> DataFrame:

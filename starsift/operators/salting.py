@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from starsift.functions import ColumnOrName
 from starsift.operators.lookup import broadcast_if_small
-from starsift.sources.scratch import materialize_and_measure, release
+from starsift.sources.scratch import materialize
 
 ROWS_PER_SHARD = 100_000
 # With this many shards for each shuffle partition a key is spread evenly, and more would only copy more rows.
 _SHARDS_PER_PARTITION = 4
+# So many hot keys travel in the query plan. More are stored in a scratch table.
+MAX_KEYS_IN_PLAN = 1_000
 
 _HOT_KEY, _N_SHARDS, _SHARD = "_hot_key", "_n_shards", "_shard"
 
@@ -41,11 +43,10 @@ class Salt:
         most = _SHARDS_PER_PARTITION * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_shards = F.least(F.ceil(F.col(size) / ROWS_PER_SHARD), F.lit(most)).cast("int")
         hot = sizes.where(F.col(size) > ROWS_PER_SHARD).select(F.col(key).alias(_HOT_KEY), n_shards.alias(_N_SHARDS))
-        shards, found = materialize_and_measure(hot, n=F.count("*"))
-        if not found["n"]:
-            release(shards)
-            return cls(key, None)
-        return cls(key, broadcast_if_small(shards, _HOT_KEY))
+        first = hot.limit(MAX_KEYS_IN_PLAN + 1).toArrow()
+        if len(first) > MAX_KEYS_IN_PLAN:
+            return cls(key, broadcast_if_small(materialize(hot), _HOT_KEY))
+        return cls(key, F.broadcast(sizes.sparkSession.createDataFrame(first, hot.schema)) if len(first) else None)
 
     @property
     def has_hot_keys(self) -> bool:

@@ -50,7 +50,8 @@ errors AS (
                     1.959963984540054 + 2.3723 / df + 2.8225 / df ** 2 + 2.5558 / df ** 3 + 1.5895 / df ** 4) AS t
     FROM residuals GROUP BY category)
 SELECT category, n_ratings, n_businesses, mean_stars,
-       if(df > 0, round(greatest(t * standard_error, 1.959963984540054 * sqrt(variance / n_ratings)), 3), NULL) AS margin
+       if(df > 0, round(greatest(t * standard_error, 1.959963984540054 * sqrt(variance / n_ratings)), 3), NULL)
+           AS margin
 FROM errors, pooled"""
 
 

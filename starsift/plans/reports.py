@@ -109,7 +109,8 @@ UNION ALL (SELECT 'categories', category, NULL, avg(stars)
            GROUP BY category ORDER BY avg(stars) DESC, category LIMIT 1000)
 UNION ALL SELECT 'result', business_id, count(*), NULL FROM loaded GROUP BY business_id HAVING count(*) > 1000
 UNION ALL SELECT 'n_items', range::VARCHAR, count(place), NULL
-          FROM range(30) LEFT JOIN (SELECT {sql.CUSTOM_HASH} % 30 AS place FROM loaded) ON range = place GROUP BY range"""
+          FROM range(30) LEFT JOIN (SELECT {sql.CUSTOM_HASH} % 30 AS place FROM loaded) ON range = place
+          GROUP BY range"""
 
 
 def backfill_yearly_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

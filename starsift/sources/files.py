@@ -43,7 +43,7 @@ class Files:
             return stream.readNBytes(len(prefix)) == prefix
 
     def concatenate(self, path: str, scratch_folder: str, patterns: Sequence[str]) -> None:
-        """Write or replace one file from those in a scratch folder that match each pattern, in the order of their numbers.
+        """Write or replace one file from the matches of each pattern in a scratch folder, in numeric order.
 
         Storage that can join files, such as HDFS, does so without moving a byte and uses the parts up. Elsewhere they
         are copied through one stream, in constant memory.

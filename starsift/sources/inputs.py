@@ -46,7 +46,7 @@ def find_inputs(spark: SparkSession, paths: str) -> list[Input]:
 def _find_input(spark: SparkSession, pattern: str) -> Input:
     storage = Files(spark)
     if not pattern or not storage.exists(pattern):
-        raise FileNotFoundError(f"nothing matches the input {pattern!r}")
+        raise FileNotFoundError(f"the input {pattern!r} does not exist")
     paths = [pattern]
     files = _files_below(spark, paths)
     outputs = {match[1] for match in map(_IN_VERSION.match, files) if match}

@@ -38,7 +38,7 @@ def small_table(spark: SparkSession, schema: str, *columns: Iterable) -> DataFra
 
 
 def write_table(frame: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
-    """Write a frame as Parquet to a path that is not yet in use, divided by ``folders``, and return the stored table."""
+    """Write a frame as Parquet to a new path, divided by ``folders``, and return the stored table."""
     frame.write.parquet(path, partitionBy=list(folders) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -74,7 +74,8 @@ class Tables:
 
     def reviews_of_year(self, year: int | str) -> DataFrame:
         """The deliveries whose date starts with a year. Of a loaded table, only that year's folder is read."""
-        return self._read("reviews", DELIVERY_SCHEMA, review_year=review_year(F.lit(str(year)))).where(in_year("date", year))
+        folder = review_year(F.lit(str(year)))
+        return self._read("reviews", DELIVERY_SCHEMA, review_year=folder).where(in_year("date", year))
 
     @property
     def spread_reviews(self) -> DataFrame:

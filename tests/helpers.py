@@ -109,7 +109,8 @@ def scratch_tables() -> Iterator[list[SimpleNamespace]]:
     written = []
 
     def write(table: DataFrame, path: str, *more) -> DataFrame:
-        written.append(SimpleNamespace(path=Path(urlparse(path).path), columns=table.columns, plan=physical_plan(table)))
+        folder = Path(urlparse(path).path)
+        written.append(SimpleNamespace(path=folder, columns=table.columns, plan=physical_plan(table)))
         return write_table(table, path, *more)
 
     with pytest.MonkeyPatch.context() as patch:

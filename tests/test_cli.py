@@ -36,6 +36,9 @@ def test_reports(run, dump, tmp_path):
     run("partition-report", dump.reviews, output, "customized", 2, 3)
     assert json.loads(output.read_text()) == {"n_partitions": 2, "n_items": [6, 3], "result": [["xAx", 4]]}
 
+    run("all-reports", dump.reviews, dump.businesses, dump.stopwords, tmp_path, 2018)
+    assert json.loads((tmp_path / "summary.json").read_text())["A"] == 9
+
 
 def test_loads_and_merges(run, dump, empty_dir, tmp_path):
     assert run("load-reviews", dump.reviews, tmp_path / "a") == {"loaded": 9, "quarantined": 1}
@@ -80,6 +83,17 @@ def test_streams(run, spark, dump, odd_dir, tmp_path):
     assert (loader.reviews().count(), rows(loader.quarantine().select("line"))) == (9, [(CUT_LINE,)])
 
 
+def test_jobs_on_listing_updates(run, odd_dir, tmp_path):
+    for name in ("reviews", "business_updates"):
+        (tmp_path / name).mkdir()
+        shutil.copy(f"{odd_dir}/{name}.parquet", tmp_path / name)
+    reviews, updates = tmp_path / "reviews", tmp_path / "business_updates"
+
+    assert "published" in run("attach-listings", odd_dir, tmp_path / "listed")
+    assert "published" in run("merge-history", updates, tmp_path / "history")
+    assert run("stream-categories", reviews, updates, tmp_path / "ratings") == {"batches": 1}
+
+
 @pytest.mark.usefixtures("run")
 def test_a_refused_run_ends_with_a_message(dump, tmp_path, capsys):
     assert cli.main(["load-reviews", dump.reviews, str(tmp_path), "--strict"]) == 1

@@ -103,7 +103,8 @@ def test_large_towns_with_much_traffic_between_them_are_found(spark):
 @pytest.mark.parametrize("n_accounts", [33, 200])
 def test_many_accounts_that_review_everything_are_not_expanded(spark, n_accounts):
     n_reviews = n_accounts * 3_000
-    reviews = spark.range(n_reviews).selectExpr("string(id div 3000) AS user_id", "string(1000 + id % 3000) AS business_id")
+    ids = "string(id div 3000) AS user_id", "string(1000 + id % 3000) AS business_id"
+    reviews = spark.range(n_reviews).selectExpr(*ids)
 
     with work_done(spark) as work:
         found = co_reviewed_businesses(reviews, k=2)
@@ -121,8 +122,8 @@ def test_dozens_of_hubs_with_different_businesses_give_exact_co_reviews(spark):
 
     found = co_reviewed_businesses(reviews, k=3).drop("jaccard")
 
-    best = np.argsort(-shared, kind="stable")[:, :3]
-    assert rows(found) == [(f"b{n:03d}", at + 1, f"b{other:03d}", shared[n, other]) for (n, at), other in np.ndenumerate(best)]
+    best = np.ndenumerate(np.argsort(-shared, kind="stable")[:, :3])
+    assert rows(found) == [(f"b{n:03d}", at + 1, f"b{other:03d}", shared[n, other]) for (n, at), other in best]
 
 
 def test_a_huge_ring_of_equal_accounts_is_never_paired(spark):

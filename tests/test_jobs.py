@@ -149,10 +149,12 @@ def update(update_id: int, on: int, categories: str | None, is_removed: bool | N
 
 def test_a_review_gets_the_listing_of_its_own_moment(spark):
     updates = frame(spark, UPDATE_SCHEMA, [update(7, 2, "Tea"), update(3, 2, "Gyms"), update(1, 4, "Tea", True)])
-    arrivals = [("b", 1), ("b", 2), ("b", 3), ("b", 5), ("other", 5)]
-    reviews = frame(spark, DELIVERY_SCHEMA, [(f"r{n}", "u", b, 4.0, "", "", day(on)) for n, (b, on) in enumerate(arrivals)])
+    arrivals = enumerate([("b", 1), ("b", 2), ("b", 3), ("b", 5), ("other", 5)])
+    reviews = frame(spark, DELIVERY_SCHEMA, [(f"r{n}", "u", b, 4.0, "", "", day(on)) for n, (b, on) in arrivals])
 
-    assert rows(listings.with_listing_at_arrival(reviews, updates).select("review_id", "status", "update_id", "name")) == [
+    listed = listings.with_listing_at_arrival(reviews, updates)
+
+    assert rows(listed.select("review_id", "status", "update_id", "name")) == [
         ("r0", "not_yet_listed", None, None),
         ("r1", "listed", 7, "Name 7"),
         ("r2", "listed", 7, "Name 7"),

@@ -203,11 +203,15 @@ def test_topics_are_found_in_a_vocabulary_of_thousands(spark):
     rng = np.random.default_rng(0)
     names, filler = ["oven", "tyre", "comb", "reef"], np.array(made_up_words("any", 600))
     themes = {name: np.array(made_up_words(name, 1_000)) for name in names}
-    texts = [(f"{name}{n}", " ".join([*rng.choice(themes[name], 80), *rng.choice(filler, 200)])) for name in names for n in range(60)]
+    texts = [
+        (f"{name}{n}", " ".join([*rng.choice(themes[name], 80), *rng.choice(filler, 200)]))
+        for n, name in enumerate(60 * names)
+    ]
+    reviews = frame(spark, "business_id string, text string", texts)
 
-    found = business_topics(frame(spark, "business_id string, text string", texts), frame(spark, STOPWORD_SCHEMA, []), 4)
+    found = rows(business_topics(reviews, frame(spark, STOPWORD_SCHEMA, []), n_topics=4))
 
-    main = {business: {word[:4] for word in words.split()} for business, _, words, weight in rows(found) if weight > 0.7}
+    main = {business: {word[:4] for word in words.split()} for business, _, words, weight in found if weight > 0.7}
     assert main == {business: {business[:4]} for business, _ in texts}
 
 
@@ -217,7 +221,8 @@ def test_related_words_are_ranked_and_never_stopwords(data_dir, result):
 
     found = rows(result)
 
-    assert sorted({row[:1] for row in found}) == rows(run_sql(data_dir, f"SELECT DISTINCT word FROM {sql.kept_words()}"))
+    vocabulary = rows(run_sql(data_dir, f"SELECT DISTINCT word FROM {sql.kept_words()}"))
+    assert sorted({row[:1] for row in found}) == vocabulary
     related = plain.grouped((row[0], row[2:]) for row in found if row[2])
     assert len(related) >= len({row[0] for row in found}) / 2
     for word, own in related.items():

@@ -77,7 +77,7 @@ def test_every_hot_key_is_salted_even_if_they_are_too_many_to_broadcast(spark, m
 
 def test_the_previous_value_is_carried_across_blocks(spark):
     timeline = spark.range(300).selectExpr("nullif(id div 200, 0) AS team", "id", "if(id % 120 = 5, id, NULL) AS value")
-    expected = [(n, max((m for m in (5, 125, 245) if m < n and m // 200 == n // 200), default=None)) for n in range(300)]
+    expected = list(enumerate([None] * 6 + [5] * 120 + [125] * 74 + [None] * 46 + [245] * 54))
     assert rows(with_previous(timeline, "value", ["team"], ["id"]).select("id", "previous")) == expected
 
 

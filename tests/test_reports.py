@@ -105,7 +105,8 @@ def test_all_reports_come_from_one_parse_that_is_then_released(spark, dump, tmp_
 
     assert written(f"{tmp_path}/summary.json") == {"A": 18, "B": 10, "C": 5, "D": [["u1", 6]], "E": ["great", "pizza"]}
     assert written(f"{tmp_path}/categories.json") == {"result": [["", 4.3], ["Cafes", 4.3]]}
-    assert written(f"{tmp_path}/partitions.json") == {"n_partitions": 4, "n_items": [8, 0, 4, 6], "result": [["xAx", 8]]}
+    partitions = written(f"{tmp_path}/partitions.json")
+    assert partitions == {"n_partitions": 4, "n_items": [8, 0, 4, 6], "result": [["xAx", 8]]}
     assert reports.categories.lines["reviews"] == LineCounts(parsed=18, blank=2, malformed=2)
     listings, load = (table for table in tables if "from_json" in table.plan)
     assert "categories" in listings.columns and "text" in load.columns and not load.path.exists()

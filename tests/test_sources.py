@@ -115,7 +115,8 @@ def test_a_job_keeps_its_result_and_its_inputs_but_no_other_scratch_table(spark)
         return scratch.materialize(numbers).selectExpr("2 * id AS id")
 
     with scratch_tables() as written:
-        result = scratch.keeps_only_result(lambda numbers: doubled(doubled(numbers)))(scratch.materialize(spark.range(3)))
+        given = scratch.materialize(spark.range(3))
+        result = scratch.keeps_only_result(lambda: doubled(doubled(given)))()
 
     assert rows(result) == [(0,), (4,), (8,)]
     assert [table.path.exists() for table in written] == [True, False, False, False, True]
@@ -142,8 +143,8 @@ def test_the_current_version_of_every_matched_export_is_read(spark, odd_dir, tmp
     (tmp_path / "loose file.json").write_text("{}\n")
     n_exported = reviews.where("left(date, 4) IN ('2017', '2018')").count()
 
-    for paths, n_loose in ((f"{tmp_path}/*", 1), (tmp_path, 1), (f"{tmp_path}/{{a,b}}", 0), (f"{tmp_path}/a,{tmp_path}/b", 0)):
-        assert read_lines(spark, str(paths)).count() == n_exported + n_loose
+    for paths, n_loose in {"*": 1, "": 1, "{a,b}": 0, f"a,{tmp_path}/b": 0}.items():
+        assert read_lines(spark, f"{tmp_path}/{paths}").count() == n_exported + n_loose
     with pytest.raises(FileNotFoundError, match="missing"):
         read_lines(spark, f"{tmp_path}/a,{tmp_path}/missing-*")
 

@@ -136,7 +136,8 @@ def test_a_small_batch_neither_reads_the_history_nor_rewrites_all_totals(spark,
         # Corrupted on purpose, so that reading it would fail.
         file.write_bytes(b"unreadable")
 
-    job = feed.deliver(review(2, "r0", business="b1", stars=2.0), review(2, "new", business="b1"), review(1, "r2", business="b2"))
+    edit, repeat = review(2, "r0", business="b1", stars=2.0), review(1, "r2", business="b2")
+    job = feed.deliver(edit, repeat, review(2, "new", business="b1"))
 
     assert spark.read.parquet(f"{job.output.current}/businesses").count() == 2
     for file, content in history.items():
@@ -148,7 +149,9 @@ def test_a_small_batch_neither_reads_the_history_nor_rewrites_all_totals(spark,
 def test_a_change_log_is_compacted_and_a_lookup_skips_most_of_it(spark, tmp_path, monkeypatch, as_if_large):
     monkeypatch.setattr(change_log, "BATCHES_PER_FOLD", 2)
     output = VersionedOutput(spark, str(tmp_path))
-    log = change_log.ChangeLog("sums", "key string, n bigint", "key", lambda part: part.groupBy("key").sum().toDF("key", "n"))
+    log = change_log.ChangeLog(
+        "sums", "key string, n bigint", "key", fold=lambda part: part.groupBy("key").sum().toDF("key", "n")
+    )
     for _ in range(4):
         with output.publish() as folder:
             log.append(spark.range(4_000).selectExpr("string(id) AS key", "id AS n"), output, folder)
