@@ -15,8 +15,10 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 EXAMPLES_PER_TASK = 32
 
 
-def prefix_examples(conversations: DataFrame, target_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
-    """``conv_id``, ``n_turns``, ``is_last``, ``text``, ``loss_start`` and ``loss_length`` for each ``target_role`` turn.
+def prefix_examples(
+    conversations: DataFrame, target_role: str = "assistant", keep_unanswered: bool = False
+) -> DataFrame:
+    """``conv_id``, ``n_turns``, ``is_last``, ``text``, ``loss_start`` and ``loss_length`` per ``target_role`` turn.
 
     ``text`` holds the first ``n_turns`` turns. Only the last of them is trainable: the loss mask covers the
     ``loss_length`` code points from ``loss_start`` (counted from 0), which are that reply without its markers.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starsift.llm.cross_polytope import CrossPolytopes
 from starsift.operators.ranking import top_k
 from starsift.sources.scratch import dropping_shuffle_files, keeps_only_result, materialize, materialize_and_measure
+from starsift.sources.tables import small_table
 
 VECTORS_PER_CELL = 512
 ROWS_PER_TILE_SIDE = 1024
@@ -53,7 +54,7 @@ def nearest_neighbours(
     # Of many equal vectors only the k + 1 smallest ids can be in any result, so they stand for all.
     items, indexed = _store(top_k(_usable(vectors), k + 1, ["vec_id"], ["embedding"]).drop("position"))
     pending, asked = _store(_usable(queries))
-    found = vectors.sparkSession.createDataFrame([], f"{_PAIRS}, position int")
+    found = small_table(vectors.sparkSession, f"{_PAIRS}, position int", [], [], [], [])
     if indexed["n"] and asked["n"]:
         dimension = max(indexed["dimension"], asked["dimension"])
         tables = CrossPolytopes.draw(dimension, n_tables, indexed["n"] / VECTORS_PER_CELL, seed)
@@ -98,7 +99,7 @@ def _probes_for_recall(
     schema = f"query bigint, vec_id bigint, score double, embedding {items.schema['embedding'].dataType.simpleString()}"
     compared = items.mapInArrow(partial(_compare_with_sample, sample, dimension, k), schema)
     truth = top_k(compared, k, [F.desc("score"), "vec_id"], ["query"]).toArrow()
-    # One more than the share itself, because the rest of the queries are not those that it was measured on.
+    # Counting one further neighbour as missed makes the share hold for queries outside the sample too.
     n_needed = math.ceil(recall * (truth.num_rows + 1))
     if n_needed > truth.num_rows:
         return tables.cells_per_table
@@ -119,8 +120,8 @@ def _compare_with_sample(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         query, item, score = _nearest(sample, batch, dimension, k)
-        near = batch.take(item)
-        yield pa.record_batch({"query": query, "vec_id": near["vec_id"], "score": score, "embedding": near["embedding"]})
+        vec_id, embedding = batch["vec_id"].take(item), batch["embedding"].take(item)
+        yield pa.record_batch({"query": query, "vec_id": vec_id, "score": score, "embedding": embedding})
 
 
 def _with_cells(rows: DataFrame, tables: CrossPolytopes, dimension: int, n_probes: int) -> DataFrame:
@@ -164,7 +165,8 @@ def _search(placed: DataFrame, probes: DataFrame, dimension: int, k: int) -> Dat
     def rank_tile(tile: pa.Table) -> pa.Table:
         asking, offered = tile.filter(pc.field("is_query")), tile.filter(~pc.field("is_query"))
         query, item, score = _nearest(asking, offered, dimension, k)
-        return pa.table({"query_id": asking["vec_id"].take(query), "vec_id": offered["vec_id"].take(item), "score": score})
+        query_id, vec_id = asking["vec_id"].take(query), offered["vec_id"].take(item)
+        return pa.table({"query_id": query_id, "vec_id": vec_id, "score": score})
 
     candidates = (
         both.join(crowded, "cell", "left")

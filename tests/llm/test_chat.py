@@ -49,9 +49,9 @@ def test_odd_turns_survive_the_round_trip(spark):
     assert {conv_id: list(map(tuple, found)) for conv_id, found in parsed} == expected
 
     def digests(conv_id, said):
-        listing = "".join(f"{role}\n{text}\n" for role, text in said)
+        listing = "".join(f"{role}\n{text}\n" for role, text in said).encode()
         masked = "".join(text for role, text in said if role == "assistant")
-        return conv_id, len(said), sha256(listing.encode()).hexdigest(), len(masked), sha256(masked.encode()).hexdigest()
+        return conv_id, len(said), sha256(listing).hexdigest(), len(masked), sha256(masked.encode()).hexdigest()
 
     found = chat_digests(examples).drop("formatted_chars", "n_examples")
     assert_same_rows(found, [digests(*conversation) for conversation in expected.items()])

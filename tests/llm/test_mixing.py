@@ -35,7 +35,8 @@ def assert_meets_targets(documents, docs, slack):
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
-    assert Counter((row.doc_id, row.size) for row in documents) == Counter((d[0], len(spaced_words(d[1]))) for d in docs)
+    sized = Counter((doc_id, len(spaced_words(text))) for doc_id, text, _ in docs)
+    assert Counter((row.doc_id, row.size) for row in documents) == sized
     assert taken == pytest.approx(targets, abs=slack)
 
 

@@ -34,7 +34,8 @@ def test_probes_start_at_the_own_cell_and_reach_every_cell_once():
     tables = CrossPolytopes.draw(dimension=10, n_tables=3, min_cells=100, seed=0)
     vectors = np.random.default_rng(0).normal(size=(20, 10))
     probed = tables.cells(vectors, tables.cells_per_table)
-    assert (probed[:, :, :1] == tables.cells(7 * vectors)).all() and (probed[:, :, :9] == tables.cells(vectors, 9)).all()
+    assert (probed[:, :, :1] == tables.cells(7 * vectors)).all()
+    assert (probed[:, :, :9] == tables.cells(vectors, 9)).all()
     assert (np.sort(probed.reshape(20, -1)) == np.arange(3 * tables.cells_per_table)).all()
 
 

@@ -21,7 +21,8 @@ def response(name, url, second, *headers, status=200, **fields):
 
 
 def revisit(name, url, second, *headers, **fields):
-    return record("revisit", name, url, second, ["HTTP/1.1 304 Not Modified", *headers], **{"Profile": PROFILE} | fields)
+    http = ["HTTP/1.1 304 Not Modified", *headers]
+    return record("revisit", name, url, second, http, **{"Profile": PROFILE} | fields)
 
 
 def test_canonical_urls(spark):
