@@ -72,8 +72,8 @@ def _repeated_runs(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame
         .where(F.col("n_places") > 1)
     )
     later = spans.join(earliest, "content").where(place > F.col("earliest"))
-    by_document = later.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    return by_document.select("key", _merged(F.col("spans")).alias("runs"))
+    edges = later.groupBy("key").agg(*(F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")))
+    return edges.select("key", _merged(F.col("start"), F.col("end")).alias("runs"))
 
 
 def _winnow_batches(min_lines: int, min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,16 +122,11 @@ def _extend(matches: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     )
 
 
-def _merged(spans: Column) -> Column:
-    """Join sorted spans that touch or overlap."""
-
-    def add(runs: Column, span: Column) -> Column:
-        last = F.element_at(runs, -1)
-        longer = last.withField("end", F.greatest(last["end"], span["end"]))
-        extended = F.array_append(F.slice(runs, 1, F.size(runs) - 1), longer)
-        return F.when(span["start"] <= last["end"], extended).otherwise(F.array_append(runs, span))
-
-    return F.aggregate(spans, F.slice(spans, 1, 1), add)
+def _merged(starts: Column, ends: Column) -> Column:
+    """Join spans that touch or overlap. With starts and ends each sorted, a gap is a start beyond the end before it."""
+    opening = F.filter(starts, lambda start, index: (index == 0) | (start > F.get(ends, index - 1)))
+    closing = F.filter(ends, lambda end, index: (index == F.size(ends) - 1) | (end < F.get(starts, index + 1)))
+    return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
 
 def _without(lines: Column, runs: Column) -> Column:

@@ -6,7 +6,7 @@ which a model would exploit, so it is held at zero (Kiryo et al., 2017). The pri
 the highest scores, the corpus is ``prior`` times as dense as the trusted examples (Garg et al., 2021).
 
 The model is logistic in :mod:`~starsift.llm.quality_features`. Each step sums over all documents, and only those
-sums reach the Spark driver.
+sums are collected.
 """
 
 from collections.abc import Callable, Iterator
