@@ -6,7 +6,7 @@ unit length, which keeps a business with a third of all reviews from deciding th
 The themes are non-negative factors of that business-by-word matrix, fitted by alternating least squares. The start
 comes from the matrix's leading subspace, in which the most extreme words each anchor one theme (Gillis and Vavasis
 2014). The matrix and both factors are tables over all businesses and all words, and a product is a join and a sum.
-Only matrices of themes by themes reach the Spark driver.
+Only matrices of themes by themes are collected.
 """
 
 from dataclasses import dataclass

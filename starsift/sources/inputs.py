@@ -11,6 +11,7 @@ from starsift.sources.tables import column_names
 from starsift.sources.versions import VERSION_FOLDER, VersionedOutput
 
 _PARQUET_MAGIC = b"PAR1"
+_TEXT_NAME = re.compile(r"\.(?:jsonl?|ndjson|txt)(?:\.\w+)?$")
 _COMMA_OUTSIDE_BRACES = r",(?![^{]*\})"
 _IN_VERSION = re.compile(rf"(.*?)/{VERSION_FOLDER}/")
 
@@ -56,7 +57,9 @@ def _find_input(spark: SparkSession, pattern: str) -> Input:
         files = _files_below(spark, paths)
 
     unnamed = [file for file in files if not file.endswith(".parquet")]
-    has_text = bool(unnamed) and not storage.starts_with(unnamed[0], _PARQUET_MAGIC)
+    has_text = any(map(_TEXT_NAME.search, unnamed))
+    if unnamed and not has_text:
+        has_text = not storage.starts_with(unnamed[0], _PARQUET_MAGIC)
     if has_text and len(unnamed) < len(files):
         raise ValueError(f"{pattern} holds both Parquet and text files; name them as separate inputs")
     return Input(spark, paths, files, is_parquet=bool(files) and not has_text)
