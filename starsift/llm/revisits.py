@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.documents import text_or_empty
+from starsift.operators.salting import Salt
 from starsift.operators.timeline import with_previous
 from starsift.sources.scratch import keeps_only_result, materialize
 
@@ -53,12 +54,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     records.
     """
     matched = _match(records)
+    resolved, others = matched.where(F.isnotnull("version")), matched.where(F.isnull("version"))
+    salt = Salt.measure(resolved, "version")
     responses = records.where(_is_full_response()).select(_version().alias("version"), "payload")
-    # Rows with the very same headers are one record. Storing them lets Spark split a much revisited one in the join.
-    wanted = responses.join(matched.where(F.isnotnull("version")).select("version").distinct(), "version", "left_semi")
-    payloads = materialize(wanted.groupBy("version").agg(F.max("payload").alias("payload")))
-    resolved = matched.join(payloads, "version")
-    return resolved.unionByName(matched.where(F.isnull("version")), allowMissingColumns=True).drop("version")
+    # Repeated responses are merged on the keys of the join, so one shuffle of the payloads serves both.
+    payloads = salt.replicate(responses).groupBy(salt.join_keys).agg(F.max("payload").alias("payload"))
+    filled = salt.spread(resolved, by="row").join(payloads, salt.join_keys).select(*matched.columns, "payload")
+    return filled.unionByName(others, allowMissingColumns=True).drop("version", "row")
 
 
 def canonical_url(url: Column) -> Column:
@@ -106,7 +108,7 @@ def _match(records: DataFrame) -> DataFrame:
         scanned.where(~F.col("is_response"))
         .withColumn("status", status)
         .select(
-            *("version.record_id", "url", "date", "status"),
+            *("row", "version.record_id", "url", "date", "status"),
             F.when(was_compared, F.col("previous.version.record_id")).alias("response_id"),
             F.when(was_compared, F.col("previous.date")).alias("response_date"),
             F.when(is_resolved, _merged_headers("previous.http_headers", "http_headers")).alias("headers"),
@@ -132,8 +134,9 @@ def _is_full_response() -> Column:
 
 def _version() -> Column:
     """Tells records apart even if an archive gives several the same id."""
-    record_id = _field("warc_headers", "WARC-Record-ID").alias("record_id")
-    return F.struct(record_id, F.xxhash64("warc_headers", "http_headers").alias("headers_hash"))
+    parts = F.struct(_field("warc_headers", "WARC-Record-ID"), F.xxhash64("warc_headers", "http_headers"))
+    # With the very type of a stored version, a join needs no cast, which would shuffle the payloads a second time.
+    return parts.cast("struct<record_id: string, headers_hash: bigint>")
 
 
 def _validators_agree() -> Column:
