@@ -7,7 +7,6 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,8 +101,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
 
     def scan(number: int, text: str) -> Column:
         part = items.where(F.isnotnull("text") & (F.pmod(F.xxhash64("item_id", "text"), n_passes) == number)).toArrow()
-        index = BenchmarkIndex(part["item_id"].to_pylist(), as_bytes(part["text"]), window)
-        return _scan_function(docs.sparkSession.sparkContext.broadcast(index))(text)
+        return _scan_function(BenchmarkIndex(part["item_id"].to_pylist(), as_bytes(part["text"]), window))(text)
 
     searched = stored = docs.select(F.struct("*").alias("row"), scan(0, "text").alias("found"))
     for number in range(1, n_passes):
@@ -116,9 +114,11 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     return searched
 
 
-def _scan_function(index: Broadcast):
+def _scan_function(index: BenchmarkIndex):
+    """Spark broadcasts a large function by itself, and unlike a broadcast variable it takes its classes along."""
+
     @F.arrow_udf(_FOUND_TYPE)
     def scan_for_benchmark(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([index.value.scan(as_bytes(texts[chunk])) for chunk in chunks(texts)])
+        return pa.concat_arrays([index.scan(as_bytes(texts[chunk])) for chunk in chunks(texts)])
 
     return scan_for_benchmark
