@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starsift.llm.words import chunks
+from starsift.llm.words import chunks, sort_hashes
 from starsift.sources.scratch import dropping_shuffle_files, materialize_and_measure
 
 # The text in one block. A shard of the count table gets about as many n-grams as a block holds.
@@ -126,14 +126,17 @@ def _send(local_counts: LocalCounts, n_shards: int, batches: Iterator[pa.RecordB
 
 def _count_and_join(sent: pa.Table) -> pa.Table:
     added = pc.list_flatten(sent["counts"]).to_numpy()
-    _, table_row = np.unique(pc.list_flatten(sent["ngrams"]).to_numpy(), return_inverse=True)
-    count_table = np.bincount(table_row, added).astype(np.int64)
+    order, is_new = sort_hashes(pc.list_flatten(sent["ngrams"]).to_numpy().view(np.uint64))
+    table_row = np.cumsum(is_new)
+    count_table = np.bincount(table_row, added[order])
+    joined = np.empty_like(added)
+    joined[order] = count_table[table_row]
     offsets = np.append(0, np.cumsum(pc.list_value_length(sent["ngrams"]).to_numpy())).astype(np.int32)
     return pa.table(
         {
             "block": sent["block"],
             "shard": sent["shard"],
-            "counts": pa.ListArray.from_arrays(offsets, count_table[table_row]),
+            "counts": pa.ListArray.from_arrays(offsets, joined),
             "added": np.add.reduceat(added, offsets[:-1]),
         }
     )

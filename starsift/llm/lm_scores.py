@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.corpus_counts import Blocks
 from starsift.llm.documents import PLAIN_WORD
-from starsift.llm.words import Words, as_bytes
+from starsift.llm.words import Words, as_bytes, sort_hashes, starts_run
 from starsift.sources.scratch import keeps_only_result
 
 
@@ -49,45 +49,56 @@ def stupid_backoff_scores(
 
 def _local_counts(n: int, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     words = Words.split(as_bytes(block["text"]), PLAIN_WORD)
-    complete = words.positions() >= n - 1
-    ngrams, slot = np.unique(words.ngram_hashes(n)[-1][complete], return_inverse=True)
-    return ngrams, np.bincount(slot, np.repeat(block["trains"].to_numpy(), words.counts)[complete])
+    complete, trains = words.positions() >= n - 1, np.repeat(block["trains"].to_numpy(), words.counts)
+    hashes = words.ngram_hashes(n)[-1]
+    ngrams, counts = np.unique(hashes[complete], return_counts=True)
+    only_scored, n_only_scored = np.unique(hashes[complete & ~trains], return_counts=True)
+    counts[np.searchsorted(ngrams, only_scored)] -= n_only_scored
+    return ngrams, counts
 
 
 def _score_block(backoff: float, n_corpus_words: int, block: pa.Table, corpus_counts: list[np.ndarray]) -> pa.Table:
     words = Words.split(as_bytes(block["text"]), PLAIN_WORD)
-    owners, positions, trains = words.owners(), words.positions(), block["trains"].to_numpy()
-    order = len(corpus_counts)
+    order, trains = len(corpus_counts), block["trains"].to_numpy()
+    owners = words.owners().astype(np.min_scalar_type(block.num_rows))
+    n_available = np.minimum(words.positions() + 1, order).astype(np.int16)
 
-    context_count = np.maximum(n_corpus_words - words.counts * trains, 1)[owners]
-    frequency = backoff / context_count
-    n_matched = np.zeros_like(positions)
+    numerator = np.full(len(owners), backoff)
+    denominator = context_count = np.repeat(np.maximum(n_corpus_words - words.counts * trains, 1), words.counts)
+    n_matched = np.zeros_like(n_available)
     for n, (ngrams, counts) in enumerate(zip(words.ngram_hashes(order), corpus_counts), start=1):
-        complete = positions >= n - 1
-        count = np.zeros_like(positions)
+        complete = n_available >= n
+        count = np.zeros(len(owners), np.int64)
         count[complete] = _counts_elsewhere(ngrams[complete], owners[complete], counts, trains)
         seen = (count > 0) & (context_count > 0)
-        frequency[seen] = count[seen] / context_count[seen]
-        n_matched[seen] = n
+        numerator, denominator = np.where(seen, count, numerator), np.where(seen, context_count, denominator)
+        n_matched = np.maximum(n_matched, seen * np.int16(n))
         context_count = np.roll(count, 1)
-    n_backoffs = np.minimum(positions + 1, order) - np.maximum(n_matched, 1)
 
-    def per_document(values: np.ndarray, kind: type) -> np.ndarray:
-        return np.bincount(owners, values, minlength=block.num_rows).astype(kind)
+    def per_document(values: np.ndarray, kind: type = np.int64) -> np.ndarray:
+        sums, has_words = np.zeros(block.num_rows, kind), words.counts > 0
+        sums[has_words] = np.add.reduceat(values, (np.cumsum(words.counts) - words.counts)[has_words], dtype=kind)
+        return sums
 
+    n_backoffs = per_document(n_available - np.maximum(n_matched, 1))
     return pa.table(
         {
             "doc_id": block["doc_id"],
             "n_words": words.counts,
-            "n_unseen": per_document(n_matched == 0, np.int64),
-            "n_full_order": per_document(n_matched == order, np.int64),
-            "log10_score": per_document(np.log10(frequency) + n_backoffs * np.log10(backoff), np.float64),
+            "n_unseen": per_document(n_matched == 0),
+            "n_full_order": per_document(n_matched == order),
+            "log10_score": per_document(np.log10(numerator / denominator), np.float64) + n_backoffs * np.log10(backoff),
         }
     )
 
 
 def _counts_elsewhere(ngrams: np.ndarray, owners: np.ndarray, counts: np.ndarray, trains: np.ndarray) -> np.ndarray:
     """For each occurrence of an n-gram, its corpus count less what its own document added."""
-    _, slot = np.unique(ngrams, return_inverse=True)
-    _, own_slot, own_counts = np.unique(slot * len(trains) + owners, return_inverse=True, return_counts=True)
-    return counts[slot] - own_counts[own_slot] * trains[owners]
+    order, is_new = sort_hashes(ngrams)
+    owners = owners[order]
+    # The order is stable, so the occurrences within one document form a run.
+    runs = np.flatnonzero(is_new | starts_run(owners))
+    own_counts = np.diff(runs, append=len(order))
+    elsewhere = np.empty(len(order), np.int64)
+    elsewhere[order] = np.repeat(counts[np.cumsum(is_new[runs]) - 1] - own_counts * trains[owners[runs]], own_counts)
+    return elsewhere

@@ -25,7 +25,7 @@ from starsift.llm.components import local_roots, smallest_reachable
 from starsift.llm.corpus_counts import Blocks
 from starsift.llm.documents import KEY_TYPE, SPACED_WORD, document_key, keyed_rows
 from starsift.llm.signature_tree import Level, common_bits, similar_pairs, token_bitmaps
-from starsift.llm.words import Words, as_bytes, sorted_distinct
+from starsift.llm.words import Words, as_bytes, sort_hashes, starts_run
 from starsift.sources.scratch import dropping_shuffle_files, keeps_only_result, materialize, release
 
 # A part of a neighbourhood holds about so many shingles. Short sets are charged a minimum, which bounds their number.
@@ -119,13 +119,14 @@ def _describe(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataF
 
 
 def _shingle_sets(shingle_words: int, block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The block's distinct shingles, and sorted pairs of a row and the place of one of its shingles among them."""
+    """The block's sorted distinct shingles, and each pair of a row and the slot of one of its shingles, by slot."""
     words = Words.split(as_bytes(block["text"]), SPACED_WORD)
-    owners = words.owners()
-    ends_shingle = words.positions() + 1 >= np.minimum(words.counts, shingle_words)[owners]
-    shingles, slots = np.unique(words.ngram_hashes(shingle_words)[-1][ends_shingle], return_inverse=True)
-    pairs = sorted_distinct(owners[ends_shingle] << 32 | slots)
-    return shingles, pairs >> 32, pairs & 0xFFFFFFFF
+    ends_shingle = words.positions() >= np.repeat(np.minimum(words.counts, shingle_words) - 1, words.counts)
+    hashes = words.ngram_hashes(shingle_words)[-1][ends_shingle]
+    order, is_new = sort_hashes(hashes)
+    owners = words.owners().astype(np.min_scalar_type(block.num_rows))[ends_shingle][order]
+    is_new_pair = is_new | starts_run(owners)
+    return hashes[order[is_new]], owners[is_new_pair], np.cumsum(is_new[is_new_pair]) - 1
 
 
 def _local_counts(shingle_words: int, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +139,8 @@ def _describe_block(shingle_words: int, threshold: Fraction, block: pa.Table, co
     (n_documents,) = counts
     sizes = np.bincount(owners, minlength=block.num_rows)
     shared = n_documents[slots] > 1
-    slots, n_shared = slots[shared], np.bincount(owners[shared], minlength=block.num_rows)
+    slots = slots[shared][np.argsort(owners[shared], kind="stable")]
+    n_shared = np.bincount(owners[shared], minlength=block.num_rows)
     ends = np.cumsum(n_shared)
 
     digests, lists, listed = [None] * block.num_rows, [None] * block.num_rows, set()

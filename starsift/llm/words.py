@@ -9,12 +9,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# Small enough for the arrays of one chunk to stay in the CPU's cache.
+# Bounds the working arrays of a task, whatever the size of Spark's batches.
 CHUNK_BYTES = 1 << 20
 
 _EIGHT_SPACES = np.uint64(0x2020202020202020)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
+# Few enough for the arrays of one step to stay in the CPU's cache.
+_WORDS_PER_STEP = 12_000
 # 2^64 divided by the golden ratio, and the two multipliers of the SplitMix64 finalizer.
 _GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -53,41 +55,70 @@ class Words:
         words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
         return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, taken eight bytes at a time."""
+    def ngram_hashes(self, longest: int) -> np.ndarray:
+        """For n from 1 to ``longest``, the hash of the n words that end at each word; fewer where its text begins."""
+        hashes = np.empty((longest, len(self.starts)), np.uint64)
+        has_context = self.positions() > 0
+        for start in range(0, len(self.starts), _WORDS_PER_STEP):
+            n_before = min(start, longest - 1)
+            step = slice(start - n_before, start + _WORDS_PER_STEP)
+            ngrams = singles = self._hashes(self.starts[step], self.ends[step])
+            for n in range(longest):
+                if n:
+                    ngrams = mix(np.roll(ngrams, 1) * has_context[step] * _GOLDEN + singles)
+                hashes[n, start : step.stop] = ngrams[n_before:]
+        return hashes
+
+    def _hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each of some words, taken eight bytes at a time."""
         eight_bytes_at = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        lengths = self.ends - self.starts
+        lengths = ends - starts
 
         def piece(words, offset: int) -> np.ndarray:
             # No word holds a space, so after this XOR only the padding is zero.
-            raw = eight_bytes_at[self.starts[words] + offset] ^ _EIGHT_SPACES
-            return raw & _LOW_BYTES[np.minimum(lengths[words] - offset, 8)]
+            raw = eight_bytes_at[starts[words] + offset] ^ _EIGHT_SPACES
+            return raw & _LOW_BYTES.take(lengths[words] - offset, mode="clip")
 
-        hashes = mix(piece(slice(None), 0))
+        hashes, longer = mix(piece(slice(None), 0)), np.flatnonzero(lengths > 8)
         for offset in range(8, _LONG_WORD_BYTES, 8):
-            longer = np.flatnonzero(lengths > offset)
             hashes[longer] = mix(hashes[longer] ^ piece(longer, offset))
-        for word in np.flatnonzero(lengths > _LONG_WORD_BYTES):
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
+            longer = longer[lengths[longer] > offset + 8]
+        for word in longer:
+            hashes[word] = xxhash.xxh3_64_intdigest(self.data[starts[word] : ends[word]])
         return hashes
 
-    def ngram_hashes(self, longest: int) -> list[np.ndarray]:
-        """For n from 1 to ``longest``, the hash of the n words that end at each word; fewer where its text begins."""
-        hashes = self.hashes()
-        first_words = (np.cumsum(self.counts) - self.counts)[self.counts > 0]
-        orders = [mix(hashes)]
-        while len(orders) < longest:
-            context = np.roll(orders[-1], 1)
-            context[first_words] = 0
-            orders.append(mix(context * _GOLDEN + hashes))
-        return orders
-
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one."""
-    values = (values ^ (values >> np.uint64(30))) * _MIX_1
-    values = (values ^ (values >> np.uint64(27))) * _MIX_2
-    return values ^ (values >> np.uint64(31))
+    values = values ^ (values >> np.uint64(30))
+    values *= _MIX_1
+    values ^= values >> np.uint64(27)
+    values *= _MIX_2
+    values ^= values >> np.uint64(31)
+    return values
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of unsigned hashes, and in that order whether each differs from the one before.
+
+    Sorting values is ten times as fast as sorting indices, so each hash carries its index in place of its lowest bits.
+    """
+    index_mask = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = hashes & ~index_mask
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= index_mask
+    order = packed.view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    return order, starts_run(ordered)
+
+
+def starts_run(values: np.ndarray) -> np.ndarray:
+    """Whether each value is the first, or differs from the one before it."""
+    return np.append(np.ones(min(len(values), 1), bool), values[1:] != values[:-1])
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -95,12 +126,6 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
-def sorted_distinct(values: np.ndarray) -> np.ndarray:
-    """As ``np.unique``, whose hash table is several times slower than a sort when most values differ."""
-    values = np.sort(values)
-    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
-
-
 def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The UTF-8 of each text, with null read as empty."""
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starsift.llm.documents import PLAIN_WORD, SPACED_WORD
-from starsift.llm.words import Words, chunks
+from starsift.llm.words import Words, chunks, sort_hashes
 from tests.llm.corpora import plain_words, spaced_words
 
 TEXTS = st.lists(st.text("aAb \n\t.\x00é😀", max_size=90) | st.text("ab", max_size=50), max_size=8)
@@ -24,7 +24,7 @@ def test_words_are_those_of_a_plain_split(texts):
 @given(TEXTS)
 def test_hashes_are_equal_exactly_where_ngrams_are(texts):
     hashes = Words.split([text.encode() for text in texts], SPACED_WORD).ngram_hashes(3)[-1].tolist()
-    triples = [tuple(words[max(0, end - 2) : end + 1]) for words in map(spaced_words, texts) for end in range(len(words))]
+    triples = [tuple(words[: end + 1][-3:]) for words in map(spaced_words, texts) for end in range(len(words))]
     assert len(set(zip(hashes, triples))) == len(set(hashes)) == len(set(triples))
 
 
@@ -34,3 +34,8 @@ def test_chunks_hold_every_text_once():
     assert len(parts) > 1
     assert np.concatenate([np.arange(6)[part] for part in parts]).tolist() == list(range(6))
     assert not list(chunks(texts[:0]))
+
+
+def test_hashes_that_differ_only_in_their_lowest_bits_are_sorted_too():
+    order, is_new = sort_hashes(np.array([2**63, 3, 1, 3, 2], np.uint64))
+    assert (order.tolist(), is_new.tolist()) == ([2, 4, 1, 3, 0], [True, True, True, False, True])
