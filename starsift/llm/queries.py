@@ -1,10 +1,16 @@
-"""Each operator with its usual parameters, over the whole tables of a corpus folder."""
+"""Each operator with its usual parameters, over the whole tables of a corpus folder.
+
+The ``_SQL`` constants state the same results in DuckDB's SQL, by brute force and without any hashing.
+"""
+
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.chat import parse_turns, trainable_text
 from starsift.llm.decontamination import find_contamination
+from starsift.llm.documents import PLAIN_WORD, SPACED_WORD
 from starsift.llm.licenses import scan_licenses
 from starsift.llm.line_dedup import delete_repeated_lines
 from starsift.llm.lm_scores import stupid_backoff_scores
@@ -17,6 +23,16 @@ from starsift.llm.tables import CorpusTables
 QUALITY_THRESHOLD = 0.3
 
 
+def _word_rows_sql(table: str, key: str, word: str, reach: int) -> str:
+    """One row per word: its ``place`` from 1, the ``n_words`` of its text, and up to ``reach`` words ``ahead``."""
+    lowered = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return f"""
+    SELECT {key}, n_words, place,
+           list(word) OVER (PARTITION BY {key} ORDER BY place ROWS BETWEEN CURRENT ROW AND {reach - 1} FOLLOWING) ahead
+    FROM (SELECT {key}, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+          FROM (SELECT {key}, regexp_extract_all({lowered}, '{word}') AS words FROM {table}))"""
+
+
 def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licenses that each document names (``base_labels``) or also quotes (``labels``).
 
@@ -43,6 +59,24 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jaccard_components(CorpusTables(spark, sf_dir).documents)
 
 
+NEAR_DUPLICATE_COMPONENTS_SQL = f"""
+WITH RECURSIVE words AS ({_word_rows_sql("documents", "doc_id", SPACED_WORD, 5)}
+), shingles AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS n
+    FROM (SELECT DISTINCT doc_id, array_to_string(ahead, ' ') AS shingle
+          FROM words WHERE len(ahead) = least(n_words, 5))
+), links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS partner FROM shingles a JOIN shingles b USING (shingle) WHERE a.doc_id <> b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS root FROM documents
+    UNION SELECT partner, root FROM reached JOIN links USING (doc_id) WHERE root < partner
+)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = own.doc_id) AS n_shingles, component_id,
+       (SELECT count(*) FROM links WHERE links.doc_id = own.doc_id) AS n_links
+FROM (SELECT doc_id, min(root) AS component_id FROM reached GROUP BY doc_id) own"""
+
+
 def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and a digest of those items."""
     tables = CorpusTables(spark, sf_dir)
@@ -56,6 +90,29 @@ def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+CONTAMINATION_REPORT_SQL = f"""
+WITH items AS MATERIALIZED (
+    SELECT row_number() OVER () AS item, coalesce(item_id::VARCHAR, '') AS item_id, text FROM benchmark
+), item_words AS ({_word_rows_sql("items", "item", PLAIN_WORD, 10)}
+), words AS MATERIALIZED ({_word_rows_sql("documents", "doc_id", PLAIN_WORD, 10)}
+), passages AS MATERIALIZED (
+    SELECT item_id, len(ahead) AS n, array_to_string(ahead, ' ') AS passage
+    FROM item_words JOIN items USING (item) WHERE len(ahead) = least(n_words, 10)
+), hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + n)) AS hit
+    FROM (SELECT doc_id, place, array_to_string(ahead[1:n], ' ') AS passage
+          FROM words, (SELECT DISTINCT n FROM passages))
+    JOIN passages USING (passage)
+), found AS (
+    SELECT doc_id, count(DISTINCT hit) AS n_hit, count(DISTINCT item_id) AS n_items,
+           sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256
+    FROM documents LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+)
+SELECT doc_id, (SELECT count(*) FROM words WHERE words.doc_id = found.doc_id) AS n_words, n_hit, n_items, items_sha256,
+       n_hit > 0 AS contaminated
+FROM found"""
+
+
 def usual_mix(docs: DataFrame) -> Mix:
     """Sources in name order weigh 3, 1, 2, 3, ... and share one and a half times the corpus, in at most two epochs."""
     weights = F.array(*map(F.lit, (3, 1, 2)))
@@ -131,3 +188,27 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's score under the trigram model of all other documents."""
     return stupid_backoff_scores(CorpusTables(spark, sf_dir).documents)
+
+
+LANGUAGE_MODEL_SCORES_SQL = f"""
+WITH words AS MATERIALIZED ({_word_rows_sql("documents", "doc_id", PLAIN_WORD, 3)}
+), ngrams AS (
+    SELECT doc_id, n_words, place, n, array_to_string(ahead[1:n], ' ') AS ngram
+    FROM words, range(1, 4) orders(n) WHERE n <= len(ahead)
+), counted AS (
+    SELECT *, count(*) OVER (PARTITION BY ngram) - count(*) OVER (PARTITION BY ngram, doc_id) AS elsewhere,
+           greatest((SELECT count(*) FROM words) - n_words, 1) AS n_other_words
+    FROM ngrams
+), shares AS (
+    SELECT *, elsewhere / coalesce(lag(elsewhere) OVER (PARTITION BY doc_id, place ORDER BY n), n_other_words) AS share
+    FROM counted
+), scored AS (
+    SELECT doc_id, coalesce(max(n) FILTER (elsewhere > 0), 0) AS n_matched,
+           coalesce(arg_max(share, n) FILTER (elsewhere > 0), 0.4::DOUBLE / max(n_other_words))
+               * pow(0.4, max(n) - greatest(n_matched, 1)) AS score
+    FROM shares GROUP BY doc_id, place + n
+)
+SELECT doc_id, count(score) AS n_words, count(*) FILTER (n_matched = 0) AS n_unseen,
+       count(*) FILTER (n_matched = 3) AS n_full_order, coalesce(sum(log10(score)), 0) AS log10_score,
+       pow(10, -avg(log10(score))) AS perplexity
+FROM documents LEFT JOIN scored USING (doc_id) GROUP BY doc_id"""
