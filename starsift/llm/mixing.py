@@ -97,6 +97,7 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
     ``first_word`` and ``n_words``.
 
     A cut falls after the white space that follows a word, so the pieces of a whole document add up to its text.
+    Null and wordless texts give no piece, and each of several equal rows gives its own.
     """
     columns = ["source", "shard", "block", "epoch", "first_word", "n_words"]
     # A text is joined and split once per shard that uses it, however many blocks it fills there.

@@ -49,7 +49,11 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Of each component of :func:`jaccard_components`, one row with the smallest ``doc_id``, with all its columns."""
+    """Of each component of :func:`jaccard_components`, one row with the smallest ``doc_id``, with all its columns.
+
+    A null id counts as the largest, and between texts of one id their hash decides. Rows of equal id and text are one
+    document, so only one of them can stay, even if the text has no words.
+    """
     kept = keyed_rows(docs).dropDuplicates(["key"]).join(_roots(docs, shingle_words, threshold), "key", "left_semi")
     return kept.select("row.*")
 

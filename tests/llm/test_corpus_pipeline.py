@@ -1,4 +1,7 @@
 import random
+from collections import Counter
+
+import pytest
 
 import corpus_pipeline
 from starsift.llm.tables import CorpusTables
@@ -38,6 +41,30 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample_dir):
     assert rows(mixed.groupBy("doc_id").sum("n_words")) == [(5001, 400), (5003, 400), (5007, 400)]
 
 
+@pytest.mark.parametrize(
+    ("stage", "removed"),
+    [
+        (corpus_pipeline.keep_good_documents, []),
+        (corpus_pipeline.cut_repeated_lines, []),
+        (corpus_pipeline.keep_one_of_each_group, [905, 906, None]),
+        (corpus_pipeline.drop_benchmark_leaks, [906, 906]),
+    ],
+)
+def test_each_filter_passes_odd_rows_on_unchanged(spark, tmp_path, stage, removed):
+    table(spark, "doc_id bigint, quality int", [(905, None), (None, 1)]).write.parquet(f"{tmp_path}/labels.parquet")
+    items = [(None, "same row twice"), (1, None)]
+    table(spark, "item_id bigint, text string", items).write.parquet(f"{tmp_path}/benchmark.parquet")
+    odd = table(spark, DOCUMENTS, [(*doc, None, None, None) for doc in ODD_DOCS])
+    docs = with_clashing_columns(odd, "rest", "deleted_runs", "score", "found", "root")
+
+    kept = stage(spark, docs, str(tmp_path))
+
+    assert kept.dtypes == docs.dtypes
+    before, after = Counter(rows(docs)), Counter(rows(kept))
+    assert after <= before
+    assert Counter(row[0] for row in (before - after).elements()) == Counter(removed)
+
+
 def test_odd_and_empty_tables_pass_all_stages(spark, tmp_path):
     odd = [(*doc, None, None, None) for doc in (*ODD_DOCS, (1, "long " * 100_000))]
     for folder, docs in ((tmp_path / "odd", odd), (tmp_path / "empty", [])):
