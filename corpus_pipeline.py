@@ -1,6 +1,8 @@
 """From raw documents to a training mix. This file belongs to :mod:`starsift.llm`.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus tables.
+All stages read texts whole, however long, and turn an empty table into an empty one. All but the last return the
+columns that they were given, also extra ones of any name, and pass on the nulls in those that they don't read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +18,21 @@ from starsift.sources.scratch import keeps_only_result, release
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the documents that are labelled good, and drop those that the model rejects."""
+    """Learn from the documents that are labelled good, and drop those that the model rejects.
+
+    Only the text decides, so repeated rows stay or go together, and a null text is judged as the empty one. A score
+    right at the threshold stays. Without any document that is labelled good, all stay.
+    """
     model = usual_quality_model(docs, CorpusTables(spark, sf_dir).labels)
     return docs.where(model.score("text") >= QUALITY_THRESHOLD)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out later repeats of runs of lines and count ``n_chars`` anew. A document that had nothing else goes."""
+    """Cut out later repeats of runs of lines and count ``n_chars`` anew. A document that had nothing else goes.
+
+    Later means a larger ``doc_id``, null last; between texts of one id, their hash decides. Null and empty texts stay
+    as they are, and rows of equal id and text don't cut each other.
+    """
     was_cut = F.size("deleted_runs") > 0
     cut = delete_repeated_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
     changed = {
@@ -35,17 +45,28 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    A null id counts as the largest; between texts of one id, their hash decides. Null and wordless texts are near
+    nothing and stay. Of rows with equal id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds a passage of the benchmark."""
+    """Drop every document that holds a passage of the benchmark.
+
+    Each row is judged by its own text, so ids may be null or repeat. Null and empty texts hold no passage and stay.
+    """
     return drop_contaminated(docs, CorpusTables(spark, sf_dir).benchmark)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The texts of the mix, in pieces that name their document, shard and block."""
+    """The texts of the mix, in pieces that name their document, shard and block.
+
+    Null is a source like any other. Every row counts towards its source's size, also with a null or repeated id.
+    Null and wordless texts give no piece, and extra columns are left out.
+    """
     return mixed_texts(docs, usual_mix(docs))
 
 
