@@ -11,6 +11,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starsift.operators import fanout, salting
@@ -129,6 +130,18 @@ def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
-    stages = [context._jsc.sc().statusStore().lastStageAttempt(n) for n in {n for job in jobs for n in job.stageIds}]
+    stages = list(_recorded_stages(spark, {n for job in jobs for n in job.stageIds}))
+    assert stages, "no stage of the block was recorded"
     work.rows_read = sum(stage.inputRecords() for stage in stages)
     work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def _recorded_stages(spark: SparkSession, stage_ids: Iterable[int]) -> Iterator:
+    """Spark keeps a thousand stages. It forgets skipped ones first, however new they are, and those did no work."""
+    store = spark.sparkContext._jsc.sc().statusStore()
+    for stage_id in stage_ids:
+        try:
+            yield store.lastStageAttempt(stage_id)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() != "java.util.NoSuchElementException":
+                raise
