@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.hashing import custom_partition
@@ -19,11 +19,15 @@ LAYOUTS = (DEFAULT, CUSTOMIZED)
 
 @dataclass(frozen=True)
 class LayoutProfile:
-    """``n_reviews`` for each ``partition_id`` and for each ``business_id``, and the line counts of the input."""
+    """``n_reviews`` for each ``partition_id`` and for each ``business_id``, and the line counts of the input.
+
+    ``busiest`` has the ``n_reviews`` and the JSON ``pair`` of a business with most reviews, or is None without any.
+    """
 
     n_partitions: int
     sizes: DataFrame
     business_counts: DataFrame
+    busiest: Row | None
     lines: LineCounts
 
     @classmethod
@@ -32,10 +36,16 @@ class LayoutProfile:
         of_partition, keys = F.isnotnull("partition_id"), ["partition_id", "business_id"]
         groups = placed.groupingSets([["status", key] for key in keys], "status", *keys)
         n_lines = F.when(of_partition, F.col("n_reviews"))
-        tallies, lines = materialize_tallies(groups.agg(F.count("*").alias("n_reviews")), n_lines, strict)
+        business = F.when(is_parsed() & ~of_partition, F.struct("n_reviews", "business_id"))
+        busiest, observed = F.max(business), Observation()
+        counted = groups.agg(F.count("*").alias("n_reviews")).observe(
+            observed, busiest.withField("pair", _pair(busiest["business_id"], busiest["n_reviews"])).alias("busiest")
+        )
+        tallies, lines = materialize_tallies(counted, n_lines, strict)
         tallies = tallies.where(is_parsed())
         sizes = partition_sizes(tallies.where(of_partition), n_partitions, "n_reviews")
-        return cls(n_partitions, sizes, tallies.where(~of_partition).select("business_id", "n_reviews"), lines)
+        business_counts = tallies.where(~of_partition).select("business_id", "n_reviews")
+        return cls(n_partitions, sizes, business_counts, observed.get["busiest"], lines)
 
     def above(self, threshold: int) -> DataFrame:
         """``business_id`` and ``n_reviews`` of the businesses with strictly more reviews than that."""
@@ -50,20 +60,20 @@ class LayoutProfile:
         spark = self.sizes.sparkSession
         files, folder = Files(spark), scratch_path(spark, "report-parts")
         comma = F.when(F.col("partition_id") > 0, ",").otherwise("")
-        sizes = self.sizes.coalesce(1).sortWithinPartitions("partition_id").select(F.concat(comma, "n_reviews"))
-        sizes.write.text(f"{folder}/sizes", compression="none")
+        sizes = self.sizes.coalesce(1).select(F.lit("sizes"), "partition_id", F.concat(comma, "n_reviews"))
 
-        pair = F.to_json(F.array(F.col("business_id").cast("variant"), F.col("n_reviews").cast("variant")))
-        pairs = self.above(threshold).select(pair.alias("pair"))
-        # Any one pair opens the list, so that all the others can begin with a comma.
-        (opening,) = pairs.first() or [""]
-        others = pairs.where(F.col("pair") != opening).select(F.concat(F.lit(","), "pair"))
-        others.write.text(f"{folder}/pairs", compression="none")
+        # The busiest business is listed if any is. It opens the list, so that all the others can begin with a comma.
+        opening = self.busiest.pair if self.busiest and self.busiest.n_reviews > threshold else ""
+        pair = _pair(F.col("business_id"), F.col("n_reviews"))
+        others = self.above(threshold).where(pair != opening)
+        pairs = others.select(F.lit("pairs"), F.lit(0), F.concat(F.lit(","), pair))
+        items = sizes.union(pairs).toDF("list", "place", "item").sortWithinPartitions("list", "place")
+        items.drop("place").write.partitionBy("list").text(folder, compression="none")
 
         files.write_text(f"{folder}/head", f'{{"n_partitions": {self.n_partitions}, "n_items": [')
         files.write_text(f"{folder}/middle", f'], "result": [{opening}')
         files.write_text(f"{folder}/tail", "]}")
-        files.concatenate(output_path, folder, ["head", "sizes/part-*", "middle", "pairs/part-*", "tail"])
+        files.concatenate(output_path, folder, ["head", "list=sizes/part-*", "middle", "list=pairs/part-*", "tail"])
         files.remove(folder)
 
 
@@ -116,3 +126,8 @@ def place_reviews(reviews: DataFrame, n_partitions: int) -> DataFrame:
     """
     placed = reviews.withColumn("partition_id", custom_partition("business_id", n_partitions))
     return materialize(placed.hint("rebalance", "partition_id"), folders=["partition_id"])
+
+
+def _pair(business_id: Column, n_reviews: Column) -> Column:
+    """The JSON text ``[business_id, n_reviews]``."""
+    return F.to_json(F.array(business_id.cast("variant"), n_reviews.cast("variant")))

@@ -77,6 +77,19 @@ def test_customized_partition_report_has_a_strict_threshold(spark, dump, output)
     assert written(output)["result"] == []
 
 
+@pytest.mark.parametrize("ids", [[], [None], [None, None, "a"], ["a", "b", None]])
+def test_each_business_is_listed_once_whichever_is_busiest(spark, tmp_path, output, ids):
+    # More broken lines, made up for the test, than any business has reviews.
+    lines = [*(json.dumps({"business_id": business_id}) for business_id in ids), *["broken"] * 3]
+    (tmp_path / "reviews").write_text("\n".join(lines))
+
+    write_partition_report(spark, str(tmp_path / "reviews"), output, "customized", 400, 0)
+
+    report, places = written(output), Counter({None: 0, "a": 304, "b": 308}[business_id] for business_id in ids)
+    assert report["n_items"] == [places[number] for number in range(400)]
+    assert Counter(map(tuple, report["result"])) == Counter(Counter(ids).items())
+
+
 def test_each_review_is_placed_in_the_folder_of_its_partition(spark, dump):
     placed = place_reviews(parse_reviews(read_lines(spark, dump.reviews)).where(is_parsed()), 4)
     folders = placed.select("business_id", F.regexp_extract(F.input_file_name(), r"/partition_id=(\d)/", 1))
