@@ -4,36 +4,47 @@ A word is described by its contexts, weighted by positive pointwise mutual infor
 2014). A context is the word just before or after, together with the review's verdict, which keeps opposites
 such as "loved" and "hated" apart. These sparse vectors are one table over the whole vocabulary.
 
-Neighbours are found by locality-sensitive hashing. In each of several draws, every word picks one of its contexts by a
-weighted min-hash, so words with like vectors tend to pick the same. Within a bucket, a word meets those next to it in
-frequency, which keeps the work linear however large the bucket is. The partners that it meets most are then compared
-by their exact cosine.
+Neighbours are exact. The vocabulary is dealt into blocks of bounded size, and every two blocks form a tile, so a
+context that most words share is spread over all tasks. In a tile, an index by context gives each word its cosine with
+all words of the other block that share any context with it. Only a word's best ``k`` leave the tile, since its best
+``k`` overall are among those. The number of tiles grows with the square of the vocabulary.
 """
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.ratings import MIDDLE_STARS, finite_or_null
 from starsift.functions.text import split_words
-from starsift.operators.ranking import highest, top_k, with_position
+from starsift.operators.ranking import highest, top_k
 from starsift.operators.salting import Salt, salted_join
 from starsift.operators.words import without_stopwords
 from starsift.sources.scratch import keeps_only_result, materialize, materialize_and_measure
 
 # Mutual information overrates contexts that were seen only a few times. One seen so often has half its weight.
 _HALF_TRUSTED_COUNT = 20
-_BUCKET_NEIGHBOURS = 3
-_CANDIDATES_PER_RESULT = 2
+_WORDS_PER_BLOCK = 4_096
+_CELLS_PER_BLOCK = 1_000_000
+_PAIRS = "word string, n bigint, related_word string, related_n bigint, similarity double"
+
+# Task code travels with its tasks, so executors need numpy and pyarrow but no copy of starsift.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @keeps_only_result
-def related_words(
-    reviews: DataFrame, stopwords: DataFrame, k: int = 5, group_similarity: float = 0.6, n_draws: int = 24
-) -> DataFrame:
-    """For every word that is no stopword, the ``k`` most similar that the search finds, with their cosine.
+def related_words(reviews: DataFrame, stopwords: DataFrame, k: int = 5, group_similarity: float = 0.6) -> DataFrame:
+    """For every word that is no stopword, the ``k`` most similar, with their cosine. Ties go by code point order.
 
-    A word that meets no other has one row without a ``related_word``. ``word_group`` gathers near synonyms under the
-    most frequent of them.
+    A word that shares no context with another has one row without a ``related_word``. ``word_group`` gathers near
+    synonyms under the most frequent of them, along the links from each word to its ``k`` most similar.
     """
     together = materialize(_context_counts(reviews))
     words, found = materialize_and_measure(
@@ -42,10 +53,7 @@ def related_words(
     salt = Salt.measure(together, "word")
     vectors = _unit_vectors(salt.join(together, words, spread_by="context"), found["total"] or 0, salt)
 
-    candidates = _candidates(vectors, n_draws, _CANDIDATES_PER_RESULT * k)
-    both_ways = F.stack(F.lit(2), "rare", "common", F.lit(True), "common", "rare", F.lit(False))
-    cosines = _cosines(candidates, vectors, salt)
-    pairs = cosines.select(both_ways.alias("word", "related_word", "is_rarer"), "similarity")
+    pairs = _best_of_each_tile(vectors, k)
     nearest = materialize(top_k(pairs, k, highest("similarity", "related_word"), within=["word"]))
     return (
         words.join(_followers(nearest, group_similarity), "word", "left")
@@ -84,42 +92,75 @@ def _unit_vectors(counts: DataFrame, n_words: int, word_salt: Salt) -> DataFrame
     return materialize(scaled.withColumn("weight", F.col("weight") / F.col("length")).drop("length"))
 
 
-def _candidates(vectors: DataFrame, n_draws: int, n_partners: int) -> DataFrame:
-    """Pairs of a ``rare`` and a more ``common`` word, which hold each word's most often met partners."""
-    # Exponential clocks that all words share: a context rings first with a chance of its squared weight.
-    clock = "-ln((shiftrightunsigned(xxhash64(context, {}), 11) + 1) / pow(2, 53)) / (weight * weight)"
-    picks = F.array(*(F.min_by("context", F.expr(clock.format(draw))) for draw in range(n_draws)))
-    signatures = materialize(vectors.groupBy("word", "n").agg(picks.alias("picks")))
-    buckets = signatures.select("word", "n", F.posexplode("picks").alias("draw", "context"))
-    placed = materialize(
-        with_position(buckets.withColumn("bucket", F.xxhash64("draw", "context")), highest("n", "word"), ["bucket"])
-        .select("bucket", "position", "word")
-    )
-    position = F.col("position")
-    reach = F.explode(F.sequence(F.greatest(position - _BUCKET_NEIGHBOURS, F.lit(1)), position - 1))
-    met = (
-        placed.where(position > 1)
-        .select("bucket", reach.alias("position"), F.col("word").alias("rare"))
-        .join(placed.withColumnRenamed("word", "common"), ["bucket", "position"])
-        .groupBy("rare", "common")
-        .count()
-        .withColumn("word", F.explode(F.array("rare", "common")))
+def _best_of_each_tile(vectors: DataFrame, k: int) -> DataFrame:
+    """For each ``word``, the ``k`` most similar of every block, and whether it ``is_rarer`` than each of them."""
+    packed, size = materialize_and_measure(
+        vectors.groupBy("word", "n").agg(F.collect_list(F.struct("context", "weight")).alias("cells")),
+        words=F.count("*"),
+        cells=F.sum(F.size("cells")),
     )
-    return top_k(met, n_partners, [F.desc("count"), "rare", "common"], ["word"]).select("rare", "common").distinct()
+    n_blocks = max(1, ceil(size["words"] / _WORDS_PER_BLOCK), ceil((size["cells"] or 0) / _CELLS_PER_BLOCK))
 
+    def search_tile(tile: pa.Table) -> pa.Table:
+        blocks = [tile.filter(pc.field("block") == block).sort_by("word") for block in tile["block"].unique()]
+        return pa.concat_tables(map(partial(_best_of_block, k), blocks, reversed(blocks)))
 
-def _cosines(candidates: DataFrame, vectors: DataFrame, word_salt: Salt) -> DataFrame:
-    """Look each context of the rarer word, which has the shorter vector, up in the other's."""
-    cells = vectors.select("word", "context", "weight")
+    # Of two equally frequent words, the later one counts as the rarer.
+    n, related_n = F.col("n"), F.col("related_n")
+    is_rarer = (n < related_n) | ((n == related_n) & (F.col("word") > F.col("related_word")))
     return (
-        word_salt.on("rare")
-        .join(cells.toDF("rare", "context", "rare_weight"), candidates, spread_by="context")
-        .join(cells.toDF("common", "context", "common_weight"), ["common", "context"])
-        .groupBy("rare", "common")
-        .agg(F.round(F.sum(F.col("rare_weight") * F.col("common_weight")), 9).alias("similarity"))
+        packed.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(n_blocks)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .withColumn("tile", F.least("block", "other") * n_blocks + F.greatest("block", "other"))
+        .drop("other")
+        .groupBy("tile")
+        .applyInArrow(search_tile, _PAIRS)
+        .select("word", "related_word", is_rarer.alias("is_rarer"), "similarity")
     )
 
 
+def _best_of_block(k: int, words: pa.Table, block: pa.Table) -> pa.Table:
+    """For each of ``words``, the ``k`` most similar others in ``block``, whose order breaks ties."""
+    own_rows, related_rows, similarities = [], [], []
+    for row, cosines in enumerate(_cosines(words, block)):
+        if words is block:
+            cosines[row] = 0
+        related = np.flatnonzero(cosines > 0)
+        rounded = cosines[related].round(9)
+        if len(related) > k:
+            reaches_cut = rounded >= np.partition(rounded, -k)[-k]
+            related, rounded = related[reaches_cut], rounded[reaches_cut]
+        best = np.argsort(-rounded, kind="stable")[:k]
+        own_rows += [row] * len(best)
+        related_rows += related[best].tolist()
+        similarities += rounded[best].tolist()
+    own = words.select(["word", "n"]).take(pa.array(own_rows, pa.int64()))
+    others = block.select(["word", "n"]).take(pa.array(related_rows, pa.int64()))
+    columns = [*own.columns, *others.columns, pa.array(similarities, pa.float64())]
+    return pa.table(columns, names=["word", "n", "related_word", "related_n", "similarity"])
+
+
+def _cosines(words: pa.Table, block: pa.Table) -> Iterator[np.ndarray]:
+    """The cosines with all of ``block``, for one word at a time, so that no array is larger than a block."""
+    owners, contexts, weights = _cells(block, by="context")
+    rows, own_contexts, own_weights = _cells(words, by="row")
+    starts = np.searchsorted(contexts, own_contexts)
+    n_matches = np.searchsorted(contexts, own_contexts, side="right") - starts
+    edges = np.searchsorted(rows, np.arange(len(words) + 1))
+    for own in map(slice, edges, edges[1:]):
+        sizes = n_matches[own]
+        ends = sizes.cumsum()
+        matches = np.arange(ends[-1]) + (starts[own] - ends + sizes).repeat(sizes)
+        yield np.bincount(owners[matches], weights[matches] * own_weights[own].repeat(sizes), len(block))
+
+
+def _cells(words: pa.Table, by: str) -> list[np.ndarray]:
+    """The ``row``, ``context`` and ``weight`` of all cells of the words' vectors, sorted ``by`` one of these."""
+    vectors = words["cells"].combine_chunks()
+    cells = pa.Table.from_struct_array(vectors.flatten()).add_column(0, "row", vectors.value_parent_indices())
+    return [column.to_numpy() for column in cells.sort_by([(by, "ascending"), ("context", "ascending")]).columns]
+
+
 def _followers(nearest: DataFrame, threshold: float) -> DataFrame:
     """A word leads a group unless a more frequent one is similar enough. The others follow their nearest leader."""
     upward = nearest.where(F.col("is_rarer") & (F.col("similarity") >= threshold))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.models import word_similarity
 from starsift.models.category_suggestions import suggest_categories
 from starsift.models.segments import rating_segments
 from starsift.models.text_rating import predict_stars
@@ -252,3 +253,53 @@ def test_rare_words_that_fill_the_same_gap_are_grouped_but_not_with_their_opposi
         own = [row for row in found if row[0] in synonyms]
         assert len(own) == 6 and {row[3] for row in own} == set(synonyms)
         assert {row[1] for row in own} == {min(synonyms)}
+
+
+def nearest_by_brute_force(texts: list[str], k: int) -> dict[tuple, float]:
+    """The cosine for each word, position and related word, from dense vectors. All texts have the same verdict."""
+    seen = Counter()
+    for text in texts:
+        padded = [None, *text.split(), None]
+        for before, word, after in zip(padded, padded[1:], padded[2:]):
+            seen.update([(word, (-1, before)), (word, (1, after))])
+    words, contexts = sorted({word for word, _ in seen}), list(dict.fromkeys(context for _, context in seen))
+    counts = np.array([[seen[word, context] for context in contexts] for word in words])
+    n, of_context = counts.sum(axis=1, keepdims=True), counts.sum(axis=0)
+    information = np.log(np.maximum(counts / of_context * counts.sum() / n, 1))
+    vectors = information * np.log1p(counts) * of_context / (of_context + 20)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = {}
+    for word, cosines in zip(words, (vectors @ vectors.T).round(9)):
+        ranked = sorted((-cosine, other) for other, cosine in zip(words, cosines) if other != word and cosine > 0)
+        nearest |= {(word, position, other): -cosine for position, (cosine, other) in enumerate(ranked[:k], start=1)}
+    return nearest
+
+
+@pytest.mark.parametrize("words_per_block", [25, 1_000])
+def test_related_words_match_brute_force(spark, monkeypatch, words_per_block):
+    monkeypatch.setattr(word_similarity, "_WORDS_PER_BLOCK", words_per_block)
+    # Made-up reviews: words of very unlike frequency, a crowd of words that tie, and a word like no other.
+    rng, chances = np.random.default_rng(0), 1 / np.arange(1, 201)
+    texts = list(map(" ".join, rng.choice(made_up_words("any", 200), (500, 6), p=chances / chances.sum())))
+    texts += [f"quite {word} indeed" for word in made_up_words("tie", 60)] + ["most peculiar thing"]
+    reviews = frame(spark, "text string, stars double", [(text, 5.0) for text in texts])
+
+    found = rows(related_words(reviews, frame(spark, STOPWORD_SCHEMA, [])))
+
+    nearest = {(word, position, other): cosine for word, _, position, other, cosine in found if other}
+    assert nearest == pytest.approx(nearest_by_brute_force(texts, k=5), abs=1e-8)
+    assert ("peculiar", "peculiar", None, None, None) in found
+
+
+def test_synonyms_of_very_unlike_frequency_are_related_and_grouped(spark):
+    # Made-up reviews: each context of the two synonyms is crowded with words that lie between them in frequency.
+    texts = 300 * ["very tasty food"] + 2 * ["very toothsome food"] + 5_000 * ["we came back"]
+    texts += 10 * [f"very {word} {word}ness" for word in made_up_words("kind", 100)]
+    texts += 10 * [f"{word}ly {word} food" for word in made_up_words("cold", 100)]
+    reviews = frame(spark, "text string, stars double", [(text, 5.0) for text in texts])
+
+    found = rows(related_words(reviews, frame(spark, STOPWORD_SCHEMA, [])))
+
+    nearest = {word: (group, other) for word, group, position, other, _ in found if position == 1}
+    assert nearest["tasty"] == ("tasty", "toothsome")
+    assert nearest["toothsome"] == ("tasty", "tasty")
