@@ -6,7 +6,7 @@ unit length, which keeps a business with a third of all reviews from deciding th
 The themes are non-negative factors of that business-by-word matrix, fitted by alternating least squares. The start
 comes from the matrix's leading subspace, in which the most extreme words each anchor one theme (Gillis and Vavasis
 2014). The matrix and both factors are tables over all businesses and all words, and a product is a join and a sum.
-Only matrices of themes by themes are collected.
+Only matrices of themes by themes are collected. The steps go on until the fit stops improving.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from starsift.analytics.words import word_counts
 from starsift.operators.ranking import highest, top_k
 from starsift.operators.salting import Salt
-from starsift.sources.scratch import keeps_only_result, materialize, materialize_and_measure, release
+from starsift.sources.scratch import (
+    dropping_shuffle_files,
+    keeps_only_result,
+    materialize,
+    materialize_and_measure,
+    release,
+)
 
 _BUSINESS, _WORD = "business_id", "word"
 _SUBSPACE_STEPS = 4
@@ -27,12 +33,15 @@ _NEGLIGIBLE = 1e-10
 
 @keeps_only_result
 def business_topics(
-    reviews: DataFrame, stopwords: DataFrame, n_topics: int = 10, *, n_top_words: int = 8, iterations: int = 2
+    reviews: DataFrame, stopwords: DataFrame, n_topics: int = 10, *, n_top_words: int = 8, tolerance: float = 1e-6
 ) -> DataFrame:
     """One row per ``topic`` for every business with a kept word, with the topic's ``top_words`` and its ``weight``.
 
-    The weights of a business add up to 1. They are equal if none of its words belongs to any theme.
+    The weights of a business add up to 1. They are equal if none of its words belongs to any theme. The fit ends
+    when a step adds no more than the share ``tolerance`` to what the themes explain.
     """
+    if tolerance <= 0:
+        raise ValueError(f"tolerance must be positive, got {tolerance}")
     matrix = _Matrix.of_counts(word_counts(reviews.where(F.isnotnull(_BUSINESS)), stopwords, _BUSINESS))
     draws = F.array(*(F.xxhash64(_BUSINESS, F.lit(topic)) / 2.0**63 for topic in range(n_topics)))
     businesses = _Factor.store(matrix.cells.select(_BUSINESS).distinct().withColumn("vector", draws), n_topics)
@@ -41,9 +50,8 @@ def business_topics(
         businesses = matrix.times(words, words.orthonormal())
         words = matrix.times(businesses, businesses.orthonormal())
 
-    words = _anchored(words)
-    for _ in range(iterations):
-        words = matrix.fit_other_side(matrix.fit_other_side(words))
+    with dropping_shuffle_files(reviews.sparkSession):
+        words = _of_unit_length(_converged(matrix, _anchored(words), tolerance))
     top_words = _top_words(words, n_top_words)
     return (
         matrix.fit_other_side(words)
@@ -59,19 +67,25 @@ def business_topics(
 
 @dataclass(frozen=True)
 class _Factor:
-    """A stored ``vector`` for each word or each business, and the products of its columns with each other."""
+    """A stored ``vector`` for each word or each business, and the products of its columns with each other.
+
+    ``overlap`` is the inner product of the matrix with its estimate by this factor and the one that it was made from.
+    """
 
     rows: DataFrame
     gram: np.ndarray
+    overlap: float
 
     @classmethod
-    def store(cls, rows: DataFrame, width: int) -> "_Factor":
+    def store(cls, rows: DataFrame, width: int, overlap: str = "0") -> "_Factor":
         upper = np.triu_indices(width)
         sums = ", ".join(f"coalesce(sum(vector[{i}] * vector[{j}]), 0)" for i, j in zip(*upper))
-        table, found = materialize_and_measure(rows, products=F.expr(f"concat_ws(' ', {sums})"))
+        table, found = materialize_and_measure(
+            rows, products=F.expr(f"concat_ws(' ', {sums})"), overlap=F.expr(f"sum({overlap})")
+        )
         gram = np.zeros((width, width))
         gram[upper] = gram.T[upper] = np.array(found["products"].split(), float)
-        return cls(table, gram)
+        return cls(table, gram, found["overlap"] or 0.0)
 
     def orthonormal(self) -> np.ndarray:
         """The matrix that makes the columns orthonormal, and any dependent ones zero."""
@@ -104,7 +118,9 @@ class _Matrix:
         sums = ", ".join(f"sum(value * vector[{column}])" for column in range(len(then)))
         joined = self.salts[key].join(self.cells, factor.rows, spread_by=other)
         product = joined.groupBy(other).agg(F.expr(f"array({sums})").alias("vector"))
-        result = _Factor.store(product.withColumn("vector", _vector_times(then, clip)), len(then))
+        rows = product.select(other, F.col("vector").alias("product"), _vector_times(then, clip).alias("vector"))
+        overlap = " + ".join(f"product[{column}] * vector[{column}]" for column in range(len(then)))
+        result = _Factor.store(rows.selectExpr(other, "vector", f"{overlap} AS overlap"), len(then), "overlap")
         release(factor.rows)
         return result
 
@@ -133,12 +149,48 @@ def _anchored(words: _Factor) -> _Factor:
     return _Factor.store(words.rows.withColumn("vector", _vector_times(np.linalg.pinv(anchors), clip=True)), width)
 
 
+def _converged(matrix: _Matrix, words: _Factor, tolerance: float) -> _Factor:
+    """Refit both sides in turn until a plain step no longer improves the fit.
+
+    Plain steps crawl where themes trade words, so each starts a little further along the last one's direction. One that
+    gains nothing is taken back, and that momentum starts anew (O'Donoghue and Candès 2015).
+    """
+    previous, best, n_gains = None, 0.0, 0
+    while True:
+        momentum = max(n_gains - 1, 0) / (n_gains + 2)
+        ahead = _extrapolated(words, previous, momentum) if momentum else words.rows
+        businesses = matrix.fit_other_side(_Factor.store(ahead, len(words.gram)))
+        fitted = matrix.fit_other_side(businesses)
+        # The matrix's sum of squares less the squared error.
+        explained = 2 * fitted.overlap - np.sum(fitted.gram * businesses.gram)
+        if explained > best * (1 + tolerance):
+            if previous:
+                release(previous.rows)
+            previous, words, best, n_gains = words, fitted, explained, n_gains + 1
+        elif momentum:
+            release(fitted.rows)
+            n_gains = 0
+        else:
+            return words
+
+
+def _extrapolated(words: _Factor, previous: _Factor, momentum: float) -> DataFrame:
+    """Move every word's vector on by the share ``momentum`` of the way that it came from ``previous``."""
+    further = F.zip_with("vector", "before", lambda now, before: now + momentum * (now - before))
+    both = words.rows.join(previous.rows.select(_WORD, F.col("vector").alias("before")), _WORD)
+    return both.select(_WORD, further.alias("vector"))
+
+
+def _of_unit_length(words: _Factor) -> _Factor:
+    """The fit leaves each theme's scale open, and it drifts from step to step. Weights compare only on a common one."""
+    lengths = np.sqrt(np.maximum(np.diag(words.gram), _NEGLIGIBLE))
+    return _Factor.store(words.rows.withColumn("vector", _vector_times(np.diag(1 / lengths))), len(lengths))
+
+
 def _top_words(words: _Factor, n: int) -> list[str]:
     """A word leads a theme if it is strong there and weak in the others, so words that all themes share fall back."""
-    lengths = np.sqrt(np.maximum(np.diag(words.gram), _NEGLIGIBLE))
     loadings = (
-        words.rows.withColumn("vector", _vector_times(np.diag(1 / lengths)))
-        .select(_WORD, _total().alias("total"), F.posexplode("vector").alias("topic", "own"))
+        words.rows.select(_WORD, _total().alias("total"), F.posexplode("vector").alias("topic", "own"))
         .where(F.col("own") > 0)
         .withColumn("loading", F.col("own") ** 2 / F.col("total"))
     )

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from itertools import islice
+from itertools import islice, permutations
 from statistics import fmean
 
 import numpy as np
@@ -216,6 +216,27 @@ def test_topics_are_found_in_a_vocabulary_of_thousands(spark):
     assert main == {business: {business[:4]} for business, _ in texts}
 
 
+def test_overlapping_topics_are_fitted_until_the_weights_settle(spark):
+    # Made-up reviews: all three themes use the same words, so they come apart only slowly.
+    rng, words = np.random.default_rng(5), made_up_words("any", 30)
+    themes = rng.dirichlet(np.ones(30), 3)
+    counts = np.array([rng.multinomial(200, mix @ themes) for mix in rng.dirichlet(np.full(3, 0.3), 40)])
+    texts = [(f"b{n:02d}", " ".join(np.repeat(words, own))) for n, own in enumerate(counts)]
+    reviews = frame(spark, "business_id string, text string", texts)
+
+    found = rows(business_topics(reviews, frame(spark, STOPWORD_SCHEMA, []), n_topics=3))
+
+    matrix = np.log1p(counts) * np.log(41 / (counts > 0).sum(axis=0))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    for _ in range(2_000):
+        scores = np.maximum(matrix @ np.linalg.pinv(themes), 0)
+        themes = np.maximum(np.linalg.pinv(scores) @ matrix, 0)
+        themes /= np.linalg.norm(themes, axis=1, keepdims=True)
+    settled = scores / scores.sum(axis=1, keepdims=True)
+    weights = np.reshape([weight for *_, weight in found], (40, 3))
+    assert min(np.abs(weights[:, order] - settled).max() for order in permutations(range(3))) < 0.02
+
+
 @pytest.mark.query("related_words")
 def test_related_words_are_ranked_and_never_stopwords(data_dir, result):
     stopwords = plain.stopwords(data_dir)
