@@ -4,16 +4,21 @@ The method climbs modularity in three phases. Each user first joins their least-
 that says most about where they live. Communities then merge level by level on a shrinking graph, until no merge
 gains. At last users and businesses take turns in moving to the community that suits them best, until that gains
 nothing either. Labels travel only along edges, so no community spans unconnected parts of the graph.
+
+A larger graph takes more turns, in which ever fewer nodes move. So each node's edges into each community are counted
+once and kept, and a turn shuffles only the edges of the nodes that moved.
 """
 
 import math
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.graph.links import Links, final_labels
+from starsift.graph.links import final_labels
 from starsift.graph.review_graph import BUSINESS, USER, ReviewGraph
-from starsift.operators.salting import salted_join
+from starsift.operators.lookup import MAX_BROADCAST_KEYS
+from starsift.operators.salting import Salt, salted_join
 from starsift.sources.scratch import keeps_only_result, materialize, materialize_and_measure, release
 
 _ROUNDING_ERROR = 1e-12
@@ -32,73 +37,133 @@ def communities(reviews: DataFrame) -> DataFrame:
 def community_labels(graph: ReviewGraph) -> dict[str, DataFrame]:
     """For users and for businesses, the ``degree`` and ``label`` of each ``node``."""
     n_edges = max(graph.n_edges, 1)
-    businesses, reached = _merged_businesses(graph, n_edges), -math.inf
-    while True:
-        users, before = _best_moves(graph, USER, businesses, n_edges)
-        if before <= reached + _ROUNDING_ERROR:
+    labels, tallies = {BUSINESS: _merged_businesses(graph, n_edges)}, {}
+    reached, n_moved_edges = -math.inf, n_edges
+    for side, other_side in cycle([(USER, BUSINESS), (BUSINESS, USER)]):
+        others, outdated = labels[other_side], [labels[side]] if side in labels else []
+        if side not in tallies:
+            tallies[side] = _tally(graph, side, others)
+        elif n_moved_edges:
+            tallies[side] = _updated_tally(graph, side, tallies[side], others, n_moved_edges)
+        labels[side], modularity, n_moved_edges = _best_moves(tallies[side], labels.get(side), others, n_edges)
+        release(*outdated)
+        if modularity <= reached + _ROUNDING_ERROR:
             break
-        release(businesses)
-        businesses, reached = _best_moves(graph, BUSINESS, users, n_edges)
-        if reached <= before + _ROUNDING_ERROR:
-            break
-        release(users)
-    return {USER: users.drop("gain"), BUSINESS: businesses.drop("gain")}
+        reached = modularity
+    release(*tallies.values())
+    return {side: labels[side].drop("gain", "previous") for side in (USER, BUSINESS)}
 
 
 @keeps_only_result
 def _merged_businesses(graph: ReviewGraph, n_edges: int) -> DataFrame:
     """The ``degree`` and ``label`` of each business once no merge of two communities gains any more."""
     businesses = graph.side(BUSINESS).select("node", "degree")
-    favourite = F.min_by(BUSINESS, F.struct("business_degree", BUSINESS))
+    favourite = F.min_by(BUSINESS, F.struct("business_degree", BUSINESS)).alias("own")
+    visits = graph.edges.select(USER, F.col(BUSINESS).alias("other"), F.lit(1).alias("weight"))
+    links = _summed(graph.salt.on(USER).join(visits, graph.edges.groupBy(USER).agg(favourite), spread_by="other"))
     levels = [businesses.select("node", F.col("node").alias("label"))]
-    links, labels = graph.links(), materialize(levels[0].union(graph.edges.groupBy(USER).agg(favourite)))
     while True:
-        finer, links = links, links.contract(labels, keep_loops=True)
-        release(finer.rows)
+        ends = links.select(F.explode(F.array("low", "high")).alias("node"), "weight")
+        sizes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("volume"), F.count("*").alias("n_links")))
+        salt = Salt.of_sizes(sizes, "node", "n_links")
+        volumes = sizes.select("node", F.col("volume").cast("double"))
         labels, found = materialize_and_measure(
-            _best_merges(links, n_edges), n_merges=F.count_if(F.col("label") != F.col("node"))
+            _best_merges(_at_both_ends(links, volumes, salt), n_edges),
+            n_merges=F.count_if(F.col("label") != F.col("node")),
         )
         if not found["n_merges"]:
             return businesses.join(final_labels(levels), "node")
         levels.append(labels)
+        finer, links = links, _summed(_at_both_ends(links, labels, salt))
+        release(finer, sizes)
+
+
+def _summed(links: DataFrame) -> DataFrame:
+    """The ``weight`` between the communities ``own`` and ``other``, stored once, from ``low`` to ``high``."""
+    ends = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    return materialize(links.groupBy(*ends).agg(F.sum("weight").alias("weight")))
+
+
+def _at_both_ends(links: DataFrame, values: DataFrame, salt: Salt) -> DataFrame:
+    """Look both ends up in a table of nodes with one value each: the low end's ``own``, and the ``other``."""
+    links = salt.on("low").join(links, values.toDF("low", "own"), spread_by="high")
+    return salt.on("high").join(links, values.toDF("high", "other"), spread_by="low")
 
 
-def _best_merges(links: Links, n_edges: int) -> DataFrame:
+def _best_merges(links: DataFrame, n_edges: int) -> DataFrame:
     """Let each community take the label of the neighbour that it gains most with, if that one is larger.
 
-    Moving only toward the larger one keeps two communities from swapping their labels.
+    The links have the volumes of both ends. Moving only toward the larger keeps two communities from swapping labels.
     """
-    volumes = links.rows.groupBy("node").agg(F.sum("weight").cast("double").alias("volume"))
-    options = links.with_values(node=volumes, neighbour=volumes.withColumnRenamed("volume", "other_volume"))
-    gain = _modularity_gain(F.col("weight"), F.col("volume") * F.col("other_volume") / 2, n_edges)
-    is_larger = F.array("other_volume", "neighbour") > F.array("volume", "node")
-    option = F.struct(gain.alias("gain"), is_larger.alias("is_larger"), "neighbour")
+    gain = _modularity_gain(F.col("weight"), F.col("own") * F.col("other") / 2, n_edges)
+    high_is_larger = F.col("other") >= F.col("own")
+    both_ways = F.stack(F.lit(2), "low", high_is_larger, "high", "high", ~high_is_larger, "low")
+    options = links.select(gain.alias("gain"), both_ways.alias("node", "is_larger", "neighbour"))
+    option = F.struct("gain", "is_larger", "neighbour")
     best = options.groupBy("node").agg(F.max(F.when(F.col("node") != F.col("neighbour"), option)).alias("best"))
     moves = (F.col("best.gain") > 0) & F.col("best.is_larger")
     return best.select("node", F.when(moves, F.col("best.neighbour")).otherwise(F.col("node")).alias("label"))
 
 
-def _best_moves(graph: ReviewGraph, node_type: str, others: DataFrame, n_edges: int) -> tuple[DataFrame, float]:
-    """Move each node of one type to its best community, given the other type, and tell the modularity reached.
+def _tally(graph: ReviewGraph, node_type: str, others: DataFrame) -> DataFrame:
+    """The ``count`` of edges from each ``node`` of one type, with its ``degree``, to the others of each ``label``."""
+    offers = graph.links_of(node_type).with_values(neighbour=others.select("node", "label"))
+    return _stored_by_node(offers.groupBy("node", "degree", "label").count())
+
+
+def _updated_tally(graph: ReviewGraph, node_type: str, tally: DataFrame, others: DataFrame, n_moved: int) -> DataFrame:
+    """Replace a tally by one that has the ``n_moved`` edges of the others that moved under their new labels."""
+    if n_moved > MAX_BROADCAST_KEYS:
+        release(tally)
+        return _tally(graph, node_type, others)
+    movers = others.where(F.col("label") != F.col("previous")).selectExpr("node AS neighbour", "label", "previous")
+    moved = graph.links_of(node_type).rows.join(F.broadcast(movers), "neighbour")
+    changes = moved.selectExpr("node", "degree", "stack(2, label, 1L, previous, -1L) AS (label, count)")
+    touched = F.broadcast(moved.select("node").distinct())
+    corrected = (
+        tally.join(touched, "node", "left_semi")
+        .union(changes.groupBy("node", "degree", "label").sum("count"))
+        .repartition("node")
+        .groupBy("node", "degree", "label")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") > 0)
+    )
+    updated = materialize(tally.join(touched, "node", "left_anti").union(corrected))
+    release(tally)
+    return updated
+
+
+def _stored_by_node(tally: DataFrame) -> DataFrame:
+    """With a node's rows stored together, the task that reads them picks the best one before anything is shuffled."""
+    return materialize(tally.repartition("node").sortWithinPartitions("node"))
 
-    Nodes of one type share no edge, so all of them can move at once.
+
+def _best_moves(
+    tally: DataFrame, before: DataFrame | None, others: DataFrame, n_edges: int
+) -> tuple[DataFrame, float, int]:
+    """Move each node of one type to its best community, given the other type, and keep its ``previous`` label.
+
+    Also tells the modularity reached, and how many edges the nodes have that left a community. Nodes of one type share
+    no edge, so all of them can move at once.
     """
-    volumes = materialize(others.groupBy("label").agg(F.sum("degree").cast("double").alias("volume")))
-    # Both sides are stored tables, so Spark broadcasts few communities and splits a large one among many.
-    offers = others.select("node", "label").join(volumes, "label")
+    volumes, found = materialize_and_measure(
+        others.groupBy("label").agg(F.sum("degree").cast("double").alias("volume")), n_labels=F.count("*")
+    )
+    # Both sides are stored tables, so where the communities are too many to broadcast, Spark splits a large one.
+    offers = tally.join(F.broadcast(volumes) if found["n_labels"] <= MAX_BROADCAST_KEYS else volumes, "label")
     gain = _modularity_gain(F.col("count"), F.col("degree") * F.col("volume"), n_edges)
+    best = offers.groupBy("node").agg(F.max(F.struct(gain.alias("gain"), "label", "degree")).alias("best"))
+    if before is None:
+        best = best.withColumn("previous", F.col("best.label"))
+    else:
+        best = best.join(before.select("node", F.col("label").alias("previous")), "node")
     moved, found = materialize_and_measure(
-        graph.links_of(node_type)
-        .with_values(neighbour=offers)
-        .groupBy("node", "degree", "label", "volume")
-        .count()
-        .groupBy("node", "degree")
-        .agg(F.max(F.struct(gain.alias("gain"), "label")).alias("best"))
-        .select("node", "degree", "best.label", "best.gain"),
+        best.select("node", "best.degree", "best.label", "best.gain", "previous"),
         modularity=F.zeroifnull(F.sum("gain")),
+        n_moved=F.zeroifnull(F.sum(F.when(F.col("label") != F.col("previous"), F.col("degree")))),
     )
     release(volumes)
-    return moved, found["modularity"]
+    return moved, found["modularity"], found["n_moved"]
 
 
 def _modularity_gain(edges_between: Column, degree_product: Column, n_edges: int) -> Column:

@@ -4,6 +4,9 @@ The markets are the communities of the review graph. A user's score for a busine
 who reviewed it. A business that none of them reviewed scores below zero, in order of overall popularity. All users of a
 market share one ranking, so a user of d businesses finds their best k new ones among its first k + d. That ranks all
 businesses for all users exactly, with work in proportion to the reviews and no pairs of businesses.
+
+Most users need only the head of their market's ranking, which they get as one list. Only those who must look beyond it
+meet the rankings place by place.
 """
 
 from pyspark.sql import DataFrame
@@ -11,10 +14,12 @@ from pyspark.sql import functions as F
 
 from starsift.graph.communities import community_labels
 from starsift.graph.review_graph import BUSINESS, USER, ReviewGraph
+from starsift.operators.lookup import broadcast_if_small
 from starsift.operators.ranking import highest, top_k, with_position
-from starsift.operators.salting import salted_join
+from starsift.operators.salting import Salt, salted_join
 from starsift.sources.scratch import keeps_only_result, materialize
 
+_PLACES_IN_HEAD = 200
 _PLACES_PER_BLOCK = 10_000
 # No node has a negative number, so this label is free for the ranking that all users share.
 _EVERYWHERE = -1
@@ -25,9 +30,42 @@ def recommend_businesses(reviews: DataFrame, k: int = 10) -> DataFrame:
     """For every known user, the ``k`` best-scored businesses that they have not reviewed, or all if fewer."""
     graph = ReviewGraph.of_reviews(reviews)
     users = community_labels(graph)[USER].withColumnRenamed("node", USER)
-    offers = salted_join(_places(users, k), _rankings(graph, users), "place", spread_by=USER).drop("place")
+    rankings = materialize(_rankings(graph, users))
+    heads = materialize(_heads(graph, rankings))
+    salt = Salt.measure(users, "label")
+    lengths = heads.select("label", F.size("head").alias("length"))
+    beyond_head = salt.join(users, lengths, spread_by=USER).where(F.col("degree") + k > F.col("length"))
+    return _from_heads(graph, users, heads, salt, k).union(_from_places(graph, materialize(beyond_head), rankings, k))
+
+
+def _heads(graph: ReviewGraph, rankings: DataFrame) -> DataFrame:
+    """The first places of each market's ranking, in order, as the list ``head``."""
+    first = rankings.where((F.col("position") <= _PLACES_IN_HEAD) & (F.col("label") != _EVERYWHERE))
+    head = F.sort_array(F.collect_list(F.struct("position", BUSINESS, "business_id", "score")))
+    return salted_join(first, graph.ids(BUSINESS), BUSINESS, spread_by="label").groupBy("label").agg(head.alias("head"))
+
+
+def _from_heads(graph: ReviewGraph, users: DataFrame, heads: DataFrame, salt: Salt, k: int) -> DataFrame:
+    """The recommendations for the users of d businesses whose market's head has at least ``k`` + d places."""
+    few = graph.edges.where(F.col("user_degree") + k <= _PLACES_IN_HEAD)
+    known = few.groupBy(USER).agg(F.collect_list(BUSINESS).alias("seen")).join(users, USER).join(graph.ids(USER), USER)
+    depth = F.col("degree") + k
+    new = F.filter(F.slice("head", 1, depth.cast("int")), lambda offer: ~F.array_contains("seen", offer[BUSINESS]))
+    return (
+        salt.join(known, heads, spread_by=USER)
+        .where(depth <= F.size("head"))
+        .select("user_id", F.posexplode(F.slice(new, 1, k)).alias("index", "offer"))
+        .select("user_id", (F.col("index") + 1).alias("position"), "offer.business_id", "offer.score")
+    )
+
+
+def _from_places(graph: ReviewGraph, users: DataFrame, rankings: DataFrame, k: int) -> DataFrame:
+    """The recommendations for any users, however many businesses they have and however small their market is."""
+    places = rankings.select(F.concat_ws(":", "label", "position").alias("place"), BUSINESS, "score")
+    offers = salted_join(_places(users, k), places, "place", spread_by=USER).drop("place")
+    visits = graph.edges.join(broadcast_if_small(users.select(USER), USER), USER, "left_semi")
     scores = (
-        offers.unionByName(graph.edges.select(USER, BUSINESS, F.lit(True).alias("seen")), allowMissingColumns=True)
+        offers.unionByName(visits.select(USER, BUSINESS, F.lit(True).alias("seen")), allowMissingColumns=True)
         .groupBy(USER, BUSINESS)
         .agg(F.max("score").alias("score"), F.max("seen").alias("seen"))
         .where(F.isnull("seen"))
@@ -38,15 +76,14 @@ def recommend_businesses(reviews: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _rankings(graph: ReviewGraph, users: DataFrame) -> DataFrame:
-    """The ``business`` and ``score`` at each ``place``: a position in the ranking of one market, or of all."""
+    """The ``business`` and ``score`` at each ``position`` in the ranking of one market, its ``label``, or of all."""
     visits = graph.salt.on(USER).join(graph.edges, users.drop("degree"), spread_by=BUSINESS)
     sizes = users.groupBy("label").agg(F.count("*").alias("n_users"))
     local = salted_join(materialize(visits.groupBy("label", BUSINESS).count()), sizes, "label", spread_by=BUSINESS)
     scores = local.select("label", BUSINESS, (F.col("count") / F.col("n_users")).alias("score")).union(
         graph.side(BUSINESS).select(F.lit(_EVERYWHERE), "node", -1 / F.col("degree"))
     )
-    ranked = with_position(scores, highest("score", BUSINESS), within=["label"])
-    return ranked.select(F.concat_ws(":", "label", "position").alias("place"), BUSINESS, "score")
+    return with_position(scores, highest("score", BUSINESS), within=["label"])
 
 
 def _places(users: DataFrame, k: int) -> DataFrame:

@@ -5,19 +5,22 @@ unit length, which keeps a business with a third of all reviews from deciding th
 
 The themes are non-negative factors of that business-by-word matrix, fitted by alternating least squares. The start
 comes from the matrix's leading subspace, in which the most extreme words each anchor one theme (Gillis and Vavasis
-2014). The matrix and both factors are tables over all businesses and all words, and a product is a join and a sum.
-Only matrices of themes by themes are collected. The steps go on until the fit stops improving.
+2014). The matrix and both factors cover all businesses and all words. The matrix stays in place on the executors, and a
+step moves only word vectors. Only matrices of themes by themes are collected. The steps go on until the fit stops
+improving.
 """
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.analytics.words import word_counts
+from starsift.models.word_matrix import BUSINESS, WORD, WordMatrix, word_matrix
 from starsift.operators.ranking import highest, top_k
-from starsift.operators.salting import Salt
 from starsift.sources.scratch import (
     dropping_shuffle_files,
     keeps_only_result,
@@ -26,10 +29,12 @@ from starsift.sources.scratch import (
     release,
 )
 
-_BUSINESS, _WORD = "business_id", "word"
 _SUBSPACE_STEPS = 4
 _NEGLIGIBLE = 1e-10
 
+# The solvers run in tasks, and travel with them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @keeps_only_result
 def business_topics(
@@ -42,91 +47,52 @@ def business_topics(
     """
     if tolerance <= 0:
         raise ValueError(f"tolerance must be positive, got {tolerance}")
-    matrix = _Matrix.of_counts(word_counts(reviews.where(F.isnotnull(_BUSINESS)), stopwords, _BUSINESS))
-    draws = F.array(*(F.xxhash64(_BUSINESS, F.lit(topic)) / 2.0**63 for topic in range(n_topics)))
-    businesses = _Factor.store(matrix.cells.select(_BUSINESS).distinct().withColumn("vector", draws), n_topics)
-    words = matrix.times(businesses, businesses.orthonormal())
-    for _ in range(_SUBSPACE_STEPS - 1):
-        businesses = matrix.times(words, words.orthonormal())
-        words = matrix.times(businesses, businesses.orthonormal())
-
-    with dropping_shuffle_files(reviews.sparkSession):
-        words = _of_unit_length(_converged(matrix, _anchored(words), tolerance))
+    counts = word_counts(reviews.where(F.isnotnull(BUSINESS)), stopwords, BUSINESS)
+    draws = F.array(*(F.xxhash64(BUSINESS, F.lit(topic)) / 2.0**63 for topic in range(n_topics)))
+    with word_matrix(counts, n_topics) as matrix, dropping_shuffle_files(reviews.sparkSession):
+        subspace = matrix.words_from(draws, _orthonormal)
+        for _ in range(_SUBSPACE_STEPS - 1):
+            subspace = matrix.round_trip(materialize(subspace), _orthonormal)
+
+        start = _anchored(_Factor.store(subspace, n_topics))
+        words = _of_unit_length(_Factor.store(_converged(matrix, start, tolerance), n_topics))
+        businesses = materialize(matrix.businesses_from(words.rows, _least_squares))
     top_words = _top_words(words, n_top_words)
-    return (
-        matrix.fit_other_side(words)
-        .rows.select(_BUSINESS, _total().alias("total"), F.posexplode("vector").alias("topic", "score"))
-        .select(
-            _BUSINESS,
-            "topic",
-            F.lit(top_words)[F.col("topic")].alias("top_words"),
-            F.coalesce(F.try_divide("score", "total"), F.lit(1 / n_topics)).alias("weight"),
-        )
+    return businesses.select(BUSINESS, _total().alias("total"), F.posexplode("vector").alias("topic", "score")).select(
+        BUSINESS,
+        "topic",
+        F.lit(top_words)[F.col("topic")].alias("top_words"),
+        F.coalesce(F.try_divide("score", "total"), F.lit(1 / n_topics)).alias("weight"),
     )
 
 
 @dataclass(frozen=True)
 class _Factor:
-    """A stored ``vector`` for each word or each business, and the products of its columns with each other.
-
-    ``overlap`` is the inner product of the matrix with its estimate by this factor and the one that it was made from.
-    """
+    """A stored ``vector`` for each word, and the products of its columns with each other."""
 
     rows: DataFrame
     gram: np.ndarray
-    overlap: float
 
     @classmethod
-    def store(cls, rows: DataFrame, width: int, overlap: str = "0") -> "_Factor":
+    def store(cls, rows: DataFrame, width: int) -> "_Factor":
         upper = np.triu_indices(width)
         sums = ", ".join(f"coalesce(sum(vector[{i}] * vector[{j}]), 0)" for i, j in zip(*upper))
-        table, found = materialize_and_measure(
-            rows, products=F.expr(f"concat_ws(' ', {sums})"), overlap=F.expr(f"sum({overlap})")
-        )
+        table, found = materialize_and_measure(rows, products=F.expr(f"concat_ws(' ', {sums})"))
         gram = np.zeros((width, width))
         gram[upper] = gram.T[upper] = np.array(found["products"].split(), float)
-        return cls(table, gram, found["overlap"] or 0.0)
+        return cls(table, gram)
 
-    def orthonormal(self) -> np.ndarray:
-        """The matrix that makes the columns orthonormal, and any dependent ones zero."""
-        values, vectors = np.linalg.eigh(self.gram)
-        return vectors / np.sqrt(np.where(values > _NEGLIGIBLE * values.max(), values, np.inf))
 
+def _orthonormal(product: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """The product as if the factor's columns had been made orthonormal, as far as they are independent."""
+    values, vectors = np.linalg.eigh(gram)
+    # Turning back by the eigenvectors cancels their arbitrary signs, so all tasks arrive at the same basis.
+    return product @ (vectors / np.sqrt(np.where(values > _NEGLIGIBLE * values.max(), values, np.inf)) @ vectors.T)
 
-@dataclass(frozen=True)
-class _Matrix:
-    """The ``value`` of each business and word, with the salts of both."""
 
-    cells: DataFrame
-    salts: dict[str, Salt]
-
-    @classmethod
-    def of_counts(cls, counts: DataFrame) -> "_Matrix":
-        counts = materialize(counts)
-        salts = {key: Salt.measure(counts, key) for key in (_BUSINESS, _WORD)}
-        n_businesses = counts.select(_BUSINESS).distinct().count()
-        rarity = counts.groupBy(_WORD).agg(F.log((n_businesses + 1) / F.count("*")).alias("rarity"))
-        weighted = salts[_WORD].join(counts, rarity, spread_by=_BUSINESS)
-        weighted = weighted.select(_BUSINESS, _WORD, (F.log1p("n") * F.col("rarity")).alias("value"))
-        lengths = weighted.groupBy(_BUSINESS).agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
-        cells = salts[_BUSINESS].join(weighted, lengths, spread_by=_WORD)
-        return cls(materialize(cells.selectExpr(_BUSINESS, _WORD, "value / length AS value")), salts)
-
-    def times(self, factor: _Factor, then: np.ndarray, *, clip: bool = False) -> _Factor:
-        """The other side's factor: matrix × ``factor`` × ``then``. It replaces ``factor``, which is released."""
-        key, other = (_WORD, _BUSINESS) if _WORD in factor.rows.columns else (_BUSINESS, _WORD)
-        sums = ", ".join(f"sum(value * vector[{column}])" for column in range(len(then)))
-        joined = self.salts[key].join(self.cells, factor.rows, spread_by=other)
-        product = joined.groupBy(other).agg(F.expr(f"array({sums})").alias("vector"))
-        rows = product.select(other, F.col("vector").alias("product"), _vector_times(then, clip).alias("vector"))
-        overlap = " + ".join(f"product[{column}] * vector[{column}]" for column in range(len(then)))
-        result = _Factor.store(rows.selectExpr(other, "vector", f"{overlap} AS overlap"), len(then), "overlap")
-        release(factor.rows)
-        return result
-
-    def fit_other_side(self, factor: _Factor) -> _Factor:
-        """One step of alternating least squares, with negative weights set to zero."""
-        return self.times(factor, np.linalg.pinv(factor.gram, _NEGLIGIBLE, hermitian=True), clip=True)
+def _least_squares(product: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """One step of alternating least squares, with negative weights set to zero."""
+    return np.maximum(product @ np.linalg.pinv(gram, _NEGLIGIBLE, hermitian=True), 0)
 
 
 def _total() -> Column:
@@ -138,18 +104,18 @@ def _vector_times(matrix: np.ndarray, clip: bool = False) -> Column:
     return F.expr(f"array({', '.join(f'greatest({total}, 0)' if clip else total for total in sums)})")
 
 
-def _anchored(words: _Factor) -> _Factor:
+def _anchored(words: _Factor) -> DataFrame:
     """Write every word as a non-negative mix of anchors, each the word that the earlier anchors explain least."""
     width = len(words.gram)
     anchors = np.zeros((width, width))
     for topic in range(np.linalg.matrix_rank(words.gram, rtol=_NEGLIGIBLE)):
         unexplained = _vector_times(np.eye(width) - np.linalg.pinv(anchors) @ anchors)
         length = F.aggregate(unexplained, F.lit(0.0), lambda so_far, part: so_far + part * part)
-        anchors[topic] = words.rows.withColumn("length", length).orderBy(highest("length", _WORD)).first().vector
-    return _Factor.store(words.rows.withColumn("vector", _vector_times(np.linalg.pinv(anchors), clip=True)), width)
+        anchors[topic] = words.rows.withColumn("length", length).orderBy(highest("length", WORD)).first().vector
+    return materialize(words.rows.withColumn("vector", _vector_times(np.linalg.pinv(anchors), clip=True)))
 
 
-def _converged(matrix: _Matrix, words: _Factor, tolerance: float) -> _Factor:
+def _converged(matrix: WordMatrix, words: DataFrame, tolerance: float) -> DataFrame:
     """Refit both sides in turn until a plain step no longer improves the fit.
 
     Plain steps crawl where themes trade words, so each starts a little further along the last one's direction. One that
@@ -158,27 +124,28 @@ def _converged(matrix: _Matrix, words: _Factor, tolerance: float) -> _Factor:
     previous, best, n_gains = None, 0.0, 0
     while True:
         momentum = max(n_gains - 1, 0) / (n_gains + 2)
-        ahead = _extrapolated(words, previous, momentum) if momentum else words.rows
-        businesses = matrix.fit_other_side(_Factor.store(ahead, len(words.gram)))
-        fitted = matrix.fit_other_side(businesses)
-        # The matrix's sum of squares less the squared error.
-        explained = 2 * fitted.overlap - np.sum(fitted.gram * businesses.gram)
-        if explained > best * (1 + tolerance):
+        ahead = _extrapolated(words, previous, momentum) if momentum else words
+        fitted, found = materialize_and_measure(
+            matrix.round_trip(ahead, _least_squares), explained=F.zeroifnull(F.sum("explained"))
+        )
+        if found["explained"] > best * (1 + tolerance):
             if previous:
-                release(previous.rows)
-            previous, words, best, n_gains = words, fitted, explained, n_gains + 1
+                release(previous)
+            previous, words, best, n_gains = words, fitted, found["explained"], n_gains + 1
         elif momentum:
-            release(fitted.rows)
+            release(fitted)
             n_gains = 0
         else:
             return words
 
 
-def _extrapolated(words: _Factor, previous: _Factor, momentum: float) -> DataFrame:
-    """Move every word's vector on by the share ``momentum`` of the way that it came from ``previous``."""
-    further = F.zip_with("vector", "before", lambda now, before: now + momentum * (now - before))
-    both = words.rows.join(previous.rows.select(_WORD, F.col("vector").alias("before")), _WORD)
-    return both.select(_WORD, further.alias("vector"))
+def _extrapolated(words: DataFrame, previous: DataFrame, momentum: float) -> DataFrame:
+    """Two rows per word, whose sum moves it on by the share ``momentum`` of the way that it came from ``previous``."""
+
+    def scaled(rows: DataFrame, share: float) -> DataFrame:
+        return rows.withColumn("vector", F.transform("vector", lambda part: part * share))
+
+    return scaled(words, 1 + momentum).union(scaled(previous, -momentum))
 
 
 def _of_unit_length(words: _Factor) -> _Factor:
@@ -190,9 +157,9 @@ def _of_unit_length(words: _Factor) -> _Factor:
 def _top_words(words: _Factor, n: int) -> list[str]:
     """A word leads a theme if it is strong there and weak in the others, so words that all themes share fall back."""
     loadings = (
-        words.rows.select(_WORD, _total().alias("total"), F.posexplode("vector").alias("topic", "own"))
+        words.rows.select(WORD, _total().alias("total"), F.posexplode("vector").alias("topic", "own"))
         .where(F.col("own") > 0)
         .withColumn("loading", F.col("own") ** 2 / F.col("total"))
     )
-    leading = sorted(top_k(loadings, n, highest("loading", _WORD), ["topic"]).collect(), key=lambda row: row.position)
+    leading = sorted(top_k(loadings, n, highest("loading", WORD), ["topic"]).collect(), key=lambda row: row.position)
     return [" ".join(row.word for row in leading if row.topic == topic) for topic in range(len(words.gram))]

@@ -5,15 +5,15 @@ A word is described by its contexts, weighted by positive pointwise mutual infor
 such as "loved" and "hated" apart. These sparse vectors are one table over the whole vocabulary.
 
 Neighbours are exact. The vocabulary is dealt into blocks of bounded size, and every two blocks form a tile, so a
-context that most words share is spread over all tasks. In a tile, an index by context gives each word its cosine with
-all words of the other block that share any context with it. Only a word's best ``k`` leave the tile, since its best
-``k`` overall are among those. The number of tiles grows with the square of the vocabulary.
+context that most words share is spread over all tasks. In a tile, words with equal vectors are compared as one. The
+most shared contexts are multiplied as dense matrices, and an index by context adds all others. Each cosine serves both
+its words. Only a word's best ``k`` leave the tile, since its best ``k`` overall are among those. The number of tiles
+grows with the square of the vocabulary.
 """
 
 import sys
 from collections.abc import Iterator
-from functools import partial
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,13 @@ from starsift.sources.scratch import keeps_only_result, materialize, materialize
 
 # Mutual information overrates contexts that were seen only a few times. One seen so often has half its weight.
 _HALF_TRUSTED_COUNT = 20
-_WORDS_PER_BLOCK = 4_096
-_CELLS_PER_BLOCK = 1_000_000
+# Every vector is shuffled once per block, so blocks are made smaller only to give each core some tiles.
+_WORDS_PER_BLOCK, _MIN_WORDS_PER_BLOCK = 65_536, 8_192
+_CELLS_PER_BLOCK = 1_500_000
+_MAX_TASKS_PER_CORE = 32
+# A context is cheaper in the dense product than in the index if this share of a tile's pairs has it in common.
+_DENSE_SHARE, _MAX_DENSE_CONTEXTS = 0.005, 128
+_WORDS_PER_STRIP, _WORDS_PER_SEGMENT, _MATCHES_AT_ONCE = 32, 128, 16_384
 _PAIRS = "word string, n bigint, related_word string, related_n bigint, similarity double"
 
 # Task code travels with its tasks, so executors need numpy and pyarrow but no copy of starsift.
@@ -95,15 +100,15 @@ def _unit_vectors(counts: DataFrame, n_words: int, word_salt: Salt) -> DataFrame
 def _best_of_each_tile(vectors: DataFrame, k: int) -> DataFrame:
     """For each ``word``, the ``k`` most similar of every block, and whether it ``is_rarer`` than each of them."""
     packed, size = materialize_and_measure(
-        vectors.groupBy("word", "n").agg(F.collect_list(F.struct("context", "weight")).alias("cells")),
+        vectors.groupBy("word", "n").agg(F.sort_array(F.collect_list(F.struct("context", "weight"))).alias("cells")),
         words=F.count("*"),
         cells=F.sum(F.size("cells")),
     )
-    n_blocks = max(1, ceil(size["words"] / _WORDS_PER_BLOCK), ceil((size["cells"] or 0) / _CELLS_PER_BLOCK))
-
-    def search_tile(tile: pa.Table) -> pa.Table:
-        blocks = [tile.filter(pc.field("block") == block).sort_by("word") for block in tile["block"].unique()]
-        return pa.concat_tables(map(partial(_best_of_block, k), blocks, reversed(blocks)))
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    needed = max(1, ceil(size["words"] / _WORDS_PER_BLOCK), ceil((size["cells"] or 0) / _CELLS_PER_BLOCK))
+    n_blocks = max(needed, min(isqrt(4 * cores), size["words"] // _MIN_WORDS_PER_BLOCK))
+    n_tasks = min(n_blocks * (n_blocks + 1) // 2, _MAX_TASKS_PER_CORE * cores)
+    low, high = F.least("block", "other"), F.greatest("block", "other")
 
     # Of two equally frequent words, the later one counts as the rarer.
     n, related_n = F.col("n"), F.col("related_n")
@@ -111,54 +116,135 @@ def _best_of_each_tile(vectors: DataFrame, k: int) -> DataFrame:
     return (
         packed.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(n_blocks)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        .withColumn("tile", F.least("block", "other") * n_blocks + F.greatest("block", "other"))
+        .withColumn("tile", (high * (high + 1) / 2 + low).cast("int"))
         .drop("other")
+        .repartitionById(n_tasks, "tile")
         .groupBy("tile")
-        .applyInArrow(search_tile, _PAIRS)
+        .applyInArrow(lambda tile: _search_tile(tile, k), _PAIRS)
         .select("word", "related_word", is_rarer.alias("is_rarer"), "similarity")
     )
 
 
-def _best_of_block(k: int, words: pa.Table, block: pa.Table) -> pa.Table:
-    """For each of ``words``, the ``k`` most similar others in ``block``, whose order breaks ties."""
-    own_rows, related_rows, similarities = [], [], []
-    for row, cosines in enumerate(_cosines(words, block)):
-        if words is block:
-            cosines[row] = 0
-        related = np.flatnonzero(cosines > 0)
-        rounded = cosines[related].round(9)
-        if len(related) > k:
-            reaches_cut = rounded >= np.partition(rounded, -k)[-k]
-            related, rounded = related[reaches_cut], rounded[reaches_cut]
-        best = np.argsort(-rounded, kind="stable")[:k]
-        own_rows += [row] * len(best)
-        related_rows += related[best].tolist()
-        similarities += rounded[best].tolist()
-    own = words.select(["word", "n"]).take(pa.array(own_rows, pa.int64()))
-    others = block.select(["word", "n"]).take(pa.array(related_rows, pa.int64()))
-    columns = [*own.columns, *others.columns, pa.array(similarities, pa.float64())]
-    return pa.table(columns, names=["word", "n", "related_word", "related_n", "similarity"])
-
-
-def _cosines(words: pa.Table, block: pa.Table) -> Iterator[np.ndarray]:
-    """The cosines with all of ``block``, for one word at a time, so that no array is larger than a block."""
-    owners, contexts, weights = _cells(block, by="context")
-    rows, own_contexts, own_weights = _cells(words, by="row")
-    starts = np.searchsorted(contexts, own_contexts)
-    n_matches = np.searchsorted(contexts, own_contexts, side="right") - starts
-    edges = np.searchsorted(rows, np.arange(len(words) + 1))
-    for own in map(slice, edges, edges[1:]):
-        sizes = n_matches[own]
-        ends = sizes.cumsum()
-        matches = np.arange(ends[-1]) + (starts[own] - ends + sizes).repeat(sizes)
-        yield np.bincount(owners[matches], weights[matches] * own_weights[own].repeat(sizes), len(block))
-
-
-def _cells(words: pa.Table, by: str) -> list[np.ndarray]:
-    """The ``row``, ``context`` and ``weight`` of all cells of the words' vectors, sorted ``by`` one of these."""
+def _search_tile(tile: pa.Table, k: int) -> pa.Table:
+    """For each word of a tile, the ``k`` most similar others in the opposite block, which can be its own."""
+    blocks = [tile.filter(pc.field("block") == block).sort_by("word") for block in tile["block"].unique()]
+    # One place more, because a word can find itself.
+    kinds, members = zip(*(_kinds(block, k + 1) for block in blocks))
+    distinct = [block.take(own[:, 0]) for block, own in zip(blocks, members)]
+    found = []
+    for side, (nearest, cosines) in zip(range(len(blocks)), _nearest(distinct[0], distinct[-1], k + 1)):
+        words, others = blocks[side], blocks[-1 - side]
+        related, cosines = (part[kinds[side]] for part in _first_members(members[-1 - side], nearest, cosines))
+        kept = (cosines > 0) & ((related != np.arange(len(words))[:, None]) | (words is not others))
+        kept &= kept.cumsum(axis=1) <= k
+        own = words.select(["word", "n"]).take(kept.nonzero()[0])
+        columns = [*own.columns, *others.select(["word", "n"]).take(related[kept]).columns, pa.array(cosines[kept])]
+        found.append(pa.table(columns, names=["word", "n", "related_word", "related_n", "similarity"]))
+    return pa.concat_tables(found)
+
+
+def _kinds(words: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct vectors in row order. Gives each word's number and each number's first ``k`` rows or -1."""
+    rows, contexts, weights = _cells(words)
+    edges = np.searchsorted(rows, np.arange(len(words) + 1)).tolist()
+    alike: dict[bytes, list[int]] = {}
+    for row, own in enumerate(map(slice, edges, edges[1:])):
+        alike.setdefault(contexts[own].tobytes() + weights[own].tobytes(), []).append(row)
+    kinds, members = np.empty(len(words), int), np.full((len(alike), k), -1)
+    for kind, own in enumerate(alike.values()):
+        kinds[own], members[kind, : len(own)] = kind, own[:k]
+    return kinds, members
+
+
+def _first_members(members: np.ndarray, nearest: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Turn each ranking of distinct vectors into an equally long one of their words."""
+    related, similarities, k = [], [], nearest.shape[1]
+    for strip in _strips(len(nearest)):
+        rows = members[nearest[strip]].reshape(-1, k * k)
+        values = np.where(rows < 0, 0, cosines[strip].repeat(k, axis=1))
+        best = np.lexsort((rows, -values))[:, :k]
+        related.append(np.take_along_axis(rows, best, 1))
+        similarities.append(np.take_along_axis(values, best, 1))
+    return np.concatenate(related), np.concatenate(similarities)
+
+
+def _nearest(words: pa.Table, block: pa.Table, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For either table, the rows and rounded cosines of each word's best ``k`` in the other. Earlier rows win ties."""
+    ahead, cosines_ahead = np.zeros((len(words), k), int), np.zeros((len(words), k))
+    back, cosines_back = np.zeros((len(block), k), int), np.zeros((len(block), k))
+    n_segments = max(k, ceil(len(block) / _WORDS_PER_SEGMENT))
+    for strip, cosines in _cosines(words, block, n_segments * _WORDS_PER_SEGMENT):
+        # A word's best k lie in the k segments that have the highest peaks.
+        segments = cosines.reshape(len(cosines), n_segments, -1)
+        chosen = np.sort(_highest(segments.max(axis=2), k)[0])
+        places, cosines_ahead[strip] = _highest(segments[np.arange(len(cosines))[:, None], chosen], k)
+        segment, offset = np.divmod(places, _WORDS_PER_SEGMENT)
+        ahead[strip] = np.take_along_axis(chosen, segment, 1) * _WORDS_PER_SEGMENT + offset
+
+        bettered = np.flatnonzero(cosines.max(axis=0)[: len(block)].round(9) > cosines_back[:, -1])
+        places, cosines_back[bettered] = _highest(np.hstack([cosines_back[bettered], cosines[:, bettered].T]), k)
+        earlier = np.take_along_axis(back[bettered], np.minimum(places, k - 1), 1)
+        back[bettered] = np.where(places < k, earlier, strip.start + places - k)
+    return [(np.minimum(ahead, len(block) - 1), cosines_ahead), (back, cosines_back)]
+
+
+def _highest(cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places and rounded values of the ``k`` highest in each row. Earlier places win ties."""
+    rounded = cosines.round(9).reshape(len(cosines), np.prod(cosines.shape[1:]))
+    rows, places, values = np.arange(len(rounded)), [], []
+    for _ in range(k):
+        places.append(rounded.argmax(axis=1))
+        values.append(rounded[rows, places[-1]])
+        rounded[rows, places[-1]] = -1
+    return np.stack(places, axis=1), np.stack(values, axis=1)
+
+
+def _cosines(words: pa.Table, block: pa.Table, width: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """The cosines with all of ``block``, padded with zeros to ``width``. Each strip of words overwrites the last."""
+    (rows, own_contexts, own_weights), (owners, contexts, weights) = _cells(words), _cells(block)
+    known, numbers = np.unique(np.concatenate([own_contexts, contexts]), return_inverse=True)
+    own_contexts, contexts = np.split(numbers, [len(rows)])
+    n_owners = np.bincount(contexts, minlength=len(known))
+    n_pairs = np.bincount(own_contexts, minlength=len(known)) * n_owners
+    crowded = np.argsort(-n_pairs)[:_MAX_DENSE_CONTEXTS]
+    crowded = crowded[n_pairs[crowded] > _DENSE_SHARE * len(words) * len(block)]
+    columns = np.full(len(known), -1)
+    columns[crowded] = np.arange(len(crowded))
+    own_dense = _dense((len(words), len(crowded)), rows, columns[own_contexts], own_weights)
+    dense = _dense((width, len(crowded)), owners, columns[contexts], weights)
+
+    by_context = np.argsort(contexts, kind="stable")
+    owners, weights = owners[by_context], weights[by_context]
+    starts, n_matches = (n_owners.cumsum() - n_owners)[own_contexts], np.where(columns < 0, n_owners, 0)[own_contexts]
+    batches = n_matches.cumsum() // _MATCHES_AT_ONCE
+    room = np.empty((_WORDS_PER_STRIP, width))
+    for strip in _strips(len(words)):
+        cosines = np.matmul(own_dense[strip], dense.T, out=room[: strip.stop - strip.start])
+        first, last = np.searchsorted(rows, [strip.start, strip.stop])
+        edges = [first, *(first + 1 + np.flatnonzero(np.diff(batches[first:last]))), last]
+        for own in map(slice, edges, edges[1:]):
+            sizes = n_matches[own]
+            ends = sizes.cumsum()
+            matches = np.arange(ends[-1]) + (starts[own] - ends + sizes).repeat(sizes)
+            places = ((rows[own] - strip.start) * width).repeat(sizes) + owners.take(matches)
+            np.add.at(cosines.ravel(), places, weights.take(matches) * own_weights[own].repeat(sizes))
+        yield strip, cosines
+
+
+def _strips(n_words: int) -> Iterator[slice]:
+    return (slice(first, min(first + _WORDS_PER_STRIP, n_words)) for first in range(0, n_words, _WORDS_PER_STRIP))
+
+
+def _dense(shape: tuple[int, int], rows: np.ndarray, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    matrix, has_column = np.zeros(shape), columns >= 0
+    matrix[rows[has_column], columns[has_column]] = weights[has_column]
+    return matrix
+
+
+def _cells(words: pa.Table) -> list[np.ndarray]:
+    """The row, context and weight of all cells of the words' vectors, row by row."""
     vectors = words["cells"].combine_chunks()
-    cells = pa.Table.from_struct_array(vectors.flatten()).add_column(0, "row", vectors.value_parent_indices())
-    return [column.to_numpy() for column in cells.sort_by([(by, "ascending"), ("context", "ascending")]).columns]
+    return [column.to_numpy() for column in (vectors.value_parent_indices(), *vectors.flatten().flatten())]
 
 
 def _followers(nearest: DataFrame, threshold: float) -> DataFrame:
