@@ -50,13 +50,13 @@ def business_topics(
     counts = word_counts(reviews.where(F.isnotnull(BUSINESS)), stopwords, BUSINESS)
     draws = F.array(*(F.xxhash64(BUSINESS, F.lit(topic)) / 2.0**63 for topic in range(n_topics)))
     with word_matrix(counts, n_topics) as matrix, dropping_shuffle_files(reviews.sparkSession):
-        subspace = matrix.words_from(draws, _orthonormal)
+        subspace = materialize(matrix.words_from(draws, _orthonormal))
         for _ in range(_SUBSPACE_STEPS - 1):
-            subspace = matrix.round_trip(materialize(subspace), _orthonormal)
+            subspace = materialize(matrix.round_trip(subspace, _orthonormal))
 
-        start = _anchored(_Factor.store(subspace, n_topics))
-        words = _of_unit_length(_Factor.store(_converged(matrix, start, tolerance), n_topics))
-        businesses = materialize(matrix.businesses_from(words.rows, _least_squares))
+        start = materialize(matrix.packed(_anchored(_Factor.store(matrix.unpacked(subspace), n_topics))))
+        words = _of_unit_length(_Factor.store(matrix.unpacked(_converged(matrix, start, tolerance)), n_topics))
+        businesses = materialize(matrix.businesses_from(materialize(matrix.packed(words.rows)), _least_squares))
     top_words = _top_words(words, n_top_words)
     return businesses.select(BUSINESS, _total().alias("total"), F.posexplode("vector").alias("topic", "score")).select(
         BUSINESS,
@@ -112,7 +112,7 @@ def _anchored(words: _Factor) -> DataFrame:
         unexplained = _vector_times(np.eye(width) - np.linalg.pinv(anchors) @ anchors)
         length = F.aggregate(unexplained, F.lit(0.0), lambda so_far, part: so_far + part * part)
         anchors[topic] = words.rows.withColumn("length", length).orderBy(highest("length", WORD)).first().vector
-    return materialize(words.rows.withColumn("vector", _vector_times(np.linalg.pinv(anchors), clip=True)))
+    return words.rows.withColumn("vector", _vector_times(np.linalg.pinv(anchors), clip=True))
 
 
 def _converged(matrix: WordMatrix, words: DataFrame, tolerance: float) -> DataFrame:
@@ -140,12 +140,8 @@ def _converged(matrix: WordMatrix, words: DataFrame, tolerance: float) -> DataFr
 
 
 def _extrapolated(words: DataFrame, previous: DataFrame, momentum: float) -> DataFrame:
-    """Two rows per word, whose sum moves it on by the share ``momentum`` of the way that it came from ``previous``."""
-
-    def scaled(rows: DataFrame, share: float) -> DataFrame:
-        return rows.withColumn("vector", F.transform("vector", lambda part: part * share))
-
-    return scaled(words, 1 + momentum).union(scaled(previous, -momentum))
+    """Move every word's vector on by the share ``momentum`` of the way that it came from ``previous``."""
+    return words.withColumn("share", F.lit(1 + momentum)).union(previous.withColumn("share", F.lit(-momentum)))
 
 
 def _of_unit_length(words: _Factor) -> _Factor:

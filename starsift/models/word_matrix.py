@@ -25,6 +25,7 @@ BUSINESS, WORD = "business_id", "word"
 _BUSINESS_BLOCK, _WORD_BLOCK = "business_block", "word_block"
 _TILE = f"{_BUSINESS_BLOCK} int, {_WORD_BLOCK} int"
 _MESSAGES = f"{_TILE}, vectors binary, gram binary"
+_PACKED = f"{_WORD_BLOCK} int, vectors binary, share double, explained double"
 # Larger blocks exchange fewer vectors, so they are made smaller only to give every core one.
 _MIN_CELLS_PER_BLOCK, _MAX_CELLS_PER_BLOCK = 250_000, 8_000_000
 
@@ -37,10 +38,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class WordMatrix:
-    """Multiplies the matrix with tables that have a ``vector`` of ``width`` numbers for each word or each business.
+    """Multiplies the matrix with a vector of ``width`` numbers for each word or each business.
 
-    ``routes`` has the ``places`` of each tile's words among the sorted words of their block. A table of words must stem
-    from this matrix. If it holds every word several times, the vectors of a word are added up.
+    ``routes`` has the ``places`` of each tile's words among the sorted words of their block. Between products, the
+    ``vectors`` of a block of words stay packed in one row. If a block has several rows, they are added up, each
+    weighted by its ``share``.
     """
 
     businesses: DataFrame
@@ -80,34 +82,49 @@ class WordMatrix:
         schema = f"{BUSINESS} {dict(self.businesses.dtypes)[BUSINESS]}, vector array<double>"
         return self._meet(self.tiles, self._sent(words), _BUSINESS_BLOCK, solved, schema)
 
+    def unpacked(self, words: DataFrame) -> DataFrame:
+        """One row for each word, with its ``vector``."""
+        width = self.width
+
+        def unpack(routes: pa.Table, rows: pa.Table) -> pa.Table:
+            vectors = _lists(_mixed(rows, width))
+            block = pa.repeat(routes[_WORD_BLOCK][0], len(vectors))
+            return pa.table({_WORD_BLOCK: block, WORD: pc.list_flatten(routes["words"]), "vector": vectors})
+
+        schema = f"{_WORD_BLOCK} int, {WORD} string, vector array<double>"
+        return self._meet(self.routes, words, _WORD_BLOCK, unpack, schema)
+
+    def packed(self, rows: DataFrame) -> DataFrame:
+        """The reverse of :meth:`unpacked`."""
+        width = self.width
+
+        def pack(routes: pa.Table, own: pa.Table) -> pa.Table:
+            return _packed(routes, _vectors(own.sort_by(WORD), width), 0.0)
+
+        return self._meet(self.routes, rows, _WORD_BLOCK, pack, _PACKED)
+
     def _sent(self, words: DataFrame) -> DataFrame:
         width = self.width
 
         def send(routes: pa.Table, rows: pa.Table) -> pa.Table:
-            vocabulary = pc.list_flatten(routes["words"])
-            vectors = np.zeros((len(vocabulary), width))
-            np.add.at(vectors, pc.index_in(rows[WORD], vocabulary).to_numpy(), _vectors(rows, width))
+            vectors = _mixed(rows, width)
             return _messages(routes, [vectors[places].T for places in _arrays(routes, "places", np.int32)], vectors)
 
-        return self._meet(self.routes, words.select(_WORD_BLOCK, WORD, "vector"), _WORD_BLOCK, send, _MESSAGES)
+        return self._meet(self.routes.drop("words"), words, _WORD_BLOCK, send, _MESSAGES)
 
     def _words(self, sums: DataFrame, solve: Solver) -> DataFrame:
-        """Each word's ``vector``. What it has ``explained`` is its cells' sum of squares less their squared error."""
+        """Each block's ``vectors``. They have ``explained`` their cells' sum of squares less the squared error."""
         width = self.width
 
         def solved(routes: pa.Table, messages: pa.Table) -> pa.Table:
             routes, messages = routes.sort_by(_BUSINESS_BLOCK), messages.sort_by(_BUSINESS_BLOCK)
-            vocabulary, gram = pc.list_flatten(routes["words"]), _gram(messages, width)
-            product = np.zeros((len(vocabulary), width))
+            product, gram = np.zeros((routes["n_words"][0].as_py(), width)), _gram(messages, width)
             for places, part in zip(_arrays(routes, "places", np.int32), _arrays(messages, "vectors")):
                 product[places] += part.reshape(width, -1).T
             vectors = solve(product, gram)
-            explained = (vectors * (2 * product - vectors @ gram)).sum(axis=1)
-            block = pa.repeat(routes[_WORD_BLOCK][0], len(vocabulary))
-            return pa.table({_WORD_BLOCK: block, WORD: vocabulary, "vector": _lists(vectors), "explained": explained})
+            return _packed(routes, vectors, np.sum(vectors * (2 * product - vectors @ gram)))
 
-        schema = f"{_WORD_BLOCK} int, {WORD} string, vector array<double>, explained double"
-        return self._meet(self.routes, sums, _WORD_BLOCK, solved, schema)
+        return self._meet(self.routes.drop("words"), sums, _WORD_BLOCK, solved, _PACKED)
 
     def _meet(self, fixed: DataFrame, moving: DataFrame, block: str, task: Callable, schema: str) -> DataFrame:
         arriving = moving.repartitionById(self.n_blocks, block).groupBy(block)
@@ -141,7 +158,7 @@ def word_matrix(counts: DataFrame, width: int) -> Iterator[WordMatrix]:
         .groupBy(_WORD_BLOCK)
         .applyInArrow(
             lambda tiles: _routes(tiles, size["businesses"]),
-            f"{_TILE}, words array<string>, places binary, rarities binary",
+            f"{_TILE}, n_words bigint, words array<string>, places binary, rarities binary",
         )
     )
     tiles = materialize(
@@ -200,6 +217,7 @@ def _routes(tiles: pa.Table, n_businesses: int) -> pa.Table:
     places_of = np.split(places, np.cumsum([len(own) for own in sizes])[:-1])
     return _per_tile(
         tiles,
+        n_words=[len(vocabulary)] * len(tiles),
         words=_in_first_row(vocabulary, len(tiles)),
         places=[own.tobytes() for own in places_of],
         rarities=[rarities[own].tobytes() for own in places_of],
@@ -242,8 +260,17 @@ def _messages(tiles: pa.Table, parts: list[np.ndarray], vectors: np.ndarray) ->
     return _per_tile(tiles, vectors=[part.tobytes() for part in parts], gram=[gram] * len(tiles))
 
 
+def _packed(routes: pa.Table, vectors: np.ndarray, explained: float) -> pa.Table:
+    block = routes[_WORD_BLOCK][:1]
+    return pa.table({_WORD_BLOCK: block, "vectors": [vectors.tobytes()], "share": [1.0], "explained": [explained]})
+
+
+def _mixed(rows: pa.Table, width: int) -> np.ndarray:
+    return sum(map(np.multiply, rows["share"].to_pylist(), _arrays(rows, "vectors"))).reshape(-1, width)
+
+
 def _gram(messages: pa.Table, width: int) -> np.ndarray:
-    return sum(_arrays(messages, "gram")).reshape(width, width)
+    return sum(_arrays(messages.drop_columns("vectors").sort_by(_WORD_BLOCK), "gram")).reshape(width, width)
 
 
 def _per_tile(tiles: pa.Table, **columns) -> pa.Table:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.models import word_similarity
+from starsift.models import word_matrix, word_similarity
 from starsift.models.category_suggestions import suggest_categories
 from starsift.models.segments import rating_segments
 from starsift.models.text_rating import predict_stars
@@ -18,7 +18,7 @@ from starsift.models.word_similarity import related_words
 from starsift.plans import sql_terms as sql
 from starsift.sources.tables import STOPWORD_SCHEMA
 from tests import plain
-from tests.helpers import assert_same_rows, frame, rows, run_sql
+from tests.helpers import assert_same_rows, frame, rows, run_sql, work_done
 
 ENOUGH_TO_LEARN = 5_000
 
@@ -237,6 +237,32 @@ def test_overlapping_topics_are_fitted_until_the_weights_settle(spark):
     assert min(np.abs(weights[:, order] - settled).max() for order in permutations(range(3))) < 0.02
 
 
+def test_fitting_topics_shuffles_no_cells_and_any_blocks_give_the_same_weights(spark, settings, monkeypatch):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    # Made-up reviews: every business uses 80 of the 100 words of one of three themes.
+    rng, themes = np.random.default_rng(0), [made_up_words(name, 100) for name in ("oven", "tyre", "comb")]
+    texts = [(f"b{n}", " ".join(rng.choice(themes[n % 3], 80, replace=False))) for n in range(150)]
+    reviews, stopwords = frame(spark, "business_id string, text string", texts), frame(spark, STOPWORD_SCHEMA, [])
+
+    with work_done(spark) as work:
+        in_one_block = business_topics(reviews, stopwords, n_topics=3)
+
+    assert work.rows_shuffled < 2 * 150 * 80
+    monkeypatch.setattr(word_matrix, "_MAX_CELLS_PER_BLOCK", 2_500)
+    assert_same_rows(business_topics(reviews, stopwords, n_topics=3), rows(in_one_block))
+
+
+def test_topics_are_fitted_although_some_blocks_have_no_business_or_no_word(spark, monkeypatch):
+    monkeypatch.setattr(word_matrix, "_MAX_CELLS_PER_BLOCK", 1)
+    texts = [("b0", "oven crust"), ("b1", "oven crust"), ("b2", "tyre")]
+    reviews = frame(spark, "business_id string, text string", texts)
+
+    found = rows(business_topics(reviews, frame(spark, STOPWORD_SCHEMA, []), n_topics=2, n_top_words=1))
+
+    main = {business: word for business, _, word, weight in found if weight > 0.99}
+    assert all(main[business] in text.split() for business, text in texts)
+
+
 @pytest.mark.query("related_words")
 def test_related_words_are_ranked_and_never_stopwords(data_dir, result):
     stopwords = plain.stopwords(data_dir)
