@@ -4,11 +4,12 @@ A word is described by its contexts, weighted by positive pointwise mutual infor
 2014). A context is the word just before or after, together with the review's verdict, which keeps opposites
 such as "loved" and "hated" apart. These sparse vectors are one table over the whole vocabulary.
 
-Neighbours are exact. The vocabulary is dealt into blocks of bounded size, and every two blocks form a tile, so a
-context that most words share is spread over all tasks. In a tile, words with equal vectors are compared as one. The
-most shared contexts are multiplied as dense matrices, and an index by context adds all others. Each cosine serves both
-its words. Only a word's best ``k`` leave the tile, since its best ``k`` overall are among those. The number of tiles
-grows with the square of the vocabulary.
+Neighbours are exact. A growing vocabulary gains mostly rare words, many of which have equal vectors, and only the
+first few words of each vector are searched. Those are dealt into blocks of bounded size, and every two blocks form a
+tile, so a context that most words share is spread over all tasks. In a tile, the most shared contexts are multiplied as
+dense matrices, and an index by context adds all others. Each cosine serves both its vectors. Only a word's best ``k``
+leave the tile, since its best ``k`` overall are among those. The number of tiles grows with the square of the number of
+distinct vectors.
 """
 
 import sys
@@ -36,7 +37,7 @@ _WORDS_PER_BLOCK, _MIN_WORDS_PER_BLOCK = 65_536, 8_192
 _CELLS_PER_BLOCK = 1_500_000
 _MAX_TASKS_PER_CORE = 32
 # A context is cheaper in the dense product than in the index if this share of a tile's pairs has it in common.
-_DENSE_SHARE, _MAX_DENSE_CONTEXTS = 0.005, 128
+_DENSE_SHARE, _MAX_DENSE_CELLS = 0.005, 8_000_000
 _WORDS_PER_STRIP, _WORDS_PER_SEGMENT, _MATCHES_AT_ONCE = 32, 128, 16_384
 _PAIRS = "word string, n bigint, related_word string, related_n bigint, similarity double"
 
@@ -58,8 +59,7 @@ def related_words(reviews: DataFrame, stopwords: DataFrame, k: int = 5, group_si
     salt = Salt.measure(together, "word")
     vectors = _unit_vectors(salt.join(together, words, spread_by="context"), found["total"] or 0, salt)
 
-    pairs = _best_of_each_tile(vectors, k)
-    nearest = materialize(top_k(pairs, k, highest("similarity", "related_word"), within=["word"]))
+    nearest = _most_similar(vectors, k)
     return (
         words.join(_followers(nearest, group_similarity), "word", "left")
         .join(nearest, "word", "left")
@@ -97,31 +97,50 @@ def _unit_vectors(counts: DataFrame, n_words: int, word_salt: Salt) -> DataFrame
     return materialize(scaled.withColumn("weight", F.col("weight") / F.col("length")).drop("length"))
 
 
-def _best_of_each_tile(vectors: DataFrame, k: int) -> DataFrame:
-    """For each ``word``, the ``k`` most similar of every block, and whether it ``is_rarer`` than each of them."""
-    packed, size = materialize_and_measure(
-        vectors.groupBy("word", "n").agg(F.sort_array(F.collect_list(F.struct("context", "weight"))).alias("cells")),
-        words=F.count("*"),
-        cells=F.sum(F.size("cells")),
+def _most_similar(vectors: DataFrame, k: int) -> DataFrame:
+    """For each ``word``, the ``k`` most similar by ``position``, and whether it ``is_rarer`` than each of them.
+
+    Words with equal vectors are of one kind, and tie everywhere. So those after the first ``k`` + 1 of a kind are among
+    nobody's best ``k``, and have the same best ``k`` as the last of these, which stands in for them.
+    """
+    packed = materialize(
+        vectors.groupBy("word", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("context", "weight"))).alias("cells"))
+        .withColumn("kind", F.unhex(F.sha2(F.col("cells").cast("string"), 256)))
     )
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    needed = max(1, ceil(size["words"] / _WORDS_PER_BLOCK), ceil((size["cells"] or 0) / _CELLS_PER_BLOCK))
-    n_blocks = max(needed, min(isqrt(4 * cores), size["words"] // _MIN_WORDS_PER_BLOCK))
-    n_tasks = min(n_blocks * (n_blocks + 1) // 2, _MAX_TASKS_PER_CORE * cores)
-    low, high = F.least("block", "other"), F.greatest("block", "other")
+    searched, size = materialize_and_measure(
+        top_k(packed, k + 1, ["word"], within=["kind"]),
+        n_words=F.count("*"),
+        n_cells=F.zeroifnull(F.sum(F.size("cells"))),
+    )
+    pairs = _best_of_each_tile(searched, k, **size)
+    best = materialize(top_k(pairs, k, highest("similarity", "related_word"), within=["word"]))
+
+    stand_ins = searched.where(F.col("position") > k).select("kind", "word")
+    shared = materialize(stand_ins.join(best.drop("n"), "word").withColumnRenamed("word", "stand_in"))
+    others = packed.drop("cells").join(shared, "kind").where(F.col("word") > F.col("stand_in")).select(best.columns)
 
     # Of two equally frequent words, the later one counts as the rarer.
     n, related_n = F.col("n"), F.col("related_n")
     is_rarer = (n < related_n) | ((n == related_n) & (F.col("word") > F.col("related_word")))
+    return best.union(others).select("word", "related_word", is_rarer.alias("is_rarer"), "similarity", "position")
+
+
+def _best_of_each_tile(words: DataFrame, k: int, n_words: int, n_cells: int) -> DataFrame:
+    """For each ``word``, the ``k`` most similar of every block."""
+    cores = words.sparkSession.sparkContext.defaultParallelism
+    needed = max(1, ceil(n_words / _WORDS_PER_BLOCK), ceil(n_cells / _CELLS_PER_BLOCK))
+    n_blocks = max(needed, min(isqrt(4 * cores), n_words // _MIN_WORDS_PER_BLOCK))
+    n_tasks = min(n_blocks * (n_blocks + 1) // 2, _MAX_TASKS_PER_CORE * cores)
+    low, high = F.least("block", "other"), F.greatest("block", "other")
     return (
-        packed.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(n_blocks)))
+        words.select("word", "n", "cells", F.pmod(F.xxhash64("kind"), F.lit(n_blocks)).alias("block"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
         .withColumn("tile", (high * (high + 1) / 2 + low).cast("int"))
         .drop("other")
         .repartitionById(n_tasks, "tile")
         .groupBy("tile")
         .applyInArrow(lambda tile: _search_tile(tile, k), _PAIRS)
-        .select("word", "related_word", is_rarer.alias("is_rarer"), "similarity")
     )
 
 
@@ -206,7 +225,7 @@ def _cosines(words: pa.Table, block: pa.Table, width: int) -> Iterator[tuple[sli
     own_contexts, contexts = np.split(numbers, [len(rows)])
     n_owners = np.bincount(contexts, minlength=len(known))
     n_pairs = np.bincount(own_contexts, minlength=len(known)) * n_owners
-    crowded = np.argsort(-n_pairs)[:_MAX_DENSE_CONTEXTS]
+    crowded = np.argsort(-n_pairs)[: _MAX_DENSE_CELLS // max(len(words), width)]
     crowded = crowded[n_pairs[crowded] > _DENSE_SHARE * len(words) * len(block)]
     columns = np.full(len(known), -1)
     columns[crowded] = np.arange(len(crowded))

@@ -338,6 +338,22 @@ def test_related_words_match_brute_force(spark, monkeypatch, words_per_block):
     assert ("peculiar", "peculiar", None, None, None) in found
 
 
+def test_words_with_equal_vectors_are_not_copied_to_every_tile(spark, monkeypatch):
+    monkeypatch.setattr(word_similarity, "_WORDS_PER_BLOCK", 25)
+    # Made-up reviews: a crowd of rare words fills the same gap, and a smaller crowd a similar one.
+    texts = [f"quite {word} indeed" for word in made_up_words("tie", 800)]
+    texts += [f"quite {word} today" for word in made_up_words("few", 3)]
+    reviews = frame(spark, "text string, stars double", [(text, 5.0) for text in texts])
+
+    with work_done(spark) as work:
+        found = related_words(reviews, frame(spark, STOPWORD_SCHEMA, []))
+
+    nearest = {(word, position, other): cosine for word, _, position, other, cosine in rows(found) if other}
+    assert nearest == pytest.approx(nearest_by_brute_force(texts, k=5), abs=1e-8)
+    assert {group for word, group, *_ in rows(found) if word.startswith("tie")} == {"tieaaaa"}
+    assert work.rows_shuffled < 30 * len(texts)
+
+
 def test_synonyms_of_very_unlike_frequency_are_related_and_grouped(spark):
     # Made-up reviews: each context of the two synonyms is crowded with words that lie between them in frequency.
     texts = 300 * ["very tasty food"] + 2 * ["very toothsome food"] + 5_000 * ["we came back"]
