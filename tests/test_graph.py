@@ -8,8 +8,9 @@ import pytest
 
 from starsift.graph.centrality import dense_core
 from starsift.graph.co_reviews import co_reviewed_businesses
-from starsift.graph.communities import communities
+from starsift.graph.communities import communities, community_labels
 from starsift.graph.components import connected_components
+from starsift.graph.review_graph import ReviewGraph
 from starsift.graph.rings import review_rings
 from starsift.graph.similar_users import similar_users
 from starsift.sources.tables import Tables
@@ -100,6 +101,21 @@ def test_large_towns_with_much_traffic_between_them_are_found(spark):
     assert inside - sum((volume / 2 / len(edges)) ** 2 for volume in volumes.values()) >= 0.45
 
 
+def test_a_turn_shuffles_only_the_edges_of_moved_nodes_and_agrees_with_a_recount(spark, settings, monkeypatch):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    chances = np.where(np.arange(600)[:, None] % 3 == np.arange(60) % 3, 0.9, 0.25)
+    chances[:60], chances[:, :9] = 0.5, 0.6
+    visited = np.argwhere(np.random.default_rng(0).random(chances.shape) < chances)
+    graph = ReviewGraph.of_reviews(frame(spark, PAIR_SCHEMA, [(f"u{user}", f"b{shop}") for user, shop in visited]))
+
+    with work_done(spark) as work:
+        labels = community_labels(graph)
+
+    assert work.rows_shuffled < 5 * graph.n_edges
+    monkeypatch.setattr("starsift.graph.communities.MAX_BROADCAST_KEYS", 0)
+    assert list(map(rows, labels.values())) == list(map(rows, community_labels(graph).values()))
+
+
 @pytest.mark.parametrize("n_accounts", [33, 200])
 def test_many_accounts_that_review_everything_are_not_expanded(spark, n_accounts):
     n_reviews = n_accounts * 3_000
