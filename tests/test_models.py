@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starsift.models import word_matrix, word_similarity
 from starsift.models.category_suggestions import suggest_categories
+from starsift.models.recommend import recommend_businesses
 from starsift.models.segments import rating_segments
 from starsift.models.text_rating import predict_stars
 from starsift.models.topics import business_topics
@@ -123,6 +124,20 @@ def test_recommendations_are_new_and_beat_popularity(data_dir, result):
         assert len(later & {(row[0], row[2]) for row in found}) > len(later & popular)
 
 
+def test_recommending_shuffles_no_candidates_and_agrees_with_a_search_place_by_place(spark, monkeypatch):
+    visits = [(user, (user // 4 + step) % 60) for user in range(960) for step in range(40)]
+    pairs = [(f"u{user}", f"b{user % 4}-{shop}") for user, shop in visits]
+    reviews = frame(spark, "user_id string, business_id string", [*pairs, ("hermit", "remote")])
+
+    with work_done(spark) as work:
+        found = recommend_businesses(reviews)
+
+    assert found.count() == 961 * 10
+    assert work.rows_shuffled < 2 * len(pairs)
+    monkeypatch.setattr("starsift.models.recommend._PLACES_IN_HEAD", 1)
+    assert rows(found) == rows(recommend_businesses(reviews))
+
+
 @pytest.mark.query("suggest_categories")
 def test_suggested_categories_are_mostly_right(data_dir, result):
     with_text = {row.business_id for row in plain.table(data_dir, "reviews") if row.text is not None}
