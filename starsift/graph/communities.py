@@ -4,9 +4,6 @@ The method climbs modularity in three phases. Each user first joins their least-
 that says most about where they live. Communities then merge level by level on a shrinking graph, until no merge
 gains. At last users and businesses take turns in moving to the community that suits them best, until that gains
 nothing either. Labels travel only along edges, so no community spans unconnected parts of the graph.
-
-A larger graph takes more turns, in which ever fewer nodes move. So each node's edges into each community are counted
-once and kept, and a turn shuffles only the edges of the nodes that moved.
 """
 
 import math
@@ -17,7 +14,8 @@ from pyspark.sql import functions as F
 
 from starsift.graph.links import final_labels
 from starsift.graph.review_graph import BUSINESS, USER, ReviewGraph
-from starsift.operators.lookup import MAX_BROADCAST_KEYS
+from starsift.graph.tally import Tally, modularity_gain
+from starsift.operators.lookup import MAX_BROADCAST_KEYS, broadcast_if_few
 from starsift.operators.salting import Salt, salted_join
 from starsift.sources.scratch import keeps_only_result, materialize, materialize_and_measure, release
 
@@ -37,21 +35,30 @@ def communities(reviews: DataFrame) -> DataFrame:
 def community_labels(graph: ReviewGraph) -> dict[str, DataFrame]:
     """For users and for businesses, the ``degree`` and ``label`` of each ``node``."""
     n_edges = max(graph.n_edges, 1)
-    labels, tallies = {BUSINESS: _merged_businesses(graph, n_edges)}, {}
-    reached, n_moved_edges = -math.inf, n_edges
+    merged = _merged_businesses(graph, n_edges)
+    volumes, found = materialize_and_measure(merged.groupBy("label").agg(_volume()), n_labels=F.count("*"))
+    others, tallies, reached = merged, {}, -math.inf
     for side, other_side in cycle([(USER, BUSINESS), (BUSINESS, USER)]):
-        others, outdated = labels[other_side], [labels[side]] if side in labels else []
+        offered = broadcast_if_few(volumes.select("label", "volume"), found["n_labels"])
         if side not in tallies:
-            tallies[side] = _tally(graph, side, others)
-        elif n_moved_edges:
-            tallies[side] = _updated_tally(graph, side, tallies[side], others, n_moved_edges)
-        labels[side], modularity, n_moved_edges = _best_moves(tallies[side], labels.get(side), others, n_edges)
-        release(*outdated)
-        if modularity <= reached + _ROUNDING_ERROR:
+            before = merged if side == BUSINESS else None
+            tally = Tally.of_counts(_counts(graph, side, others), before, offered, n_edges)
+        elif tallies[other_side].n_moved_edges > MAX_BROADCAST_KEYS:
+            tally = Tally.of_counts(_counts(graph, side, others), tallies[side].labels, offered, n_edges)
+            tallies[side].release()
+        else:
+            tally = tallies[side].corrected(_changes(graph, side, tallies[other_side].moves), offered, n_edges)
+        tallies[side], others, outdated = tally, tally.labels, volumes
+        volumes, found = _volumes(others, offered, n_edges)
+        release(outdated)
+        if found["modularity"] <= reached + _ROUNDING_ERROR:
             break
-        reached = modularity
-    release(*tallies.values())
-    return {side: labels[side].drop("gain", "previous") for side in (USER, BUSINESS)}
+        reached = found["modularity"]
+    labels = {side: materialize(tally.labels.drop("count")) for side, tally in tallies.items()}
+    release(merged, volumes)
+    for tally in tallies.values():
+        tally.release()
+    return labels
 
 
 @keeps_only_result
@@ -64,17 +71,20 @@ def _merged_businesses(graph: ReviewGraph, n_edges: int) -> DataFrame:
     levels = [businesses.select("node", F.col("node").alias("label"))]
     while True:
         ends = links.select(F.explode(F.array("low", "high")).alias("node"), "weight")
-        sizes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("volume"), F.count("*").alias("n_links")))
+        sizes, level = materialize_and_measure(
+            ends.groupBy("node").agg(F.sum("weight").alias("volume"), F.count("*").alias("n_links")),
+            n_nodes=F.count("*"),
+        )
         salt = Salt.of_sizes(sizes, "node", "n_links")
-        volumes = sizes.select("node", F.col("volume").cast("double"))
+        volumes, few = sizes.select("node", F.col("volume").cast("double")), level["n_nodes"] <= MAX_BROADCAST_KEYS
         labels, found = materialize_and_measure(
-            _best_merges(_at_both_ends(links, volumes, salt), n_edges),
+            _best_merges(_at_both_ends(links, volumes, salt, few), n_edges),
             n_merges=F.count_if(F.col("label") != F.col("node")),
         )
         if not found["n_merges"]:
             return businesses.join(final_labels(levels), "node")
         levels.append(labels)
-        finer, links = links, _summed(_at_both_ends(links, labels, salt))
+        finer, links = links, _summed(_at_both_ends(links, labels, salt, few))
         release(finer, sizes)
 
 
@@ -84,10 +94,10 @@ def _summed(links: DataFrame) -> DataFrame:
     return materialize(links.groupBy(*ends).agg(F.sum("weight").alias("weight")))
 
 
-def _at_both_ends(links: DataFrame, values: DataFrame, salt: Salt) -> DataFrame:
+def _at_both_ends(links: DataFrame, values: DataFrame, salt: Salt, few: bool) -> DataFrame:
     """Look both ends up in a table of nodes with one value each: the low end's ``own``, and the ``other``."""
-    links = salt.on("low").join(links, values.toDF("low", "own"), spread_by="high")
-    return salt.on("high").join(links, values.toDF("high", "other"), spread_by="low")
+    links = salt.on("low").look_up(links, values.toDF("low", "own"), spread_by="high", is_small=few)
+    return salt.on("high").look_up(links, values.toDF("high", "other"), spread_by="low", is_small=few)
 
 
 def _best_merges(links: DataFrame, n_edges: int) -> DataFrame:
@@ -95,7 +105,7 @@ def _best_merges(links: DataFrame, n_edges: int) -> DataFrame:
 
     The links have the volumes of both ends. Moving only toward the larger keeps two communities from swapping labels.
     """
-    gain = _modularity_gain(F.col("weight"), F.col("own") * F.col("other") / 2, n_edges)
+    gain = modularity_gain(F.col("weight"), F.col("own") * F.col("other") / 2, n_edges)
     high_is_larger = F.col("other") >= F.col("own")
     both_ways = F.stack(F.lit(2), "low", high_is_larger, "high", "high", ~high_is_larger, "low")
     options = links.select(gain.alias("gain"), both_ways.alias("node", "is_larger", "neighbour"))
@@ -105,67 +115,29 @@ def _best_merges(links: DataFrame, n_edges: int) -> DataFrame:
     return best.select("node", F.when(moves, F.col("best.neighbour")).otherwise(F.col("node")).alias("label"))
 
 
-def _tally(graph: ReviewGraph, node_type: str, others: DataFrame) -> DataFrame:
-    """The ``count`` of edges from each ``node`` of one type, with its ``degree``, to the others of each ``label``."""
-    offers = graph.links_of(node_type).with_values(neighbour=others.select("node", "label"))
-    return _stored_by_node(offers.groupBy("node", "degree", "label").count())
-
-
-def _updated_tally(graph: ReviewGraph, node_type: str, tally: DataFrame, others: DataFrame, n_moved: int) -> DataFrame:
-    """Replace a tally by one that has the ``n_moved`` edges of the others that moved under their new labels."""
-    if n_moved > MAX_BROADCAST_KEYS:
-        release(tally)
-        return _tally(graph, node_type, others)
-    movers = others.where(F.col("label") != F.col("previous")).selectExpr("node AS neighbour", "label", "previous")
-    moved = graph.links_of(node_type).rows.join(F.broadcast(movers), "neighbour")
-    changes = moved.selectExpr("node", "degree", "stack(2, label, 1L, previous, -1L) AS (label, count)")
-    touched = F.broadcast(moved.select("node").distinct())
-    corrected = (
-        tally.join(touched, "node", "left_semi")
-        .union(changes.groupBy("node", "degree", "label").sum("count"))
-        .repartition("node")
-        .groupBy("node", "degree", "label")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") > 0)
-    )
-    updated = materialize(tally.join(touched, "node", "left_anti").union(corrected))
-    release(tally)
-    return updated
-
+def _counts(graph: ReviewGraph, node_type: str, others: DataFrame) -> DataFrame:
+    """A ``count`` of 1 for each edge from a ``node`` of one type, with its ``degree``, to one of another ``label``."""
+    labels, few = others.selectExpr("node AS neighbour", "label"), node_type == USER and graph.has_few_businesses
+    offers = graph.salt.on("neighbour").look_up(graph.links_of(node_type).rows, labels, spread_by="node", is_small=few)
+    return offers.selectExpr("node", "degree", "label", "1L AS count")
 
-def _stored_by_node(tally: DataFrame) -> DataFrame:
-    """With a node's rows stored together, the task that reads them picks the best one before anything is shuffled."""
-    return materialize(tally.repartition("node").sortWithinPartitions("node"))
 
+def _changes(graph: ReviewGraph, node_type: str, moves: DataFrame) -> DataFrame:
+    """What the few moves of the other type add to the counts of one type, and what they take away."""
+    moved = graph.links_of(node_type).rows.join(F.broadcast(moves.withColumnRenamed("node", "neighbour")), "neighbour")
+    return moved.selectExpr("node", "degree", "stack(2, label, 1L, previous, -1L) AS (label, count)")
 
-def _best_moves(
-    tally: DataFrame, before: DataFrame | None, others: DataFrame, n_edges: int
-) -> tuple[DataFrame, float, int]:
-    """Move each node of one type to its best community, given the other type, and keep its ``previous`` label.
 
-    Also tells the modularity reached, and how many edges the nodes have that left a community. Nodes of one type share
-    no edge, so all of them can move at once.
-    """
-    volumes, found = materialize_and_measure(
-        others.groupBy("label").agg(F.sum("degree").cast("double").alias("volume")), n_labels=F.count("*")
-    )
-    # Both sides are stored tables, so where the communities are too many to broadcast, Spark splits a large one.
-    offers = tally.join(F.broadcast(volumes) if found["n_labels"] <= MAX_BROADCAST_KEYS else volumes, "label")
-    gain = _modularity_gain(F.col("count"), F.col("degree") * F.col("volume"), n_edges)
-    best = offers.groupBy("node").agg(F.max(F.struct(gain.alias("gain"), "label", "degree")).alias("best"))
-    if before is None:
-        best = best.withColumn("previous", F.col("best.label"))
-    else:
-        best = best.join(before.select("node", F.col("label").alias("previous")), "node")
-    moved, found = materialize_and_measure(
-        best.select("node", "best.degree", "best.label", "best.gain", "previous"),
-        modularity=F.zeroifnull(F.sum("gain")),
-        n_moved=F.zeroifnull(F.sum(F.when(F.col("label") != F.col("previous"), F.col("degree")))),
+def _volumes(labels: DataFrame, other_volumes: DataFrame, n_edges: int) -> tuple[DataFrame, dict]:
+    """The ``volume`` of each ``label`` among the nodes of one type, with ``n_labels`` and the ``modularity``."""
+    own = labels.groupBy("label").agg(_volume(), F.sum("count").alias("inside"))
+    gain = modularity_gain(F.col("inside"), F.col("volume") * F.col("other_volume"), n_edges)
+    return materialize_and_measure(
+        own.join(other_volumes.toDF("label", "other_volume"), "label"),
+        n_labels=F.count("*"),
+        modularity=F.zeroifnull(F.sum(gain)),
     )
-    release(volumes)
-    return moved, found["modularity"], found["n_moved"]
 
 
-def _modularity_gain(edges_between: Column, degree_product: Column, n_edges: int) -> Column:
-    """The share of edges between two sets of nodes beyond what their degrees would give by chance."""
-    return (edges_between - degree_product / n_edges) / n_edges
+def _volume() -> Column:
+    return F.sum("degree").cast("double").alias("volume")

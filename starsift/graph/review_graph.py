@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.graph.links import Links
+from starsift.operators.lookup import MAX_BROADCAST_BYTES, broadcast_bytes
 from starsift.operators.salting import Salt
-from starsift.operators.visits import PAIR, distinct_pairs
+from starsift.operators.visits import PAIR, with_known_ids
 from starsift.sources.scratch import materialize, materialize_and_measure, release
 
 USER, BUSINESS = "user", "business"
 
+# Users are counted in so many buckets to find those with very many rows, so that no ids are shuffled for it.
+_USER_BUCKETS = 16_384
+
 
 @dataclass(frozen=True)
 class ReviewGraph:
@@ -20,6 +24,7 @@ class ReviewGraph:
     ``nodes`` has ``node``, ``node_type``, ``node_id`` and ``degree``. The numbers sort like the ids, with
     all businesses before all users. ``edges`` has ``user``, ``business``, ``user_degree``,
     ``business_degree`` and any attributes of the pairs that the graph was made from.
+    ``has_few_businesses`` tells that a table with one row for each business was measured to fit a broadcast.
     """
 
     nodes: DataFrame
@@ -27,35 +32,47 @@ class ReviewGraph:
     salt: Salt
     n_nodes: int
     n_edges: int
+    has_few_businesses: bool
 
     @classmethod
     def of_reviews(cls, reviews: DataFrame) -> "ReviewGraph":
-        """One edge for each known user and business with any review."""
-        return cls.of_pairs(distinct_pairs(reviews))
+        """One edge for each known user and business with any review. The ids of ``reviews`` are read thrice."""
+        return cls._of_rows(with_known_ids(reviews).select(PAIR))
 
     @classmethod
     def of_pairs(cls, pairs: DataFrame) -> "ReviewGraph":
         """One edge for each row of distinct, non-null ``user_id`` and ``business_id``."""
-        edges = materialize(pairs)
-        ends = F.stack(F.lit(2), F.lit(USER), "user_id", F.lit(BUSINESS), "business_id").alias("node_type", "node_id")
+        stored = materialize(pairs)
+        graph = cls._of_rows(stored)
+        release(stored)
+        return graph
+
+    @classmethod
+    def _of_rows(cls, pairs: DataFrame) -> "ReviewGraph":
+        """One edge for each distinct row.
+
+        Ids are long and don't compress. So the businesses are numbered first, and then each user's id travels with a
+        list of those numbers instead of with every edge.
+        """
+        numbers, found = materialize_and_measure(
+            _numbered(pairs.groupBy("business_id").count(), BUSINESS, first=0),
+            n_bytes=broadcast_bytes("business_id"),
+            last=F.zeroifnull(F.max(BUSINESS)),
+        )
+        few = found["n_bytes"] <= MAX_BROADCAST_BYTES
+        lists = materialize(_visit_lists(pairs, numbers, few))
+        user_degrees = lists.groupBy("user_id").agg(F.sum(F.size("visits")).alias("degree"))
+        users = _numbered(user_degrees, USER, first=found["last"] + 1)
+        businesses = lists.select(F.inline("visits")).groupBy(BUSINESS).agg(F.count("*").alias("degree"))
         nodes, totals = materialize_and_measure(
-            edges.select(ends)
-            .groupBy("node_type", "node_id")
-            .agg(F.count("*").alias("degree"))
-            .orderBy("node_type", "node_id")
-            .withColumn("node", F.monotonically_increasing_id()),
+            _as_nodes(businesses.join(numbers, BUSINESS), BUSINESS).union(_as_nodes(users, USER)),
             n_nodes=F.count("*"),
             n_edges=F.zeroifnull(F.sum(F.when(F.col("node_type") == USER, F.col("degree")))),
         )
-        salt, stored_pairs = Salt.of_sizes(nodes, "node", "degree"), edges
-        for side, other_side in ((USER, BUSINESS), (BUSINESS, USER)):
-            numbers = nodes.where(F.col("node_type") == side).select("node_id", "node", "degree")
-            side_salt = Salt.of_sizes(numbers, "node_id", "degree") if salt.has_hot_keys else salt
-            numbers = numbers.toDF(f"{side}_id", side, f"{side}_degree")
-            edges = side_salt.on(f"{side}_id").join(edges, numbers, spread_by=f"{other_side}_id")
-        edges = materialize(edges.drop(*PAIR))
-        release(stored_pairs)
-        return cls(nodes, edges, salt, **totals)
+        salt = Salt.of_sizes(nodes, "node", "degree")
+        edges = materialize(_edges(lists, nodes, salt, few))
+        release(numbers, lists)
+        return cls(nodes, edges, salt, **totals, has_few_businesses=few)
 
     def side(self, node_type: str) -> DataFrame:
         """The nodes of one type."""
@@ -80,3 +97,35 @@ class ReviewGraph:
     def named(self, values: DataFrame, *columns: str) -> DataFrame:
         """Replace ``node``, of which ``values`` has each once, by ``node_type`` and ``node_id``."""
         return self.nodes.join(values, "node").select("node_type", "node_id", *columns)
+
+
+def _numbered(ids: DataFrame, node_type: str, first: int) -> DataFrame:
+    """Give the distinct ids of one type numbers from ``first`` on that sort like them."""
+    return ids.orderBy(f"{node_type}_id").withColumn(node_type, F.monotonically_increasing_id() + first)
+
+
+def _as_nodes(numbered: DataFrame, node_type: str) -> DataFrame:
+    nodes = numbered.select(F.lit(node_type), f"{node_type}_id", "degree", node_type)
+    return nodes.toDF("node_type", "node_id", "degree", "node")
+
+
+def _visit_lists(pairs: DataFrame, numbers: DataFrame, few_businesses: bool) -> DataFrame:
+    """Each ``user_id`` with its distinct ``visits``, a ``business`` and any attributes. Very many take several rows."""
+    visit = F.struct(BUSINESS, *(column for column in pairs.columns if column not in PAIR))
+    pairs = pairs.withColumn("_bucket", F.pmod(F.hash("user_id"), F.lit(_USER_BUCKETS)))
+    visits = Salt.of_sizes(numbers, "business_id", "count").look_up(
+        pairs, numbers.drop("count"), spread_by="user_id", is_small=few_businesses
+    )
+    salt = Salt.measure(pairs, "_bucket")
+    by_user = salt.spread(visits, by=BUSINESS).groupBy("user_id", *salt.join_keys[1:])
+    return by_user.agg(F.collect_set(visit).alias("visits")).select("user_id", "visits")
+
+
+def _edges(lists: DataFrame, nodes: DataFrame, salt: Salt, few_businesses: bool) -> DataFrame:
+    """Unpack the lists of visits, with the number and degree of both ends."""
+    users, businesses = (
+        nodes.where(F.col("node_type") == side).selectExpr("node_id", f"node AS `{side}`", f"degree AS {side}_degree")
+        for side in (USER, BUSINESS)
+    )
+    visits = lists.join(users, F.col("user_id") == F.col("node_id")).select(USER, "user_degree", F.inline("visits"))
+    return salt.on(BUSINESS).look_up(visits, businesses.drop("node_id"), spread_by=USER, is_small=few_businesses)

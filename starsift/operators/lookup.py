@@ -1,6 +1,6 @@
 """Pick the rows of a large table that a much smaller batch concerns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 128 << 20
@@ -21,6 +21,16 @@ def rows_with_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame, key: str) -> DataFrame:
     """Measure rows of a ``key`` and at most a few numbers, and mark them for broadcast if they fit."""
-    key_bytes = F.zeroifnull(F.octet_length(F.col(key).cast("string")))
-    n_bytes = rows.agg(F.sum(key_bytes + _BYTES_PER_ENTRY)).first()[0] or 0
+    n_bytes = rows.agg(broadcast_bytes(key)).first()[0]
     return F.broadcast(rows) if n_bytes <= MAX_BROADCAST_BYTES else rows
+
+
+def broadcast_bytes(key: str) -> Column:
+    """The aggregate that tells how much memory rows of a ``key`` and at most a few numbers take once broadcast."""
+    key_bytes = F.zeroifnull(F.octet_length(F.col(key).cast("string")))
+    return F.zeroifnull(F.sum(key_bytes + _BYTES_PER_ENTRY))
+
+
+def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Mark rows of a few numbers each for broadcast, if they are known to be few enough."""
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_KEYS else rows

@@ -66,6 +66,10 @@ class Salt:
         """Inner or left join of ``rows``, which have the hot keys, with a ``lookup`` that has few rows per key."""
         return self.spread(rows, spread_by).join(self.replicate(lookup), self.join_keys, how).drop(_SHARD)
 
+    def look_up(self, rows: DataFrame, lookup: DataFrame, spread_by: ColumnOrName, *, is_small: bool) -> DataFrame:
+        """An inner :meth:`join`, but a ``lookup`` that was measured to be small is broadcast, which needs no salt."""
+        return rows.join(F.broadcast(lookup), self.key) if is_small else self.join(rows, lookup, spread_by)
+
     def spread(self, rows: DataFrame, by: ColumnOrName) -> DataFrame:
         """Give each row a shard by hashing a column that varies within a key, so a retried task chooses alike."""
         if not self.has_hot_keys:

@@ -121,7 +121,7 @@ def scratch_tables() -> Iterator[list[SimpleNamespace]]:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """After the block, ``rows_read`` and ``rows_shuffled`` tell what all its Spark jobs did."""
+    """After the block, the rows and bytes that all its Spark jobs read, shuffled and wrote."""
     context, group, work = spark.sparkContext, uuid4().hex, SimpleNamespace()
     context.setJobGroup(group, "measured")
     try:
@@ -134,6 +134,8 @@ def work_done(spark: SparkSession) -> Iterator[SimpleNamespace]:
     assert stages, "no stage of the block was recorded"
     work.rows_read = sum(stage.inputRecords() for stage in stages)
     work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    work.rows_written = sum(stage.outputRecords() for stage in stages)
+    work.bytes_moved = sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in stages)
 
 
 def _recorded_stages(spark: SparkSession, stage_ids: Iterable[int]) -> Iterator:

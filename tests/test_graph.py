@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
+from itertools import count
 
 import numpy as np
 import pytest
 
 from starsift.graph.centrality import dense_core
 from starsift.graph.co_reviews import co_reviewed_businesses
-from starsift.graph.communities import communities, community_labels
+from starsift.graph.communities import _merged_businesses, communities, community_labels
 from starsift.graph.components import connected_components
 from starsift.graph.review_graph import ReviewGraph
 from starsift.graph.rings import review_rings
@@ -116,6 +117,72 @@ def test_a_turn_shuffles_only_the_edges_of_moved_nodes_and_agrees_with_a_recount
     assert list(map(rows, labels.values())) == list(map(rows, community_labels(graph).values()))
 
 
+def plain_turns(edges: list[tuple], business_labels: dict) -> tuple[list[dict], int]:
+    """The labels of users and of businesses if all choose anew in every turn, and the number of turns."""
+    sides = [plain.grouped(edges), plain.grouped(edge[::-1] for edge in edges)]
+    labels, reached = [{}, business_labels], -np.inf
+    for turn in count():
+        side, other = turn % 2, 1 - turn % 2
+        volumes, best = Counter(labels[other][edge[other]] for edge in edges), {}
+        for node, neighbours in sides[side].items():
+            offers = Counter(labels[other][neighbour] for neighbour in neighbours)
+            best[node] = max((n * len(edges) - len(neighbours) * volumes[label], label) for label, n in offers.items())
+        labels[side], gain = {node: label for node, (_, label) in best.items()}, sum(g for g, _ in best.values())
+        if gain <= reached:
+            return labels, turn + 1
+        reached = gain
+
+
+def test_turns_in_which_few_nodes_move_cost_little_and_miss_no_move(spark, monkeypatch):
+    rng = random.Random(0)
+    drifters = {(f"u{user}", f"b{rng.randrange(120)}") for user in range(300) for _ in range(10)}
+    villagers = [(f"v{user}", f"inn{user % 3}") for user in range(100_000)]
+    graph = ReviewGraph.of_reviews(frame(spark, PAIR_SCHEMA, [*drifters, *villagers]))
+    start = _merged_businesses(graph, graph.n_edges).selectExpr(
+        "node", "degree", "if(degree < 100, node, label) AS label"
+    )
+    monkeypatch.setattr("starsift.graph.communities._merged_businesses", lambda *_: start)
+    expected, n_turns = plain_turns(rows(graph.edges.select("user", "business")), dict(rows(start.drop("degree"))))
+
+    with work_done(spark) as work:
+        labels = community_labels(graph)
+
+    assert [dict(rows(labels[side].select("node", "label"))) for side in ("user", "business")] == expected
+    assert n_turns >= 7
+    assert work.rows_written < 3 * graph.n_edges
+    assert work.rows_shuffled < 5 * graph.n_edges
+
+
+def test_numbering_a_graph_moves_no_ids_edge_by_edge(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    ids = "sha2(string(id div 50), 256) AS user_id", "sha2(string(id * 7 % 1999), 256) AS business_id"
+
+    with work_done(spark) as work:
+        graph = ReviewGraph.of_reviews(spark.range(100_000, numPartitions=4).selectExpr(*ids))
+
+    assert (graph.n_nodes, graph.n_edges) == (3_999, 100_000)
+    assert work.bytes_moved < 64 * graph.n_edges
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("max_bytes", [0, 1 << 20])
+def test_hubs_and_repeated_reviews_give_each_edge_once(spark, monkeypatch, max_bytes):
+    monkeypatch.setattr("starsift.graph.review_graph.MAX_BROADCAST_BYTES", max_bytes)
+    pairs = {pair for n in range(40) for pair in [("hub", str(n)), (str(n), "hub"), (str(n), str(n % 7)), ("", "")]}
+    degrees = [Counter(ids) for ids in zip(*pairs)]
+
+    graph = ReviewGraph.of_reviews(frame(spark, PAIR_SCHEMA, [*pairs, *pairs, (None, "lost"), ("lost", None)]))
+
+    nodes = rows(graph.nodes.select("node", "node_type", "node_id", "degree"))
+    sides = zip(("user", "business"), degrees)
+    assert [node[1:] for node in nodes] == sorted((side, *node) for side, own in sides for node in own.items())
+    ids = {node: node_id for node, _, node_id, _ in nodes}
+    edges = rows(graph.edges.select("user", "business", "user_degree", "business_degree"))
+    assert sorted((ids[user], ids[shop], *rest) for user, shop, *rest in edges) == sorted(
+        (user, shop, degrees[0][user], degrees[1][shop]) for user, shop in pairs
+    )
+
+
 @pytest.mark.parametrize("n_accounts", [33, 200])
 def test_many_accounts_that_review_everything_are_not_expanded(spark, n_accounts):
     n_reviews = n_accounts * 3_000
