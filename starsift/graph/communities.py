@@ -34,6 +34,31 @@ def communities(reviews: DataFrame) -> DataFrame:
 
 def community_labels(graph: ReviewGraph) -> dict[str, DataFrame]:
     """For users and for businesses, the ``degree`` and ``label`` of each ``node``."""
+    tallies, _ = _take_turns(graph)
+    return {side: _stored_labels(tally) for side, tally in tallies.items()}
+
+
+def user_markets(graph: ReviewGraph) -> tuple[DataFrame, DataFrame]:
+    """The users' :func:`community_labels`, and the ``count`` of users of each ``label`` at each ``business``."""
+    tallies, moved_last = _take_turns(graph)
+    counts = tallies[BUSINESS].counts
+    if moved_last == USER and tallies[USER].n_moved_edges:
+        visits = _counts(graph, BUSINESS, tallies[USER].labels)
+        counts = visits.groupBy("node", "label").agg(F.sum("count").alias("count"))
+    counts = materialize(counts.withColumnRenamed("node", BUSINESS))
+    tallies[BUSINESS].release()
+    return _stored_labels(tallies[USER]), counts
+
+
+def _stored_labels(tally: Tally) -> DataFrame:
+    """Replace a tally by the labels that its nodes chose."""
+    labels = materialize(tally.labels.drop("count"))
+    tally.release()
+    return labels
+
+
+def _take_turns(graph: ReviewGraph) -> tuple[dict[str, Tally], str]:
+    """The tallies of users and of businesses once a turn gains nothing, and the type whose turn that was."""
     n_edges = max(graph.n_edges, 1)
     merged = _merged_businesses(graph, n_edges)
     volumes, found = materialize_and_measure(merged.groupBy("label").agg(_volume()), n_labels=F.count("*"))
@@ -54,11 +79,8 @@ def community_labels(graph: ReviewGraph) -> dict[str, DataFrame]:
         if found["modularity"] <= reached + _ROUNDING_ERROR:
             break
         reached = found["modularity"]
-    labels = {side: materialize(tally.labels.drop("count")) for side, tally in tallies.items()}
     release(merged, volumes)
-    for tally in tallies.values():
-        tally.release()
-    return labels
+    return tallies, side
 
 
 @keeps_only_result

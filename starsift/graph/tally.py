@@ -41,6 +41,11 @@ class Tally:
             counts = counts.unionByName(before.selectExpr("node", "degree", "label", "0L AS count", "label AS own"))
         return cls._stored(_with_choices(counts, volumes, n_edges))
 
+    @property
+    def counts(self) -> DataFrame:
+        """The ``count`` for each ``node`` and ``label``, as of this type's last turn."""
+        return self._rows.select("node", "label", "count")
+
     @property
     def labels(self) -> DataFrame:
         """The ``degree`` and chosen ``label`` of each ``node``, and the ``count`` of its edges to that label."""

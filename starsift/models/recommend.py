@@ -5,19 +5,19 @@ who reviewed it. A business that none of them reviewed scores below zero, in ord
 market share one ranking, so a user of d businesses finds their best k new ones among its first k + d. That ranks all
 businesses for all users exactly, with work in proportion to the reviews and no pairs of businesses.
 
-Most users need only the head of their market's ranking, which they get as one list. Only those who must look beyond it
-meet the rankings place by place.
+Most users need only the head of their market's ranking, which they get as one list, filled up from the overall ranking
+if the market is small. Only those who must look beyond it meet the rankings place by place.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.graph.communities import community_labels
+from starsift.graph.communities import user_markets
 from starsift.graph.review_graph import BUSINESS, USER, ReviewGraph
-from starsift.operators.lookup import broadcast_if_small
+from starsift.operators.lookup import MAX_BROADCAST_BYTES, MAX_BROADCAST_KEYS, broadcast_bytes, broadcast_if_small
 from starsift.operators.ranking import highest, top_k, with_position
 from starsift.operators.salting import Salt, salted_join
-from starsift.sources.scratch import keeps_only_result, materialize
+from starsift.sources.scratch import keeps_only_result, materialize, materialize_and_measure
 
 _PLACES_IN_HEAD = 200
 _PLACES_PER_BLOCK = 10_000
@@ -29,36 +29,48 @@ _EVERYWHERE = -1
 def recommend_businesses(reviews: DataFrame, k: int = 10) -> DataFrame:
     """For every known user, the ``k`` best-scored businesses that they have not reviewed, or all if fewer."""
     graph = ReviewGraph.of_reviews(reviews)
-    users = community_labels(graph)[USER].withColumnRenamed("node", USER)
-    rankings = materialize(_rankings(graph, users))
-    heads = materialize(_heads(graph, rankings))
-    salt = Salt.measure(users, "label")
-    lengths = heads.select("label", F.size("head").alias("length"))
-    beyond_head = salt.join(users, lengths, spread_by=USER).where(F.col("degree") + k > F.col("length"))
-    return _from_heads(graph, users, heads, salt, k).union(_from_places(graph, materialize(beyond_head), rankings, k))
-
-
-def _heads(graph: ReviewGraph, rankings: DataFrame) -> DataFrame:
-    """The first places of each market's ranking, in order, as the list ``head``."""
-    first = rankings.where((F.col("position") <= _PLACES_IN_HEAD) & (F.col("label") != _EVERYWHERE))
+    users, counts = user_markets(graph)
+    users = users.withColumnRenamed("node", USER)
+    within_head = F.col("degree") + k <= _PLACES_IN_HEAD
+    depth = (F.max("degree") + k).alias("depth")
+    markets = materialize(users.groupBy("label").agg(F.count("*").alias("n_users"), depth))
+    rankings = materialize(_rankings(graph, counts, markets))
+    from_heads = _from_heads(graph, users.where(within_head), rankings, Salt.of_sizes(markets, "label", "n_users"), k)
+    return from_heads.union(_from_places(graph, materialize(users.where(~within_head)), rankings, k))
+
+
+def _heads(graph: ReviewGraph, rankings: DataFrame) -> tuple[DataFrame, bool]:
+    """The first places of each ranking, in order, as the list ``head``, and whether all of them fit a broadcast."""
+    first = salted_join(rankings.where(F.col("position") <= _PLACES_IN_HEAD), graph.ids(BUSINESS), BUSINESS, "label")
     head = F.sort_array(F.collect_list(F.struct("position", BUSINESS, "business_id", "score")))
-    return salted_join(first, graph.ids(BUSINESS), BUSINESS, spread_by="label").groupBy("label").agg(head.alias("head"))
+    heads, found = materialize_and_measure(
+        first.groupBy("label").agg(head.alias("head"), broadcast_bytes("business_id").alias("n_bytes")),
+        n_bytes=F.zeroifnull(F.sum("n_bytes")),
+    )
+    return heads.drop("n_bytes"), found["n_bytes"] <= MAX_BROADCAST_BYTES
 
 
-def _from_heads(graph: ReviewGraph, users: DataFrame, heads: DataFrame, salt: Salt, k: int) -> DataFrame:
-    """The recommendations for the users of d businesses whose market's head has at least ``k`` + d places."""
+def _from_heads(graph: ReviewGraph, users: DataFrame, rankings: DataFrame, salt: Salt, k: int) -> DataFrame:
+    """The recommendations for users of d businesses, where a head has room for ``k`` + d places."""
+    heads, few_heads = _heads(graph, rankings)
+    overall = heads.where(F.col("label") == _EVERYWHERE).select(F.col("head").alias("overall"))
     few = graph.edges.where(F.col("user_degree") + k <= _PLACES_IN_HEAD)
     known = few.groupBy(USER).agg(F.collect_list(BUSINESS).alias("seen")).join(users, USER).join(graph.ids(USER), USER)
-    depth = F.col("degree") + k
-    new = F.filter(F.slice("head", 1, depth.cast("int")), lambda offer: ~F.array_contains("seen", offer[BUSINESS]))
+    depth = (F.col("degree") + k).cast("int")
+    elsewhere = _without(F.slice("overall", 1, depth), F.col("head")[BUSINESS])
+    offers = F.when(depth <= F.size("head"), F.slice("head", 1, depth)).otherwise(F.concat("head", elsewhere))
     return (
-        salt.join(known, heads, spread_by=USER)
-        .where(depth <= F.size("head"))
-        .select("user_id", F.posexplode(F.slice(new, 1, k)).alias("index", "offer"))
+        salt.look_up(known, heads, spread_by=USER, is_small=few_heads)
+        .crossJoin(F.broadcast(overall))
+        .select("user_id", F.posexplode(F.slice(_without(offers, F.col("seen")), 1, k)).alias("index", "offer"))
         .select("user_id", (F.col("index") + 1).alias("position"), "offer.business_id", "offer.score")
     )
 
 
+def _without(offers: Column, businesses: Column) -> Column:
+    return F.filter(offers, lambda offer: ~F.array_contains(businesses, offer[BUSINESS]))
+
+
 def _from_places(graph: ReviewGraph, users: DataFrame, rankings: DataFrame, k: int) -> DataFrame:
     """The recommendations for any users, however many businesses they have and however small their market is."""
     places = rankings.select(F.concat_ws(":", "label", "position").alias("place"), BUSINESS, "score")
@@ -75,14 +87,29 @@ def _from_places(graph: ReviewGraph, users: DataFrame, rankings: DataFrame, k: i
     return named.select("user_id", "position", "business_id", "score")
 
 
-def _rankings(graph: ReviewGraph, users: DataFrame) -> DataFrame:
-    """The ``business`` and ``score`` at each ``position`` in the ranking of one market, its ``label``, or of all."""
-    visits = graph.salt.on(USER).join(graph.edges, users.drop("degree"), spread_by=BUSINESS)
-    sizes = users.groupBy("label").agg(F.count("*").alias("n_users"))
-    local = salted_join(materialize(visits.groupBy("label", BUSINESS).count()), sizes, "label", spread_by=BUSINESS)
-    scores = local.select("label", BUSINESS, (F.col("count") / F.col("n_users")).alias("score")).union(
-        graph.side(BUSINESS).select(F.lit(_EVERYWHERE), "node", -1 / F.col("degree"))
+def _rankings(graph: ReviewGraph, counts: DataFrame, markets: DataFrame) -> DataFrame:
+    """The ``business`` and ``score`` at each ``position`` in the ranking of one market, its ``label``, or of all.
+
+    No user looks below their market's ``depth``. How many businesses have each count tells the least count that
+    reaches so far up, so the long tail is never sorted.
+    """
+    counts = counts.select("label", BUSINESS, "count").union(
+        graph.side(BUSINESS).select(F.lit(_EVERYWHERE), "node", "degree")
+    )
+    markets = markets.union(markets.select(F.lit(_EVERYWHERE), F.sum("n_users"), F.max("depth")))
+    higher = Window.partitionBy("label").orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, -1)
+    bars = materialize(
+        counts.groupBy("label", "count")
+        .agg(F.count("*").alias("n_businesses"))
+        .withColumn("n_ahead", F.zeroifnull(F.sum("n_businesses").over(higher)))
+        .join(markets, "label")
+        .groupBy("label", "n_users")
+        .agg(F.expr("min(count) FILTER (WHERE n_ahead < depth) AS least"), F.sum("n_businesses").alias("size"))
     )
+    few = bars.count() <= MAX_BROADCAST_KEYS
+    rated = Salt.of_sizes(bars, "label", "size").look_up(counts, bars, spread_by=BUSINESS, is_small=few)
+    score = F.when(F.col("label") == _EVERYWHERE, -1 / F.col("count")).otherwise(F.col("count") / F.col("n_users"))
+    scores = rated.where(F.col("count") >= F.col("least")).select("label", BUSINESS, score.alias("score"))
     return with_position(scores, highest("score", BUSINESS), within=["label"])
 
 

@@ -138,6 +138,19 @@ def test_recommending_shuffles_no_candidates_and_agrees_with_a_search_place_by_p
     assert rows(found) == rows(recommend_businesses(reviews))
 
 
+def test_users_of_small_markets_get_popular_businesses_without_shuffling_candidates(spark):
+    villages = [(f"v{user}", f"inn{user % 20:02d}") for user in range(4_000)]
+    reviews = frame(spark, "user_id string, business_id string", [*villages, ("late", "inn19")])
+
+    with work_done(spark) as work:
+        found = recommend_businesses(reviews)
+
+    ranking = [("inn19", -1 / 201), *((f"inn{n:02d}", -1 / 200) for n in range(19))]
+    offers = {user: [offer for offer in ranking if offer[0] != own] for user, own in [*villages, ("late", "inn19")]}
+    assert_same_rows(found, [(user, at + 1, *own[at]) for user, own in offers.items() for at in range(10)])
+    assert work.rows_shuffled < 20 * len(villages)
+
+
 @pytest.mark.query("suggest_categories")
 def test_suggested_categories_are_mostly_right(data_dir, result):
     with_text = {row.business_id for row in plain.table(data_dir, "reviews") if row.text is not None}
